@@ -73,6 +73,11 @@ def local_to_utc(timestamp: Expr, zone: Expr) -> Column:
     return F.convert_timezone(column(zone), F.lit("UTC"), column(timestamp))
 
 
+def utc_wall_time(instant: Expr) -> Column:
+    """A timestamp with a zone as the time that a UTC clock shows at that instant."""
+    return wall_time(date(1970, 1, 1)) + F.unix_micros(column(instant)) * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def utc_now() -> Column:
     """The time at which the query started, for lineage columns."""
-    return local_to_utc(F.localtimestamp(), F.current_timezone())
+    return utc_wall_time(F.current_timestamp())

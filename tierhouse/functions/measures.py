@@ -1,5 +1,7 @@
 """Money and rates. Money is summed as exact decimals; only means and rates become doubles."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,12 @@ def cents(amount: Expr, precision: int = 18) -> Column:
     return column(amount).try_cast(f"decimal({precision},2)")
 
 
+def rounds_between(name: str, low: int, high: int) -> str:
+    """SQL for "in `cents`, the column lies strictly between two limits of at least 0" that a file scan can apply."""
+    half_a_cent = Decimal("0.005")
+    return f"{name} >= {low + half_a_cent}D AND {name} < {high - half_a_cent}D"
+
+
 def is_finite(value: Expr) -> Column:
     # Spark sorts NaN above infinity, so this one comparison excludes both.
     return F.abs(column(value)) < float("inf")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import Expr, column, named
+from tierhouse.functions.measures import percent
 
 
 def summarize(rows: DataFrame, by: Sequence[str | Column] = (), /, **measures: Expr) -> DataFrame:
@@ -23,6 +24,11 @@ def overall(rows: DataFrame, measure: Expr) -> Column:
     return rows.agg(column(measure)).scalar()
 
 
+def with_share(cells: DataFrame, count: str, name: str) -> DataFrame:
+    """Add each row's `count` as a percentage of that of all rows. For the few cells of a histogram only."""
+    return cells.withColumn(name, percent(count, F.sum(count).over(Window.partitionBy())))
+
+
 def top_list(rows: DataFrame, order_by: Sequence[Column], size: int, rank: str) -> DataFrame:
     """The first `size` rows, numbered from 1. Each task keeps only its own best, so nothing is sorted whole."""
     best = rows.orderBy(*order_by).limit(size)

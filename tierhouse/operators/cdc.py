@@ -103,11 +103,15 @@ class ChangeFeed:
 
     def _boundaries(self, steps: DataFrame, tracked: Sequence[str]) -> DataFrame:
         """The changes that start or end a version and each key's last change, with the state that they leave."""
-        if self.sparse:
-            steps = steps.withColumns({name: F.coalesce(name, f"_before_{name}.value") for name in self.attributes})
-        alters = any_of(f"NOT {name} <=> _before_{name}.value" for name in tracked)
+        # The test is on the values as sent. If it shared an expression with each filled-in column, Spark's constraint
+        # propagation would take time and memory exponential in the number of attributes.
+        is_sent = "{0} IS NOT NULL" if self.sparse else "true"
+        alters = any_of(f"{is_sent.format(name)} AND NOT {name} <=> _before_{name}.value" for name in tracked)
         starts = ~F.col("_deletes") & (~holds("_was_open") | alters)
-        return steps.withColumn("_starts", starts).where("_starts OR _deletes OR _next_change IS NULL")
+        boundaries = steps.withColumn("_starts", starts).where("_starts OR _deletes OR _next_change IS NULL")
+        if not self.sparse:
+            return boundaries
+        return boundaries.withColumns({name: F.coalesce(name, f"_before_{name}.value") for name in self.attributes})
 
     def _after_truncates(self, changes: DataFrame) -> DataFrame:
         if self.truncate_when is None:

@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import present, quoted
 from tierhouse.operators.aggregates import summarize
-from tierhouse.operators.joins import matching
+from tierhouse.operators.joins import join_null_safe, matching
 
 
 def keep_latest(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], *, break_ties: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    *,
+    break_ties: bool = False,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Per key, the row that is greatest in `order_by`, nulls being lowest.
+    """Per key, the `columns`, by default all, of the row that is greatest in `order_by`, nulls being lowest.
 
     Where different rows can tie, `break_ties` compares all other columns in table order, which makes the choice
     independent of partitioning and retries.
@@ -21,13 +26,21 @@ def keep_latest(
     Spark plans this with a partial `WindowGroupLimit` below the shuffle: each task sends one row per key, so a key
     with a great many rows costs no more than any other.
     """
-    order = list(order_by)
+    order, columns = list(order_by), columns or rows.columns
     if break_ties:
-        order += [name for name in rows.columns if name not in (*keys, *order_by)]
+        # Columns after the last wanted one could only choose between rows that look alike, so they are not read.
+        deciding = rows.columns[: max(map(rows.columns.index, columns)) + 1]
+        order += [name for name in deciding if name not in (*keys, *order_by)]
     # Spark sorts by the first eight bytes of the first key and compares whole rows only on ties. Zero-padded
     # business keys all begin alike, so a leading hash saves about a third of the time.
     newest_first = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*map(F.desc, order))
-    return rows.withColumn("_recency", F.row_number().over(newest_first)).where("_recency = 1").drop("_recency")
+    return rows.withColumn("_recency", F.row_number().over(newest_first)).where("_recency = 1").select(*columns)
+
+
+def flag_duplicates(rows: DataFrame, keys: Sequence[str], name: str = "is_duplicate") -> DataFrame:
+    """Mark every row that shares `keys` with another, nulls comparing equal."""
+    repeated = summarize(rows, keys, _rows="count(*)").where("_rows > 1")
+    return join_null_safe(rows, repeated, keys, "left").withColumn(name, F.col("_rows").isNotNull()).drop("_rows")
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,9 +13,13 @@ from tierhouse.functions.columns import Expr, all_of, present, quoted
 from tierhouse.operators.aggregates import summarize
 
 
-def look_up(rows: DataFrame, dimension: DataFrame, key: str, *columns: str) -> DataFrame:
-    """Add `columns` from a dimension with one row per `key`; they are null where it has no such row."""
-    return rows.join(dimension.select(key, *columns), key, "left")
+def look_up(rows: DataFrame, dimension: DataFrame, key: str, *columns: str, how: str = "left") -> DataFrame:
+    """Add `columns` from a dimension with one row per `key`. A row without one gets nulls, or is dropped if `inner`.
+
+    Spark does not split a hot key if a later aggregation counts on the join's partitioning. None can count on that
+    of a null-safe join, so this is one, although the dimension has no null key.
+    """
+    return join_null_safe(rows, dimension.select(key, *columns).where(present(key)), [key], how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -35,13 +39,15 @@ def not_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return join_null_safe(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
-def with_group_measures(rows: DataFrame, keys: Sequence[str], /, **measures: Expr) -> DataFrame:
-    """Add measures of each row's whole group.
+def with_group_measures(
+    rows: DataFrame, keys: Sequence[str], measured: DataFrame | None = None, /, **measures: Expr
+) -> DataFrame:
+    """Add measures of each row's whole group, which is taken from `measured` if that is given.
 
     A window would move a whole group into one task. This aggregates before the shuffle and joins the result back,
     and Spark can broadcast or split that join.
     """
-    return join_null_safe(rows, summarize(rows, keys, **measures), keys)
+    return join_null_safe(rows, summarize(rows if measured is None else measured, keys, **measures), keys)
 
 
 def join_ignoring_case(left: DataFrame, right: DataFrame, left_text: str, right_text: str, how: str) -> DataFrame:

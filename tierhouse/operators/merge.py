@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import Expr, any_of, column, holds, quoted
+from tierhouse.functions.columns import Expr, column, holds, quoted
 from tierhouse.functions.scoring import first_match
 from tierhouse.operators.aggregates import summarize
 from tierhouse.storage.table import Batch, Table
@@ -14,9 +14,9 @@ from tierhouse.storage.table import Batch, Table
 ACTION = "merge_action"
 
 
-def differs(names: Iterable[str]) -> Column:
+def differs(names: Iterable[str]) -> str:
     """A merge condition: source and target differ in one of the named columns, nulls comparing equal."""
-    return any_of(f"NOT source.{quoted(name)} <=> target.{quoted(name)}" for name in names)
+    return " OR ".join(f"NOT source.{quoted(name)} <=> target.{quoted(name)}" for name in names)
 
 
 def side_by_side(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -19,10 +19,13 @@ from tierhouse.storage.lake import Lake
 
 @dataclass(frozen=True)
 class Layer:
-    """A table of a job, with the columns that should identify a row and the amount that should be conserved."""
+    """A table of a job, with the columns that should identify a row and the amount that should be conserved.
+
+    Checking keys shuffles them; a layer without `keys` is only scanned.
+    """
 
     rows: DataFrame
-    keys: Sequence[str]
+    keys: Sequence[str] = ()
     amount: Expr = "0"
 
 
@@ -37,7 +40,8 @@ def layer_report(layers: Mapping[str, Layer], scale: int = 2) -> DataFrame:
 
 
 def _layer_figures(layer: Layer, scale: int) -> DataFrame:
-    amount, has_key = column(layer.amount), present(*layer.keys)
+    amount = column(layer.amount)
+    has_key = present(*layer.keys) if layer.keys else F.lit(None).cast("boolean")
     per_key = summarize(layer.rows, layer.keys, _rows="count(*)", _amounts=F.count(amount), _total=F.sum(amount))
     return summarize(
         per_key,
@@ -49,9 +53,9 @@ def _layer_figures(layer: Layer, scale: int) -> DataFrame:
     )
 
 
-def validate_layers(lake: Lake, scale: int = 2, **layers: Layer) -> list[Row]:
-    """Store the layer report as the table `validation` and return its rows, in the order given, for `require`."""
-    figures = {row.layer: row for row in lake.publish("validation", layer_report(layers, scale)).collect()}
+def validate_layers(lake: Lake, job: str, scale: int = 2, **layers: Layer) -> list[Row]:
+    """Store the layer report as `<job>_validation` and return its one row per layer, in order, for `require`."""
+    figures = {row.layer: row for row in lake.publish(f"{job}_validation", layer_report(layers, scale)).collect()}
     return [figures[name] for name in layers]
 
 

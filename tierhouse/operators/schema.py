@@ -11,12 +11,20 @@ from pyspark.sql.types import StructType
 from tierhouse.functions.columns import quoted
 from tierhouse.functions.dates import wall_time
 
+_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 20_000, 5_000_000
+
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     # The limit lets the optimiser see that the frame is empty and remove joins and unions with it.
     return spark.createDataFrame([], schema).limit(0)
 
 
+def numbers(spark: SparkSession, count: int) -> DataFrame:
+    """The numbers from 0 to `count` - 1 as `id`, in as many partitions as it takes to generate rows from them."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, 1 + count // _FEWEST_ROWS_PER_TASK)
+    return spark.range(0, count, numPartitions=max(busy_cores, count // _MOST_ROWS_PER_TASK))
+
+
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """Exactly the columns of `schema`, matched by name and cast to their types; missing ones are null."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -28,7 +28,7 @@ def run(lake: Lake, events: Feed, as_of: date) -> DataFrame:
     }
     (bronze, silver, gold), *_ = in_parallel(
         lake.spark,
-        lambda: validate_layers(lake, **layers),
+        lambda: validate_layers(lake, "app_churn", **layers),
         lambda: lake.publish("gold_interventions", marts.intervention_queue(risk, as_of)),
         lambda: lake.publish("gold_risk_distribution", marts.risk_distribution(risk)),
     )

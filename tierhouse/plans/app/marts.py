@@ -2,15 +2,15 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import named, present
 from tierhouse.functions.dates import day_of, days_since, wall_time, week_of
-from tierhouse.functions.measures import percent, share
+from tierhouse.functions.measures import share
 from tierhouse.functions.parsing import parse_utc_instant
 from tierhouse.functions.scoring import first_match
-from tierhouse.operators.aggregates import summarize
+from tierhouse.operators.aggregates import summarize, with_share
 from tierhouse.operators.dedup import keep_latest
 from tierhouse.operators.merge import Merge
 from tierhouse.operators.metrics import Alert, evaluate_alerts
@@ -133,9 +133,9 @@ def intervention_success(queue: DataFrame) -> DataFrame:
 
 
 def risk_distribution(risk: DataFrame) -> DataFrame:
-    """Users per tier and score rounded to tens. There are at most a few dozen such cells to share a window."""
+    """Users per tier and score rounded to tens."""
     cells = summarize(risk, ["risk_tier", F.round("rule_based_score", -1).alias("score_bucket")], users="count(*)")
-    return cells.withColumn("pct_of_all", percent("users", F.sum("users").over(Window.partitionBy())))
+    return with_share(cells, "users", "pct_of_all")
 
 
 def risk_alerts(risk: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def run(lake: Lake, transactions: DataFrame, notes: DataFrame, customers: DataFr
     segments, (bronze, silver, gold) = in_parallel(
         lake.spark,
         publish_risk,
-        lambda: validate_layers(lake, **marts.revenue_layers(raw_transactions, ledger, features)),
+        lambda: validate_layers(lake, "customer360", **marts.revenue_layers(raw_transactions, ledger, features)),
     )
     require(
         cleaning_adds_no_rows=silver.row_count <= bronze.row_count,

@@ -55,7 +55,7 @@ def _validate(lake: Lake) -> None:
     }
     (bronze, silver, gold), *_ = in_parallel(
         lake.spark,
-        lambda: validate_layers(lake, **layers),
+        lambda: validate_layers(lake, "payments", **layers),
         lambda: gate.reject_defects(current),
         lambda: enforce(daily, DAILY_RULES),
     )

@@ -59,7 +59,7 @@ def run_warehouse(lake: Lake, lines: DataFrame, customer_changes: DataFrame) ->
         lake.spark,
         lambda: lake.publish("gold_category_spend", marts.category_spend(transactions, customers)),
         lambda: lake.publish("gold_fact_statements", facts.withColumn("account_sk", numeric_surrogate("account_id"))),
-        lambda: validate_layers(lake, **dimensions),
+        lambda: validate_layers(lake, "warehouse", **dimensions),
     )
     require(no_surrogate_keys_collide=not any(dimension.duplicate_keys for dimension in checked))
     return spend

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierhouse.functions.dates import utc_now
 from tierhouse.session import in_parallel, scratch_path
 from tierhouse.storage.layout import arrange
 from tierhouse.storage.table import Table
@@ -39,6 +40,10 @@ class Lake:
         """Publish tables that do not depend on each other at the same time; returns them in the order given."""
         return in_parallel(self.spark, *(partial(self.publish, name, rows) for name, rows in tables.items()))
 
+    def log(self, name: str, entries: DataFrame) -> None:
+        """Append rows to an audit table, stamped with the time of writing."""
+        self.table(name).append(entries.withColumn("logged_at", utc_now()))
+
 
 def published(name: str, rows: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
     """`rows` written as the only table of a scratch lake, and read back."""

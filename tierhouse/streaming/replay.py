@@ -1,6 +1,11 @@
-"""Feeding a stored table to a streaming job, for backfills and rehearsals."""
+"""Feeding a stored table, unchanged, to a streaming job, for backfills and rehearsals.
+
+Deliveries follow the timestamp `in_order_of`. Without it the rows are dealt out by a hash, so that the changes of
+one key arrive out of order.
+"""
 
 from collections.abc import Callable
+from dataclasses import replace
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
@@ -22,11 +27,7 @@ def replay(
     in_order_of: str | None = None,
     file_format: str = "parquet",
 ) -> Result:
-    """Land all of `rows`, unchanged, in several deliveries and run `job` after each; returns its last result.
-
-    The job therefore stops and restarts between deliveries. They follow the timestamp `in_order_of`; without it the
-    rows are dealt out by a hash, so that the changes of one key arrive out of order.
-    """
+    """Land `rows` in several deliveries and run `job` after each, so that it restarts; returns its last result."""
     feed = Feed(rows.sparkSession, scratch_path(rows.sparkSession, "landing"), rows.schema, file_format)
     delivery = _by_time(rows, in_order_of, deliveries) if in_order_of else F.pmod(F.xxhash64(*rows.columns), deliveries)
     for number in range(deliveries):
@@ -34,6 +35,13 @@ def replay(
     return result
 
 
+def in_batches(rows: DataFrame, batches: int = 2) -> Feed:
+    """Land `rows` as a feed that one run of a stream takes in up to `batches` micro-batches."""
+    feed = replay(rows, lambda landed: landed, batches)
+    files_per_batch = max(1, -(-len(feed.read().inputFiles()) // batches))
+    return replace(feed, options={"maxFilesPerTrigger": str(files_per_batch)})
+
+
 def _by_time(rows: DataFrame, time: str, deliveries: int) -> Column:
     micros = epoch_micros(time)
     shares = [number / deliveries for number in range(1, deliveries)]

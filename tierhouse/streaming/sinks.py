@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierhouse.operators.cdc import ChangeFeed
 from tierhouse.operators.dedup import keep_latest
 from tierhouse.operators.joins import matching, not_matching
 from tierhouse.operators.schema import empty_frame
@@ -32,6 +33,14 @@ def upsert_stream(stream: DataFrame, lake: Lake, name: str, keys: Sequence[str],
     return table.read()
 
 
+def apply_changes(stream: DataFrame, lake: Lake, name: str, changes: ChangeFeed) -> DataFrame:
+    """Maintain the current state of a change feed that sends whole rows, and return the keys that exist.
+
+    The table keeps a deleted key's last change too, so that an older change that arrives later cannot revive it.
+    """
+    return changes.live(upsert_stream(stream, lake, name, changes.keys, [changes.sequence, *changes.arrival]))
+
+
 def derive_per_key(
     stream: DataFrame, lake: Lake, name: str, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
