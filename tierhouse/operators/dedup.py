@@ -29,8 +29,8 @@ def keep_latest(
     order, columns = list(order_by), columns or rows.columns
     if break_ties:
         # Columns after the last wanted one could only choose between rows that look alike, so they are not read.
-        deciding = rows.columns[: max(map(rows.columns.index, columns)) + 1]
-        order += [name for name in deciding if name not in (*keys, *order_by)]
+        others = [name for name in rows.columns if name not in (*keys, *order_by)]
+        order += others[: max((others.index(name) + 1 for name in columns if name in others), default=0)]
     # Spark sorts by the first eight bytes of the first key and compares whole rows only on ties. Zero-padded
     # business keys all begin alike, so a leading hash saves about a third of the time.
     newest_first = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*map(F.desc, order))

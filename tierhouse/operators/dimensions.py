@@ -46,5 +46,5 @@ def load_previous_value(table: Table, source: DataFrame, keys: Sequence[str], na
     """Update a type 3 dimension, which keeps `previous_<name>` and `<name>_changed_date` beside the column `name`."""
     previous, changed = f"previous_{name}", f"{name}_changed_date"
     table.create(source.withColumns({previous: F.col(name), changed: F.lit(None).cast("date")}).schema)
-    shift = {name: f"source.{name}", previous: f"target.{name}", changed: F.lit(load_day)}
+    shift = {name: f"source.{name}", previous: f"target.{name}", changed: f"DATE '{load_day}'"}
     Merge(keys, update_when=differs([name]), update=shift).into(table, source)

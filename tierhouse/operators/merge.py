@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import Expr, column, holds, quoted
+from tierhouse.functions.columns import quoted
 from tierhouse.functions.scoring import first_match
 from tierhouse.operators.aggregates import summarize
 from tierhouse.storage.table import Batch, Table
@@ -28,7 +28,7 @@ def side_by_side(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
 
 @dataclass(frozen=True)
 class Merge:
-    """The clauses of a merge. Expressions name the two rows as `source.x` and `target.x`.
+    """The clauses of a merge, as SQL expressions that name the two rows as `source.x` and `target.x`.
 
     Both sides must have at most one row per key; reduce a feed with `keep_latest` first. For a matched row
     `delete_when` is tried before `update_when`. An update takes all values from the source, unless `update` says
@@ -36,10 +36,10 @@ class Merge:
     """
 
     keys: Sequence[str]
-    insert_when: Expr = "true"
-    update_when: Expr = "true"
-    delete_when: Expr = "false"
-    update: Mapping[str, Expr] | None = None
+    insert_when: str = "true"
+    update_when: str = "true"
+    delete_when: str = "false"
+    update: Mapping[str, str] | None = None
     delete_missing: bool = False
 
     def plan(self, target: DataFrame, source: DataFrame) -> DataFrame:
@@ -48,25 +48,22 @@ class Merge:
         The action is `inserted`, `updated` or `deleted`; `unchanged` for a match that no clause took; `skipped` for
         a new key that was not inserted; and `untouched` for a stored row that the source does not mention.
         """
-        action = first_match(
-            [
-                ("source IS NULL", "deleted" if self.delete_missing else "untouched"),
-                ("target IS NULL", F.when(holds(self.insert_when), "inserted").otherwise("skipped")),
-                (self.delete_when, "deleted"),
-                (self.update_when, "updated"),
-            ],
-            "unchanged",
-        )
+        action = f"""
+            CASE WHEN source IS NULL THEN if({self.delete_missing}, 'deleted', 'untouched')
+                 WHEN target IS NULL THEN if({self.insert_when}, 'inserted', 'skipped')
+                 WHEN {self.delete_when} THEN 'deleted'
+                 WHEN {self.update_when} THEN 'updated'
+                 ELSE 'unchanged' END"""
         incoming = {name: f"source.{quoted(name)}" for name in source.columns}
         updates = incoming if self.update is None else self.update
 
-        def value(name: str) -> Column:
-            stored = column(f"target.{quoted(name)}")
-            new, updated = column(incoming.get(name, "NULL")), column(updates.get(name, stored))
-            return first_match([("target IS NULL", new), (f"{ACTION} = 'updated'", updated)], stored).alias(name)
+        def value(name: str) -> str:
+            stored = f"target.{quoted(name)}"
+            matched = f"if({ACTION} = 'updated', {updates.get(name, stored)}, {stored})"
+            return f"if(target IS NULL, {incoming.get(name, 'NULL')}, {matched}) AS {quoted(name)}"
 
-        pairs = side_by_side(target, source, self.keys).withColumn(ACTION, action)
-        return pairs.select(*map(value, target.columns), ACTION)
+        pairs = side_by_side(target, source, self.keys).selectExpr("*", f"{action} AS {ACTION}")
+        return pairs.selectExpr(*map(value, target.columns), ACTION)
 
     def apply(self, target: DataFrame, source: DataFrame) -> DataFrame:
         """The target after the merge."""

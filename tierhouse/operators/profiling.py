@@ -65,6 +65,18 @@ def partition_sizes(rows: DataFrame) -> DataFrame:
     return summarize(rows.select(F.spark_partition_id().alias("partition_id")), ["partition_id"], row_count="count(*)")
 
 
+def partition_summary(rows: DataFrame) -> DataFrame:
+    """One row on the `partition_sizes`; a `max_to_avg_ratio` far above 1 means that one task holds up the others."""
+    return summarize(
+        partition_sizes(rows),
+        partitions="count(*)",
+        min_rows="min(row_count)",
+        avg_rows="avg(row_count)",
+        max_rows="max(row_count)",
+        max_to_avg_ratio="max(row_count) / avg(row_count)",
+    )
+
+
 def partition_skew(rows: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
     """How full each partition would be after `repartition(partitions, *keys)`, empty ones included.
 

@@ -7,11 +7,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import Expr, all_of, column, named, present, quoted
+from tierhouse.functions.columns import Expr, column, named, present, quoted
 from tierhouse.functions.measures import or_zero, percent, total, widened
 from tierhouse.functions.scoring import first_match
-from tierhouse.operators.aggregates import report, summarize
-from tierhouse.operators.merge import side_by_side
+from tierhouse.operators.aggregates import overall, report, summarize
+from tierhouse.operators.merge import differs, side_by_side
 from tierhouse.operators.quality import QualityError
 from tierhouse.operators.schema import labelled, union_all
 from tierhouse.storage.lake import Lake
@@ -67,14 +67,14 @@ def require(**expectations: bool) -> None:
 
 
 def reconcile(source: DataFrame, target: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key, both sides' `columns` and a `recon_status`. A null cannot be confirmed, so it is a mismatch."""
+    """Per key, both sides' `columns` and a `recon_status`. A null matches only another null."""
     status = first_match(
         [
             ("source IS NULL", "MISSING_IN_SOURCE"),
             ("target IS NULL", "MISSING_IN_TARGET"),
-            (all_of(f"source.{quoted(name)} = target.{quoted(name)}" for name in columns), "MATCH"),
+            (differs(columns), "MISMATCH"),
         ],
-        "MISMATCH",
+        "MATCH",
     )
     values = [F.col(side)[name].alias(f"{side}_{name}") for name in columns for side in ("source", "target")]
     pairs = side_by_side(target.select(*keys, *columns), source.select(*keys, *columns), keys)
@@ -172,3 +172,11 @@ def mart_drift(
         detail_total=or_zero(total("_amount")),
     ).withColumn("drift", widened("abs(stored_total - detail_total)"))
     return totals.where((F.col("drift") > tolerance) | (F.col("stored_count") != F.col("detail_count")))
+
+
+def health_check(table: Layer, drift: DataFrame) -> DataFrame:
+    """One row for a monitor: a stored summary's size and repeated keys, and the extent of its `mart_drift`."""
+    drifting = overall(drift, "named_struct('drifting_keys', count(*), 'max_drift', coalesce(max(drift), 0))")
+    figures = _layer_figures(table, 2).select("row_count", "duplicate_keys", drifting.alias("_drift"))
+    flat = figures.select("row_count", "duplicate_keys", "_drift.*")
+    return flat.withColumn("is_healthy", F.expr("duplicate_keys = 0 AND drifting_keys = 0"))

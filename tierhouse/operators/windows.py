@@ -33,6 +33,8 @@ SAMPLED_ROWS_PER_SLICE = 20
 _GROUP, _POSITION, _SLICE = "_group", "_position", "_slice"
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class _Slicing:
@@ -74,18 +76,39 @@ class _Slicing:
         )
 
 
+@dataclass(frozen=True)
+class _HotRows:
+    """The rows of the hot groups: as they can be read from storage, and with the window columns added so far.
+
+    Samples and summaries are taken from `plain`, so chaining functions never computes an earlier one twice.
+    """
+
+    plain: DataFrame
+    windowed: DataFrame
+
+    def with_column(self, name: str, value: Column) -> "_HotRows":
+        return _HotRows(self.plain.withColumn(name, value), self.windowed.withColumn(name, value))
+
+    def transform(self, step: Step) -> "_HotRows":
+        rows = step(self.plain if self.plain.columns == self.windowed.columns else materialize(self.windowed))
+        return _HotRows(rows, rows)
+
+
 @dataclass(frozen=True)
 class GroupWindows:
     """Rows being given window columns. Start with `over`, chain the functions, and finish with `rows`:
 
     GroupWindows.over(txns, ["account"]).ordered_by("time", "id").scan(balance=RunningSum("amount")).rows()
+
+    A function can use the columns of earlier ones only after a `transform`.
     """
 
     keys: tuple[str, ...]
     ordinary: DataFrame
-    hot: DataFrame | None
+    hot: _HotRows | None
     slicing: _Slicing
     order: tuple[Column, ...] = ()
+    was_split: bool = False
 
     @classmethod
     def over(cls, rows: DataFrame, keys: Sequence[str], *, derived_from: DataFrame | None = None) -> "GroupWindows":
@@ -104,74 +127,77 @@ class GroupWindows:
             return cls((_GROUP, *keys), rows.select("*", group), None, slicing)
         rows = (rows if derived_from is None else materialize(rows)).select("*", group)
         is_hot = F.col(_GROUP).isin(hot_groups)
-        return cls((_GROUP, *keys), rows.where(~is_hot), rows.where(is_hot), slicing)
+        hot = rows.where(is_hot)
+        return cls((_GROUP, *keys), rows.where(~is_hot), _HotRows(hot, hot), slicing)
 
     def split_by(self, *keys: str) -> "GroupWindows":
         """Go on with finer groups. Ordinary groups need no further shuffle for that."""
-        finer = self.transform(lambda rows: rows.withColumn(_GROUP, F.xxhash64(_GROUP, *keys)))
-        return replace(self, keys=(*self.keys, *keys), hot=finer.hot, order=())
+        hot = self.hot and self.hot.with_column(_GROUP, F.xxhash64(_GROUP, *keys))
+        return replace(self, keys=(*self.keys, *keys), hot=hot, order=(), was_split=True)
 
     def ordered_by(self, *order: Expr) -> "GroupWindows":
         """Set the order for `scan`, `rank` and `concatenate`: ascending, with nulls first."""
         columns, hot = tuple(map(column, order)), self.hot
-        if hot is not None:
+        if hot:
             fields = [value.alias(f"by{number}") for number, value in enumerate(columns)]
-            hot = hot.withColumn(_POSITION, F.struct(_GROUP, *fields))
-            hot = hot.withColumn(_SLICE, self.slicing.slice_number(hot))
+            hot = hot.with_column(_POSITION, F.struct(_GROUP, *fields))
+            hot = hot.with_column(_SLICE, self.slicing.slice_number(hot.plain))
         return replace(self, hot=hot, order=columns)
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "GroupWindows":
+    def transform(self, step: Step) -> "GroupWindows":
         """Add columns or drop rows between two window functions, without losing the grouping or the order."""
-        return replace(self, ordinary=step(self.ordinary), hot=None if self.hot is None else step(self.hot))
+        return replace(self, ordinary=step(self.ordinary), hot=self.hot and self.hot.transform(step))
 
     def scan(self, **scans: Scan) -> "GroupWindows":
         """Add a column per scan. For repeatable results the order must tell the rows of a group apart."""
         whole, sliced = self._window(), self._window(_SLICE)
-        ordinary = self.ordinary.withColumns({name: scan.within(scan.value, whole) for name, scan in scans.items()})
-        if self.hot is None:
-            return replace(self, ordinary=ordinary)
-        stitched = {name: scan.stitch(F.col("_carried")[name], sliced) for name, scan in scans.items()}
-        return replace(self, ordinary=ordinary, hot=self._with_carried(scans).withColumns(stitched).drop("_carried"))
+
+        def stitch(hot: _HotRows) -> DataFrame:
+            stitched = {name: scan.stitch(F.col("_carried")[name], sliced) for name, scan in scans.items()}
+            return self._with_carried(hot, scans).withColumns(stitched).drop("_carried")
+
+        return self._add({name: scan.within(scan.value, whole) for name, scan in scans.items()}, stitch)
 
     def rank(self, name: str) -> "GroupWindows":
         """Add 1 plus the number of the group's rows that come strictly earlier, as a bigint."""
-        ordinary = self.ordinary.withColumn(name, F.rank().over(self._window()).cast("bigint"))
-        if self.hot is None:
-            return replace(self, ordinary=ordinary)
-        # A value shared by very many rows is bound to be a cut. Rows on a cut all tie, so they can be dealt out freely.
-        salt = F.when(F.col(_SLICE) % 2 == 1, F.pmod(F.xxhash64(*self.hot.columns), self.slicing.slices))
-        rank = F.coalesce(F.col("_carried._earlier"), F.lit(0)) + F.rank().over(self._window(_SLICE, salt))
-        hot = self._with_carried({"_earlier": RowNumber()}).withColumn(name, rank).drop("_carried")
-        return replace(self, ordinary=ordinary, hot=hot)
+
+        def rank_slices(hot: _HotRows) -> DataFrame:
+            # A value shared by very many rows is bound to be a cut. Rows on a cut all tie, so they can be dealt out.
+            salt = F.when(F.col(_SLICE) % 2 == 1, F.pmod(F.xxhash64(*hot.plain.columns), self.slicing.slices))
+            rank = F.coalesce(F.col("_carried._earlier"), F.lit(0)) + F.rank().over(self._window(_SLICE, salt))
+            return self._with_carried(hot, {"_earlier": RowNumber()}).withColumn(name, rank).drop("_carried")
+
+        return self._add({name: F.rank().over(self._window()).cast("bigint")}, rank_slices)
 
     def trailing_count(self, name: str, tick: str, span: int) -> "GroupWindows":
         """Add the number of the group's rows whose non-null integer `tick` is from `span` below this one's up to it."""
-        ordinary = self.ordinary.withColumn(name, _trailing_sum(F.lit(1), self.keys, tick, span))
-        if self.hot is None:
-            return replace(self, ordinary=ordinary)
-        # Counted per tick, a block of ticks has a bounded number of rows; it needs to see only the block before it.
-        block = F.floor(F.col(tick) / (span + 1))
-        counts = (
-            summarize(self.hot, [*self.keys, tick], _rows="count(*)")
-            .withColumn("_block", F.explode(F.array(block, block + 1)))
-            .withColumn(name, _trailing_sum(F.col("_rows"), [*self.keys, "_block"], tick, span))
-            .where(F.col("_block") == block)
-            .drop("_rows", "_block")
-        )
-        return replace(self, ordinary=ordinary, hot=join_null_safe(self.hot, counts, [*self.keys, tick]))
+
+        def count_blocks(hot: _HotRows) -> DataFrame:
+            # Counted per tick, a block of ticks has a bounded number of rows; it needs to see only the block before.
+            block = F.floor(F.col(tick) / (span + 1))
+            counts = (
+                summarize(hot.plain, [*self.keys, tick], _rows="count(*)")
+                .withColumn("_block", F.explode(F.array(block, block + 1)))
+                .withColumn(name, _trailing_sum(F.col("_rows"), [*self.keys, "_block"], tick, span))
+                .where(F.col("_block") == block)
+            )
+            return join_null_safe(hot.windowed, counts.drop("_rows", "_block"), [*self.keys, tick])
+
+        return self._add({name: _trailing_sum(F.lit(1), self.keys, tick, span)}, count_blocks)
 
     def totals(self, **measures: Column) -> "GroupWindows":
         """Add plain aggregates, such as `F.sum("amount")`, of each row's whole group."""
+
+        def join_totals(hot: _HotRows) -> DataFrame:
+            one_row_per_hot_group = summarize(hot.plain, self.keys, **measures)
+            return join_null_safe(hot.windowed, self._small(one_row_per_hot_group), self.keys)
+
         group = Window.partitionBy(*self.keys)
-        ordinary = self.ordinary.withColumns({name: measure.over(group) for name, measure in measures.items()})
-        if self.hot is None:
-            return replace(self, ordinary=ordinary)
-        one_row_per_hot_group = F.broadcast(summarize(self.hot, self.keys, **measures))
-        return replace(self, ordinary=ordinary, hot=join_null_safe(self.hot, one_row_per_hot_group, self.keys))
+        return self._add({name: measure.over(group) for name, measure in measures.items()}, join_totals)
 
     def rows(self) -> DataFrame:
         ordinary = self.ordinary.drop(_GROUP)
-        return ordinary if self.hot is None else ordinary.unionByName(self.hot.drop(_GROUP, _POSITION, _SLICE))
+        return ordinary.unionByName(self.hot.windowed.drop(_GROUP, _POSITION, _SLICE)) if self.hot else ordinary
 
     def concatenate(self, name: str, text: Expr, separator: str) -> DataFrame:
         """One row per group, with its non-null texts joined in order. Hot groups are sorted slice by slice."""
@@ -182,25 +208,33 @@ class GroupWindows:
 
         filled = self.transform(lambda rows: rows.where(column(text).isNotNull()))
         result = joined(filled.ordinary, self.keys, self.order, text)
-        if filled.hot is not None:
-            slices = joined(filled.hot, [*self.keys, _SLICE], self.order, text)
+        if filled.hot:
+            slices = joined(filled.hot.plain, [*self.keys, _SLICE], self.order, text)
             result = result.unionByName(joined(slices, self.keys, [_SLICE], name))
         return result.drop(_GROUP)
 
+    def _add(self, plain_windows: dict[str, Column], for_hot: Callable[[_HotRows], DataFrame]) -> "GroupWindows":
+        hot = self.hot and replace(self.hot, windowed=for_hot(self.hot))
+        return replace(self, ordinary=self.ordinary.withColumns(plain_windows), hot=hot)
+
     def _window(self, *finer: str | Column) -> WindowSpec:
         if not self.order:
             raise ValueError("call ordered_by first")
         return Window.partitionBy(*self.keys, *finer).orderBy(*self.order)
 
-    def _with_carried(self, scans: dict[str, Scan]) -> DataFrame:
+    def _with_carried(self, hot: _HotRows, scans: dict[str, Scan]) -> DataFrame:
         """The hot rows with `_carried`, a struct of what each scan needs from the group's other slices."""
         slice_key, sliced = [*self.keys, _SLICE], self._window(_SLICE)
-        terms = self.hot.withColumns({name: scan.term(sliced) for name, scan in scans.items()})
+        terms = hot.plain.withColumns({name: scan.term(sliced) for name, scan in scans.items()})
         summaries = {name: scan.summary(F.col(name), F.col(_POSITION)) for name, scan in scans.items()}
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = F.struct(*named(**{name: scan.carry(F.col(name), slices) for name, scan in scans.items()}))
         one_row_per_slice = summarize(terms, slice_key, **summaries).select(*slice_key, carried.alias("_carried"))
-        return join_null_safe(self.hot, F.broadcast(one_row_per_slice), slice_key)
+        return join_null_safe(hot.windowed, self._small(one_row_per_slice), slice_key)
+
+    def _small(self, summaries: DataFrame) -> DataFrame:
+        """The number of slices bounds the summaries, unless `split_by` has multiplied the groups; then Spark decides."""
+        return summaries if self.was_split else F.broadcast(summaries)
 
 
 def _trailing_sum(value: Column, keys: Sequence[str], tick: str, span: int) -> Column:

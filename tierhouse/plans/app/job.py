@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import wall_time
+from tierhouse.operators.merge import Merge
 from tierhouse.operators.reconcile import Layer, require, validate_layers
 from tierhouse.plans.app import marts
 from tierhouse.session import in_parallel
@@ -14,6 +15,8 @@ from tierhouse.storage.lake import Lake
 from tierhouse.storage.table import Table
 from tierhouse.streaming.runner import append_to_folder
 
+QUEUE_TABLE = "gold_interventions"
+
 
 def run(lake: Lake, events: Feed, as_of: date) -> DataFrame:
     """Append the new event files to the raw table, rebuild everything after it, and return the risk per user."""
@@ -29,7 +32,7 @@ def run(lake: Lake, events: Feed, as_of: date) -> DataFrame:
     (bronze, silver, gold), *_ = in_parallel(
         lake.spark,
         lambda: validate_layers(lake, "app_churn", **layers),
-        lambda: lake.publish("gold_interventions", marts.intervention_queue(risk, as_of)),
+        lambda: lake.publish(QUEUE_TABLE, marts.intervention_queue(risk, as_of)),
         lambda: lake.publish("gold_risk_distribution", marts.risk_distribution(risk)),
     )
     require(
@@ -40,6 +43,18 @@ def run(lake: Lake, events: Feed, as_of: date) -> DataFrame:
     return risk
 
 
+def record_outcomes(lake: Lake, outcomes: DataFrame) -> DataFrame:
+    """Fill in the outcome columns of queued interventions, and return the success of each action so far.
+
+    An outcome for an unknown intervention is ignored. Closed interventions are also kept in a table of their own,
+    since the next run replaces the queue.
+    """
+    queue, closed = lake.table(QUEUE_TABLE), lake.table("gold_closed_interventions")
+    Merge(["intervention_id"], insert_when="false").into(queue, outcomes)
+    Merge(["intervention_id"]).into(closed, queue.read().where("outcome_ts IS NOT NULL"))
+    return marts.intervention_success(closed.read())
+
+
 def archive(table: Table, events: DataFrame, as_of: date, keep_days: int = 90) -> DataFrame:
     """Copy the events that arrived more than `keep_days` ago to the archive, and return the archive.
 

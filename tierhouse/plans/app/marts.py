@@ -12,7 +12,6 @@ from tierhouse.functions.parsing import parse_utc_instant
 from tierhouse.functions.scoring import first_match
 from tierhouse.operators.aggregates import summarize, with_share
 from tierhouse.operators.dedup import keep_latest
-from tierhouse.operators.merge import Merge
 from tierhouse.operators.metrics import Alert, evaluate_alerts
 from tierhouse.operators.windows import number_rows
 
@@ -54,9 +53,6 @@ ALERTS = [
     Alert("churn_spike", observed="count(*)", threshold=2, detail="avg(rule_based_score)"),
 ]
 
-# Fills in the outcome columns of queued interventions; an outcome for an unknown intervention is ignored.
-RECORD_OUTCOMES = Merge(["intervention_id"], insert_when="false")
-
 
 def clean_events(events: DataFrame) -> DataFrame:
     """The distinct events with an id, a user and a readable time. A re-send with a later `ingest_ts` stays."""

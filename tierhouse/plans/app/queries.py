@@ -38,7 +38,7 @@ def app_intervention_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered outreach queue of users at high or critical risk."""
     lake = Lake.scratch(spark)
     risk = lake.publish("gold_app_churn_risk", marts.churn_risk(_weeks(spark, data_dir)))
-    return lake.publish("gold_interventions", marts.intervention_queue(risk, REPORTING_DATE))
+    return lake.publish(job.QUEUE_TABLE, marts.intervention_queue(risk, REPORTING_DATE))
 
 
 def app_risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,9 @@ from tierhouse.plans.claims import marts
 from tierhouse.storage.lake import Lake
 
 
-def publish_clean(lake: Lake, claims: DataFrame, providers: DataFrame) -> DataFrame:
-    return lake.publish("silver_claims", marts.clean_claims(claims, providers))
-
-
 def run(lake: Lake, claims: DataFrame, providers: DataFrame) -> DataFrame:
     """Rebuild the clean claims, the provider metrics and the monthly summary, and return the provider metrics."""
-    clean = publish_clean(lake, claims, providers)
+    clean = lake.publish("silver_claims", marts.clean_claims(claims, providers))
     metrics, _ = lake.publish_all(
         gold_provider_metrics=marts.provider_metrics(clean), gold_monthly_claims=marts.monthly_summary(clean)
     )

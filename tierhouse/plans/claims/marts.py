@@ -13,6 +13,7 @@ from tierhouse.operators.joins import look_up, with_group_measures
 CLAIM_SCHEMA = """
     claim_id string, member_id string, provider_id string, procedure_code string, service_date date, filed_date date,
     amount decimal(18,4), is_denied boolean"""
+PROVIDER_SCHEMA = "provider_id string, specialty string"
 
 # Claims that agree in all of these bill the same service.
 SERVICE = ["member_id", "provider_id", "service_date", "procedure_code"]

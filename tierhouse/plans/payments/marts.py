@@ -9,6 +9,7 @@ from tierhouse.functions.measures import ratio, share, total
 from tierhouse.operators.aggregates import summarize, top_list
 from tierhouse.operators.dedup import keep_latest
 from tierhouse.operators.joins import look_up
+from tierhouse.operators.reconcile import mart_drift
 from tierhouse.operators.schema import labelled, union_all
 from tierhouse.operators.windows import number_rows
 
@@ -38,6 +39,12 @@ def daily_figures(payments: DataFrame) -> DataFrame:
     )
 
 
+def daily_drift(daily: DataFrame, events: DataFrame) -> DataFrame:
+    """The days on which stored `daily_figures` differ from the current payments, as they do after late events."""
+    measures = {"mart_count": "txn_count", "mart_total": "total_amount", "detail_amount": "amount"}
+    return mart_drift(daily, current_payments(events), ["event_date"], **measures)
+
+
 def status_trend(daily: DataFrame) -> DataFrame:
     """Verdicts and volume per day and currency, rolled up from the daily table; the rate is made from the counts."""
     counts = {name: f"sum({name})" for name in ("txn_count", "approved_count", "declined_count", "review_count")}

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import wall_time
-from tierhouse.operators.reconcile import mart_drift, reconcile, require, same_rows
+from tierhouse.operators.reconcile import Layer, health_check, reconcile, require, same_rows
 from tierhouse.plans import REPORTING_DATE
 from tierhouse.plans.payments import gate, job, marts, milestones, streams
 from tierhouse.session import materialize
@@ -69,14 +69,14 @@ def payment_window_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which late events have left the stored daily table behind its detail rows."""
     events = _events(spark, data_dir)
-    return mart_drift(
-        _load_then_rebuild(Lake.scratch(spark), events),
-        marts.current_payments(events),
-        ["event_date"],
-        mart_count="txn_count",
-        mart_total="total_amount",
-        detail_amount="amount",
-    )
+    return marts.daily_drift(_load_then_rebuild(Lake.scratch(spark), events), events)
+
+
+def payment_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row on the stored daily table: its size, its repeated keys and how far it has drifted."""
+    events = _events(spark, data_dir)
+    daily = _load_then_rebuild(Lake.scratch(spark), events)
+    return health_check(Layer(daily, job.DAILY_KEYS), marts.daily_drift(daily, events))
 
 
 def payment_status_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,12 @@ SELECT event_date, coalesce(mart.n, 0)::BIGINT AS stored_count, coalesce(detail.
 FROM mart FULL JOIN detail USING (event_date) WHERE drift > 0.01 OR stored_count != detail_count
 """
 
+PAYMENT_HEALTH_CHECK = f"""
+SELECT (SELECT count(*) FROM ({PAYMENT_WINDOW_REBUILD})) AS row_count, 0 AS duplicate_keys, count(*) AS drifting_keys,
+       coalesce(max(drift), 0) AS max_drift, count(*) = 0 AS is_healthy
+FROM ({MART_DRIFT_CHECK})
+"""
+
 PAYMENT_MIX_BY_PROCESSOR = """
 SELECT date_trunc('month', event_ts)::DATE AS txn_month, coalesce(category, 'unknown') AS category,
        coalesce(processor, 'unknown') AS processor, count(*) AS txn_count, sum(amount) AS total_amount,

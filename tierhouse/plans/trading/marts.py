@@ -38,8 +38,9 @@ def portfolio_summary(positions: DataFrame, accounts: DataFrame) -> DataFrame:
         positions.where(present("as_of_date", "market_value", "cost_basis")),
         ["account_key", month_of("as_of_date").alias("as_of_month")],
         position_count="count(*)",
-        _value="sum(market_value)",
-        _cost="sum(cost_basis)",
+        # One digit is left free: Spark would make room for the carry of a difference by dropping a decimal.
+        _value=f"CAST(sum(market_value) AS decimal(37,{SCALE}))",
+        _cost=f"CAST(sum(cost_basis) AS decimal(37,{SCALE}))",
     )
     figures = named(
         total_market_value=widened("_value", SCALE),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.sources.files import Feed
+from tierhouse.storage.table import Table
 
 # Timestamps carry no zone and mean UTC.
 SCHEMAS = {
@@ -83,7 +84,10 @@ def feed(spark: SparkSession, data_dir: str, name: str) -> Feed:
 
 
 def resolve(spark: SparkSession, table: DataFrame | str) -> DataFrame:
-    """A frame as it is, a path as the Parquet files under it, and any other text as the name of a catalog table."""
+    """A frame as it is, a path as a lake table or else as Parquet files, and other text as a catalog table."""
     if isinstance(table, DataFrame):
         return table
-    return spark.read.parquet(table) if "/" in table else spark.table(table)
+    if "/" not in table:
+        return spark.table(table)
+    versioned = Table(spark, table)
+    return versioned.read() if versioned.exists() else spark.read.parquet(table)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.functions.dates import utc_now
 from tierhouse.session import in_parallel, scratch_path
+from tierhouse.storage.folder import Folder
 from tierhouse.storage.layout import arrange
 from tierhouse.storage.table import Table
 
@@ -44,6 +45,13 @@ class Lake:
         """Append rows to an audit table, stamped with the time of writing."""
         self.table(name).append(entries.withColumn("logged_at", utc_now()))
 
+    def register_views(self) -> list[str]:
+        """Make each table's newest version available to `spark.sql` under its name; returns the names."""
+        names = [name for name in Folder(self.spark, self.root).names("*") if self.table(name).exists()]
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+        return names
+
 
 def published(name: str, rows: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
     """`rows` written as the only table of a scratch lake, and read back."""

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 def arrange(rows: DataFrame, cluster_by: Sequence[str] = (), files: int | None = None) -> DataFrame:
     """Put rows that are close in `cluster_by` into the same file, which makes Parquet's min/max statistics sharp.
 
-    A hash of the row is the last range key, so a value that holds a large share of the table is spread over as
-    many files as it needs. Without `files`, Spark sizes the files.
+    The partition that a row comes from is the last range key, so a value that holds a large share of the table is
+    spread over as many files as it needs. Without `files`, Spark sizes the files.
     """
     if not cluster_by:
         return rows.repartition(files) if files else rows
-    range_key = [*cluster_by, F.xxhash64(*rows.columns)]
+    range_key = [*cluster_by, F.spark_partition_id()]
     ranged = rows.repartitionByRange(files, *range_key) if files else rows.repartitionByRange(*range_key)
     return ranged.sortWithinPartitions(*cluster_by)
 

@@ -28,6 +28,10 @@ from tierhouse.storage.layout import arrange
 
 Change = Callable[[DataFrame], DataFrame]
 Check = Callable[[DataFrame], None]
+FileChoice = Callable[[DataFrame, set[str]], set[str]]
+
+# Rewriting this many files is quicker than finding out which of them a merge touches.
+_FEW_FILES = 8
 
 _COMMIT_LOCK = threading.Lock()
 
@@ -128,7 +132,11 @@ class Table:
         Only files that hold such a row are rewritten, so the cost of writing follows the size of the change and
         not that of the table. `change` is given all rows of those files and must return the others as they are.
         """
-        self._rewrite("merge", lambda stored: matching(stored, keys, keys.columns), change, batch)
+
+        def holding_keys(stored: DataFrame, files: set[str]) -> set[str]:
+            return files if len(files) <= _FEW_FILES else _file_names(matching(_located(stored), keys, keys.columns))
+
+        self._rewrite("merge", holding_keys, change, batch)
 
     def replace_where(self, condition: Expr, rows: DataFrame, *, cluster_by: Sequence[str] = ()) -> None:
         """Swap the stored rows that meet `condition` for those of `rows` that meet it."""
@@ -137,7 +145,7 @@ class Table:
             return arrange(stored.where(~holds(condition)).unionByName(rows.where(condition)), cluster_by)
 
         if self.exists():
-            self._rewrite("replace", lambda stored: stored.where(condition), change, None)
+            self._rewrite("replace", lambda stored, _: _file_names(_located(stored).where(condition)), change, None)
         else:
             self.overwrite(arrange(rows.where(condition), cluster_by))
 
@@ -157,16 +165,13 @@ class Table:
         clone._save(replace(version, operation="clone"))
         return clone
 
-    def _rewrite(self, operation: str, affected: Change, change: Change, batch: Batch | None) -> None:
+    def _rewrite(self, operation: str, affected: FileChoice, change: Change, batch: Batch | None) -> None:
         if self.has_taken(batch):
             return
         base = self.latest()
         stored = self.read(base.number)
         files = {path.rsplit("/", 1)[-1]: unquote(path) for path in stored.inputFiles()}
-        touched = set()
-        if files:
-            located = affected(stored.withColumn("_file_name", F.col("_metadata.file_name")))
-            touched = {name for (name,) in located.select("_file_name").distinct().collect()}
+        touched = affected(stored, set(files)) if files else set()
         changed = change(self._scan(stored.schema, [files[name] for name in sorted(touched)]))
         kept = [path for name, path in files.items() if name not in touched]
         staged = self._stage(conform(changed, stored.schema))
@@ -212,6 +217,14 @@ class Table:
         self._newest_seen = version
 
 
+def _located(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("_file_name", F.col("_metadata.file_name"))
+
+
+def _file_names(located: DataFrame) -> set[str]:
+    return {name for (name,) in located.select("_file_name").distinct().collect()}
+
+
 def _log_name(number: int) -> str:
     return f"{number:010d}.json"
 
