@@ -96,6 +96,7 @@ def test_text_is_split_into_lines_sentences_and_words(check):
     check("string", text.filled_lines("x"), {" a \n\n  \n\t\nb": [" a ", "\t", "b"], None: None})
     check("string", text.sentences("x"), {"Paid 1.5 now.  Why?\n ok ": ["Paid 1.5 now.", "Why?", "ok"], " ": []})
     check("string", text.words("x"), {"Grüße, it's no_2": ["Grüße", "it", "s", "no", "2"]})
+    check("string", text.word_counts("x"), {"b A, a b É b": [("a", 2), ("b", 3), ("é", 1)], "...": [], None: None})
 
 
 def test_message_fields_are_typed_strictly(spark):
@@ -113,6 +114,7 @@ def test_message_fields_are_typed_strictly(spark):
         '{"os": null, "session_duration_sec": 3000000000, "transaction_amount_usd": 1e40}': empty,
         '{"OS": "a", "inner": {"os": "b"}}': empty,
         '{"os": ["a"], "session_duration_sec": true}': empty,
+        '{"os": "a", "trace": 1, "trace": 2}': ("a", None, None, False),
         None: empty,
         **dict.fromkeys(["", "[1]", "null", '{"os": "a"', '{"os": "a"} x', '{"os": "a"},1]', "{'os': 'a'}"], broken),
     }

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 
 from tests.support import assert_rows, assert_same, bag, frame
-from tierhouse.ml.classifier import Classifier, evaluate, training_set, with_stratified_holdout
+from tierhouse.ml.classifier import Classifier, TrainingSet, evaluate, with_stratified_holdout
 from tierhouse.plans.app.queries import app_churn_model
 from tierhouse.plans.cards.queries import card_fraud_feature_importance, card_fraud_model
 from tierhouse.plans.customer360 import notes
@@ -60,14 +60,20 @@ def test_without_labelled_notes_all_get_the_default(spark):
 @pytest.mark.parametrize("label", ["0", "1", "int(id > 9)"])
 def test_a_saved_model_scores_like_the_fitted_one(spark, lake, label):
     rows = spark.range(20).selectExpr("id", "double(nullif(id, 0)) AS x", f"{label} AS label")
-    with training_set(rows, ["x"], ["id"]) as training:
-        fitted = training.fit(LogisticRegression(maxIter=5))
+    training = TrainingSet.of(rows, ["x"], ["id"])
+    fitted = training.fit(LogisticRegression(maxIter=5))
     fitted.save(lake, "demo")
     scored = Classifier.load(lake, "demo").score(rows)
     assert_same(scored, fitted.score(rows))
     assert evaluate(scored)["accuracy"] == 1
 
 
+def test_without_any_examples_the_model_answers_0(spark):
+    rows = spark.range(2).selectExpr("id", "double(id) AS x", "1 AS label")
+    training = TrainingSet.of(rows.where("id < 0"), ["x"], ["id"])
+    assert_rows(training.fit(LogisticRegression()).score(rows).select("probability"), [(0,), (0,)])
+
+
 def test_a_rare_class_is_on_both_sides_of_the_split(spark):
     split = with_stratified_holdout(spark.range(105).selectExpr("id", "int(id < 5) AS label"), "id", ["label"])
     assert bag(split, "label", "is_test") == {(0, False): 80, (0, True): 20, (1, False): 4, (1, True): 1}

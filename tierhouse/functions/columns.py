@@ -1,6 +1,6 @@
 """Small conveniences for building column lists."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -40,3 +40,8 @@ def any_of(conditions: Iterable[Expr]) -> Column:
 def present(*names: str) -> Column:
     """True where none of the named columns is null."""
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+
+
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, without Spark evaluating a costly `value` anew for each place in which `use` refers to it."""
+    return F.transform(F.array(value), use)[0]

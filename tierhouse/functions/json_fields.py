@@ -1,40 +1,41 @@
 """Typed access to JSON message bodies, where a value of the wrong JSON type is null instead of being coerced."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import Expr, column, holds
+from tierhouse.functions.columns import Expr, column, computed_once, quoted
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def parse_body(text: Expr) -> Column:
-    """Parse a body once, for use by `is_json_object` and the field readers.
 
-    The JSON parser stops after the first value and ignores what follows. Parsing the body as the first element of
-    an array that ends in the body's own hash shows whether the body was exactly one value.
-    """
-    text = column(text)
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+def parse_object(text: Expr, keys: Sequence[str]) -> Column:
+    """A struct of the top-level `keys` as variants; null unless the text is exactly one complete JSON object.
 
-
-def is_json_object(text: Expr, parsed: Expr) -> Column:
-    """Whether `text`, parsed by `parse_body`, is one complete JSON object in which no key is repeated."""
+    The parser stops after the first value and ignores what follows. So the body is parsed as the first element of an
+    array whose second is the body's own hash: that turns up in its place only if the body was one sound value.
+    """
     text = column(text)
-    return holds(text.rlike(r"\A\s*\{") & (F.try_variant_get(column(parsed), "$[1]", "bigint") == F.xxhash64(text)))
+    seal = F.xxhash64(text).cast("string")
+    fields = ", ".join(f"{quoted(key)} variant" for key in keys)
+    sealed = F.concat(F.lit("["), text, F.lit(', {"_seal": "'), seal, F.lit('"}]'))
+    parsed = F.from_json(sealed, f"array<struct<{fields}, _seal string>>", _STRICT)
+    return computed_once(parsed, lambda pair: F.when(F.get(pair, 1)["_seal"] == seal, F.get(pair, 0)))
 
 
-def _field(parsed: Expr, key: str, json_types: str, data_type: str) -> Column:
-    parsed, path = column(parsed), f'$[0]["{key}"]'
-    found_type = F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
-    return F.when(found_type.rlike(f"^({json_types})"), F.try_variant_get(parsed, path, data_type))
+def _typed(value: Expr, json_types: str, data_type: str) -> Column:
+    value = column(value)
+    return F.when(F.schema_of_variant(value).rlike(f"^({json_types})"), value.try_cast(data_type))
 
 
-def string_field(parsed: Expr, key: str) -> Column:
-    return _field(parsed, key, "STRING", "string")
+def json_string(value: Expr) -> Column:
+    return _typed(value, "STRING", "string")
 
 
-def integer_field(parsed: Expr, key: str, data_type: str = "int") -> Column:
-    return _field(parsed, key, "BIGINT", data_type)
+def json_integer(value: Expr, data_type: str = "int") -> Column:
+    return _typed(value, "BIGINT", data_type)
 
 
-def number_field(parsed: Expr, key: str, data_type: str = "double") -> Column:
-    return _field(parsed, key, "BIGINT|DECIMAL|DOUBLE", data_type)
+def json_number(value: Expr, data_type: str = "double") -> Column:
+    return _typed(value, "BIGINT|DECIMAL|DOUBLE", data_type)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import Expr, column
+from tierhouse.functions.columns import Expr, column, computed_once
 
 
 def words(text: Expr) -> Column:
@@ -11,6 +11,23 @@ def words(text: Expr) -> Column:
     return F.regexp_extract_all(column(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def word_counts(text: Expr) -> Column:
+    """Each distinct `word` of a text, in lower case, with the number of `times` that it occurs. Needs no shuffle."""
+
+    def runs(ordered: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(ordered))
+        edges = F.filter(places, lambda at: ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1)))
+        return computed_once(
+            edges,
+            lambda edges: F.transform(
+                F.array_remove(edges, 0),
+                lambda end, run: F.struct(ordered[end - 1].alias("word"), (end - edges[run]).alias("times")),
+            ),
+        )
+
+    return computed_once(F.sort_array(F.transform(words(text), F.lower)), runs)
+
+
 def sentences(text: Expr) -> Column:
     """Pieces that end at a line break or at `.`, `!` or `?` before white space, with white space tidied."""
     tidy = F.regexp_replace(column(text), r"(?U)[^\S\n]+", " ")

@@ -2,8 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
@@ -15,19 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.draws import Draws
+from tierhouse.functions.measures import ratio
 from tierhouse.operators.aggregates import summarize
 from tierhouse.operators.scans import RowNumber
 from tierhouse.operators.schema import labelled, union_all
 from tierhouse.operators.windows import GroupWindows
-from tierhouse.session import in_parallel
+from tierhouse.session import in_parallel, materialize, partitions_for
 from tierhouse.storage.folder import Folder
 from tierhouse.storage.lake import Lake
 
 log = logging.getLogger(__name__)
 
-# Training makes hundreds of passes, so a partition should be worth the cost of scheduling a task for it each time.
-ROWS_PER_TRAINING_PARTITION = 25_000
-
 
 def in_holdout(key: str, share: float = 0.2) -> Column:
     """True for about `share` of the keys: the same ones on every run, also after the table has grown."""
@@ -86,6 +83,20 @@ class TrainingSet:
     size: int
     positives: int
 
+    @classmethod
+    def of(cls, rows: DataFrame, features: Sequence[str], keys: Sequence[str]) -> "TrainingSet":
+        """Store the `label` and `features` of `rows`, with a `balancing_weight` that evens out the classes.
+
+        Examples are placed and ordered by `keys`, so that a seeded model comes out the same on every run.
+        """
+        size, positives = summarize(rows, size="count(*)", positives="count_if(label = 1)").first()
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        weight = ratio(F.lit(size / 2), F.when(F.col("label") == 1, positives).otherwise(size - positives))
+        placed = rows.repartition(partitions_for(rows.sparkSession, size), *keys).sortWithinPartitions(*keys)
+        assembled = assembler.transform(placed.fillna(0, list(features)))
+        examples = materialize(assembled.select("features", "label", weight.alias("balancing_weight")), "examples")
+        return cls(assembler, examples, size, positives)
+
     def fit(self, estimator: Estimator) -> Classifier:
         """Fit `estimator`. Without examples of both classes, the model always answers the one class that it saw."""
         if 0 < self.positives < self.size:
@@ -95,24 +106,6 @@ class TrainingSet:
         return Classifier(PipelineModel([self.assembler, model]))
 
 
-@contextmanager
-def training_set(rows: DataFrame, features: Sequence[str], keys: Sequence[str]) -> Iterator[TrainingSet]:
-    """Cache the `label` and `features` of `rows` for training, with a `balancing_weight` that evens out the classes.
-
-    Examples are placed and ordered by `keys`, so that a seeded model comes out the same on every run.
-    """
-    size, positives = summarize(rows, size="count(*)", positives="count_if(label = 1)").first()
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    class_size = F.when(F.col("label") == 1, positives).otherwise(size - positives)
-    placed = rows.repartition(1 + size // ROWS_PER_TRAINING_PARTITION, *keys).sortWithinPartitions(*keys)
-    examples = assembler.transform(placed.fillna(0, list(features)))
-    examples = examples.select("features", "label", (size / 2 / class_size).alias("balancing_weight")).cache()
-    try:
-        yield TrainingSet(assembler, examples, size, positives)
-    finally:
-        examples.unpersist()
-
-
 def evaluate(scored: DataFrame) -> dict[str, float | None]:
     """How well `probability` predicts `label`. A measure that the rows do not define is None."""
     hits, flagged, positives = "count_if(probability > 0.5 AND label = 1)", "count_if(probability > 0.5)", "sum(label)"

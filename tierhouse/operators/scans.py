@@ -127,20 +127,23 @@ class RollingMean(Scan):
         return F.avg(value).over(rows.rowsBetween(1 - self.size, Window.currentRow))
 
     def term(self, rows: WindowSpec) -> Column:
-        # Values are boxed because a list would lose the nulls, which do take up a place in the frame.
-        return F.collect_list(F.array(self.value)).over(rows.rowsBetween(1 - self.size, Window.currentRow))
+        """The values that the slice itself has in this row's frame, the latest first."""
+        return F.slice(F.array(*self._going_back(rows)), 1, F.row_number().over(rows))
 
     def summary(self, term: Column, position: Column) -> Column:
         return F.max_by(term, position)
 
     def carry(self, summary: Column, slices: WindowSpec) -> Column:
-        return F.flatten(F.collect_list(summary).over(slices.rowsBetween(-self.size, -1)))
+        return F.flatten(F.reverse(F.collect_list(summary).over(slices.rowsBetween(-self.size, -1))))
 
     def stitch(self, carried: Column, rows: WindowSpec) -> Column:
-        frame = F.slice(F.reverse(F.concat(carried, self.term(rows))), 1, self.size)
-        return F.aggregate(
-            F.array_compact(F.flatten(frame)),
-            F.array(F.lit(0.0), F.lit(0.0)),
-            lambda sum_and_count, value: F.array(sum_and_count[0] + value, sum_and_count[1] + 1),
-            lambda sum_and_count: F.try_divide(sum_and_count[0], sum_and_count[1]),
-        )
+        own_rows = F.row_number().over(rows)
+        frame = [
+            F.when(own_rows > back, value).otherwise(F.get(carried, back - own_rows))
+            for back, value in enumerate(self._going_back(rows))
+        ]
+        filled = sum(value.isNotNull().cast("int") for value in frame)
+        return F.try_divide(sum(F.coalesce(value, F.lit(0)) for value in frame), filled)
+
+    def _going_back(self, rows: WindowSpec) -> list[Column]:
+        return [self.value, *(F.lag(self.value, back).over(rows) for back in range(1, self.size))]

@@ -10,8 +10,7 @@ from pyspark.sql.types import StructType
 
 from tierhouse.functions.columns import quoted
 from tierhouse.functions.dates import wall_time
-
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 20_000, 5_000_000
+from tierhouse.session import partitions_for
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -21,8 +20,7 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def numbers(spark: SparkSession, count: int) -> DataFrame:
     """The numbers from 0 to `count` - 1 as `id`, in as many partitions as it takes to generate rows from them."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, 1 + count // _FEWEST_ROWS_PER_TASK)
-    return spark.range(0, count, numPartitions=max(busy_cores, count // _MOST_ROWS_PER_TASK))
+    return spark.range(0, count, numPartitions=partitions_for(spark, count))
 
 
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:

@@ -1,10 +1,14 @@
 """Exact top-k retrieval by the cosine of TF-IDF word weights.
 
 Joining questions to passages on every word would pair each question with nearly every passage, through words such
-as "the". The search avoids that without changing the result (MaxScore; Turtle and Flood, 1995):
+as "the". The search avoids that without changing the result, after MaxScore (Turtle and Flood, 1995) and the
+prefix-norm bounds of L2AP (Anastasiu and Karypis, 2014).
 
-1. The few heaviest passages of each word give every question a score that its k-th best match is sure to reach.
-2. A question's commonest words, as many as cannot reach that bar together, are left out of the join.
+The `reach` of a word in a text is the length of the part of the text's unit vector that this word and all commoner
+ones make up. By the Cauchy-Schwarz inequality, these words add at most the product of the two reaches to a score.
+
+1. A few heavy passages of each word give every question a `bar` that its k-th best match is sure to clear.
+2. Words whose reach is too short for that bar are left out of the join.
 3. A passage found through the other words stays only if the words left out could still lift it over the bar.
 4. The few that stay are scored on all words.
 """
@@ -12,28 +16,28 @@ as "the". The search avoids that without changing the result (MaxScore; Turtle a
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import named
-from tierhouse.functions.text import words
+from tierhouse.functions.text import word_counts
 from tierhouse.operators.aggregates import overall, summarize, top_per_group
-from tierhouse.operators.joins import matching
 from tierhouse.session import materialize
 
 # Matches are ranked by their score rounded to this many decimals, so that the order of summation cannot matter.
 SCORE_DECIMALS = 6
 _ROUNDING_SLACK = 2 * 10.0**-SCORE_DECIMALS
 
-
-def with_words(texts: DataFrame, text: str) -> DataFrame:
-    """One row per occurrence of a `word`, in lower case, in place of the column `text`."""
-    return texts.withColumn("word", F.explode(words(text))).withColumn("word", F.lower("word")).drop(text)
+_SCORE = "sum(asked_weight * weight)"
 
 
 @dataclass(frozen=True)
 class WordIndex:
-    """The stored word weights of a set of passages, which answers questions with their `size` best matches."""
+    """The stored word weights of a set of passages, which answers questions with their `size` best matches.
+
+    Whatever is joined to the postings is stored first. Spark then knows its size, and shuffles the postings only if
+    it is too large to broadcast.
+    """
 
     keys: Sequence[str]
     size: int
@@ -43,8 +47,7 @@ class WordIndex:
     @classmethod
     def build(cls, passages: DataFrame, keys: Sequence[str], text: str, size: int = 3) -> "WordIndex":
         texts = summarize(passages, [text], _copies="count(*)")
-        vocabulary = F.explode(F.array_distinct(F.transform(words(text), F.lower))).alias("word")
-        holders = summarize(texts.select(vocabulary, "_copies"), ["word"], _passages="sum(_copies)")
+        holders = summarize(texts.select("_copies", F.inline(word_counts(text))), ["word"], _passages="sum(_copies)")
         rarity = holders.select("word", F.ln(overall(texts, "sum(_copies)") / F.col("_passages")).alias("idf"))
         rarity = materialize(rarity.where("idf > 0"), "rarity")
         # Copies of a text tie, and ties go to the smaller key. Only the first few copies can ever be returned.
@@ -57,42 +60,46 @@ class WordIndex:
 
     def search(self, weighed: DataFrame, key: str) -> DataFrame:
         """The best matches of each of the `weighed` questions, with their `match_rank` and `score`."""
-        asked = weighed.select(key, "word", *named(asked_weight="weight", reach="hypot(weight, commoner)"))
-        scores = self._scores(self._candidates(asked, key).join(asked, key), self.postings, key, [*self.keys, "word"])
+        asked = weighed.withColumnsRenamed({"weight": "asked_weight", "reach": "asked_reach"})
+        to_score = materialize(self._candidates(asked, key).join(asked, key), "candidates")
+        scores = summarize(self.postings.join(to_score, [*self.keys, "word"]), [key, *self.keys], score=_SCORE)
         best_first = [F.round("score", SCORE_DECIMALS).desc(), *map(F.col, self.keys)]
         best = top_per_group(scores, [key], best_first, self.size, "match_rank")
         return best.select(key, "match_rank", *self.keys, "score")
 
+    def _bars(self, asked: DataFrame, key: str) -> DataFrame:
+        """Per question, the k-th best score on partial evidence: each word's heaviest passage in each of k lots."""
+        heaviest = summarize(
+            self.postings.join(asked, "word", "left_semi"),
+            ["word", F.pmod(F.hash(*self.keys), self.size)],
+            weight="max(weight)",
+            **{name: F.max_by(name, "weight") for name in self.keys},
+        )
+        partial_scores = summarize(asked.join(heaviest, "word"), [key, *self.keys], score=_SCORE)
+        best = top_per_group(partial_scores, [key], [F.desc("score")], self.size, "_place")
+        return best.where(F.col("_place") == self.size).select(key, (F.col("score") - _ROUNDING_SLACK).alias("bar"))
+
     def _candidates(self, asked: DataFrame, key: str) -> DataFrame:
         with_bar = asked.join(self._bars(asked, key), key, "left").fillna(0.0, ["bar"])
+        telling = materialize(with_bar.where("asked_reach >= bar"), "telling-words")
         found = summarize(
-            with_bar.where("reach >= bar").join(self.postings, "word"),
+            self.postings.join(telling, "word").where("asked_reach * reach >= bar / 2"),
             [key, *self.keys],
             bar="max(bar)",
-            # The words left out are commoner than all that matched, and their length in the question is below the
-            # bar. By the Cauchy-Schwarz inequality they add at most the second term.
-            ceiling="sum(asked_weight * weight) + max(bar) * min(commoner)",
+            # The first filter leaves out less than the bar times the passage's reach, the second less than half of it.
+            ceiling=f"{_SCORE} + max(bar) * greatest(min(sqrt(abs(reach * reach - weight * weight))), 0.5D)",
         )
         return found.where("ceiling >= bar").select(key, *self.keys)
 
-    def _bars(self, asked: DataFrame, key: str) -> DataFrame:
-        relevant = matching(self.postings, asked, ["word"])
-        heaviest = top_per_group(relevant, ["word"], [F.desc("weight"), *map(F.col, self.keys)], self.size, "_place")
-        partial_scores = self._scores(asked, heaviest, key, ["word"])
-        best = top_per_group(partial_scores, [key], [F.desc("score")], self.size, "_place")
-        return best.where(F.col("_place") == self.size).select(key, (F.col("score") - _ROUNDING_SLACK).alias("bar"))
 
-    def _scores(self, asked: DataFrame, postings: DataFrame, key: str, on: Sequence[str]) -> DataFrame:
-        return summarize(asked.join(postings, list(on)), [key, *self.keys], score="sum(asked_weight * weight)")
+def _unit_vectors(texts: DataFrame, keys: Sequence[str], text: str, rarity: DataFrame) -> DataFrame:
+    """Per text and word, its `weight` in a vector of length 1 and its `reach`."""
+    counted = texts.select(*keys, F.inline(word_counts(text))).join(rarity, "word")
+    commonest_first = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy("idf", "word")
 
+    def length_up_to(last: int) -> Column:
+        return F.sqrt(F.sum("_square").over(commonest_first.rowsBetween(Window.unboundedPreceding, last)))
 
-def _unit_vectors(texts: DataFrame, keys: Sequence[str], text: str, rarity: DataFrame) -> DataFrame:
-    """Per text and word, its `weight` in a vector of length 1; `commoner` is the length of the commoner words' part."""
-    occurrences = with_words(texts.select(*keys, text), text).join(rarity, "word").repartition(*keys)
-    counted = summarize(occurrences, [*keys, "word"], idf="max(idf)", _weight="count(*) * max(idf)")
-    commonest_first = Window.partitionBy(*keys).orderBy("idf", "word")
-    squares = F.expr("sum(_weight * _weight)")
-    whole = squares.over(commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    before = F.coalesce(squares.over(commonest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    scaled = named(weight=F.col("_weight") / F.sqrt(whole), commoner=F.sqrt(before / whole))
-    return counted.select(*keys, "word", *scaled)
+    whole = length_up_to(Window.unboundedFollowing)
+    scaled = named(weight=F.expr("times * idf") / whole, reach=length_up_to(Window.currentRow) / whole)
+    return counted.withColumn("_square", F.expr("times * idf * times * idf")).select(*keys, "word", *scaled)

@@ -1,25 +1,24 @@
 """Lifting typed fields out of the JSON bodies of app messages."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import named
-from tierhouse.functions.json_fields import integer_field, is_json_object, number_field, parse_body, string_field
+from tierhouse.functions.json_fields import json_integer, json_number, json_string, parse_object
+
+FIELDS = {
+    "app_version": json_string,
+    "os": json_string,
+    "error_code": json_string,
+    "session_duration_sec": json_integer,
+    "transaction_amount_usd": partial(json_number, data_type="decimal(18,2)"),
+}
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """One row per message, in a batch or a stream. A broken body or a wrongly typed value gives nulls."""
-    parsed = messages.withColumn("_parsed", parse_body("metadata_json"))
-    checked = parsed.withColumn("_body", F.when(is_json_object("metadata_json", "_parsed"), F.col("_parsed")))
-    return checked.select(
-        "event_id",
-        "ingest_ts",
-        *named(
-            app_version=string_field("_body", "app_version"),
-            os=string_field("_body", "os"),
-            error_code=string_field("_body", "error_code"),
-            session_duration_sec=integer_field("_body", "session_duration_sec"),
-            transaction_amount_usd=number_field("_body", "transaction_amount_usd", "decimal(18,2)"),
-            is_malformed="metadata_json IS NOT NULL AND _body IS NULL",
-        ),
-    )
+    parsed = messages.withColumn("_body", parse_object("metadata_json", list(FIELDS)))
+    values = {key: read(f"_body.{key}") for key, read in FIELDS.items()}
+    malformed = "metadata_json IS NOT NULL AND _body IS NULL"
+    return parsed.select("event_id", "ingest_ts", *named(**values, is_malformed=malformed))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import named
-from tierhouse.ml.classifier import evaluate, publish_metrics, training_set
+from tierhouse.ml.classifier import TrainingSet, evaluate, publish_metrics
 from tierhouse.plans.app.marts import WEEKLY_COUNTS
 from tierhouse.session import in_parallel
 from tierhouse.storage.lake import Lake
@@ -29,8 +29,8 @@ def train_and_score(lake: Lake, weeks: DataFrame, as_of: date) -> DataFrame:
         {"label": F.expr(f"int({DISENGAGED})"), "in_training": F.expr(USED_THE_APP)}
     )
     elastic_net = LogisticRegression(regParam=0.01, elasticNetParam=0.5, maxIter=100, standardization=True)
-    with training_set(recent.where("in_training"), FEATURES, ["user_id", "metric_week"]) as training:
-        classifier = training.fit(elastic_net)
+    training = TrainingSet.of(recent.where("in_training"), FEATURES, ["user_id", "metric_week"])
+    classifier = training.fit(elastic_net)
     scored = classifier.score(recent)
     outcome = named(ml_churn_probability="100 * probability", ml_churn_class="int(100 * probability > 50)")
     predictions = scored.select("user_id", "metric_week", "label", "in_training", *outcome)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import holds, named, present
-from tierhouse.ml.classifier import Classifier, evaluate, publish_metrics, training_set, with_stratified_holdout
+from tierhouse.ml.classifier import Classifier, TrainingSet, evaluate, publish_metrics, with_stratified_holdout
 from tierhouse.operators.aggregates import summarize
 from tierhouse.operators.windows import number_rows
 from tierhouse.session import in_parallel, materialize
@@ -57,13 +57,13 @@ def train_and_score(lake: Lake, cardholders: DataFrame) -> DataFrame:
     split = materialize(split.withColumn("is_test", F.expr("is_test AND is_complete")))
 
     estimators = {"GradientBoosting": _boosting(), "RandomForest": _forest()}
-    with training_set(split.where("is_complete AND NOT is_test"), features, [_KEY]) as training:
+    training = TrainingSet.of(split.where("is_complete AND NOT is_test"), features, [_KEY])
 
-        def try_out(name: str) -> tuple[Classifier, dict[str, float | None]]:
-            classifier = training.fit(estimators[name])
-            return classifier, evaluate(classifier.score(split.where("is_test")))
+    def try_out(name: str) -> tuple[Classifier, dict[str, float | None]]:
+        classifier = training.fit(estimators[name])
+        return classifier, evaluate(classifier.score(split.where("is_test")))
 
-        trials = dict(zip(estimators, in_parallel(lake.spark, *(partial(try_out, name) for name in estimators))))
+    trials = dict(zip(estimators, in_parallel(lake.spark, *(partial(try_out, name) for name in estimators))))
 
     metrics = {name: figures for name, (_, figures) in trials.items()}
     publish_metrics(lake, "fraud_model_metrics", metrics)
@@ -78,8 +78,8 @@ def feature_importance(cardholders: DataFrame) -> DataFrame:
     """The features ranked by their share of the split gain of boosted trees fitted to the complete rows."""
     features = _feature_names(cardholders)
     complete = cardholders.where(present(*features)).withColumnRenamed("is_suspicious", "label")
-    with training_set(complete, features, [_KEY]) as training:
-        shares = training.fit(_boosting()).importances()
+    training = TrainingSet.of(complete, features, [_KEY])
+    shares = training.fit(_boosting()).importances()
     ranked = sorted(shares, key=lambda name: (-shares[name], name))
     return cardholders.sparkSession.createDataFrame(
         [(name, shares[name], rank) for rank, name in enumerate(ranked, start=1)],

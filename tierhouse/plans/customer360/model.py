@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import named
 from tierhouse.functions.scoring import band_from
-from tierhouse.ml.classifier import evaluate, in_holdout, publish_metrics, training_set
+from tierhouse.ml.classifier import TrainingSet, evaluate, in_holdout, publish_metrics
 from tierhouse.session import in_parallel
 from tierhouse.storage.lake import Lake
 
@@ -23,10 +23,10 @@ TIER_FROM = {0.65: "HIGH", 0.35: "MEDIUM"}
 def train_and_score(lake: Lake, features: DataFrame) -> DataFrame:
     """Train on about 80% of the stored `features`, report on the rest, and publish a prediction for every customer."""
     customers = features.withColumns({"label": F.expr(f"int({DISSATISFIED})"), "is_test": in_holdout("customer_id")})
-    with training_set(customers.where("NOT is_test"), FEATURES, ["customer_id"]) as training:
-        # Spark weighs the penalty against the mean loss, while an inverse strength refers to the summed loss.
-        penalty = 1 / (INVERSE_PENALTY * max(training.size, 1))
-        classifier = training.fit(LogisticRegression(regParam=penalty, maxIter=200, standardization=True))
+    training = TrainingSet.of(customers.where("NOT is_test"), FEATURES, ["customer_id"])
+    # Spark weighs the penalty against the mean loss, while an inverse strength refers to the summed loss.
+    penalty = 1 / (INVERSE_PENALTY * max(training.size, 1))
+    classifier = training.fit(LogisticRegression(regParam=penalty, maxIter=200, standardization=True))
     scored = classifier.score(customers)
     outcome = named(churn_probability="probability", churn_tier=band_from("probability", TIER_FROM, "LOW"))
     predictions, _ = in_parallel(

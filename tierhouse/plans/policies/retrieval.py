@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import Expr, column, named
-from tierhouse.functions.text import filled_lines, sentences
+from tierhouse.functions.text import filled_lines, sentences, word_counts
 from tierhouse.operators.aggregates import summarize
 from tierhouse.operators.extracts import best_sentences
 from tierhouse.operators.vector_search import nearest
-from tierhouse.operators.word_search import WordIndex, with_words
+from tierhouse.operators.word_search import WordIndex
 from tierhouse.session import materialize
 
 CHUNK_KEYS = ["doc_id", "chunk_id"]
@@ -40,8 +40,7 @@ def answers(policy_chunks: DataFrame, words: WordIndex, questions: DataFrame) ->
     weighed = words.weigh(questions, "item_id", "text")
     retrieved = materialize(words.search(weighed, "item_id").join(policy_chunks, CHUNK_KEYS))
     quotable = retrieved.select("item_id", F.explode(sentences("chunk_text")).alias("sentence"))
-    shared_words = with_words(quotable.withColumn("_text", F.col("sentence")), "_text").distinct()
-    weights = shared_words.join(weighed, ["item_id", "word"])
+    weights = quotable.distinct().select("*", F.inline(word_counts("sentence"))).join(weighed, ["item_id", "word"])
     candidates = summarize(weights, ["item_id", "sentence"], relevance="round(sum(weight), 9)")
     quotes = best_sentences(candidates, ["item_id"], [F.desc("relevance")], MOST_ANSWER_WORDS, "answer")
     cited = summarize(retrieved, ["item_id"], sources=_best_first("doc_id || ':' || chunk_id", ","))

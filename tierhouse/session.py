@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 25_000, 2_000_000
+
 
 def build_session(
     app_name: str = "tierhouse", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -55,6 +57,12 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """Enough partitions to keep all cores busy and each task's share bounded, but none that is not worth a task."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, 1 + row_count // _FEWEST_ROWS_PER_TASK)
+    return max(busy_cores, row_count // _MOST_ROWS_PER_TASK)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at the same time, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
