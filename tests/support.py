@@ -30,7 +30,8 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     expected = expected.cast(pa.schema([field.with_nullable(True) for field in actual.schema]))
     doubles_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
-    actual, expected = (rows.sort_by([(field.name, "ascending") for field in doubles_last]) for rows in (actual, expected))
+    order = [(field.name, "ascending") for field in doubles_last]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in doubles_last:
         got, wanted = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):

@@ -37,3 +37,7 @@ def test_a_query_is_written_out_and_compared(tierhouse, lake, small_data):
 def test_payments_are_generated(tierhouse, lake):
     tierhouse("generate", "25", "--lake", lake.root)
     assert lake.read("bronze_synthetic_payments").count() == 25
+
+
+def test_a_query_is_timed(tierhouse, small_data):
+    assert "mean" in tierhouse("time", "repeatable_sample", "--data", small_data, "--runs", "2")

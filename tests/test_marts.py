@@ -50,7 +50,8 @@ def test_trades_keep_the_segment_of_their_time(spark):
     placed = [("c", "s", MIDNIGHT), ("c", "s", noon), ("c", "s", datetime(2020, 1, 1)), ("c", "unknown", noon)]
     trades = frame(spark, "customer_id string, security_id string, trade_ts timestamp_ntz", placed)
     securities = frame(spark, "security_id string, asset_class string", [("s", "Bond")])
-    summary = trading.trading_summary(trades.selectExpr("*", "1.5 AS amount"), securities, frame(spark, schema, versions))
+    history = frame(spark, schema, versions)
+    summary = trading.trading_summary(trades.selectExpr("*", "1.5 AS amount"), securities, history)
     assert_rows(summary, [(DAY, segment, "Bond", 1, 1, Decimal("1.5")) for segment in (None, "Private")])
 
 

@@ -16,7 +16,8 @@ def test_ties_go_to_the_greatest_row_with_nulls_lowest(spark):
 
 
 def test_repeats_are_told_from_conflicts(spark):
-    rows = frame(spark, SCHEMA, [("a", 1, None)] * 2 + [("b", 1, "x"), ("b", 1, None), ("c", 1, "x")] + [(None,) * 3] * 2)
+    repeats = [("a", 1, None), (None, None, None)] * 2
+    rows = frame(spark, SCHEMA, [*repeats, ("b", 1, "x"), ("b", 1, None), ("c", 1, "x")])
     assert_rows(duplicate_keys(rows, ["id"]), [("a", 2, 1), ("b", 2, 2)])
     assert_rows(flag_duplicates(rows, ["id"]).where("NOT is_duplicate").select("id"), [("c",)])
 
@@ -48,7 +49,8 @@ def test_the_change_feed_has_both_images_of_an_update(spark):
     before = frame(spark, SCHEMA, [("same", None, None), ("changed", 1, None), ("gone", 1, "x")])
     after = frame(spark, SCHEMA, [("same", None, None), ("changed", 1, "x"), ("new", None, None)])
     images = [("update_preimage", "changed", 1, None), ("update_postimage", "changed", 1, "x")]
-    assert_rows(change_feed(before, after, ["id"]), [*images, ("delete", "gone", 1, "x"), ("insert", "new", None, None)])
+    images += [("delete", "gone", 1, "x"), ("insert", "new", None, None)]
+    assert_rows(change_feed(before, after, ["id"]), images)
 
 
 def test_a_dated_history_closes_and_opens_in_one_commit(spark, lake):

@@ -10,7 +10,12 @@ from tierhouse.ml.classifier import Classifier, TrainingSet, evaluate, with_stra
 from tierhouse.plans.app.queries import app_churn_model
 from tierhouse.plans.cards.queries import card_fraud_feature_importance, card_fraud_model
 from tierhouse.plans.customer360 import notes
-from tierhouse.plans.customer360.queries import bank_churn_model, bank_churn_risk, bank_retention_queue, crm_note_classify
+from tierhouse.plans.customer360.queries import (
+    bank_churn_model,
+    bank_churn_risk,
+    bank_retention_queue,
+    crm_note_classify,
+)
 from tierhouse.sources.tables import load
 
 

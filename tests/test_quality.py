@@ -65,7 +65,8 @@ def test_reconciliation_names_the_missing_side(spark):
 def test_tables_are_compared_as_multisets(spark):
     left = amounts(spark, [("a", None)] * 3 + [("b", 1)]).withColumn("note", F.lit(""))
     right = amounts(spark, [("a", None), ("b", 2)])
-    assert_rows(reconcile.compare_tables(left, right, ["id"]), [("left", 4, 3, "note", 1, 3), ("right", 2, 2, "", 0, 1)])
+    sides = reconcile.compare_tables(left, right, ["id"])
+    assert_rows(sides, [("left", 4, 3, "note", 1, 3), ("right", 2, 2, "", 0, 1)])
     assert not reconcile.same_rows(right, right.union(right))
 
 

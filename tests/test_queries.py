@@ -2,6 +2,7 @@
 
 import importlib
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,11 +19,25 @@ def sql_of(name):
     return getattr(module, name.upper(), None)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, small_data):
+    """The selected queries, run a few at a time: on so little data, one alone leaves most cores idle."""
+
+    def run(name):
+        result = QUERIES[name](spark, small_data)
+        return result, result.toArrow()
+
+    selected = [test.callspec.params["name"] for test in request.session.items if "results" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_equals_its_sql(spark, small_data, name):
-    result = QUERIES[name](spark, small_data)
+def test_query_equals_its_sql(results, small_data, name):
+    result, rows = results[name].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_text(result))
-    assert_same(result, run_sql(small_data, sql_of(name)))
+    assert_same(rows, run_sql(small_data, sql_of(name)))
 
 
 def test_current_customers_have_distinct_surrogate_keys(spark, small_data):

@@ -18,7 +18,8 @@ def best_three(scores):
     return [(rank, key, float(scores[key])) for rank, key in enumerate(ranked, start=1)]
 
 
-def test_pruned_word_search_finds_what_scoring_every_pair_finds(spark):
+@pytest.mark.parametrize("rows_per_task", [300, 100_000])
+def test_word_search_finds_what_scoring_every_pair_finds(spark, rows_per_task):
     draw = random.Random(4)
     vocabulary = [f"w{number}" for number in range(150)]
 
@@ -37,10 +38,12 @@ def test_pruned_word_search_finds_what_scoring_every_pair_finds(spark):
     offered, expected = [direction(passage) for passage in passages], []
     for number, asked in enumerate(map(direction, questions)):
         scores = [sum(asked[word] * weights[word] for word in asked.keys() & weights.keys()) for weights in offered]
-        expected += [(number, *match) for match in best_three({key: score for key, score in enumerate(scores) if score})]
+        positive = {key: score for key, score in enumerate(scores) if score}
+        expected += [(number, *match) for match in best_three(positive)]
 
     index = WordIndex.build(frame(spark, "id int, text string", list(enumerate(passages))), ["id"], "text")
-    found = index.search(index.weigh(frame(spark, "q int, text string", list(enumerate(questions))), "q", "text"), "q")
+    weighed = index.weigh(frame(spark, "q int, text string", list(enumerate(questions))), "q", "text")
+    found = index.search(weighed, "q", rows_per_task=rows_per_task)
     assert_same(found, frame(spark, "q int, match_rank int, id int, score double", expected))
 
 
@@ -75,7 +78,8 @@ def test_answers_quote_the_relevant_sentences_and_stay_short(spark):
         None,
     ]
     asked = ["Are FEES refunded?", "Which overdraft rule applies?", "mortgage", "Zebras?", None]
-    chunks = retrieval.chunks(frame(spark, "documents", [{"doc_id": n, "text": text} for n, text in enumerate(policies)]))
+    documents = [{"doc_id": number, "text": text} for number, text in enumerate(policies)]
+    chunks = retrieval.chunks(frame(spark, "documents", documents))
     answers = retrieval.answers(chunks, retrieval.index(chunks), frame(spark, "benchmark", list(enumerate(asked))))
     fees, overdraft, mortgage, *unanswered = answers.orderBy("item_id").collect()
     assert fees.answer.startswith("Cash machine fees are refunded") and "Branches" not in fees.answer

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse import plans
 from tierhouse.plans.app import job as app
+from tierhouse.plans.app import model as app_model
 from tierhouse.plans.cards import job as cards
+from tierhouse.plans.cards import model as fraud_model
 from tierhouse.plans.claims import job as claims
 from tierhouse.plans.claims.marts import CLAIM_SCHEMA, PROVIDER_SCHEMA
 from tierhouse.plans.customer360 import job as customer360
+from tierhouse.plans.customer360 import model as bank_model
 from tierhouse.plans.media import job as media
 from tierhouse.plans.payments import job as payments
 from tierhouse.plans.products import job as products
@@ -68,8 +71,11 @@ JOBS: dict[str, Callable[[Run], DataFrame]] = {
     "customer360": lambda run: customer360.run(
         run.lake, *run.tables("core_txns", "crm_notes", "bank_customers"), run.as_of
     ),
+    "customer360-model": lambda run: bank_model.train_and_score(run.lake, run.lake.read(customer360.FEATURE_TABLE)),
     "app-churn": lambda run: app.run(run.lake, *run.feeds("app_events"), run.as_of),
+    "app-churn-model": lambda run: app_model.train_and_score(run.lake, run.lake.read(app.WEEKLY_TABLE), run.as_of),
     "card-risk": lambda run: cards.run(run.lake, *run.feeds("card_auths")),
+    "card-risk-model": lambda run: fraud_model.train_and_score(run.lake, run.lake.read(cards.FEATURE_TABLE)),
     "regulatory": lambda run: regulatory.run(run.lake, *run.feeds("core_txns", "customer_feed"), run.as_of),
     "cash-flow": lambda run: statements.run_cash_flow(run.lake, _statement_files(run)),
     "statement-load": _load_statements,

@@ -3,8 +3,11 @@
 import argparse
 import inspect
 import logging
+import timeit
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
+from statistics import mean
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +57,13 @@ def _query(args: Arguments) -> None:
     _deliver(catalog.queries()[args.name](_session(), args.data), args)
 
 
+def _time(args: Arguments) -> None:
+    """Run a query several times without keeping its result, and report how long it takes."""
+    query = partial(catalog.queries()[args.name], _session(), args.data)
+    seconds = timeit.repeat(lambda: query().write.format("noop").mode("overwrite").save(), number=1, repeat=args.runs)
+    print(f"{args.name}: min {min(seconds):.2f} s, mean {mean(seconds):.2f} s, max {max(seconds):.2f} s")
+
+
 def _sql(args: Arguments) -> None:
     """Run Spark SQL on the tables of a lake."""
     lake = _lake(args)
@@ -118,6 +128,10 @@ def _parser() -> argparse.ArgumentParser:
     command("versions", _versions, lake).add_argument("table")
     command("generate", _generate, lake, dated).add_argument("rows", type=int)
 
+    timing = command("time", _time, data)
+    timing.add_argument("name", choices=catalog.queries(), metavar="name")
+    timing.add_argument("--runs", type=int, default=3)
+
     profile = command("profile", _profile)
     profile.add_argument("table", help="a path, or the name of a catalog table")
     profile.add_argument("--keys", nargs="+")

@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import Expr, column, present
+from tierhouse.functions.columns import Expr, column, holds, present
 from tierhouse.functions.dates import wall_time
 from tierhouse.operators.aggregates import summarize
 from tierhouse.operators.joins import matching, not_matching, with_group_measures
@@ -87,21 +87,26 @@ def broken_histories(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with several open versions or with versions that share an instant; empty for a sound history.
 
     In order of their starts, a version overlaps another exactly if an earlier one ends after it starts or the next
-    one starts before it ends, so no versions are compared in pairs.
+    one starts before it ends, so no versions are compared in pairs. `history` should be a stored table.
     """
-    periods = history.select(
-        *keys, START, F.col(END).isNull().alias("_open"), F.coalesce(END, wall_time(datetime.max)).alias(END)
-    ).withColumn("_empty", F.col(END) <= F.col(START))
+    periods = summarize(
+        history,
+        [*keys, START, END],
+        _versions="count(*)",
+        _until=F.coalesce(END, wall_time(datetime.max)),
+        _empty=holds(F.col(END) <= F.col(START)),
+    )
     neighbours = (
-        GroupWindows.over(periods, [*keys, "_empty"])
-        .ordered_by(START, END)
-        .scan(_covered_until=HighestBefore(END), _next_start=Following(START))
+        GroupWindows.over(periods, keys, derived_from=history)
+        .ordered_by("_empty", START, "_until")
+        .scan(_covered_until=HighestBefore("_until"), _next_start=Following(f"if(_empty, NULL, {START})"))
         .rows()
     )
+    overlaps = f"NOT _empty AND (_versions > 1 OR _covered_until > {START} OR _next_start < _until)"
     return summarize(
         neighbours,
         keys,
-        versions="count(*)",
-        open_versions="count_if(_open)",
-        overlapping_versions=f"count_if(NOT _empty AND (_covered_until > {START} OR _next_start < {END}))",
+        versions="sum(_versions)",
+        open_versions=f"sum(if({END} IS NULL, _versions, 0))",
+        overlapping_versions=f"sum(if({overlaps}, _versions, 0))",
     ).where("open_versions > 1 OR overlapping_versions > 0")

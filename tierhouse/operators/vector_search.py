@@ -1,19 +1,14 @@
-"""Exact nearest neighbours by cosine similarity.
+"""Exact nearest neighbours by cosine similarity."""
 
-Candidates are hashed into shards and questions into blocks, both of bounded size. A task compares one block with one
-shard by matrix multiplication and emits only each question's best few, so pairs never exist as rows, and nothing is
-broadcast or collected.
-"""
+from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import Expr, column, holds
 from tierhouse.functions.measures import is_finite
-from tierhouse.operators.aggregates import top_per_group
-from tierhouse.operators.word_search import SCORE_DECIMALS
+from tierhouse.operators.sharded_search import Items, Side, best_matches
 
 # Questions multiplied at once; with the shard size this bounds the score matrix of a task.
 _QUESTIONS_PER_PRODUCT = 256
@@ -30,43 +25,22 @@ def is_comparable(vector: Expr, dimensions: int) -> Column:
 def nearest(questions: DataFrame, candidates: DataFrame, size: int = 3, *, rows_per_task: int = 32_768) -> DataFrame:
     """Per `question_id`, the `size` most similar candidates other than itself, with `match_rank` and `score`.
 
-    Both frames have a unique bigint `vec_id` and a comparable `embedding`. They are counted, so they should be stored.
+    Both frames have a unique `vec_id` and a comparable `embedding`. They are counted, so they should be stored.
     """
-    blocks, shards = (1 + rows.count() // rows_per_task for rows in (questions, candidates))
-    scale, step = 10**SCORE_DECIMALS, _QUESTIONS_PER_PRODUCT
 
-    def in_cells(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        placed = rows.select("vec_id", "embedding", F.pmod(F.hash("vec_id"), own_count).alias(own))
-        every_other = F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))
-        return placed.withColumn(other, every_other).groupBy("block", "shard")
-
-    # Nested functions are shipped with the job, so executors need not have this package installed.
-    def directions(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        rows = rows.sort_by("vec_id")
+    def directions(vectors: Items) -> np.ndarray:
+        rows, _ = vectors
         numbers = rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
-        return rows["vec_id"].to_numpy(), numbers / np.linalg.norm(numbers, axis=1, keepdims=True)
+        return numbers / np.linalg.norm(numbers, axis=1, keepdims=True)
+
+    def cosines(block: Items, shard: Items) -> Iterator[np.ndarray]:
+        asked, offered = directions(block), directions(shard)
+        for start in range(0, len(asked), _QUESTIONS_PER_PRODUCT):
+            yield from asked[start : start + _QUESTIONS_PER_PRODUCT] @ offered.T
 
-    def search_cell(block: pa.Table, shard: pa.Table) -> pa.Table:
-        schema = pa.schema({"question_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-        found = [schema.empty_table()]
-        if len(block) and len(shard):
-            (asking, asked), (offering, offered) = directions(block), directions(shard)
-            places = min(size + 1, len(offering))
-            for start in range(0, len(asking), step):
-                scores = asked[start : start + step] @ offered.T
-                order = np.arange(len(offering)) - np.rint(scores * scale) * len(offering)
-                best = np.argpartition(order, places - 1, axis=1)[:, :places]
-                columns = [
-                    np.repeat(asking[start : start + step], places),
-                    offering[best].ravel(),
-                    np.take_along_axis(scores, best, axis=1).ravel(),
-                ]
-                found.append(pa.table(columns, schema=schema))
-        return pa.concat_tables(found)
+    def side(rows: DataFrame, key: str) -> Side:
+        return Side(rows.select(F.col("vec_id").alias(key), "embedding"), [key], 1 + rows.count() // rows_per_task)
 
-    cells = in_cells(questions, "block", blocks, "shard", shards).cogroup(
-        in_cells(candidates, "shard", shards, "block", blocks)
-    )
-    matches = cells.applyInArrow(search_cell, "question_id bigint, vec_id bigint, score double")
-    best_first = [F.rint(F.col("score") * scale).desc(), F.col("vec_id")]
-    return top_per_group(matches.where("vec_id != question_id"), ["question_id"], best_first, size, "match_rank")
+    # One match more is looked for, since the question itself may be among them.
+    sides = side(questions, "question_id"), side(candidates, "vec_id")
+    return best_matches(*sides, cosines, size + 1, keep="vec_id != question_id").where(F.col("match_rank") <= size)

@@ -9,6 +9,7 @@ Samples only decide where the cuts fall. The cuts enter the plan as literals, so
 the same slice again, and results are exact wherever they fall.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -38,26 +39,30 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class _Slicing:
-    """How many slices a table is worth, and how to sample it so that `stride` sampled rows stand for one."""
+    """How many slices a table is worth, and how to sample it so that `stride` sampled rows stand for one.
+
+    A group is hot from `hot_rows` on: when it alone is more than a task's fair share of the table.
+    """
 
     slices: int
     fraction: float
     stride: int
+    hot_rows: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> "_Slicing":
         settings, row_count = rows.sparkSession.conf, rows.count()
-        most_slices = SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+        fair_share = row_count // int(settings.get("spark.sql.shuffle.partitions"))
         fewest_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        slice_rows = max(fewest_rows, row_count // most_slices)
+        slice_rows = max(fewest_rows, fair_share // SLICES_PER_PARTITION)
         stride = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
-        return cls(slices=-(-row_count // slice_rows), fraction=stride / slice_rows, stride=stride)
+        return cls(math.ceil(row_count / slice_rows), stride / slice_rows, stride, max(slice_rows, fair_share))
 
     def hot_groups(self, groups: DataFrame) -> list[int]:
         if self.slices <= 1:
             return []
         sampled = groups.sample(self.fraction, seed=1).groupBy(_GROUP).count()
-        return [row[_GROUP] for row in sampled.where(F.col("count") >= self.stride).collect()]
+        return [row[_GROUP] for row in sampled.where(F.col("count") >= self.hot_rows * self.fraction).collect()]
 
     def slice_number(self, rows: DataFrame) -> Column:
         """A number that never falls as the position rises: odd exactly on a cut, even between two cuts."""
@@ -233,7 +238,7 @@ class GroupWindows:
         return join_null_safe(hot.windowed, self._small(one_row_per_slice), slice_key)
 
     def _small(self, summaries: DataFrame) -> DataFrame:
-        """The number of slices bounds the summaries, unless `split_by` has multiplied the groups; then Spark decides."""
+        """The number of slices bounds the summaries. Once `split_by` has multiplied the groups, Spark decides."""
         return summaries if self.was_split else F.broadcast(summaries)
 
 

@@ -1,105 +1,72 @@
 """Exact top-k retrieval by the cosine of TF-IDF word weights.
 
-Joining questions to passages on every word would pair each question with nearly every passage, through words such
-as "the". The search avoids that without changing the result, after MaxScore (Turtle and Flood, 1995) and the
-prefix-norm bounds of L2AP (Anastasiu and Karypis, 2014).
-
-The `reach` of a word in a text is the length of the part of the text's unit vector that this word and all commoner
-ones make up. By the Cauchy-Schwarz inequality, these words add at most the product of the two reaches to a score.
-
-1. A few heavy passages of each word give every question a `bar` that its k-th best match is sure to clear.
-2. Words whose reach is too short for that bar are left out of the join.
-3. A passage found through the other words stays only if the words left out could still lift it over the bar.
-4. The few that stay are scored on all words.
+Joining questions to passages on their words would pair each question with nearly every passage, through words such
+as "the". Instead, each task searches an inverted index of its own share of the passages.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import named
 from tierhouse.functions.text import word_counts
-from tierhouse.operators.aggregates import overall, summarize, top_per_group
+from tierhouse.operators.aggregates import overall, summarize
+from tierhouse.operators.sharded_search import Items, Side, best_matches
 from tierhouse.session import materialize
 
-# Matches are ranked by their score rounded to this many decimals, so that the order of summation cannot matter.
-SCORE_DECIMALS = 6
-_ROUNDING_SLACK = 2 * 10.0**-SCORE_DECIMALS
-
-_SCORE = "sum(asked_weight * weight)"
-
 
 @dataclass(frozen=True)
 class WordIndex:
-    """The stored word weights of a set of passages, which answers questions with their `size` best matches.
-
-    Whatever is joined to the postings is stored first. Spark then knows its size, and shuffles the postings only if
-    it is too large to broadcast.
-    """
+    """The stored word counts of a set of passages, and how rare each word is among them."""
 
     keys: Sequence[str]
-    size: int
-    rarity: DataFrame
-    postings: DataFrame
+    counts: DataFrame
+    vocabulary: DataFrame
 
     @classmethod
-    def build(cls, passages: DataFrame, keys: Sequence[str], text: str, size: int = 3) -> "WordIndex":
-        texts = summarize(passages, [text], _copies="count(*)")
-        holders = summarize(texts.select("_copies", F.inline(word_counts(text))), ["word"], _passages="sum(_copies)")
-        rarity = holders.select("word", F.ln(overall(texts, "sum(_copies)") / F.col("_passages")).alias("idf"))
-        rarity = materialize(rarity.where("idf > 0"), "rarity")
-        # Copies of a text tie, and ties go to the smaller key. Only the first few copies can ever be returned.
-        contenders = top_per_group(passages.select(*keys, text), [text], [F.col(key) for key in keys], size, "_copy")
-        return cls(keys, size, rarity, materialize(_unit_vectors(contenders, keys, text, rarity), "postings"))
-
-    def weigh(self, questions: DataFrame, key: str, text: str) -> DataFrame:
-        """The stored `weight` of each `word` of each question. Words that no passage holds are left out."""
-        return materialize(_unit_vectors(questions, [key], text, self.rarity), "questions")
-
-    def search(self, weighed: DataFrame, key: str) -> DataFrame:
-        """The best matches of each of the `weighed` questions, with their `match_rank` and `score`."""
-        asked = weighed.withColumnsRenamed({"weight": "asked_weight", "reach": "asked_reach"})
-        to_score = materialize(self._candidates(asked, key).join(asked, key), "candidates")
-        scores = summarize(self.postings.join(to_score, [*self.keys, "word"]), [key, *self.keys], score=_SCORE)
-        best_first = [F.round("score", SCORE_DECIMALS).desc(), *map(F.col, self.keys)]
-        best = top_per_group(scores, [key], best_first, self.size, "match_rank")
-        return best.select(key, "match_rank", *self.keys, "score")
-
-    def _bars(self, asked: DataFrame, key: str) -> DataFrame:
-        """Per question, the k-th best score on partial evidence: each word's heaviest passage in each of k lots."""
-        heaviest = summarize(
-            self.postings.join(asked, "word", "left_semi"),
-            ["word", F.pmod(F.hash(*self.keys), self.size)],
-            weight="max(weight)",
-            **{name: F.max_by(name, "weight") for name in self.keys},
-        )
-        partial_scores = summarize(asked.join(heaviest, "word"), [key, *self.keys], score=_SCORE)
-        best = top_per_group(partial_scores, [key], [F.desc("score")], self.size, "_place")
-        return best.where(F.col("_place") == self.size).select(key, (F.col("score") - _ROUNDING_SLACK).alias("bar"))
-
-    def _candidates(self, asked: DataFrame, key: str) -> DataFrame:
-        with_bar = asked.join(self._bars(asked, key), key, "left").fillna(0.0, ["bar"])
-        telling = materialize(with_bar.where("asked_reach >= bar"), "telling-words")
-        found = summarize(
-            self.postings.join(telling, "word").where("asked_reach * reach >= bar / 2"),
-            [key, *self.keys],
-            bar="max(bar)",
-            # The first filter leaves out less than the bar times the passage's reach, the second less than half of it.
-            ceiling=f"{_SCORE} + max(bar) * greatest(min(sqrt(abs(reach * reach - weight * weight))), 0.5D)",
-        )
-        return found.where("ceiling >= bar").select(key, *self.keys)
-
-
-def _unit_vectors(texts: DataFrame, keys: Sequence[str], text: str, rarity: DataFrame) -> DataFrame:
-    """Per text and word, its `weight` in a vector of length 1 and its `reach`."""
-    counted = texts.select(*keys, F.inline(word_counts(text))).join(rarity, "word")
-    commonest_first = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy("idf", "word")
-
-    def length_up_to(last: int) -> Column:
-        return F.sqrt(F.sum("_square").over(commonest_first.rowsBetween(Window.unboundedPreceding, last)))
-
-    whole = length_up_to(Window.unboundedFollowing)
-    scaled = named(weight=F.expr("times * idf") / whole, reach=length_up_to(Window.currentRow) / whole)
-    return counted.withColumn("_square", F.expr("times * idf * times * idf")).select(*keys, "word", *scaled)
+    def build(cls, passages: DataFrame, keys: Sequence[str], text: str) -> "WordIndex":
+        # Rebalanced, so that the passages of one huge document are not all split into words by one task.
+        counted = passages.select(*keys, text).hint("rebalance").select(*keys, F.posexplode_outer(word_counts(text)))
+        counts = materialize(counted.selectExpr(*keys, "col.*", "coalesce(pos, 0) = 0 AS is_first"), "word-counts")
+        idf = F.ln(overall(counts, "count_if(is_first)") / F.col("_passages"))
+        holders = summarize(counts.where("word IS NOT NULL"), ["word"], _passages="count(*)")
+        vocabulary = holders.select("word", *named(idf=idf, word_id=F.monotonically_increasing_id()))
+        return cls(keys, counts, materialize(vocabulary.where("idf > 0"), "vocabulary"))
+
+    def weigh(self, texts: DataFrame, key: str, text: str) -> DataFrame:
+        """The `weight` of each `word` of each text. Words that no passage holds, or every passage, are left out."""
+        return self._weights(texts.select(key, F.inline(word_counts(text))), [key])
+
+    def search(self, weighed: DataFrame, key: str, size: int = 3, *, rows_per_task: int = 250_000) -> DataFrame:
+        """Per question of a stored `weighed` table, its best passages with a score above 0, ranked."""
+
+        def unit_vectors(texts: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """For each row: its word, the number of its text, and its weight once that text has length 1."""
+            rows, starts = texts
+            owners = np.arange(len(starts)).repeat(np.diff(starts, append=len(rows)))
+            weights = rows["weight"].to_numpy()
+            return rows["word_id"].to_numpy(), owners, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+
+        def cosines(block: Items, shard: Items) -> Iterator[np.ndarray]:
+            (_, question_starts), (_, passage_starts) = block, shard
+            asked_words, _, asked_weights = unit_vectors(block)
+            words, passages, weights = unit_vectors(shard)
+            by_word = np.argsort(words)
+            words, passages, weights = words[by_word], passages[by_word], weights[by_word]
+            first, end = np.searchsorted(words, asked_words), np.searchsorted(words, asked_words, side="right")
+            for own in np.split(np.arange(len(asked_words)), question_starts[1:]):
+                hits = np.concatenate([np.arange(*span) for span in zip(first[own], end[own])])
+                products = weights[hits] * asked_weights[own].repeat(end[own] - first[own])
+                yield np.bincount(passages[hits], products, minlength=len(passage_starts))
+
+        def side(weights: DataFrame, keys: Sequence[str], stored: DataFrame) -> Side:
+            return Side(weights.drop("word"), keys, 1 + stored.count() // rows_per_task)
+
+        passages = side(self._weights(self.counts, self.keys), self.keys, self.counts)
+        return best_matches(side(weighed, [key], weighed), passages, cosines, size, keep="score > 0")
+
+    def _weights(self, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return counts.join(self.vocabulary, "word").select(*keys, "word", "word_id", *named(weight="times * idf"))

@@ -15,6 +15,7 @@ from tierhouse.storage.lake import Lake
 from tierhouse.storage.table import Table
 from tierhouse.streaming.runner import append_to_folder
 
+WEEKLY_TABLE = "silver_weekly_engagement"
 QUEUE_TABLE = "gold_interventions"
 
 
@@ -22,7 +23,7 @@ def run(lake: Lake, events: Feed, as_of: date) -> DataFrame:
     """Append the new event files to the raw table, rebuild everything after it, and return the risk per user."""
     raw = append_to_folder(events.stream(), lake, "bronze_app_events").read()
     clean = lake.publish("silver_app_events", marts.clean_events(raw))
-    weeks = lake.publish("silver_weekly_engagement", marts.weekly_engagement(clean, as_of))
+    weeks = lake.publish(WEEKLY_TABLE, marts.weekly_engagement(clean, as_of))
     risk = lake.publish("gold_app_churn_risk", marts.churn_risk(weeks))
     layers = {
         "bronze": Layer(raw, ["event_id"]),

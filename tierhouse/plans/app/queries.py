@@ -26,7 +26,7 @@ def app_events_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_weekly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event counts and a health label per user and week."""
-    return published("silver_weekly_engagement", _weeks(spark, data_dir))
+    return published(job.WEEKLY_TABLE, _weeks(spark, data_dir))
 
 
 def app_engagement_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def app_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned churn probability per user for each of the last eight weeks."""
     lake = Lake.scratch(spark)
-    weeks = lake.publish("silver_weekly_engagement", _weeks(spark, data_dir))
+    weeks = lake.publish(job.WEEKLY_TABLE, _weeks(spark, data_dir))
     return model.train_and_score(lake, weeks, REPORTING_DATE)
 
 

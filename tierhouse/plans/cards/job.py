@@ -14,6 +14,8 @@ from tierhouse.storage.table import Batch
 from tierhouse.streaming.runner import append_to_folder, for_each_batch
 from tierhouse.streaming.sinks import derive_per_key
 
+FEATURE_TABLE = "gold_cardholder_features"
+
 _DELIVERY = ["transaction_id", "ingestion_timestamp"]
 _UPSERT = Merge(["transaction_id"], update_when="source.ingestion_timestamp >= target.ingestion_timestamp")
 
@@ -71,7 +73,7 @@ def run(lake: Lake, authorisations: Feed) -> DataFrame:
     clean = cleanse(lake, land_raw(lake, authorisations))
     merchants, *_ = lake.publish_all(
         gold_merchant_risk=marts.merchant_risk(clean),
-        gold_cardholder_features=marts.cardholder_features(clean),
         gold_hourly_volume=marts.hourly_volume(marts.by_hour(clean)),
+        **{FEATURE_TABLE: marts.cardholder_features(clean)},
     )
     return merchants

@@ -70,7 +70,9 @@ def train_and_score(lake: Lake, cardholders: DataFrame) -> DataFrame:
     winner = max(metrics, key=lambda name: metrics[name]["f1"])
     trials[winner][0].save(lake, MODEL_NAME)
     scored = Classifier.load(lake, MODEL_NAME).score(split)
-    verdict = named(model_name=F.lit(winner), fraud_probability="probability", fraud_prediction="int(probability > 0.5)")
+    verdict = named(
+        model_name=F.lit(winner), fraud_probability="probability", fraud_prediction="int(probability > 0.5)"
+    )
     return lake.publish("gold_fraud_predictions", scored.select(_KEY, "label", "is_test", *verdict))
 
 

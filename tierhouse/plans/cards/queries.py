@@ -45,7 +45,7 @@ def card_hourly_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cardholder_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The behavioural feature table per cardholder."""
-    return published("gold_cardholder_features", marts.cardholder_features(_transactions(spark, data_dir)))
+    return published(job.FEATURE_TABLE, marts.cardholder_features(_transactions(spark, data_dir)))
 
 
 def card_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tierhouse.operators.reconcile import require, validate_layers
+from tierhouse.operators.reconcile import Layer, require, validate_layers
 from tierhouse.operators.schema import with_lineage
 from tierhouse.plans.customer360 import marts
 from tierhouse.session import in_parallel
 from tierhouse.storage.lake import Lake
 
+FEATURE_TABLE = "gold_customer_features"
+
 
 def run(lake: Lake, transactions: DataFrame, notes: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
     """Rebuild the raw, clean, feature, risk and segment tables, and return the figures per segment and region."""
@@ -22,21 +24,21 @@ def run(lake: Lake, transactions: DataFrame, notes: DataFrame, customers: DataFr
         silver_transactions=marts.ledger(raw_transactions, raw_customers),
         silver_notes=marts.clean_notes(raw_notes),
     )
-    features = lake.publish("gold_customer_features", marts.customer_features(ledger, clean_notes, as_of))
+    features = lake.publish(FEATURE_TABLE, marts.customer_features(ledger, clean_notes, as_of))
 
     def publish_risk() -> DataFrame:
         risk = lake.publish("gold_churn_risk", marts.churn_risk(features, raw_customers))
         return lake.publish("gold_segment_kpis", marts.segment_kpis(risk))
 
-    segments, (bronze, silver, gold) = in_parallel(
-        lake.spark,
-        publish_risk,
-        lambda: validate_layers(lake, "customer360", **marts.revenue_layers(raw_transactions, ledger, features)),
+    layers = marts.revenue_layers(raw_transactions, ledger, features)
+    layers["silver_with_customer"] = Layer(ledger.where("customer_id IS NOT NULL"), amount="amount")
+    segments, (bronze, silver, gold, attributed) = in_parallel(
+        lake.spark, publish_risk, lambda: validate_layers(lake, "customer360", **layers)
     )
     require(
         cleaning_adds_no_rows=silver.row_count <= bronze.row_count,
         clean_transactions_have_an_id_and_an_amount=silver.null_keys == silver.null_amounts == 0,
         each_customer_has_one_feature_row=gold.duplicate_keys == gold.null_keys == 0,
-        features_add_no_revenue=gold.amount_delta <= 0,
+        features_add_up_to_the_revenue_from_customers=gold.total_amount == attributed.total_amount,
     )
     return segments

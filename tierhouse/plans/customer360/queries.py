@@ -39,7 +39,7 @@ def bank_ledger_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency, value and service contacts per customer."""
-    return published("gold_customer_features", _features(spark, data_dir))
+    return published(job.FEATURE_TABLE, _features(spark, data_dir))
 
 
 def bank_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,12 +24,12 @@ def chunks(documents: DataFrame) -> DataFrame:
 
 
 def index(policy_chunks: DataFrame) -> WordIndex:
-    return WordIndex.build(policy_chunks, CHUNK_KEYS, "chunk_text", CHUNKS_PER_QUESTION)
+    return WordIndex.build(policy_chunks, CHUNK_KEYS, "chunk_text")
 
 
 def best_chunks(words: WordIndex, questions: DataFrame) -> DataFrame:
     """The most relevant chunks for the `text` of each `item_id`."""
-    return words.search(words.weigh(questions, "item_id", "text"), "item_id")
+    return words.search(materialize(words.weigh(questions, "item_id", "text")), "item_id", CHUNKS_PER_QUESTION)
 
 
 def answers(policy_chunks: DataFrame, words: WordIndex, questions: DataFrame) -> DataFrame:
@@ -37,9 +37,10 @@ def answers(policy_chunks: DataFrame, words: WordIndex, questions: DataFrame) ->
 
     The answer only quotes: it holds the sentences of those chunks that share the most word weight with the question.
     """
-    weighed = words.weigh(questions, "item_id", "text")
-    retrieved = materialize(words.search(weighed, "item_id").join(policy_chunks, CHUNK_KEYS))
-    quotable = retrieved.select("item_id", F.explode(sentences("chunk_text")).alias("sentence"))
+    weighed = materialize(words.weigh(questions, "item_id", "text"))
+    retrieved = materialize(words.search(weighed, "item_id", CHUNKS_PER_QUESTION))
+    texts = retrieved.join(policy_chunks, CHUNK_KEYS)
+    quotable = texts.select("item_id", F.explode(sentences("chunk_text")).alias("sentence"))
     weights = quotable.distinct().select("*", F.inline(word_counts("sentence"))).join(weighed, ["item_id", "word"])
     candidates = summarize(weights, ["item_id", "sentence"], relevance="round(sum(weight), 9)")
     quotes = best_sentences(candidates, ["item_id"], [F.desc("relevance")], MOST_ANSWER_WORDS, "answer")

@@ -119,7 +119,8 @@ FROM months this LEFT JOIN months prior
 """
 
 RETAIL_RETURN_RATES = f"""
-SELECT p_type AS category, ship_month, count(*) AS shipped_lines, count(*) FILTER (l_returnflag = 'R') AS returned_lines,
-       returned_lines / shipped_lines AS return_rate, sum(if(l_returnflag = 'R', amount, 0)) AS returned_value
+SELECT p_type AS category, ship_month, count(*) AS shipped_lines,
+       count(*) FILTER (l_returnflag = 'R') AS returned_lines, returned_lines / shipped_lines AS return_rate,
+       sum(if(l_returnflag = 'R', amount, 0)) AS returned_value
 FROM ({_DEMAND}) GROUP BY 1, 2
 """

@@ -34,7 +34,7 @@ def copies(rows: DataFrame, key: str, factor: int) -> DataFrame:
 
 
 def scale_out(lake: Lake, orders: DataFrame, lines: DataFrame, factor: int = 10) -> DataFrame:
-    """Publish both tables `factor` times as large, each copy an hour later; returns the orders and their line counts."""
+    """Publish both tables `factor` times as large, each copy an hour later; returns the orders with line counts."""
     later = F.col("o_orderdate") + F.make_dt_interval(hours="copy_no")
     more_orders, more_lines = lake.publish_all(
         scaled_orders=copies(orders, "o_orderkey", factor).withColumn("o_orderdate", later),

@@ -37,17 +37,18 @@ def build_session(
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nobody has used yet, in the folder that all executors share."""
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         if not spark.conf.get("spark.master").startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = _local_mode_folder()
-    return f"{folder.rstrip('/')}/tierhouse/{label}-{uuid.uuid4().hex}"
+        folder = _local_mode_folder().name
+    return f"{folder.rstrip('/')}/tierhouse/{spark.conf.get('spark.app.id')}/{label}-{uuid.uuid4().hex}"
 
 
 @cache
-def _local_mode_folder() -> str:
-    return tempfile.mkdtemp(prefix="tierhouse-")
+def _local_mode_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tierhouse-", ignore_cleanup_errors=True)
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:

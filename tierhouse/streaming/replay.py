@@ -4,6 +4,7 @@ Deliveries follow the timestamp `in_order_of`. Without it the rows are dealt out
 one key arrive out of order.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import replace
 from typing import TypeVar
@@ -38,7 +39,7 @@ def replay(
 def in_batches(rows: DataFrame, batches: int = 2) -> Feed:
     """Land `rows` as a feed that one run of a stream takes in up to `batches` micro-batches."""
     feed = replay(rows, lambda landed: landed, batches)
-    files_per_batch = max(1, -(-len(feed.read().inputFiles()) // batches))
+    files_per_batch = max(1, math.ceil(len(feed.read().inputFiles()) / batches))
     return replace(feed, options={"maxFilesPerTrigger": str(files_per_batch)})
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,13 +57,20 @@ def derive_per_key(
             table.append(derive(log.read()), batch=batch)
             return
         touched = rows.select(*keys)
-        fresh = derive(matching(log.read(), touched, keys))
+        fresh = derive(matching(log.read().where(_in_range_of(touched, keys[0])), touched, keys))
         table.rewrite_keys(touched, lambda stored: not_matching(stored, touched, keys).unionByName(fresh), batch=batch)
 
     for_each_batch(stream, lake, name, update)
     return table.read() if table.exists() else derive(empty_frame(lake.spark, stream.schema))
 
 
+def _in_range_of(rows: DataFrame, name: str) -> Column:
+    """A filter that lets a scan skip files whose values of a column, such as a time, lie outside those of `rows`."""
+    lowest, highest = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
+    low, high = (F.lit(text).cast(rows.schema[name].dataType) for text in (lowest, highest))
+    return F.col(name).between(low, high) | F.col(name).isNull()
+
+
 def append_flows(flows: Mapping[str, DataFrame], lake: Lake, name: str, schema: StructType | str) -> DataFrame:
     """Append several streams to one table, which names each row's stream in the column `flow`.
 
