@@ -9,7 +9,7 @@ import pytest
 from tests.support import assert_rows, frame, settings
 from tierhouse.operators.cdc import ChangeFeed
 from tierhouse.operators.history import broken_histories, deleted_histories, join_at_time, snapshots, versions_at
-from tierhouse.operators.windows import MIN_SLICE_ROWS_SETTING
+from tierhouse.operators.windows import MIN_HOT_ROWS_SETTING
 
 SCHEMA = "id string, seq int, arrival int, op string, tier string, score int"
 HISTORY = "id string, start_at timestamp_ntz, end_at timestamp_ntz, tier string"
@@ -59,10 +59,10 @@ def applied_one_by_one(changes, sparse, tracked):
     return [tuple(version) for version in versions]
 
 
-@pytest.mark.parametrize("slice_rows", [15, 50_000], ids=["sliced", "plain"])
+@pytest.mark.parametrize("hot_rows", [30, 100_000], ids=["sliced", "plain"])
 @pytest.mark.parametrize(("sparse", "tracked"), [(True, 2), (True, 1), (False, 2)])
-def test_history(spark, changes, sparse, tracked, slice_rows):
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: slice_rows}):
+def test_history(spark, changes, sparse, tracked, hot_rows):
+    with settings(spark, {MIN_HOT_ROWS_SETTING: hot_rows}):
         versions = replace(FEED, sparse=sparse).history(frame(spark, SCHEMA, changes), FEED.attributes[:tracked])
     assert_rows(versions, applied_one_by_one(changes, sparse, tracked))
 
@@ -73,12 +73,12 @@ def test_the_current_state_is_the_open_versions(spark, changes, sparse):
     assert_rows(replace(FEED, sparse=sparse).current(frame(spark, SCHEMA, changes)), expected)
 
 
-@pytest.mark.parametrize("slice_rows", [15, 50_000], ids=["sliced", "plain"])
-def test_a_wide_feed_can_be_planned(spark, slice_rows):
+@pytest.mark.parametrize("hot_rows", [30, 100_000], ids=["sliced", "plain"])
+def test_a_wide_feed_can_be_planned(spark, hot_rows):
     names = [f"c{number}" for number in range(32)]
     values = [f"if(id % 32 = {number}, id, NULL) AS {name}" for number, name in enumerate(names)]
     rows = spark.range(40).selectExpr("id div 100 AS owner", "id AS seq", *values)
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: slice_rows}):
+    with settings(spark, {MIN_HOT_ROWS_SETTING: hot_rows}):
         assert len(ChangeFeed(["owner"], "seq", names, sparse=True).history(rows).collect()) == 40
 
 

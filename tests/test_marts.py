@@ -1,4 +1,4 @@
-"""Claims, trading and supply reports on a few rows whose answers are worked out by hand."""
+"""Reports on a few rows whose answers are worked out by hand."""
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -6,7 +6,12 @@ from decimal import Decimal
 from tests.support import assert_rows, frame
 from tierhouse.plans.claims import job as claims_job
 from tierhouse.plans.claims import marts as claims
+from tierhouse.plans.customer360 import marts as customer360
+from tierhouse.plans.products import job as products
+from tierhouse.plans.products.journal import listings
 from tierhouse.plans.retail import cleansing, supply
+from tierhouse.plans.statements import ledger
+from tierhouse.plans.statements.marts import velocity_flags
 from tierhouse.plans.trading import desks
 from tierhouse.plans.trading import marts as trading
 from tierhouse.sources.files import Feed
@@ -89,3 +94,44 @@ def test_stock_lasts_as_long_as_average_demand_allows(spark):
     inventory = frame(spark, "product_id bigint, quantity_on_hand int, reorder_point int", stock)
     demand = [line(0, l_partkey=1, l_quantity=20.0), line(9, l_quantity=1.0), line(50, l_quantity=float("nan"))]
     assert_rows(supply.stockout_risk(inventory, frame(spark, "lineitem", demand)), [(1, 6, 2, 3), (2, 3, 0, None)])
+
+
+def test_a_mean_sentiment_exactly_on_a_limit_is_not_below_it(spark):
+    spent = {"transaction_id": "t", "customer_id": "c", "amount": Decimal("0.005"), "transaction_ts": MIDNIGHT}
+    note = {"customer_id": "c", "note_text": "", "intent_label": "complaint", "sentiment_label": "mixed"}
+    transactions = customer360.clean_transactions(frame(spark, "core_txns", [spent] * 2))
+    features = customer360.customer_features(transactions, frame(spark, "crm_notes", [note] * 7), DAY + timedelta(120))
+    risk = customer360.churn_risk(features, frame(spark, "bank_customers", [{"customer_id": "c"}]))
+    figures = risk.select("txn_count", "total_amount", "churn_score", "churn_risk_tier")
+    assert_rows(figures, [(1, Decimal("0.02"), 22 + 25 + 5 + 10, "MEDIUM")])
+
+
+def test_velocity_flags_need_more_than_the_multiple(spark):
+    debits = {"wires": [8500, 8500, 55, 65, 70, 80, 90], "gifts": [3200, 2400, 120, 85], "exact": [3, 0, 0]}
+    lines = [
+        {"transaction_id": f"{owner}{number}", "customer_id": owner, "amount": f"-{amount}"}
+        for owner, amounts in debits.items()
+        for number, amount in enumerate(amounts)
+    ]
+    typed = ledger.typed_lines(frame(spark, "ledger_rows", lines).fillna({"account_id": "a", "txn_type": "DEBIT"}))
+    flagged = velocity_flags(ledger.transactions(typed)).where("velocity_flag != 'NORMAL'")
+    assert_rows(flagged.select("abs_amount", "velocity_flag"), [(8500, "HIGH")] * 2 + [(3200, "MEDIUM"), (3, "MEDIUM")])
+
+
+def journal(spark, *changes):
+    columns = ["change_seq", "op", "product_id", "category"]
+    back_dated = [dict(zip(columns, change), change_ts=MIDNIGHT - timedelta(change[0])) for change in changes]
+    return frame(spark, "product_journal", back_dated)
+
+
+def test_the_log_position_orders_product_changes(spark, lake):
+    first = [(1, "I", "kept", "old"), (2, "I", "gone", "old"), (3, "U", "kept", "new"), (4, "D", "gone", "old")]
+    products.capture_changes(lake, journal(spark, *first))
+    later = journal(spark, first[1], (5, "D", "unknown", None), (6, "U", "added", None), (7, "?", "kept", "junk"))
+    current = products.capture_changes(lake, later)
+    assert_rows(current.select("product_id", "category"), [("kept", "new"), ("added", None)])
+
+
+def test_a_product_is_listed_under_each_category_since_the_last_truncate(spark):
+    changes = [(1, "I", "p", "old"), (2, "T", None, None), (3, "U", "p", "a"), (4, "U", "p", "b"), (5, "I", "q", None)]
+    assert_rows(listings(journal(spark, *changes)).select("category", "product_id"), [("a", "p"), ("b", "p")])

@@ -5,7 +5,9 @@ from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
-from tests.support import assert_same, frame
+from pyspark.sql import functions as F
+
+from tests.support import assert_same, bag, frame
 from tierhouse.operators.cdc import ChangeFeed
 from tierhouse.operators.joins import orphans
 from tierhouse.plans import REPORTING_DATE
@@ -39,6 +41,16 @@ def test_a_payment_does_not_depend_on_how_many_are_made(spark):
     assert_same(among_many, payments.payments(spark, 50))
 
 
+def test_the_enlarged_tables_still_join(spark, lake):
+    parents = frame(spark, "orders", [{"o_orderkey": key} for key in (1, 11, -1)])
+    lines = frame(spark, "lineitem", [{"l_orderkey": key} for key in (1, 1, 11, 99)])
+    reported = orders.scale_out(lake, parents, lines, factor=12).select("order_id", "line_count")
+    joined = lake.read("scaled_orders").join(lake.read("scaled_order_lines"), F.expr("o_orderkey = l_orderkey"), "left")
+    counted = joined.groupBy("o_orderkey").agg(F.count("l_orderkey"))
+    assert bag(reported) == bag(counted)
+    assert bag(reported, "line_count") == {(2,): 12, (1,): 12, (0,): 12}
+
+
 def test_dirty_lines_have_exactly_their_defect(spark, medium_data):
     parents = load(spark, medium_data, "orders")
     lines = queries.synthetic_dirty_lines(spark, medium_data)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, settings
 from tierhouse.operators import scans
-from tierhouse.operators.windows import MIN_SLICE_ROWS_SETTING, GroupWindows, number_rows
+from tierhouse.operators.windows import MIN_HOT_ROWS_SETTING, GroupWindows, number_rows
 
 SCHEMA = "id int, owner string, tick int, amount int"
 
 
-@pytest.fixture(params=[10, 50_000], ids=["sliced", "plain"])
+@pytest.fixture(params=[30, 100_000], ids=["sliced", "plain"])
 def slicing(request, spark):
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: request.param}):
+    with settings(spark, {MIN_HOT_ROWS_SETTING: request.param}):
         yield
 
 
@@ -113,7 +113,7 @@ def test_an_empty_table(spark):
 @pytest.mark.parametrize("order", ["id", "id % 2"], ids=["distinct", "tied"])
 def test_no_task_gets_a_hot_group_whole(spark, order):
     rows = spark.range(40_000).withColumn("owner", F.lit("hot"))
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: 500, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, {MIN_HOT_ROWS_SETTING: 500, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ranked = GroupWindows.over(rows, ["owner"]).ordered_by(order).rank("place").rows()
         tasks = ranked.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("place") > 0).alias("rows")).collect()
     assert max(task.rows for task in tasks) < 40_000 / 3

@@ -36,7 +36,9 @@ class Side(NamedTuple):
     parts: int
 
     def in_cells(self, own: str, other: str, other_parts: int) -> GroupedData:
-        placed = self.rows.withColumn(own, F.pmod(F.hash(*self.keys), self.parts))
+        # The aliases let Spark tell the two sides apart if they come from the same table.
+        columns = [F.col(name).alias(name) for name in self.rows.columns]
+        placed = self.rows.select(*columns, F.pmod(F.hash(*self.keys), self.parts).alias(own))
         each_other_part = F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1)))
         return placed.withColumn(other, each_other_part).groupBy("block", "shard")
 

@@ -23,9 +23,10 @@ from tierhouse.operators.joins import join_null_safe
 from tierhouse.operators.scans import RowNumber, Scan
 from tierhouse.session import materialize
 
-# Groups smaller than this are never cut: one task handles them faster than the extra stages would.
-MIN_SLICE_ROWS_SETTING = "spark.tierhouse.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
+# A group is hot if it alone is more than a task's fair share of the table, and has at least this many rows. Below
+# that, one task is through with it before the extra stages would have started.
+MIN_HOT_ROWS_SETTING = "spark.tierhouse.minHotGroupRows"
+DEFAULT_MIN_HOT_ROWS = 100_000
 
 # Together with the number of shuffle partitions, these bound every sample, list of cuts and table of summaries.
 SLICES_PER_PARTITION = 4
@@ -37,29 +38,21 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 Step = Callable[[DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
 class _Slicing:
-    """How many slices a table is worth, and how to sample it so that `stride` sampled rows stand for one.
-
-    A group is hot from `hot_rows` on: when it alone is more than a task's fair share of the table.
-    """
-
-    slices: int
-    fraction: float
-    stride: int
-    hot_rows: int
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> "_Slicing":
-        settings, row_count = rows.sparkSession.conf, rows.count()
-        fair_share = row_count // int(settings.get("spark.sql.shuffle.partitions"))
-        fewest_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        slice_rows = max(fewest_rows, fair_share // SLICES_PER_PARTITION)
-        stride = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
-        return cls(math.ceil(row_count / slice_rows), stride / slice_rows, stride, max(slice_rows, fair_share))
+    """From what size a table's groups are hot, and how to sample it so that `stride` sampled rows stand for a slice."""
+
+    def __init__(self, rows: DataFrame):
+        settings = rows.sparkSession.conf
+        self.row_count = rows.count()
+        fair_share = self.row_count // int(settings.get("spark.sql.shuffle.partitions"))
+        self.hot_rows = max(fair_share, int(settings.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS))))
+        slice_rows = math.ceil(self.hot_rows / SLICES_PER_PARTITION)
+        self.slices = math.ceil(self.row_count / slice_rows)
+        self.stride = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
+        self.fraction = self.stride / slice_rows
 
     def hot_groups(self, groups: DataFrame) -> list[int]:
-        if self.slices <= 1:
+        if self.row_count < self.hot_rows:
             return []
         sampled = groups.sample(self.fraction, seed=1).groupBy(_GROUP).count()
         return [row[_GROUP] for row in sampled.where(F.col("count") >= self.hot_rows * self.fraction).collect()]
@@ -126,7 +119,7 @@ class GroupWindows:
         measured = rows if derived_from is None else derived_from
         # Groups are told apart by their keys. Their hash only marks the hot ones and speeds up sorting.
         group = F.xxhash64(F.lit(0), *keys).alias(_GROUP)
-        slicing = _Slicing.of(measured)
+        slicing = _Slicing(measured)
         hot_groups = slicing.hot_groups(measured.select(group))
         if not hot_groups:
             return cls((_GROUP, *keys), rows.select("*", group), None, slicing)

@@ -36,15 +36,16 @@ def copies(rows: DataFrame, key: str, factor: int) -> DataFrame:
 def scale_out(lake: Lake, orders: DataFrame, lines: DataFrame, factor: int = 10) -> DataFrame:
     """Publish both tables `factor` times as large, each copy an hour later; returns the orders with line counts."""
     later = F.col("o_orderdate") + F.make_dt_interval(hours="copy_no")
-    more_orders, more_lines = lake.publish_all(
+    more_orders, _ = lake.publish_all(
         scaled_orders=copies(orders, "o_orderkey", factor).withColumn("o_orderdate", later),
         scaled_order_lines=copies(lines, "l_orderkey", factor),
     )
-    counts = summarize(more_lines, named(order_id="l_orderkey"), line_count="count(*)")
+    # Counting before copying gives the same counts from a fraction of the rows.
+    counts = copies(summarize(lines, named(order_id="l_orderkey"), line_count="count(*)"), "order_id", factor)
     described = more_orders.select(
         named(order_id="o_orderkey", copy_no="copy_no", customer_id="o_custkey", order_timestamp="o_orderdate")
     )
-    return described.join(counts, "order_id", "left").fillna(0, ["line_count"])
+    return described.join(counts.drop("copy_no"), "order_id", "left").fillna(0, ["line_count"])
 
 
 def dirty_lines(orders: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job has more than the default 100 generated classes, so each further batch would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site makes building each column expression about ten times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
