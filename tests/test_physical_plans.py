@@ -4,8 +4,11 @@ import re
 
 from tests.support import settings
 from tierhouse.operators.joins import look_up
+from tierhouse.operators.reconcile import reconcile
+from tierhouse.plans.payments.marts import current_payments
 from tierhouse.plans.retail.queries import retail_daily_revenue
 from tierhouse.plans.risk.queries import risk_by_merchant
+from tierhouse.sources.tables import load
 from tierhouse.storage.layout import plan_text, pushed_filters
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -18,6 +21,12 @@ def test_deduplication_filters_prunes_and_limits_before_its_shuffle(spark, small
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan_text(revenue, "simple"))
 
 
+def test_a_join_reuses_the_shuffle_of_a_deduplication(spark, small_data):
+    events = load(spark, small_data, "payment_events")
+    sides = (current_payments(events.where(f"currency = '{code}'")) for code in ("USD", "EUR"))
+    assert plan_text(reconcile(*sides, ["txn_id"], ["amount"]), "simple").count("Exchange") == 2
+
+
 def test_dimensions_are_broadcast_only_while_they_are_small(spark, small_data):
     assert "BroadcastHashJoin" in plan_text(risk_by_merchant(spark, small_data))
     with settings(spark, NO_BROADCAST):

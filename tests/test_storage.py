@@ -1,5 +1,6 @@
 """Versioned tables, landing files and bulk loads."""
 
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -43,6 +44,15 @@ def test_old_versions_and_clones_are_not_affected_by_later_writes(spark, lake):
         reopened.version_at(datetime(2023, 12, 31))
 
 
+def test_a_copy_of_a_table_reads_its_own_files(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "original"))
+    table.overwrite(spark.range(0, 4, numPartitions=2))
+    table.replace_where("id = 0", spark.range(0))
+    copy = Table(spark, str(shutil.copytree(table.path, tmp_path / "backup"))).read()
+    assert ids(copy) == [1, 2, 3]
+    assert all("/backup/" in file for file in copy.inputFiles())
+
+
 def test_an_interrupted_write_is_never_visible(spark, lake):
     table = lake.table("numbers")
     table.overwrite(spark.range(2))

@@ -99,7 +99,7 @@ def test_tied_card_deliveries_are_ranked_across_batches(spark, lake):
     cards.cleanse(lake, deliver(feed, {**greater, "transaction_id": "a"}, {**lesser, "transaction_id": "b"}, base))
     clean = cards.cleanse(lake, deliver(feed, {**lesser, "transaction_id": "a"}, {**greater, "transaction_id": "b"}))
     assert bag(clean, "card_number_masked") == {("****-****-****-0001",): 2}
-    quarantine = spark.read.parquet(lake.path("quarantine_card_auths"))
+    quarantine = lake.read("quarantine_card_auths")
     assert_rows(quarantine.select("failed_rules"), [("transaction_id,card_number",)])
     assert not {"card_number", "cardholder_name"} & {*clean.columns, *quarantine.columns}
 

@@ -13,6 +13,7 @@ def padded_key(prefix: str, number: Expr, width: int) -> Column:
 
 
 def numeric_surrogate(*parts: Expr) -> Column:
+    """A 64-bit hash. Collisions become likely at billions of keys, so a job should validate that it has none."""
     return F.xxhash64(*map(column, parts))
 
 

@@ -48,13 +48,14 @@ class Classifier:
     def load(cls, lake: Lake, name: str) -> "Classifier":
         """The model that was last saved under `name`."""
         saves = Folder(lake.spark, lake.path(f"_models/{name}"))
-        return cls(PipelineModel.load(saves.read(saves.names("*.path")[-1])))
+        newest = saves.read(saves.names("*.path")[-1])
+        return cls(PipelineModel.load(f"{saves.path}/{newest}"))
 
     def save(self, lake: Lake, name: str) -> None:
         """Save beside the earlier models of that name. It becomes the newest only once it is written completely."""
         saves = Folder(lake.spark, lake.path(f"_models/{name}"))
-        path = f"{saves.path}/{uuid.uuid4().hex}"
-        self.model.save(path)
+        path = uuid.uuid4().hex
+        self.model.save(f"{saves.path}/{path}")
         saves.create(f"{len(saves.names('*.path')) + 1:010d}.path", path)
 
     @property

@@ -24,16 +24,14 @@ def keep_latest(
     independent of partitioning and retries.
 
     Spark plans this with a partial `WindowGroupLimit` below the shuffle: each task sends one row per key, so a key
-    with a great many rows costs no more than any other.
+    with a great many rows costs no more than any other. A later join on `keys` reuses the shuffle.
     """
     order, columns = list(order_by), columns or rows.columns
     if break_ties:
         # Columns after the last wanted one could only choose between rows that look alike, so they are not read.
         others = [name for name in rows.columns if name not in (*keys, *order_by)]
         order += others[: max((others.index(name) + 1 for name in columns if name in others), default=0)]
-    # Spark sorts by the first eight bytes of the first key and compares whole rows only on ties. Zero-padded
-    # business keys all begin alike, so a leading hash saves about a third of the time.
-    newest_first = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*map(F.desc, order))
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
     return rows.withColumn("_recency", F.row_number().over(newest_first)).where("_recency = 1").select(*columns)
 
 

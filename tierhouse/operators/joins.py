@@ -51,6 +51,7 @@ def with_group_measures(
 
 
 def join_ignoring_case(left: DataFrame, right: DataFrame, left_text: str, right_text: str, how: str) -> DataFrame:
+    """An equi-join on two text columns in lower case. Accents and spaces still matter."""
     return left.join(right, F.lower(left[left_text]) == F.lower(right[right_text]), how)
 
 

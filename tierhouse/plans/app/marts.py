@@ -79,6 +79,7 @@ def weekly_engagement(events: DataFrame, as_of: date) -> DataFrame:
 
 
 def daily_engagement(events: DataFrame) -> DataFrame:
+    """Active users and event counts per day."""
     return summarize(
         events,
         named(event_date=day_of("event_timestamp")),
@@ -135,5 +136,6 @@ def risk_distribution(risk: DataFrame) -> DataFrame:
 
 
 def risk_alerts(risk: DataFrame) -> DataFrame:
+    """One row per alert on the number of users at high or critical risk."""
     alerts = evaluate_alerts(risk.where(AT_RISK), ALERTS)
     return alerts.withColumnsRenamed({"observed": "at_risk_count", "detail": "score_value"})

@@ -27,6 +27,7 @@ def land_raw(lake: Lake, authorisations: Feed) -> Feed:
 
 
 def quarantine_invalid(lake: Lake, authorisations: Feed) -> DataFrame:
+    """Append each new invalid authorisation to the quarantine table, for audit, and return that table."""
     return append_to_folder(cleansing.rejected(authorisations.stream()), lake, "quarantine_card_auths").read()
 
 

@@ -13,6 +13,7 @@ HOURLY_KEYS = ["hour_start", "card_network", "mcc_category"]
 
 
 def merchant_risk(transactions: DataFrame) -> DataFrame:
+    """Volume, cardholders and risk signals per merchant, category and state."""
     merchants = summarize(
         transactions,
         ["merchant_name", "mcc_category", "merchant_state", "is_high_risk_mcc"],
@@ -77,6 +78,7 @@ def by_hour(transactions: DataFrame) -> DataFrame:
 
 
 def hourly_volume(transactions_by_hour: DataFrame) -> DataFrame:
+    """Volume, exact distinct cardholders and mean risk per hour, network and category."""
     return summarize(
         transactions_by_hour,
         HOURLY_KEYS,

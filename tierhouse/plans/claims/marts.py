@@ -1,4 +1,4 @@
-"""Fraud signals in a table with one row per claim."""
+"""Fraud signals in a table with one row per claim. The reports take the stored `clean_claims`."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,15 +24,15 @@ EXPENSIVE_PROVIDER_FACTOR = 2
 
 
 def clean_claims(claims: DataFrame, providers: DataFrame) -> DataFrame:
-    """The complete claims of known providers, with the provider's `specialty` and the flag `is_duplicate`."""
+    """The complete claims of known providers, with the provider's `specialty`."""
     complete = claims.where(present("claim_id", "member_id", "service_date") & (F.col("amount") > 0))
-    return flag_duplicates(look_up(complete, providers, "provider_id", "specialty", how="inner"), SERVICE)
+    return look_up(complete, providers, "provider_id", "specialty", how="inner")
 
 
 def provider_metrics(claims: DataFrame) -> DataFrame:
     """Denials, duplicates and amounts per provider; `anomaly_flag` marks a mean claim above twice the specialty's."""
     providers = summarize(
-        claims,
+        flag_duplicates(claims, SERVICE),
         ["provider_id", "specialty"],
         total_claims="count(*)",
         total_billed=total("amount", 4),
@@ -50,7 +50,9 @@ def provider_metrics(claims: DataFrame) -> DataFrame:
 
 def anomalies(claims: DataFrame) -> DataFrame:
     """The claims that are far from their specialty's mean, bill a service twice, or were filed late."""
-    compared = with_group_measures(claims, ["specialty"], _mean=mean("amount"), _deviation="stddev_samp(amount)")
+    compared = with_group_measures(
+        flag_duplicates(claims, SERVICE), ["specialty"], claims, _mean=mean("amount"), _deviation="stddev_samp(amount)"
+    )
     flags = named(
         is_outlier=holds(f"abs(amount - _mean) > {OUTLIER_DEVIATIONS} * nullif(_deviation, 0)"),
         is_duplicate="is_duplicate",
@@ -61,6 +63,7 @@ def anomalies(claims: DataFrame) -> DataFrame:
 
 
 def monthly_summary(claims: DataFrame) -> DataFrame:
+    """Claims, billed amount and denial rate per month of service and specialty."""
     return summarize(
         claims,
         [month_of("service_date").alias("service_month"), "specialty"],

@@ -46,6 +46,7 @@ def ledger(transactions: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def clean_notes(notes: DataFrame) -> DataFrame:
+    """The notes that have a customer and a text, even a blank one."""
     return notes.where("customer_id IS NOT NULL AND note_text IS NOT NULL")
 
 
@@ -103,6 +104,7 @@ def churn_risk(features: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def segment_kpis(risk: DataFrame) -> DataFrame:
+    """Customers, revenue, inactivity and churn tiers per segment and region."""
     return summarize(
         risk,
         ["segment", "region"],
@@ -118,6 +120,7 @@ def segment_kpis(risk: DataFrame) -> DataFrame:
 
 
 def portfolio_kpis(risk: DataFrame) -> DataFrame:
+    """One row with the customers and the revenue at high risk of churn."""
     return summarize(
         risk,
         customers="count(*)",
@@ -129,6 +132,7 @@ def portfolio_kpis(risk: DataFrame) -> DataFrame:
 
 
 def revenue_layers(raw: DataFrame, clean: DataFrame, features: DataFrame) -> dict[str, Layer]:
+    """The three layers between which revenue is reconciled."""
     return {
         "bronze": Layer(raw, ["transaction_id"], cents("amount")),
         "silver": Layer(clean, ["transaction_id"], "amount"),

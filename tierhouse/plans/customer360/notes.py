@@ -38,6 +38,7 @@ def classify(notes: DataFrame) -> DataFrame:
 
 
 def held_out_accuracy(classified: DataFrame) -> DataFrame:
+    """How often the predictions equal the hand labels that training did not see."""
     return summarize(
         classified.where("is_test"),
         test_notes="count(*)",
@@ -47,6 +48,7 @@ def held_out_accuracy(classified: DataFrame) -> DataFrame:
 
 
 def contact_counts(notes: DataFrame) -> DataFrame:
+    """Notes, complaints, escalations and the last contact per customer."""
     return summarize(
         notes,
         ["customer_id"],

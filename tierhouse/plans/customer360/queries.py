@@ -78,7 +78,7 @@ def bank_layer_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def crm_note_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intent and sentiment of every note, learned from the hand-labelled ones."""
     lake = Lake.scratch(spark)
-    classified = lake.publish("silver_notes", notes.classify(_notes(spark, data_dir)))
+    classified = lake.publish("silver_labelled_notes", notes.classify(_notes(spark, data_dir)))
     lake.publish("note_model_metrics", notes.held_out_accuracy(classified))
     return classified.select("interaction_id", "customer_id", "intent", "sentiment", "is_test")
 

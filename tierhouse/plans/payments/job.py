@@ -67,6 +67,7 @@ def _validate(lake: Lake) -> None:
 
 
 def recent_days(as_of: date, days: int = 14) -> Column:
+    """The window of days in which late events and verdicts are still usual."""
     return F.col("event_date") >= as_of - timedelta(days=days)
 
 

@@ -27,6 +27,7 @@ def current_payments(events: DataFrame) -> DataFrame:
 
 
 def daily_figures(payments: DataFrame) -> DataFrame:
+    """Payments, volume, verdicts and decline rate per day, merchant and currency."""
     return summarize(
         payments,
         ["event_date", "merchant_id", "currency"],

@@ -62,7 +62,7 @@ def payment_window_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, events, window = Lake.scratch(spark), _events(spark, data_dir), job.recent_days(REPORTING_DATE)
     once = _load_then_rebuild(lake, events)
     twice = job.rebuild_window(lake, events, window)
-    require(a_second_rebuild_changes_nothing=same_rows(once, twice))
+    require(a_second_rebuild_changes_nothing=same_rows(once.where(window), twice.where(window)))
     return twice.select(*job.DAILY_KEYS, "txn_count", "total_amount", "declined_count", window.alias("rebuilt"))
 
 

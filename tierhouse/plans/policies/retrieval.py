@@ -24,6 +24,7 @@ def chunks(documents: DataFrame) -> DataFrame:
 
 
 def index(policy_chunks: DataFrame) -> WordIndex:
+    """A word index of the chunks, which can serve any number of searches."""
     return WordIndex.build(policy_chunks, CHUNK_KEYS, "chunk_text")
 
 

@@ -35,6 +35,7 @@ LISTING_CHANGES = replace(
 
 
 def row_changes(journal: DataFrame) -> DataFrame:
+    """The inserts, updates and deletes; rows with any other code are ignored."""
     return journal.where(F.col("op").isin(*ROW_OPERATIONS))
 
 

@@ -53,6 +53,7 @@ def _required_capital() -> Column:
 
 
 def daily_exposure(facts: DataFrame) -> DataFrame:
+    """Gross and risk-weighted exposure, and the capital that it requires, per posting date and account."""
     return summarize(
         facts,
         ["posting_date", "account_id", "customer_segment", "country_code"],
@@ -66,6 +67,7 @@ def daily_exposure(facts: DataFrame) -> DataFrame:
 
 
 def monthly_summary(facts: DataFrame) -> DataFrame:
+    """The monthly return: volume, risk-weighted assets, capital and channel mix."""
     month = named(posting_year="year(posting_date)", posting_month="month(posting_date)")
     return summarize(
         facts,

@@ -30,6 +30,7 @@ CATEGORY_CODES = {
 
 
 def rules(as_of: date) -> list[Rule]:
+    """The quality rules for a run on `as_of`. Those without an action drop the row."""
     readable = F.col("posting_date").isNull() | parse_date("posting_date").isNotNull()
     return [
         Rule("readable_posting_date", readable, "quarantine"),

@@ -63,6 +63,7 @@ def order_lines(last: DataFrame) -> DataFrame:
 
 
 def orders(raw_orders: DataFrame) -> DataFrame:
+    """The orders that have a customer and a date."""
     return accepted(raw_orders, ORDER_RULES).select(
         named(
             order_id="o_orderkey", customer_id="o_custkey", order_date=day_of("o_orderdate"), channel="o_orderpriority"

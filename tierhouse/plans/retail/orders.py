@@ -22,6 +22,7 @@ def _baskets(lines: DataFrame) -> DataFrame:
 
 
 def daily_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders, customers, revenue and units per day and channel. Orders without lines are left out."""
     return summarize(
         orders.join(_baskets(lines), "order_id"),
         ["order_date", "channel"],

@@ -25,11 +25,13 @@ def _volume() -> dict[str, Column | str]:
 
 
 def by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Monthly revenue, units and discount per product category. Unknown products count too."""
     categorised = look_up(sales, products, "product_id", "category").fillna(UNKNOWN, ["category"])
     return summarize(categorised, ["category", *_month()], **_volume(), avg_discount_pct="100 * avg(discount)")
 
 
 def by_store(sales: DataFrame) -> DataFrame:
+    """Monthly revenue per store, with its range of products and its revenue from high-value sales."""
     return summarize(
         sales,
         ["store_id", *_month()],
@@ -40,12 +42,14 @@ def by_store(sales: DataFrame) -> DataFrame:
 
 
 def with_store_region(store_months: DataFrame, stores: DataFrame) -> DataFrame:
+    """Add the region to the result of `by_store`, which is far smaller than the sales."""
     grain = ["store_id", "txn_year", "txn_month"]
     located = look_up(store_months, stores, "store_id", "region").fillna(UNKNOWN, ["region"])
     return located.select(*grain, "region", *store_months.drop(*grain).columns)
 
 
 def by_day(sales: DataFrame) -> DataFrame:
+    """Daily revenue with basket size, active stores and products sold."""
     return summarize(
         sales,
         ["txn_date"],

@@ -46,6 +46,7 @@ def scored(transactions: DataFrame) -> DataFrame:
 
 
 def by_day(transactions: DataFrame) -> DataFrame:
+    """Risk per day and channel, beside the number of transactions that the source itself flagged."""
     return summarize(
         transactions,
         ["txn_date", "channel"],
@@ -61,6 +62,7 @@ def by_day(transactions: DataFrame) -> DataFrame:
 
 
 def by_segment(transactions: DataFrame) -> DataFrame:
+    """Exposure per customer segment, risk tier and country; all three are null for unknown customers."""
     return summarize(
         transactions,
         ["segment", "risk_tier", "country"],
@@ -75,6 +77,7 @@ def by_segment(transactions: DataFrame) -> DataFrame:
 
 
 def by_merchant(transactions: DataFrame) -> DataFrame:
+    """Exposure per merchant, with the date of its latest transaction."""
     return summarize(
         transactions,
         ["merchant_id", "category", "is_high_risk"],

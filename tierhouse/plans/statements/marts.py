@@ -25,6 +25,7 @@ def _month() -> Column:
 
 
 def monthly_cash_flow(transactions: DataFrame) -> DataFrame:
+    """Debits, credits and net flow per customer, account and month."""
     return summarize(
         transactions,
         ["customer_id", "account_id", _month()],

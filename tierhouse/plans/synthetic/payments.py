@@ -30,6 +30,7 @@ CONSTRAINTS = [
 
 
 def payment_types(spark: SparkSession) -> DataFrame:
+    """The dimension that the payments' `payment_type_id` refers to."""
     draws = Draws("id")
     return numbers(spark, PAYMENT_TYPES).select(
         F.col("id").alias("payment_type_id"),
@@ -41,6 +42,7 @@ def payment_types(spark: SparkSession) -> DataFrame:
 
 
 def payments(spark: SparkSession, count: int) -> DataFrame:
+    """The payments numbered from 0 to `count` - 1."""
     draws = Draws("id")
     return numbers(spark, count).select(
         named(

@@ -22,6 +22,7 @@ def normalize(trades: DataFrame) -> DataFrame:
 
 
 def daily_volume(trades: DataFrame) -> DataFrame:
+    """Trades and volume per desk and business date, with the span and the number of UTC hours that they cover."""
     return summarize(
         trades,
         ["desk_timezone", "trade_business_date"],

@@ -70,6 +70,7 @@ SCHEMAS = {
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A source table with its declared schema, which spares Spark a pass over the file footers."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -1,6 +1,7 @@
 """Small text files on whatever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,11 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self.path, name)
 
+    def absolute(self, paths: Iterable[str]) -> list[str]:
+        """Each path as a full URI; one without a scheme is taken to lie in this folder."""
+        folder = self._files.makeQualified(self._hadoop_path(self.path)).toString()
+        return [path if ":" in path else f"{folder}/{path}" for path in paths]
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

@@ -31,7 +31,8 @@ class Lake:
         return Table(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        """A table as it stands, whether it is versioned or written by Spark's streaming file sink."""
+        return self.spark.read.parquet(self.path(name)) if self._is_file_sink(name) else self.table(name).read()
 
     def publish(self, name: str, rows: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return it as stored, so that later steps read files instead of recomputing it."""
@@ -47,11 +48,16 @@ class Lake:
 
     def register_views(self) -> list[str]:
         """Make each table's newest version available to `spark.sql` under its name; returns the names."""
-        names = [name for name in Folder(self.spark, self.root).names("*") if self.table(name).exists()]
+        folders = Folder(self.spark, self.root).names("*")
+        names = [name for name in folders if self.table(name).exists() or self._is_file_sink(name)]
         for name in names:
             self.read(name).createOrReplaceTempView(name)
         return names
 
+    def _is_file_sink(self, name: str) -> bool:
+        folder = Folder(self.spark, self.path(name))
+        return folder.has("_spark_metadata") and bool(folder.names("[^_]*"))
+
 
 def published(name: str, rows: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
     """`rows` written as the only table of a scratch lake, and read back."""

@@ -13,8 +13,8 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
+from posixpath import basename, dirname
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +49,10 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. Number 0 is the state before the first write."""
+    """One published state of a table. Number 0 is the state before the first write.
+
+    The table's own `paths` are relative to it, so a lake can be moved. Those that a clone shares are absolute.
+    """
 
     number: int = 0
     stamp: str = ""
@@ -63,6 +66,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._folder = Folder(spark, self.path)
         self._log = Folder(spark, f"{self.path}/_versions")
         self._newest_seen = Version()
 
@@ -162,7 +166,7 @@ class Table:
         clone, version = Table(self.spark, path), self.latest()
         if clone.exists():
             raise FileExistsError(path)
-        clone._save(replace(version, operation="clone"))
+        clone._save(replace(version, operation="clone", paths=self._folder.absolute(version.paths)))
         return clone
 
     def _rewrite(self, operation: str, affected: FileChoice, change: Change, batch: Batch | None) -> None:
@@ -170,7 +174,7 @@ class Table:
             return
         base = self.latest()
         stored = self.read(base.number)
-        files = {path.rsplit("/", 1)[-1]: unquote(path) for path in stored.inputFiles()}
+        files = _files_by_name(base, stored)
         touched = affected(stored, set(files)) if files else set()
         changed = change(self._scan(stored.schema, [files[name] for name in sorted(touched)]))
         kept = [path for name, path in files.items() if name not in touched]
@@ -178,11 +182,13 @@ class Table:
         self._commit(operation, stored.schema, _on_top_of(base, [*kept, staged]), batch=batch)
 
     def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
+        if not paths:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*self._folder.absolute(paths))
 
     def _stage(self, rows: DataFrame, check: Check | None = None) -> str:
-        path = f"{self.path}/data/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        path = f"data/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{path}")
         if check:
             check(self._scan(rows.schema, [path]))
         return path
@@ -217,6 +223,13 @@ class Table:
         self._newest_seen = version
 
 
+def _files_by_name(version: Version, stored: DataFrame) -> dict[str, str]:
+    """The path of each file of a version. Spark gives the files of every write unique names."""
+    folders = {dirname(path) if path.endswith(".parquet") else path for path in version.paths}
+    by_name = {basename(folder): folder for folder in folders}
+    return {basename(file): f"{by_name[basename(dirname(file))]}/{basename(file)}" for file in stored.inputFiles()}
+
+
 def _located(stored: DataFrame) -> DataFrame:
     return stored.withColumn("_file_name", F.col("_metadata.file_name"))
 

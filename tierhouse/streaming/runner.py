@@ -21,6 +21,8 @@ BatchHandler = Callable[[DataFrame, Batch], None]
 
 
 class Progress(NamedTuple):
+    """Spark counts a row each time that it is scanned, so a batch that feeds two tables counts twice."""
+
     batch: int
     rows: int
     rows_per_second: float
@@ -39,7 +41,7 @@ def run_query(writer: DataStreamWriter, lake: Lake, name: str, every: str | None
         query.stop()
     batches = [Progress(step.batchId, step.numInputRows, step.processedRowsPerSecond) for step in query.recentProgress]
     for batch in batches:
-        log.info("%s: batch %s read %s rows at %s rows/s", name, *batch)
+        log.info("%s: batch %s scanned %s rows at %s rows/s", name, *batch)
     return batches
 
 
