@@ -1,13 +1,13 @@
 """Comparing Spark results with DuckDB's and with each other."""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -59,6 +59,13 @@ def assert_rows(actual: DataFrame, expected: list[tuple]) -> None:
     assert bag(actual) == Counter(expected)
 
 
+def roc_auc(rows: Collection[Row], score: str) -> float:
+    """How often a row with label 1 scores above one with label 0."""
+    positives, negatives = ([row[score] for row in rows if row.label == label] for label in (1, 0))
+    wins = sum((high > low) + (high == low) / 2 for high in positives for low in negatives)
+    return wins / len(positives) / len(negatives)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     earlier = {key: spark.conf.get(key, None) for key in values}

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.ml.classification import LogisticRegression
 
-from tests.support import assert_rows, assert_same, bag, frame
+from tests.support import assert_rows, assert_same, bag, frame, roc_auc
 from tierhouse.ml.classifier import Classifier, TrainingSet, evaluate, with_stratified_holdout
 from tierhouse.plans.app.queries import app_churn_model
 from tierhouse.plans.cards.queries import card_fraud_feature_importance, card_fraud_model
@@ -19,12 +19,6 @@ from tierhouse.plans.customer360.queries import (
 from tierhouse.sources.tables import load
 
 
-def roc_auc(rows, score):
-    positives, negatives = ([row[score] for row in rows if row.label == label] for label in (1, 0))
-    wins = sum((high > low) + (high == low) / 2 for high in positives for low in negatives)
-    return wins / len(positives) / len(negatives)
-
-
 def test_the_bank_model_ranks_held_out_customers(spark, medium_data):
     customers = bank_churn_model(spark, medium_data).collect()
     held_out = [row for row in customers if row.is_test]
