@@ -7,6 +7,8 @@ from pyspark.ml.feature import HashingTF, NGram
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.session import spread
+
 VECTOR = "_text_vector"
 HASHED_TERMS = 2**15
 
@@ -19,7 +21,7 @@ def with_text_vector(rows: DataFrame, text: str) -> DataFrame:
     """
     # Going through upper case first also folds letters such as ß, whose capital form is two letters.
     letters = F.regexp_extract_all(F.lower(F.upper(text)), F.lit(r"\p{L}+"), 0)
-    pairs = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(rows.withColumn("_words", letters))
+    pairs = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(spread(rows).withColumn("_words", letters))
     hashing = HashingTF(inputCol="_terms", outputCol=VECTOR, numFeatures=HASHED_TERMS, binary=True)
     return hashing.transform(pairs.withColumn("_terms", F.concat("_words", "_pairs"))).select(*rows.columns, VECTOR)
 

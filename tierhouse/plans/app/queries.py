@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierhouse.plans import REPORTING_DATE
 from tierhouse.plans.app import job, marts, model
 from tierhouse.plans.app.messages import parse_messages
+from tierhouse.session import spread
 from tierhouse.sources.tables import feed, load
 from tierhouse.storage.lake import Lake, published
 from tierhouse.streaming.runner import append_to_folder
@@ -60,7 +61,8 @@ def app_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_body_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message stream with typed fields from each JSON body."""
-    messages = parse_messages(feed(spark, data_dir, "app_events").stream())
+    events = feed(spark, data_dir, "app_events")
+    messages = parse_messages(spread(events.stream(), events.read()))
     return append_to_folder(messages, Lake.scratch(spark), "bronze_app_messages").read()
 
 

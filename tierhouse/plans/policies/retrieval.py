@@ -7,6 +7,7 @@ from tierhouse.functions.columns import Expr, column, named
 from tierhouse.functions.text import filled_lines, sentences, word_counts
 from tierhouse.operators.aggregates import summarize
 from tierhouse.operators.extracts import best_sentences
+from tierhouse.operators.joins import with_group_measures
 from tierhouse.operators.vector_search import nearest
 from tierhouse.operators.word_search import WordIndex
 from tierhouse.session import materialize
@@ -14,6 +15,8 @@ from tierhouse.session import materialize
 CHUNK_KEYS = ["doc_id", "chunk_id"]
 CHUNKS_PER_QUESTION = 3
 MOST_ANSWER_WORDS = 119
+# A sentence is quoted only if it is at least this relevant, compared with the best one.
+LEAST_RELEVANCE = 0.25
 NO_ANSWER = "The policies do not cover this question."
 
 
@@ -43,7 +46,9 @@ def answers(policy_chunks: DataFrame, words: WordIndex, questions: DataFrame) ->
     texts = retrieved.join(policy_chunks, CHUNK_KEYS)
     quotable = texts.select("item_id", F.explode(sentences("chunk_text")).alias("sentence"))
     weights = quotable.distinct().select("*", F.inline(word_counts("sentence"))).join(weighed, ["item_id", "word"])
-    candidates = summarize(weights, ["item_id", "sentence"], relevance="round(sum(weight), 9)")
+    rated = summarize(weights, ["item_id", "sentence"], relevance="round(sum(weight), 9)")
+    compared = with_group_measures(rated, ["item_id"], _best="max(relevance)")
+    candidates = compared.where(F.col("relevance") >= LEAST_RELEVANCE * F.col("_best"))
     quotes = best_sentences(candidates, ["item_id"], [F.desc("relevance")], MOST_ANSWER_WORDS, "answer")
     cited = summarize(retrieved, ["item_id"], sources=_best_first("doc_id || ':' || chunk_id", ","))
     answered = questions.select("item_id", *named(question="text")).join(quotes, "item_id", "left")

@@ -11,6 +11,7 @@ from tierhouse.functions.scoring import translate
 from tierhouse.operators.aggregates import summarize
 from tierhouse.operators.joins import orphans
 from tierhouse.operators.reconcile import require
+from tierhouse.session import spread
 from tierhouse.storage.lake import Lake
 
 MOST_LINES = 5
@@ -37,8 +38,8 @@ def scale_out(lake: Lake, orders: DataFrame, lines: DataFrame, factor: int = 10)
     """Publish both tables `factor` times as large, each copy an hour later; returns the orders with line counts."""
     later = F.col("o_orderdate") + F.make_dt_interval(hours="copy_no")
     more_orders, _ = lake.publish_all(
-        scaled_orders=copies(orders, "o_orderkey", factor).withColumn("o_orderdate", later),
-        scaled_order_lines=copies(lines, "l_orderkey", factor),
+        scaled_orders=copies(spread(orders), "o_orderkey", factor).withColumn("o_orderdate", later),
+        scaled_order_lines=copies(spread(lines), "l_orderkey", factor),
     )
     # Counting before copying gives the same counts from a fraction of the rows.
     counts = copies(summarize(lines, named(order_id="l_orderkey"), line_count="count(*)"), "order_id", factor)
@@ -75,7 +76,7 @@ def publish_dirty_lines(lake: Lake, orders: DataFrame) -> DataFrame:
     def check(lines: DataFrame) -> None:
         require(every_line_has_its_order=orphans(lines, parents, "order_id").isEmpty())
 
-    return lake.table("bronze_dirty_lines").overwrite(dirty_lines(orders), check=check)
+    return lake.table("bronze_dirty_lines").overwrite(dirty_lines(spread(orders)), check=check)
 
 
 def order_changes(orders: DataFrame) -> DataFrame:

@@ -66,6 +66,15 @@ def partitions_for(spark: SparkSession, row_count: int) -> int:
     return max(busy_cores, row_count // _MOST_ROWS_PER_TASK)
 
 
+def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Deal rows out before costly work on each, if they come from too few files to keep all cores busy.
+
+    A large table has enough files and is not shuffled. For a stream, give the same files as a batch in `source`.
+    """
+    files = (rows if source is None else source).inputFiles()
+    return rows.hint("rebalance") if len(files) < rows.sparkSession.sparkContext.defaultParallelism else rows
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at the same time, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
