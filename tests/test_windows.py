@@ -113,7 +113,7 @@ def test_an_empty_table(spark):
 @pytest.mark.parametrize("order", ["id", "id % 2"], ids=["distinct", "tied"])
 def test_no_task_gets_a_hot_group_whole(spark, order):
     rows = spark.range(40_000).withColumn("owner", F.lit("hot"))
-    with settings(spark, {MIN_HOT_ROWS_SETTING: 500, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, {MIN_HOT_ROWS_SETTING: 500}):
         ranked = GroupWindows.over(rows, ["owner"]).ordered_by(order).rank("place").rows()
         tasks = ranked.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("place") > 0).alias("rows")).collect()
     assert max(task.rows for task in tasks) < 40_000 / 3

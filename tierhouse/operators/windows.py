@@ -44,7 +44,8 @@ class _Slicing:
     def __init__(self, rows: DataFrame):
         settings = rows.sparkSession.conf
         self.row_count = rows.count()
-        fair_share = self.row_count // int(settings.get("spark.sql.shuffle.partitions"))
+        self.partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        fair_share = self.row_count // self.partitions
         self.hot_rows = max(fair_share, int(settings.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS))))
         slice_rows = math.ceil(self.hot_rows / SLICES_PER_PARTITION)
         self.slices = math.ceil(self.row_count / slice_rows)
@@ -57,6 +58,10 @@ class _Slicing:
         sampled = groups.sample(self.fraction, seed=1).groupBy(_GROUP).count()
         return [row[_GROUP] for row in sampled.where(F.col("count") >= self.hot_rows * self.fraction).collect()]
 
+    def deal_out(self, rows: DataFrame, *finer: str) -> DataFrame:
+        """Shuffle slices to their tasks. Left to size them by bytes, Spark would merge slices that compress well."""
+        return rows.repartition(min(self.partitions, self.slices), _SLICE, *finer)
+
     def slice_number(self, rows: DataFrame) -> Column:
         """A number that never falls as the position rises: odd exactly on a cut, even between two cuts."""
         sampled = F.sort_array(F.collect_list(_POSITION))
@@ -152,7 +157,7 @@ class GroupWindows:
 
         def stitch(hot: _HotRows) -> DataFrame:
             stitched = {name: scan.stitch(F.col("_carried")[name], sliced) for name, scan in scans.items()}
-            return self._with_carried(hot, scans).withColumns(stitched).drop("_carried")
+            return self.slicing.deal_out(self._with_carried(hot, scans)).withColumns(stitched).drop("_carried")
 
         return self._add({name: scan.within(scan.value, whole) for name, scan in scans.items()}, stitch)
 
@@ -162,8 +167,9 @@ class GroupWindows:
         def rank_slices(hot: _HotRows) -> DataFrame:
             # A value shared by very many rows is bound to be a cut. Rows on a cut all tie, so they can be dealt out.
             salt = F.when(F.col(_SLICE) % 2 == 1, F.pmod(F.xxhash64(*hot.plain.columns), self.slicing.slices))
-            rank = F.coalesce(F.col("_carried._earlier"), F.lit(0)) + F.rank().over(self._window(_SLICE, salt))
-            return self._with_carried(hot, {"_earlier": RowNumber()}).withColumn(name, rank).drop("_carried")
+            salted = self._with_carried(hot, {"_earlier": RowNumber()}).withColumn("_salt", salt)
+            rank = F.coalesce(F.col("_carried._earlier"), F.lit(0)) + F.rank().over(self._window(_SLICE, "_salt"))
+            return self.slicing.deal_out(salted, "_salt").withColumn(name, rank).drop("_carried", "_salt")
 
         return self._add({name: F.rank().over(self._window()).cast("bigint")}, rank_slices)
 
@@ -215,7 +221,7 @@ class GroupWindows:
         hot = self.hot and replace(self.hot, windowed=for_hot(self.hot))
         return replace(self, ordinary=self.ordinary.withColumns(plain_windows), hot=hot)
 
-    def _window(self, *finer: str | Column) -> WindowSpec:
+    def _window(self, *finer: str) -> WindowSpec:
         if not self.order:
             raise ValueError("call ordered_by first")
         return Window.partitionBy(*self.keys, *finer).orderBy(*self.order)
