@@ -28,8 +28,10 @@ from tierhouse.session import materialize
 MIN_HOT_ROWS_SETTING = "spark.tierhouse.minHotGroupRows"
 DEFAULT_MIN_HOT_ROWS = 100_000
 
-# Together with the number of shuffle partitions, these bound every sample, list of cuts and table of summaries.
 SLICES_PER_PARTITION = 4
+
+# These bound every sample, list of cuts and table of summaries. A larger table gets larger slices, not more.
+MOST_SLICES = 16_384
 SAMPLED_ROWS_PER_SLICE = 20
 
 _GROUP, _POSITION, _SLICE = "_group", "_position", "_slice"
@@ -45,9 +47,10 @@ class _Slicing:
         settings = rows.sparkSession.conf
         self.row_count = rows.count()
         self.partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        fair_share = self.row_count // self.partitions
-        self.hot_rows = max(fair_share, int(settings.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS))))
-        slice_rows = math.ceil(self.hot_rows / SLICES_PER_PARTITION)
+        fewest_hot_rows = int(settings.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+        task_rows = max(self.row_count // self.partitions, fewest_hot_rows)
+        slice_rows = math.ceil(max(task_rows / SLICES_PER_PARTITION, self.row_count / MOST_SLICES))
+        self.hot_rows = max(task_rows, slice_rows)
         self.slices = math.ceil(self.row_count / slice_rows)
         self.stride = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
         self.fraction = self.stride / slice_rows

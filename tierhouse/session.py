@@ -18,6 +18,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default store keeps all of a stream's state on the heap, and deduplication remembers months of events.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A job has more than the default 100 generated classes, so each further batch would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site makes building each column expression about ten times slower.
