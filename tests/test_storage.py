@@ -19,7 +19,7 @@ from tierhouse.storage.layout import arrange, pushed_filters
 from tierhouse.storage.table import Batch, ConcurrentWriteError
 
 # Made up for these tests, to be awkward for a text format.
-AWKWARD_TEXTS = ["", None, " a ", 'say "x", y', "a\nb", "a\r\nb", "a\rb", "\\", '\\"', '""', "#c", "NULL", "ß日本😀", "\t"]
+AWKWARD_TEXTS = ["", None, " a ", 'say "x", y', "a\nb", "a\r\nb", "a\rb", "\\", '\\"', '""', "#c", "NULL", "ß日本😀", '\t"\0']
 
 
 def ids(rows):

@@ -22,6 +22,7 @@ _MICROSECONDS = {
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -51,7 +51,7 @@ class Batch(NamedTuple):
 class Version:
     """One published state of a table. Number 0 is the state before the first write.
 
-    The table's own `paths` are relative to it, so a lake can be moved. Those that a clone shares are absolute.
+    The table's own `paths` are relative to it, so it can be moved. Those that a clone shares are absolute.
     """
 
     number: int = 0
@@ -63,6 +63,8 @@ class Version:
 
 
 class Table:
+    """The table at `path`, which need not exist yet."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
