@@ -3,6 +3,7 @@
 import shutil
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, assert_same, frame
 from tierhouse import Table
 from tierhouse.operators.merge import Merge
-from tierhouse.plans.maintenance.compaction import compact
+from tierhouse.plans.maintenance.compaction import account_totals, compact
 from tierhouse.session import SHARED_FOLDER_SETTING, scratch_path
 from tierhouse.sources.bulk_load import BulkLoad
 from tierhouse.sources.files import Feed, write_files
@@ -19,7 +20,7 @@ from tierhouse.storage.layout import arrange, pushed_filters
 from tierhouse.storage.table import Batch, ConcurrentWriteError
 
 # Made up for these tests, to be awkward for a text format.
-AWKWARD_TEXTS = ["", None, " a ", 'say "x", y', "a\nb", "a\r\nb", "a\rb", "\\", '\\"', '""', "#c", "NULL", "ß日本😀", '\t"\0']
+AWKWARD_TEXTS = ["", None, " a ", 'say "x", y', "a\nb", "a\r\nb", "a\rb", "\\", '\\"', '""', "#", "NULL", "ß😀", '\t"\0']
 
 
 def ids(rows):
@@ -108,6 +109,17 @@ def test_compaction_keeps_the_rows_and_separates_their_ranges(spark, lake):
     assert "GreaterThan(day,90)" in pushed_filters(compacted.where("day > 90"))[0]
 
 
+def test_a_period_is_read_from_its_own_files_and_from_those_added_since(spark, lake):
+    time = "timestamp_ntz '2025-01-01' + make_dt_interval(int(id)) AS transaction_ts"
+    days = spark.range(360).selectExpr(time, "'a' AS account_id", "1.5 AS amount")
+    lake.publish("days", days)
+    december = compact(lake, "days", ["transaction_ts"], files=4).where("month(transaction_ts) = 12")
+    # Deliberately corrupted, so that reading this file would fail.
+    Path(december.select("_metadata.file_path").first()[0].removeprefix("file:")).write_text("not Parquet")
+    lake.table("days").append(days)
+    assert_rows(account_totals(lake, "days", date(2025, 3, 1), date(2025, 4, 1)), [("a", 62, 93)])
+
+
 @pytest.mark.parametrize("other", ["id", "0"], ids=["hot value", "copies"])
 def test_clustering_spreads_a_dominant_value_over_files(spark, other):
     rows = spark.range(20_000).selectExpr("if(id % 2 = 0, 0, id) AS day", f"{other} AS other")

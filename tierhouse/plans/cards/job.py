@@ -65,8 +65,13 @@ def track_hourly_volume(lake: Lake, transactions: Feed) -> DataFrame:
     A streaming aggregation could neither count cardholders exactly nor take rows of any lateness with bounded state,
     so each batch recomputes the hours that it touches.
     """
-    stream = marts.by_hour(transactions.stream())
-    return derive_per_key(stream, lake, "gold_live_hourly_volume", marts.HOURLY_KEYS, marts.hourly_volume)
+
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("event_date", day_of("hour_start"))
+
+    stream, keys = dated(marts.by_hour(transactions.stream())), ["event_date", *marts.HOURLY_KEYS]
+    hours = derive_per_key(stream, lake, "gold_live_hourly_volume", keys, lambda rows: dated(marts.hourly_volume(rows)))
+    return hours.drop("event_date")
 
 
 def run(lake: Lake, authorisations: Feed) -> DataFrame:

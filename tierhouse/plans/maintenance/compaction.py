@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import wall_time
 from tierhouse.functions.measures import total
 from tierhouse.operators.aggregates import summarize
 from tierhouse.storage.lake import Lake
-from tierhouse.storage.layout import file_statistics, pushed_filters
+from tierhouse.storage.layout import file_statistics, pushed_filters, read_range
 
 log = logging.getLogger(__name__)
 
@@ -25,9 +24,9 @@ def compact(lake: Lake, name: str, cluster_by: Sequence[str], files: int | None
     return compacted
 
 
-def account_totals(transactions: DataFrame, start: date, end: date) -> DataFrame:
-    """Rows and amount per account from `start` up to `end`. Logs the filters that are handed to the files."""
-    time = F.col("transaction_ts")
-    period = transactions.where((time >= wall_time(start)) & (time < wall_time(end)))
+def account_totals(lake: Lake, name: str, start: date, end: date) -> DataFrame:
+    """Rows and amount per account from `start` up to `end`, from the few files of a compacted table that hold them."""
+    statistics = lake.read(f"{name}_statistics")
+    period = read_range(lake.read(name), statistics, "transaction_ts", wall_time(start), wall_time(end))
     log.info("filters that reach the files: %s", pushed_filters(period))
     return summarize(period, ["account_id"], row_count="count(*)", total_amount=total("amount", 4))

@@ -5,9 +5,11 @@ import re
 from collections.abc import Sequence
 from contextlib import redirect_stdout
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.columns import holds
+
 
 def arrange(rows: DataFrame, cluster_by: Sequence[str] = (), files: int | None = None) -> DataFrame:
     """Put rows that are close in `cluster_by` into the same file, which makes Parquet's min/max statistics sharp.
@@ -34,6 +36,17 @@ def file_statistics(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stored.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(*measures)
 
 
+def read_range(stored: DataFrame, statistics: DataFrame, name: str, start: Column, end: Column) -> DataFrame:
+    """The rows from `start` up to `end` in the column `name`, skipping files that `file_statistics` rule out.
+
+    Spark skips data by itself on dates, numbers and texts. On timestamps without a zone it does not, although the
+    plan lists such a filter as pushed. Files that are newer than the statistics are always read.
+    """
+    overlaps = holds((F.col(f"{name}_max") >= start) & (F.col(f"{name}_min") < end))
+    ruled_out = [file_name for (file_name,) in statistics.where(~overlaps).select("file_name").collect()]
+    return stored.where(~F.col("_metadata.file_name").isin(ruled_out) & (F.col(name) >= start) & (F.col(name) < end))
+
+
 def plan_text(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain(mode)

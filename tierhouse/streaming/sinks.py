@@ -47,7 +47,8 @@ def derive_per_key(
     """Maintain `derive(all rows so far)`, for a function that treats each key on its own.
 
     Input is logged in the table `<name>_input`, and each batch derives anew only the keys that it touches. Nothing
-    is held in executor memory between batches, and a row is taken into account however late it is.
+    is held in executor memory between batches, and a row is taken into account however late it is. If the first key
+    is a date, only the part of the log that covers the batch's dates is read.
     """
     log, table = lake.table(f"{name}_input"), lake.table(name)
 
@@ -65,7 +66,7 @@ def derive_per_key(
 
 
 def _in_range_of(rows: DataFrame, name: str) -> Column:
-    """A filter that lets a scan skip files whose values of a column, such as a time, lie outside those of `rows`."""
+    """A filter that lets a scan skip files whose values of a column, such as a date, lie outside those of `rows`."""
     lowest, highest = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
     low, high = (F.lit(text).cast(rows.schema[name].dataType) for text in (lowest, highest))
     return F.col(name).between(low, high) | F.col(name).isNull()
