@@ -2,7 +2,10 @@
 
 import re
 
+import pytest
+
 from tests.support import settings
+from tierhouse.operators.history import join_at_time
 from tierhouse.operators.joins import look_up
 from tierhouse.operators.reconcile import reconcile
 from tierhouse.plans.payments.marts import current_payments
@@ -33,15 +36,17 @@ def test_dimensions_are_broadcast_only_while_they_are_small(spark, small_data):
         assert "Broadcast" not in plan_text(risk_by_merchant(spark, small_data))
 
 
-def test_a_hot_key_is_split_even_if_it_is_grouped_by_next(spark):
+@pytest.mark.parametrize("at_time", [False, True], ids=["lookup", "point in time"])
+def test_a_hot_key_is_split_even_if_it_is_grouped_by_next(spark, at_time):
     facts = spark.range(0, 200_000, numPartitions=8).selectExpr("if(id % 4 > 0, 0, id) AS owner", "xxhash64(id) AS x")
-    owners = spark.range(200_000).selectExpr("id AS owner", "id % 3 AS tier")
+    owners = spark.range(200_000).selectExpr("id AS owner", "id % 3 AS tier", "-id AS start_at", "id AS end_at")
+    joined = join_at_time(facts, owners, "owner", "x", ["tier"]) if at_time else look_up(facts, owners, "owner", "tier")
     small_thresholds = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with settings(spark, NO_BROADCAST | small_thresholds):
-        totals = look_up(facts, owners, "owner", "tier").groupBy("owner", "tier").max("x")
+        totals = joined.groupBy("owner", "tier").max("x")
         assert len(totals.collect()) == 50_000
         assert "skew=true" in plan_text(totals, "simple")

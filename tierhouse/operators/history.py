@@ -51,7 +51,7 @@ def join_at_time(
     but quadratic for long ones, so keys with more than `long_history` versions are resolved on a timeline instead.
     `history` is read several times and should be a stored table.
     """
-    versions = history.select(key, START, END, *columns)
+    versions = history.select(key, START, END, *columns).where(present(key))
     long_keys = versions.groupBy(key).count().where(F.col("count") > long_history).select(key)
     if long_keys.isEmpty():
         return _join_by_range(facts, versions, key, time)
@@ -62,7 +62,8 @@ def join_at_time(
 
 
 def _join_by_range(facts: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
-    condition = (F.col(key) == F.col("_version_key")) & holds_at(time)
+    # Null-safe for the same reason as `look_up`: so that Spark stays free to split a hot key.
+    condition = F.col(key).eqNullSafe(F.col("_version_key")) & holds_at(time)
     return facts.join(versions.withColumnRenamed(key, "_version_key"), condition, "left").drop("_version_key", END)
 
 
