@@ -27,6 +27,11 @@ def test_a_job_s_tables_can_be_inspected_and_queried(tierhouse, lake, small_data
     assert all(part in profile for part in ("decimal(10,2)", "max_rows", "key_rank", "Scan parquet"))
 
 
+def test_a_streaming_job_fails_if_its_source_is_missing(tierhouse, lake, tmp_path):
+    with pytest.raises(FileNotFoundError, match="card_auths"):
+        tierhouse("run", "card-risk", "--data", str(tmp_path), "--lake", lake.root)
+
+
 def test_a_query_is_written_out_and_compared(tierhouse, lake, small_data):
     tierhouse("query", "repeatable_sample", "--data", small_data, "--out", lake.path("sample"))
     report = tierhouse("compare", lake.path("sample"), f"{small_data}/orders.parquet", "--keys", "o_orderkey")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.sources.files import Feed
+from tierhouse.storage.folder import Folder
 from tierhouse.storage.table import Table
 
 # Timestamps carry no zone and mean UTC.
@@ -80,7 +81,10 @@ def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]
 
 def feed(spark: SparkSession, data_dir: str, name: str) -> Feed:
     """A source table as a feed that is streamed where it lies."""
-    # A file stream insists on a folder unless its path is a pattern; the braces make it one.
+    # A file stream insists on a folder unless its path is a pattern; the braces make it one. A pattern that matches
+    # nothing is no error to Spark, though, and a mistyped path must not pass for a source without rows.
+    if not Folder(spark, data_dir).has(f"{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir}/{name}.parquet")
     return Feed(spark, f"{data_dir}/{{{name}.parquet}}", SCHEMAS[name])
 
 
