@@ -14,8 +14,8 @@ from tierhouse.sources.tables import SCHEMAS
 from tierhouse.streaming.dedup import drop_resends
 from tierhouse.streaming.evolution import RESCUED, UNREADABLE, ingest_json
 from tierhouse.streaming.replay import in_batches
-from tierhouse.streaming.runner import append_to_folder, for_each_batch
-from tierhouse.streaming.sinks import append_flows, apply_changes, derive_per_key
+from tierhouse.streaming.runner import for_each_batch
+from tierhouse.streaming.sinks import append_flows, append_updates, apply_changes, derive_per_key
 
 SCHEMA = "id string, seq int, op string"
 
@@ -81,10 +81,11 @@ def test_resends_are_dropped_with_bounded_state_and_no_event_on_time_is_lost(spa
     def run(*events):
         rows = [(key, *(datetime(2025, 1, 1) + timedelta(days=day) for day in days)) for key, *days in events]
         distinct = drop_resends(deliver(feed, *rows).stream(), ["id", "at"], "at", "arrived", timedelta(days=10))
-        return append_to_folder(distinct, lake, "distinct").read()
+        return append_updates(distinct, lake, "distinct")
 
     run(("a", 0, 0), ("a", 0, 1), ("future", 500, 2), ("clock", 10, 10))
     run(("a", 0, 10), ("just in time", 0, 10), ("too late", 0, 11))
+    lose_last_commit(lake, "distinct")
     result = run(("last", 40, 40), ("future", 500, 40))
     assert_rows(result.select("id"), [("a",), ("future",), ("clock",), ("just in time",), ("last",)])
     state = spark.read.format("statestore").load(lake.path("_checkpoints/distinct"))

@@ -9,8 +9,7 @@ from tierhouse.plans.payments.marts import with_event_date
 from tierhouse.sources.files import Feed
 from tierhouse.storage.lake import Lake
 from tierhouse.streaming.dedup import drop_resends
-from tierhouse.streaming.runner import append_to_folder
-from tierhouse.streaming.sinks import append_flows, upsert_stream
+from tierhouse.streaming.sinks import append_flows, append_updates, upsert_stream
 
 MAX_LATENESS = timedelta(days=90)
 
@@ -30,7 +29,7 @@ def track_current_payments(lake: Lake, events: Feed) -> DataFrame:
 def append_distinct_events(lake: Lake, events: Feed) -> DataFrame:
     """Append each event that is at most 90 days late once. Files must arrive in order of `ingest_ts`."""
     distinct = drop_resends(events.stream(), EVENT_IDENTITY, "event_ts", "ingest_ts", MAX_LATENESS)
-    return append_to_folder(distinct, lake, "silver_distinct_payment_events").read()
+    return append_updates(distinct, lake, "silver_distinct_payment_events")
 
 
 def combine_sources(lake: Lake, sources: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import epoch_micros
+from tierhouse.operators.aggregates import summarize
 
 
 def drop_resends(
@@ -15,6 +16,7 @@ def drop_resends(
     """The `identity` columns, which include `event_time`, of each event that arrives at most `lateness` late, once.
 
     Batches must come in order of `arrival_time`. An event is forgotten as soon as a copy of it would be too late.
+    The result must be written in update mode, as `append_updates` does.
     """
     seconds = int(lateness.total_seconds())
 
@@ -28,4 +30,8 @@ def drop_resends(
     # slowest watermark of a query, so this second one on the arrival time, which adds no rows, holds it back.
     arrival_clock = watermarked(stream.select(arrival_time).dropna(), arrival_time).where("_instant IS NULL")
     events = watermarked(on_time, event_time).unionByName(arrival_clock.select("_instant"), allowMissingColumns=True)
-    return events.dropDuplicates().drop("_instant")
+    # `dropDuplicates` would send all copies of an event to one task; an aggregation combines them before the shuffle.
+    # In a stream the current time is that of the batch, so an event is new while it has been seen at one time only.
+    sightings = events.withColumn("_batch", F.current_timestamp())
+    seen = summarize(sightings, events.columns, _is_new="min(_batch) = max(_batch)")
+    return seen.where("_is_new").select(*identity)

@@ -46,7 +46,7 @@ def run_query(writer: DataStreamWriter, lake: Lake, name: str, every: str | None
 
 
 def for_each_batch(
-    stream: DataFrame, lake: Lake, name: str, handle: BatchHandler, every: str | None = None
+    stream: DataFrame, lake: Lake, name: str, handle: BatchHandler, every: str | None = None, mode: str = "append"
 ) -> list[Progress]:
     """Call `handle` on each micro-batch.
 
@@ -59,7 +59,7 @@ def for_each_batch(
         query_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(rows, Batch(f"{name}/{query_id}", number))
 
-    return run_query(stream.writeStream.foreachBatch(handle_batch), lake, name, every)
+    return run_query(stream.writeStream.outputMode(mode).foreachBatch(handle_batch), lake, name, every)
 
 
 def append_to_folder(stream: DataFrame, lake: Lake, name: str, partition_by: Sequence[str] = ()) -> Feed:

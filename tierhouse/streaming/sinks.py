@@ -72,6 +72,21 @@ def _in_range_of(rows: DataFrame, name: str) -> Column:
     return F.col(name).between(low, high) | F.col(name).isNull()
 
 
+def append_updates(stream: DataFrame, lake: Lake, name: str) -> DataFrame:
+    """Append the rows that a stateful stream emits in update mode to a table, exactly once."""
+    table = lake.table(name).create(stream.schema)
+
+    def append(rows: DataFrame, batch: Batch) -> None:
+        if table.has_taken(batch):
+            # Spark stores the state of a repeated batch only if the batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.append(rows, batch=batch)
+
+    for_each_batch(stream, lake, name, append, mode="update")
+    return table.read()
+
+
 def append_flows(flows: Mapping[str, DataFrame], lake: Lake, name: str, schema: StructType | str) -> DataFrame:
     """Append several streams to one table, which names each row's stream in the column `flow`.
 
