@@ -69,6 +69,15 @@ def test_only_vectors_with_a_direction_are_comparable(spark):
     assert_rows(rows.where(is_comparable("vector", 2)).select("id"), [(0,)])
 
 
+def test_a_context_joins_the_texts_of_the_nearest_usable_documents(spark):
+    directions = [[1.0, 0.0], [0.0, 1.0], [3.0, 0.0], [1.0, 0.0], [0.0, 0.0], None]
+    vectors = frame(spark, "vec_id bigint, embedding array<float>", list(enumerate(directions)))
+    texts = ["itself", "across", "alike", None, "flat", "missing"]
+    documents = frame(spark, "doc_id bigint, text string", list(enumerate(texts)))
+    contexts = retrieval.vector_contexts(vectors.where("vec_id IN (0, 4)"), vectors, documents, dimensions=2)
+    assert_rows(contexts, [(0, "2,1", 1.0, "alike\n\nacross")])
+
+
 def test_answers_quote_the_relevant_sentences_and_stay_short(spark):
     # The policies and questions are made up for this test.
     policies = [

@@ -8,7 +8,7 @@ from tierhouse.functions.text import filled_lines, sentences, word_counts
 from tierhouse.operators.aggregates import summarize
 from tierhouse.operators.extracts import best_sentences
 from tierhouse.operators.joins import with_group_measures
-from tierhouse.operators.vector_search import nearest
+from tierhouse.operators.vector_search import is_comparable, nearest
 from tierhouse.operators.word_search import WordIndex
 from tierhouse.session import materialize
 
@@ -55,12 +55,16 @@ def answers(policy_chunks: DataFrame, words: WordIndex, questions: DataFrame) ->
     return answered.join(cited, "item_id", "left").fillna({"answer": NO_ANSWER, "sources": ""})
 
 
-def vector_contexts(questions: DataFrame, vectors: DataFrame, documents: DataFrame) -> DataFrame:
-    """For each stored question vector, its most similar documents and their texts as one `context`."""
+def vector_contexts(questions: DataFrame, vectors: DataFrame, documents: DataFrame, dimensions: int) -> DataFrame:
+    """For each stored question vector, its most similar documents and their texts as one `context`.
+
+    Vectors without a direction and documents without a text take no part.
+    """
+    usable = is_comparable("embedding", dimensions)
     texts = documents.where("text IS NOT NULL").select(F.col("doc_id").alias("vec_id"), "text")
-    candidates = materialize(vectors.select("vec_id", "embedding").join(texts, "vec_id", "left_semi"))
+    candidates = materialize(vectors.where(usable).select("vec_id", "embedding").join(texts, "vec_id", "left_semi"))
     # Stored, the few matches have a known size, so Spark need not shuffle all texts to find theirs.
-    matches = materialize(nearest(questions, candidates, CHUNKS_PER_QUESTION))
+    matches = materialize(nearest(questions.where(usable), candidates, CHUNKS_PER_QUESTION))
     return summarize(
         matches.join(texts, "vec_id"),
         ["question_id"],
