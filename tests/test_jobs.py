@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, assert_same, bag, frame, run_sql
-from tierhouse import Lake
+from tierhouse import Lake, catalog
 from tierhouse.plans import REPORTING_DATE
 from tierhouse.plans.app import job as app
 from tierhouse.plans.app.sql import APP_CHURN_JOB, APP_EVENTS_ARCHIVE
@@ -46,6 +46,16 @@ def test_a_rerun_gives_the_same_tables(spark, lake, small_data):
         assert_same(spark.table(name), lake.table(name).read(1))
 
 
+@pytest.mark.parametrize("job", ["card-risk", "media-capture", "warehouse"])
+def test_a_run_without_new_input_adds_no_rows(lake, small_data, job):
+    def sizes_after_a_run():
+        catalog.JOBS[job](catalog.Run(lake, small_data, REPORTING_DATE))
+        return {name: lake.read(name).count() for name in lake.register_views()}
+
+    first = sizes_after_a_run()
+    assert all(first.values()) and sizes_after_a_run() == first
+
+
 def test_late_customer_changes_correct_the_exposures(spark, lake, small_data, table):
     def run(changes):
         return regulatory.run(lake, feed(spark, small_data, "core_txns"), changes, REPORTING_DATE)
