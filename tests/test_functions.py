@@ -112,6 +112,10 @@ def test_message_fields_are_typed_strictly(spark):
         ' {"os": 5, "session_duration_sec": "7", "transaction_amount_usd": 1e2} ': (None, None, Decimal(100), False),
         '{"os": "a", "session_duration_sec": 7.0, "transaction_amount_usd": "1"}': ("a", None, None, False),
         '{"os": null, "session_duration_sec": 3000000000, "transaction_amount_usd": 1e40}': empty,
+        '{"transaction_amount_usd": 1.234567890123456785e15}': (None, None, Decimal("1234567890123456.79"), False),
+        '{"transaction_amount_usd": -4.99999999999999999999e-3}': (None, None, Decimal(0), False),
+        '{"transaction_amount_usd": 1e-999999999}': (None, None, Decimal(0), False),
+        '{"transaction_amount_usd": 1e16}': empty,
         '{"OS": "a", "inner": {"os": "b"}}': empty,
         '{"os": ["a"], "session_duration_sec": true}': empty,
         '{"os": "a", "trace": 1, "trace": 2}': ("a", None, None, False),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, settings
 from tierhouse.operators import scans
-from tierhouse.operators.windows import MIN_HOT_ROWS_SETTING, GroupWindows, number_rows
+from tierhouse.operators.windows import MAX_TASK_ROWS_SETTING, MIN_HOT_ROWS_SETTING, GroupWindows, number_rows
 
 SCHEMA = "id int, owner string, tick int, amount int"
 
@@ -68,6 +68,15 @@ def test_scans(spark, records, slicing):
     assert_rows(result, expected)
 
 
+def test_a_rolling_mean_is_the_same_to_the_last_bit_when_sliced(spark):
+    rows, means = spark.range(2_000).selectExpr("id", "1 / (id + 1) + id % 7 AS amount"), []
+    for fewest_hot_rows in (30, 100_000):
+        with settings(spark, {MIN_HOT_ROWS_SETTING: fewest_hot_rows}):
+            ordered = GroupWindows.over(rows, []).ordered_by("id")
+            means.append(sorted(ordered.scan(mean=scans.RollingMean("amount", 5)).rows().collect()))
+    assert means[0] == means[1]
+
+
 def test_chained_counts_totals_and_ranks(spark, records, slicing):
     result = (
         GroupWindows.over(frame(spark, SCHEMA, records), ["owner"])
@@ -98,6 +107,8 @@ def test_concatenation_keeps_the_order(spark, records, slicing):
     ordered = GroupWindows.over(frame(spark, SCHEMA, records), ["owner"]).ordered_by("tick", "id")
     expected = [(owner, " ".join(str(row[0]) for row in group)) for owner, group in groups_in_order(records).items()]
     assert_rows(ordered.concatenate("ids", "string(id)", " "), expected)
+    counted = ordered.concatenate("ids", "string(id)", " ", size=(F.sum, F.lit(1)))
+    assert_rows(counted, [(owner, len(ids.split()), ids) for owner, ids in expected])
 
 
 def test_a_whole_table_is_numbered_without_gaps(spark, records, slicing):
@@ -111,9 +122,10 @@ def test_an_empty_table(spark):
 
 
 @pytest.mark.parametrize("order", ["id", "id % 2"], ids=["distinct", "tied"])
-def test_no_task_gets_a_hot_group_whole(spark, order):
+@pytest.mark.parametrize("limit", [{MIN_HOT_ROWS_SETTING: 500}, {MAX_TASK_ROWS_SETTING: 5_000}], ids=["share", "size"])
+def test_no_task_gets_a_hot_group_whole(spark, order, limit):
     rows = spark.range(40_000).withColumn("owner", F.lit("hot"))
-    with settings(spark, {MIN_HOT_ROWS_SETTING: 500}):
+    with settings(spark, limit):
         ranked = GroupWindows.over(rows, ["owner"]).ordered_by(order).rank("place").rows()
         tasks = ranked.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("place") > 0).alias("rows")).collect()
     assert max(task.rows for task in tasks) < 40_000 / 3

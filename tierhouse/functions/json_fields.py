@@ -37,5 +37,13 @@ def json_integer(value: Expr, data_type: str = "int") -> Column:
     return _typed(value, "BIGINT", data_type)
 
 
-def json_number(value: Expr, data_type: str = "double") -> Column:
-    return _typed(value, "BIGINT|DECIMAL|DOUBLE", data_type)
+def json_decimal(value: Expr, text: Expr, key: str, data_type: str) -> Column:
+    """The number `value`, found under `key` in the object `text`, rounded exactly, with halves away from zero.
+
+    A variant holds a number with an exponent or very many digits as a double, so that one is read again from the
+    text. Numbers that no decimal could tell from 0 or hold at all are not, since an exponent may be enormous.
+    """
+    value = column(value)
+    blurred = (F.schema_of_variant(value) == "DOUBLE") & F.abs(value.try_cast("double")).between(1e-39, 1e39)
+    exact = F.from_json(column(text), f"{quoted(key)} {data_type}")[key]
+    return F.when(blurred, exact).otherwise(_typed(value, "BIGINT|DECIMAL|DOUBLE", data_type))

@@ -19,12 +19,14 @@ from tierhouse.operators.aggregates import summarize
 from tierhouse.operators.scans import RowNumber
 from tierhouse.operators.schema import labelled, union_all
 from tierhouse.operators.windows import GroupWindows
-from tierhouse.session import in_parallel, materialize, partitions_for
+from tierhouse.session import in_parallel, materialize
 from tierhouse.storage.folder import Folder
 from tierhouse.storage.lake import Lake
 
 log = logging.getLogger(__name__)
 
+EXAMPLES_PER_PARTITION = 100_000
+
 
 def in_holdout(key: str, share: float = 0.2) -> Column:
     """True for about `share` of the keys: the same ones on every run, also after the table has grown."""
@@ -88,14 +90,15 @@ class TrainingSet:
     def of(cls, rows: DataFrame, features: Sequence[str], keys: Sequence[str]) -> "TrainingSet":
         """Store the `label` and `features` of `rows`, with a `balancing_weight` that evens out the classes.
 
-        Examples are placed and ordered by `keys`, so that a seeded model comes out the same on every run.
+        Spark seeds its sampling per partition. Examples are therefore placed and ordered by `keys`, in a number of
+        partitions that depends on their count alone, so that a seeded model is the same on every run and cluster.
         """
-        size, positives = summarize(rows, size="count(*)", positives="count_if(label = 1)").first()
+        stored = materialize(rows.fillna(0, list(features)).select(*dict.fromkeys([*keys, *features, "label"])))
+        size, positives = summarize(stored, size="count(*)", positives="count_if(label = 1)").first()
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         weight = ratio(F.lit(size / 2), F.when(F.col("label") == 1, positives).otherwise(size - positives))
-        placed = rows.repartition(partitions_for(rows.sparkSession, size), *keys).sortWithinPartitions(*keys)
-        assembled = assembler.transform(placed.fillna(0, list(features)))
-        examples = materialize(assembled.select("features", "label", weight.alias("balancing_weight")), "examples")
+        placed = stored.repartition(1 + size // EXAMPLES_PER_PARTITION, *keys).sortWithinPartitions(*keys)
+        examples = assembler.transform(placed).select("features", "label", weight.alias("balancing_weight"))
         return cls(assembler, examples, size, positives)
 
     def fit(self, estimator: Estimator) -> Classifier:

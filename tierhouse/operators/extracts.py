@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.text import first_words, word_count
@@ -12,18 +12,21 @@ from tierhouse.operators.aggregates import top_per_group
 def best_sentences(
     candidates: DataFrame, keys: Sequence[str], order_by: Sequence[Column], max_words: int, name: str
 ) -> DataFrame:
-    """Per key, its values of `sentence` joined best first, for as long as they fit into `max_words`.
+    """Per key, its values of `sentence` joined best first, leaving out each that no longer fits into `max_words`.
 
-    Only a first sentence that is too long by itself is cut. Since no more than `max_words` sentences can fit,
-    that is all that any key sends through the shuffle.
+    Only a first sentence that is too long by itself is cut. Of sentences of one length, only the best that could fit
+    together can be taken, so any key sends a bounded number through the shuffle and none that matters is lost.
     """
-    best = top_per_group(candidates, keys, [*order_by, F.col("sentence")], max_words, "_rank")
+    order = [*order_by, F.col("sentence")]
+    sized = candidates.withColumn("_words", F.least(F.greatest(word_count("sentence"), F.lit(1)), F.lit(max_words)))
+    usable = top_per_group(sized, [*keys, "_words"], order, max_words, "_peer").where(f"_peer * _words <= {max_words}")
+    best = usable.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     ranked = F.sort_array(F.collect_list(F.struct("_rank", first_words("sentence", max_words).alias("sentence"))))
 
     def take(state: Column, sentence: Column) -> Column:
         words = state["words"] + word_count(sentence)
-        text = F.when(words <= max_words, F.concat_ws(" ", state["text"], sentence)).otherwise(state["text"])
-        return F.struct(text.alias("text"), words.alias("words"))
+        longer = F.struct(F.concat_ws(" ", state["text"], sentence).alias("text"), words.alias("words"))
+        return F.when(words <= max_words, longer).otherwise(state)
 
     nothing_yet = F.expr("named_struct('text', string(NULL), 'words', 0)")
     return best.groupBy(*keys).agg(F.aggregate(ranked["sentence"], nothing_yet, take)["text"].alias(name))

@@ -143,7 +143,8 @@ class RollingMean(Scan):
             for back, value in enumerate(self._going_back(rows))
         ]
         filled = sum(value.isNotNull().cast("int") for value in frame)
-        return F.try_divide(sum(F.coalesce(value, F.lit(0)) for value in frame), filled)
+        # Oldest first, as Spark adds up a frame, so that not even the last bit depends on slicing.
+        return F.try_divide(sum(F.coalesce(value, F.lit(0)) for value in reversed(frame)), filled)
 
     def _going_back(self, rows: WindowSpec) -> list[Column]:
         return [self.value, *(F.lag(self.value, back).over(rows) for back in range(1, self.size))]

@@ -28,6 +28,10 @@ from tierhouse.session import materialize
 MIN_HOT_ROWS_SETTING = "spark.tierhouse.minHotGroupRows"
 DEFAULT_MIN_HOT_ROWS = 100_000
 
+# A larger group is hot whatever its share, so few shuffle partitions cannot leave one task a huge sort.
+MAX_TASK_ROWS_SETTING = "spark.tierhouse.maxWindowTaskRows"
+DEFAULT_MAX_TASK_ROWS = 5_000_000
+
 SLICES_PER_PARTITION = 4
 
 # These bound every sample, list of cuts and table of summaries. A larger table gets larger slices, not more.
@@ -39,6 +43,9 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 Step = Callable[[DataFrame], DataFrame]
 
+# An aggregate function that may be applied to its own partial results, such as a sum or a maximum, and its input.
+Rollup = tuple[Callable[[Column], Column], Column]
+
 
 class _Slicing:
     """From what size a table's groups are hot, and how to sample it so that `stride` sampled rows stand for a slice."""
@@ -46,9 +53,11 @@ class _Slicing:
     def __init__(self, rows: DataFrame):
         settings = rows.sparkSession.conf
         self.row_count = rows.count()
-        self.partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        most_task_rows = int(settings.get(MAX_TASK_ROWS_SETTING, str(DEFAULT_MAX_TASK_ROWS)))
+        fewest_tasks = math.ceil(self.row_count / most_task_rows)
+        self.partitions = max(int(settings.get("spark.sql.shuffle.partitions")), fewest_tasks)
         fewest_hot_rows = int(settings.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-        task_rows = max(self.row_count // self.partitions, fewest_hot_rows)
+        task_rows = min(max(self.row_count // self.partitions, fewest_hot_rows), most_task_rows)
         slice_rows = math.ceil(max(task_rows / SLICES_PER_PARTITION, self.row_count / MOST_SLICES))
         self.hot_rows = max(task_rows, slice_rows)
         self.slices = math.ceil(self.row_count / slice_rows)
@@ -206,19 +215,24 @@ class GroupWindows:
         ordinary = self.ordinary.drop(_GROUP)
         return ordinary.unionByName(self.hot.windowed.drop(_GROUP, _POSITION, _SLICE)) if self.hot else ordinary
 
-    def concatenate(self, name: str, text: Expr, separator: str) -> DataFrame:
-        """One row per group, with its non-null texts joined in order. Hot groups are sorted slice by slice."""
+    def concatenate(self, name: str, text: Expr, separator: str, **measures: Rollup) -> DataFrame:
+        """One row per group: `measures` of the rows that have a text, and those texts joined in order.
+
+        Hot groups are sorted slice by slice.
+        """
 
-        def joined(rows: DataFrame, keys: Sequence[str], order: Sequence[Expr], piece: Expr) -> DataFrame:
-            pieces = F.sort_array(F.collect_list(F.struct(*order, column(piece).alias("_piece"))))
-            return rows.groupBy(*keys).agg(F.array_join(pieces["_piece"], separator).alias(name))
+        def joined(rows: DataFrame, keys: Sequence[str], order: Sequence[Expr]) -> DataFrame:
+            pieces = F.sort_array(F.collect_list(F.struct(*order, "_piece")))
+            totals = [combine(F.col(measure)).alias(measure) for measure, (combine, _) in measures.items()]
+            return rows.groupBy(*keys).agg(*totals, F.array_join(pieces["_piece"], separator).alias("_piece"))
 
-        filled = self.transform(lambda rows: rows.where(column(text).isNotNull()))
-        result = joined(filled.ordinary, self.keys, self.order, text)
+        inputs = {"_piece": column(text), **{measure: value for measure, (_, value) in measures.items()}}
+        filled = self.transform(lambda rows: rows.withColumns(inputs).where("_piece IS NOT NULL"))
+        result = joined(filled.ordinary, self.keys, self.order)
         if filled.hot:
-            slices = joined(filled.hot.plain, [*self.keys, _SLICE], self.order, text)
-            result = result.unionByName(joined(slices, self.keys, [_SLICE], name))
-        return result.drop(_GROUP)
+            slices = joined(filled.hot.plain, [*self.keys, _SLICE], self.order)
+            result = result.unionByName(joined(slices, self.keys, [_SLICE]))
+        return result.drop(_GROUP).withColumnRenamed("_piece", name)
 
     def _add(self, plain_windows: dict[str, Column], for_hot: Callable[[_HotRows], DataFrame]) -> "GroupWindows":
         hot = self.hot and replace(self.hot, windowed=for_hot(self.hot))

@@ -5,14 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tierhouse.functions.columns import named
-from tierhouse.functions.json_fields import json_integer, json_number, json_string, parse_object
+from tierhouse.functions.json_fields import json_decimal, json_integer, json_string, parse_object
 
+AMOUNT = "transaction_amount_usd"
 FIELDS = {
     "app_version": json_string,
     "os": json_string,
     "error_code": json_string,
     "session_duration_sec": json_integer,
-    "transaction_amount_usd": partial(json_number, data_type="decimal(18,2)"),
+    AMOUNT: partial(json_decimal, text="metadata_json", key=AMOUNT, data_type="decimal(18,2)"),
 }
 
 

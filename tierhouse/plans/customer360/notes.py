@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import holds
-from tierhouse.functions.text import sentences, word_count
+from tierhouse.functions.text import sentences
 from tierhouse.ml.classifier import in_holdout
 from tierhouse.ml.text_labels import VECTOR, fit_labeller, with_text_vector
 from tierhouse.operators.aggregates import summarize
 from tierhouse.operators.extracts import best_sentences
-from tierhouse.operators.windows import GroupWindows
+from tierhouse.operators.windows import GroupWindows, Rollup
 from tierhouse.session import in_parallel
 
 # The first label of each list is the one given when there is nothing to learn from.
@@ -47,26 +47,31 @@ def held_out_accuracy(classified: DataFrame) -> DataFrame:
     )
 
 
+def _contact_measures() -> dict[str, Rollup]:
+    def notes_with(intent: str) -> Rollup:
+        return F.sum, holds(F.col("intent_label") == intent).cast("int")
+
+    return {
+        "total_interactions": (F.sum, F.lit(1)),
+        "complaint_count": notes_with("complaint"),
+        "escalation_count": notes_with("escalation"),
+        "last_interaction_date": (F.max, F.col("interaction_date")),
+    }
+
+
 def contact_counts(notes: DataFrame) -> DataFrame:
     """Notes, complaints, escalations and the last contact per customer."""
-    return summarize(
-        notes,
-        ["customer_id"],
-        total_interactions="count(*)",
-        complaint_count="count_if(intent_label = 'complaint')",
-        escalation_count="count_if(intent_label = 'escalation')",
-        last_interaction_date="max(interaction_date)",
-    )
+    measures = {name: combine(value) for name, (combine, value) in _contact_measures().items()}
+    return summarize(notes, ["customer_id"], **measures)
 
 
 def digests(notes: DataFrame) -> DataFrame:
     """Per customer, the contact counts and all notes as one text, oldest first and undated ones last."""
-    texts = (
+    return (
         GroupWindows.over(notes, ["customer_id"])
         .ordered_by("interaction_date IS NULL", "interaction_date", "interaction_id")
-        .concatenate("notes", "note_text", ". ")
+        .concatenate("notes", "note_text", ". ", **_contact_measures())
     )
-    return contact_counts(notes).join(texts, "customer_id")
 
 
 def briefs(notes: DataFrame) -> DataFrame:
@@ -82,7 +87,7 @@ def briefs(notes: DataFrame) -> DataFrame:
         F.posexplode(sentences("note_text")).alias("position", "sentence"),
     )
     candidates = summarize(
-        occurrences.where(word_count("sentence") > 1),
+        occurrences,
         ["customer_id", "sentence"],
         weight="max(urgency / pow(position + 1, 2)) * (2 - 1 / count(*))",
         last_said="max(interaction_date)",

@@ -14,8 +14,7 @@ from tierhouse.streaming.runner import for_each_batch
 RESCUED = "_rescued_data"
 UNREADABLE = "_unreadable_record"
 
-# More new fields than this in one batch mean that the source uses data as keys, and that calls for rescue mode.
-MAX_NEW_FIELDS = 1_000
+_NAMES_IN_A_MESSAGE = 20
 
 # Column types for the JSON types of a new field. Nested and mixed values are kept as JSON text.
 _COLUMN_TYPES: dict[str, DataType] = {
@@ -38,6 +37,7 @@ def ingest_json(
     A field that the table lacks becomes a column that is null on older rows (`add`), is kept as JSON in
     `_rescued_data` (`rescue`), or stops the run before its batch is written (`fail`). After a failure the same files
     can be ingested in another mode. A record that does not fit the columns is kept whole in `_unreadable_record`.
+    Add mode takes any number of fields, so use rescue mode for a source whose keys are data.
     """
     lines = with_file_lineage(lake.spark.readStream.text(folder))
     own_columns = [RESCUED, UNREADABLE, *lines.drop("value").columns]
@@ -45,9 +45,9 @@ def ingest_json(
 
     def ingest(records: DataFrame, batch: Batch) -> None:
         fields = [field for field in table.read().schema if field.name not in own_columns]
-        added = [] if on_new_field == "rescue" else _new_fields(records, StructType(fields))
-        if added and on_new_field == "fail":
-            raise SchemaChangedError(f"unexpected fields: {[field.name for field in added]}")
+        if on_new_field == "fail":
+            _reject_new_fields(records, StructType(fields))
+        added = _new_fields(records, StructType(fields)) if on_new_field == "add" else []
         parsed = _parse(records, StructType(fields + added))
         table.append(parsed if on_new_field == "rescue" else parsed.drop(RESCUED), batch=batch, add_columns=True)
 
@@ -67,13 +67,18 @@ def _parse(records: DataFrame, schema: StructType) -> DataFrame:
     return parsed.select("_record.*", *parsed.drop("_record").columns)
 
 
+def _reject_new_fields(records: DataFrame, schema: StructType) -> None:
+    """Raise if a record has a key outside `schema`, even one whose value is null."""
+    names = records.select(F.explode(F.map_keys(_unexpected(schema)))).distinct().take(_NAMES_IN_A_MESSAGE)
+    if names:
+        raise SchemaChangedError(f"unexpected fields: {sorted(name for (name,) in names)}")
+
+
 def _new_fields(records: DataFrame, schema: StructType) -> list[StructField]:
     """Fields outside `schema`. One that has only been null so far has no type yet and is left for later."""
     values = records.select(F.explode(_unexpected(schema)).alias("name", "content"))
     typed = values.groupBy("name").agg(F.schema_of_variant_agg("content").alias("json_type"))
-    found = typed.where("json_type != 'VOID'").take(MAX_NEW_FIELDS + 1)
-    if len(found) > MAX_NEW_FIELDS:
-        raise SchemaChangedError(f"more than {MAX_NEW_FIELDS} new fields")
+    found = typed.where("json_type != 'VOID'").collect()
     return [
         StructField(name, _COLUMN_TYPES.get(json_type.partition("(")[0], StringType()))
         for name, json_type in sorted(found)
