@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A Column, or SQL text such as "amount" or "amount > 0".
@@ -19,6 +19,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """The lower-case `name` for a helper column, lengthened until none of the frames has such a column."""
+    taken = {existing.lower() for rows in frames for existing in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def named(**values: Expr) -> list[Column]:
     """Each value under its keyword as column name."""
     return [column(value).alias(name) for name, value in values.items()]

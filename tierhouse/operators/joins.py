@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import Expr, all_of, present, quoted
+from tierhouse.functions.columns import Expr, all_of, present, quoted, unused_name
 from tierhouse.operators.aggregates import summarize
 
 
@@ -24,7 +24,7 @@ def look_up(rows: DataFrame, dimension: DataFrame, key: str, *columns: str, how:
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on `keys` in which null equals null, as it does in a grouping."""
-    aliases = {key: f"_right_{number}" for number, key in enumerate(keys)}
+    aliases = {key: unused_name(f"_right_{number}", left, right) for number, key in enumerate(keys)}
     condition = all_of(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
