@@ -46,6 +46,7 @@ def key_skew(rows: DataFrame, columns: Sequence[str], top: int = 20) -> DataFram
     """The `top` most frequent values of each column, beside exact figures on all of that column's values."""
     pairs = [F.struct(*named(key_column=F.lit(name), key_value=F.col(quoted(name)).cast("string"))) for name in columns]
     counts = summarize(rows.select(F.inline(F.array(*pairs))), ["key_column", "key_value"], row_count="count(*)")
+    counts = materialize(counts, "key-counts")
     spread = summarize(
         counts,
         ["key_column"],

@@ -26,12 +26,12 @@ def _last_shipped(lines: DataFrame, *columns: str) -> DataFrame:
     return keep_latest(numbered, RAW_LINE_KEYS, ["l_shipdate"], break_ties=True, columns=kept)
 
 
-def sales(lines: DataFrame) -> DataFrame:
-    """Each line as a store sale, in the last form that had a usable amount."""
+def sales(lines: DataFrame, *carried: str) -> DataFrame:
+    """Each line as a store sale, in the last form that had a usable amount, with the `carried` columns as they are."""
     priced = lines.where(rounds_between("l_extendedprice", 0, 10**10))
-    last = _last_shipped(priced, "l_partkey", "l_suppkey", "l_quantity", "l_extendedprice", "l_discount", "l_shipdate")
-    return last.select(
-        named(
+    values = ["l_partkey", "l_suppkey", "l_quantity", "l_extendedprice", "l_discount", "l_shipdate"]
+    return _last_shipped(priced, *values, *carried).select(
+        *named(
             order_id="l_orderkey",
             line_no="l_linenumber",
             product_id="l_partkey",
@@ -40,7 +40,8 @@ def sales(lines: DataFrame) -> DataFrame:
             units="l_quantity",
             amount=cents("l_extendedprice", 12),
             discount="l_discount",
-        )
+        ),
+        *carried,
     )
 
 

@@ -21,9 +21,9 @@ def run_sales(lake: Lake, lines: DataFrame, parts: DataFrame, as_of: date) -> Da
     products = cleansing.products(parts)
     enriched = look_up(lines, products.withColumnRenamed("product_id", "l_partkey"), "l_partkey", "category")
     raw = lake.publish("bronze_sales", with_lineage(enriched, "point_of_sale", as_of))
-    clean = lake.publish("silver_sales", cleansing.sales(raw))
+    clean = lake.publish("silver_sales", cleansing.sales(raw, "category"))
     categories, stores, days = lake.publish_all(
-        gold_category_sales=sales.by_category(clean, products),
+        gold_category_sales=sales.by_category(clean),
         gold_store_sales=sales.by_store(clean),
         gold_daily_revenue=sales.by_day(clean),
     )

@@ -24,9 +24,9 @@ def _volume() -> dict[str, Column | str]:
     }
 
 
-def by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Monthly revenue, units and discount per product category. Unknown products count too."""
-    categorised = look_up(sales, products, "product_id", "category").fillna(UNKNOWN, ["category"])
+def by_category(sales: DataFrame) -> DataFrame:
+    """Monthly revenue, units and discount of sales that carry their `category`. Unknown products count too."""
+    categorised = sales.fillna(UNKNOWN, ["category"])
     return summarize(categorised, ["category", *_month()], **_volume(), avg_discount_pct="100 * avg(discount)")
 
 

@@ -21,7 +21,7 @@ def run(lake: Lake, transactions: DataFrame, customers: DataFrame, merchants: Da
     enriched = with_lineage(scoring.enriched(transactions, customers, merchants), "core_banking", as_of)
     raw = lake.publish("bronze_enriched_transactions", enriched)
     scored = lake.publish("silver_scored_transactions", constrained(scoring.scored(raw), SCORE_RULES).drop(*_RAW_ONLY))
-    daily, *_ = lake.publish_all(
+    daily, _, _, buckets = lake.publish_all(
         gold_daily_risk=scoring.by_day(scored),
         gold_segment_risk=scoring.by_segment(scored),
         gold_merchant_exposure=scoring.by_merchant(scored),
@@ -35,9 +35,13 @@ def run(lake: Lake, transactions: DataFrame, customers: DataFrame, merchants: Da
         silver=Layer(scored, ["transaction_id"], "amount"),
         gold=Layer(daily, ["txn_date", "channel"], "total_amount"),
     )
+    spread = buckets.collect()
     require(
         scoring_adds_no_rows=silver.row_count <= bronze.row_count,
         scoring_repeats_no_further_ids=silver.duplicate_keys <= bronze.duplicate_keys,
         daily_totals_add_up_to_the_transactions=gold.amount_delta == 0,
+        every_risk_bucket_is_known={bucket.risk_bucket for bucket in spread} <= {"HIGH", "MEDIUM", "LOW"},
+        the_risk_buckets_hold_every_transaction=sum(bucket.transactions for bucket in spread) == silver.row_count,
+        the_risk_buckets_hold_the_whole_amount=sum(bucket.total_amount for bucket in spread) == silver.total_amount,
     )
     return daily
