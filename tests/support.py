@@ -1,8 +1,13 @@
-"""Comparing Spark results with DuckDB's and with each other."""
+"""Comparing Spark results with DuckDB's and with each other, and watching what Spark does."""
 
+import json
+import re
+import tomllib
 from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -11,6 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tierhouse.session import scratch_path
 from tierhouse.sources.tables import SCHEMAS
 
 
@@ -42,6 +48,12 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
             raise AssertionError(f"{field.name}: {actual.take([at]).to_pylist()} != {expected.take([at]).to_pylist()}")
 
 
+def assert_columns(rows: DataFrame, query: str, test_file: str) -> None:
+    """`rows` has the names and types that `result_columns.toml`, beside the test file, lists for the query."""
+    promised = tomllib.loads(Path(test_file).with_name("result_columns.toml").read_text())[query]
+    assert [f"{name} {kind}" for name, kind in rows.dtypes] == re.split(r",\s+", promised.strip())
+
+
 def frame(spark: SparkSession, schema: str, rows: list[tuple] | list[dict]) -> DataFrame:
     """A frame of tuples, or of dicts whose missing fields are null. `schema` may be the name of a source table."""
     fields = StructType.fromDDL(SCHEMAS.get(schema, schema))
@@ -79,3 +91,44 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@dataclass
+class Activity:
+    """The physical plan of every action, writes included, and the rows that all tasks read from and wrote to files."""
+
+    plans: list[str]
+    rows_read: int = 0
+    rows_written: int = 0
+
+    def slow_operators(self) -> set[str]:
+        """The joins of all pairs and the row-at-a-time Python functions in any of the plans."""
+        return set(re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(self.plans)))
+
+
+@contextmanager
+def watched(spark: SparkSession) -> Iterator[Activity]:
+    """Keep an event log while inside. The activity is filled in from it on leaving."""
+    context, jvm, folder = spark.sparkContext._jsc.sc(), spark._jvm, Path(scratch_path(spark, "events"))
+    folder.mkdir(parents=True)
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+    )
+    activity = Activity([])
+    context.listenerBus().waitUntilEmpty(60_000)
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        yield activity
+    finally:
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.removeSparkListener(listener)
+        listener.stop()
+    with (folder / "events").open() as lines:
+        for line in lines:
+            if "SQLExecutionStart" in line[:100]:
+                activity.plans.append(json.loads(line)["physicalPlanDescription"])
+            elif "TaskEnd" in line[:100] and (metrics := json.loads(line).get("Task Metrics")):
+                activity.rows_read += metrics["Input Metrics"]["Records Read"]
+                activity.rows_written += metrics["Output Metrics"]["Records Written"]

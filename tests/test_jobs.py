@@ -1,21 +1,27 @@
 """Jobs that are run again on the same lake, after more data has arrived or after a crash."""
 
 from datetime import date, datetime
+from decimal import Decimal
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, assert_same, bag, frame, run_sql
-from tierhouse import Lake, catalog
+from tests.support import assert_rows, assert_same, bag, frame, run_sql, watched
+from tierhouse import Lake, Table, catalog
 from tierhouse.plans import REPORTING_DATE
 from tierhouse.plans.app import job as app
-from tierhouse.plans.app.sql import APP_CHURN_JOB, APP_EVENTS_ARCHIVE
+from tierhouse.plans.app.sql import APP_CHURN_JOB, APP_EVENTS_ARCHIVE, APP_INTERVENTION_OUTCOMES
 from tierhouse.plans.cards import job as cards
 from tierhouse.plans.cards.cleansing import clean_transactions
 from tierhouse.plans.cards.sql import CARD_HOURLY_VOLUME_STREAM, CARD_RISK_JOB
 from tierhouse.plans.customer360 import job as customer360
 from tierhouse.plans.customers import loads
+from tierhouse.plans.customers.sql import CURRENT_CUSTOMER_ATTRIBUTES
+from tierhouse.plans.erasure import job as erasure
+from tierhouse.plans.payments import gate
 from tierhouse.plans.payments import job as payments
 from tierhouse.plans.payments.sql import PAYMENTS_DAILY_JOB
 from tierhouse.plans.products import job as products
@@ -23,9 +29,10 @@ from tierhouse.plans.products.journal import arrived_before, state_before
 from tierhouse.plans.products.sql import PRODUCT_CDC_JOB
 from tierhouse.plans.regulatory import job as regulatory
 from tierhouse.plans.regulatory import transactions
-from tierhouse.plans.regulatory.sql import REGULATORY_EXPOSURE_JOB
+from tierhouse.plans.regulatory.sql import REGULATORY_EXPOSURE_JOB, REGULATORY_FACT
 from tierhouse.plans.statements import job as statements
 from tierhouse.plans.statements.sql import CASH_FLOW_JOB
+from tierhouse.plans.stores import job as stores
 from tierhouse.sources.files import Feed
 from tierhouse.sources.tables import SCHEMAS, feed, load, load_all
 from tierhouse.streaming.replay import replay
@@ -36,6 +43,10 @@ def table(spark, small_data):
     return partial(load, spark, small_data)
 
 
+def crash(*_):
+    raise InterruptedError
+
+
 def test_a_rerun_gives_the_same_tables(spark, lake, small_data):
     sources = load_all(spark, small_data, "core_txns", "crm_notes", "bank_customers")
     for _ in range(2):
@@ -46,7 +57,7 @@ def test_a_rerun_gives_the_same_tables(spark, lake, small_data):
         assert_same(spark.table(name), lake.table(name).read(1))
 
 
-@pytest.mark.parametrize("job", ["card-risk", "media-capture", "warehouse"])
+@pytest.mark.parametrize("job", ["card-risk", "media-capture", "warehouse", "store-loyalty", "subscriptions"])
 def test_a_run_without_new_input_adds_no_rows(lake, small_data, job):
     def sizes_after_a_run():
         catalog.JOBS[job](catalog.Run(lake, small_data, REPORTING_DATE))
@@ -61,6 +72,20 @@ def test_late_customer_changes_correct_the_exposures(spark, lake, small_data, ta
         return regulatory.run(lake, feed(spark, small_data, "core_txns"), changes, REPORTING_DATE)
 
     assert_same(replay(table("customer_feed"), run), run_sql(small_data, REGULATORY_EXPOSURE_JOB))
+    assert_same(lake.read(regulatory.FACT_TABLE).drop(regulatory.MONTH), run_sql(small_data, REGULATORY_FACT))
+    dimension = lake.read(regulatory.DIMENSION_TABLE).drop("customer_sk")
+    assert_same(dimension, run_sql(small_data, CURRENT_CUSTOMER_ATTRIBUTES))
+
+
+def test_a_few_new_transactions_rewrite_only_their_account_days(spark, lake, small_data, table):
+    landing, changes = Feed(spark, lake.path("landing"), SCHEMAS["core_txns"]), feed(spark, small_data, "customer_feed")
+    everything, late = table("core_txns"), F.pmod(F.hash("transaction_id", "ingest_ts"), 100) == 0
+    regulatory.run(lake, landing.land(everything.where(~late)), changes, REPORTING_DATE)
+    landing.land(everything.where(late))
+    with watched(spark) as activity:
+        exposure = regulatory.run(lake, landing, changes, REPORTING_DATE)
+    assert 0 < activity.rows_written < everything.count() / 4
+    assert_same(exposure, run_sql(small_data, REGULATORY_EXPOSURE_JOB))
 
 
 def test_a_transaction_without_arrival_time_stops_the_run_before_any_write(spark, lake):
@@ -85,9 +110,13 @@ def test_cash_flow_does_not_depend_on_deliveries(lake, small_data, table):
 def test_app_churn_resumes_and_outcomes_are_recorded(spark, lake, small_data, table):
     risk = replay(table("app_events"), lambda events: app.run(lake, events, REPORTING_DATE))
     assert_same(risk, run_sql(small_data, APP_CHURN_JOB))
-    schema = "intervention_id string, outcome_ts timestamp_ntz, retained_after_intervention boolean"
-    outcomes = [("INT-20250701000000-1", datetime(2025, 7, 2), True), ("unknown", datetime(2025, 7, 2), False)]
-    assert_rows(app.record_outcomes(lake, frame(spark, schema, outcomes)).drop("recommended_action"), [(1, 100)])
+    outcomes, part = table("outreach_outcomes"), F.col("outcome_id") % 2
+    for delivery in (outcomes.where(part == 0), outcomes.union(outcomes).where(part == 1), outcomes.where(part == 0)):
+        success = app.record_outcomes(lake, delivery, REPORTING_DATE)
+    assert_same(success, run_sql(small_data, APP_INTERVENTION_OUTCOMES))
+    queue = lake.table(app.QUEUE_TABLE)
+    assert queue.written_since(queue.latest().number - 1).isEmpty()
+    assert lake.read(app.CONTACTED_TABLE).count() == sum(row.contacted_count for row in success.collect()) > 0
 
 
 def test_archiving_again_adds_only_what_has_aged(lake, small_data, table):
@@ -102,10 +131,87 @@ def test_payment_batches_may_be_delivered_in_parts_and_again(lake, small_data, t
     assert_same(payments.run(lake, events.where(part > 0)), run_sql(small_data, PAYMENTS_DAILY_JOB))
 
 
-def test_a_crash_between_merge_and_run_log_is_repaired(lake, small_data, table, monkeypatch):
-    def crash(*_):
-        raise InterruptedError
+def payment(spark, *rows):
+    def event(key, amount=1, day=1, batch="B1", arrived=1):
+        when = datetime(2025, 6, day), Decimal(amount), "USD", "APPROVED", "MOBILE_APP", datetime(2025, 6, arrived)
+        return key, "account", "merchant", *when, batch
+
+    return frame(spark, "payment_events", [event(*row) for row in rows])
+
+
+@pytest.mark.parametrize("second", [["a", "a", "b"], ["b", "b"]], ids=["sent whole again", "only the rest"])
+def test_a_batch_that_is_delivered_over_two_runs_is_whole_in_every_layer(spark, lake, second):
+    payments.run(lake, payment(spark, "a"))
+    for _ in range(2):
+        daily = payments.run(lake, payment(spark, *second))
+    verdicts = gate.with_published_rows(lake, lake.read("payment_batch_verdicts"))
+    assert_rows(verdicts.select("row_count", "published", "published_rows"), [(3, True, 3)])
+    assert bag(lake.read(payments.CURRENT_TABLE), "txn_id") == {("a",): 1, ("b",): 1}
+    assert_rows(daily.select("txn_count", "total_amount"), [(2, 2)])
+
 
+def test_a_correction_empties_a_day_and_a_late_defect_withdraws_its_batch(spark, lake):
+    def days_after(*rows):
+        return bag(payments.run(lake, payment(spark, *rows)).selectExpr("day(event_date)", "total_amount"))
+
+    assert days_after(("a", 5, 1)) == {(1, 5): 1}
+    assert days_after(("a", 7, 2, "B2", 2)) == {(2, 7): 1}
+    assert days_after(("b", -1, 2, "B2", 2), ("c", 9, 3, "B3", 3)) == {(1, 5): 1, (3, 9): 1}
+    assert bag(lake.read(gate.RAW_TABLE), "batch_id") == {("B1",): 1, ("B3",): 1}
+
+
+def test_a_corrected_sale_leaves_its_group_also_after_a_crash(spark, lake, monkeypatch):
+    def sale(key, day, arrived, amount=None, status="COMPLETED"):
+        times = {"sale_ts": day and datetime(2025, 1, day), "ingest_ts": datetime(2025, 6, arrived)}
+        return {"sale_id": key, "total_amount": amount, "status": status, **times}
+
+    stores.run(lake, frame(spark, "store_sales", [sale(1, 1, 2, 5), sale(2, None, 2), sale(3, 3, 2, 1)] * 2))
+    later = frame(spark, "store_sales", [sale(1, 2, 3, 6), sale(2, 2, 3), sale(3, 4, 1, 9), sale(3, 4, 3, 9, None)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "replace_days", crash)
+        stores.run(lake, later)
+    daily = stores.run(lake, later).selectExpr("day(order_date)", "order_count", "total_revenue", "avg_basket")
+    assert_rows(daily, [(2, 2, 6, 6), (3, 1, 1, 1)])
+    assert lake.read(stores.RAW_TABLE).count() == 10
+
+
+def test_no_file_keeps_erased_data_and_what_a_crash_left_is_reported(spark, tmp_path, monkeypatch):
+    # The customers and their notes are made up for this test.
+    def change(key, day, operation):
+        times = dict.fromkeys(["last_updated_ts", "ingest_ts"], datetime(2025, 1, day))
+        return {"customer_id": key, "operation_type": operation, "kyc_status": f"detail of {key}", **times}
+
+    steps = {"gone": "ID", "back": "IDI", "unknown": "D"}
+    changes = [change(key, 2 * day + 1, step) for key in steps for day, step in enumerate(steps[key])]
+    posted = {"transaction_id": "t", "account_id": "a", "amount": 1, "currency_code": "EUR"}
+    posted["transaction_ts"] = datetime(2025, 1, 2)
+    sources = [
+        frame(spark, "customer_feed", changes),
+        frame(spark, "crm_notes", [{"customer_id": key, "note_text": f"detail of {key}"} for key in ("gone", None)]),
+        frame(spark, "core_txns", [{**posted, "customer_id": key} for key in steps]),
+    ]
+
+    def folders_with_details(lake):
+        files = Path(lake.root).rglob("*.parquet")
+        return {file.parent.name for file in files if "detail of gone" in str(pq.ParquetFile(file).read().to_pylist())}
+
+    lake, interrupted = Lake(spark, f"{tmp_path}/whole"), Lake(spark, f"{tmp_path}/interrupted")
+    report = erasure.run(lake, *sources, REPORTING_DATE)
+    facts = [("facts", "gone", True, 1, 1, 0), ("facts", "back", False, 1, 1, 1), ("facts", "unknown", True, 1, 1, 0)]
+    notes = [("notes", "gone", True, 1, 0, 0), ("notes", None, False, 1, 1, 1)]
+    assert_rows(report.where("table_name IN ('facts', 'notes')"), facts + notes)
+    assert not folders_with_details(lake) and lake.read(erasure.LEFTOVER_TABLE).isEmpty()
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "discard_superseded", crash)
+        erasure.run(interrupted, *sources, REPORTING_DATE)
+    erasure.run(interrupted, *sources, REPORTING_DATE)
+    assert all(bag(interrupted.read(name)) == bag(lake.read(name)) for name in erasure.TABLES.values())
+    listed = {Path(row.folder).name for row in interrupted.read(erasure.LEFTOVER_TABLE).collect()}
+    assert len(folders_with_details(interrupted) & listed) == len(folders_with_details(interrupted)) == 4
+
+
+def test_a_crash_between_merge_and_run_log_is_repaired(lake, small_data, table, monkeypatch):
     journal = table("product_journal")
     for day in (date(2024, 7, 1), date(2025, 1, 1)):
         products.capture_changes(lake, arrived_before(journal, day))

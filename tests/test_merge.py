@@ -1,5 +1,7 @@
 from datetime import date
 
+import pytest
+
 from tests.support import assert_rows, frame
 from tierhouse.operators.dedup import duplicate_keys, flag_duplicates, keep_latest
 from tierhouse.operators.dimensions import OPEN_END, load_dated_history, load_previous_value
@@ -45,6 +47,15 @@ def test_a_sync_updates_chosen_columns_and_deletes_what_is_missing(spark, lake):
     assert_rows(table.read(), [("a", 1, None), ("c", 2, "Rom")])
 
 
+@pytest.mark.parametrize("keys", [["a", "a"], ["new", "new"], [None]])
+def test_a_source_without_one_row_per_key_changes_nothing(spark, lake, keys):
+    table = lake.table("cities")
+    table.overwrite(frame(spark, SCHEMA, [("a", 1, "Bonn")]))
+    with pytest.raises(Exception, match="exactly one row per id"):
+        Merge(["id"]).into(table, frame(spark, SCHEMA, [(key, 2, "Rom") for key in keys]))
+    assert_rows(table.read(), [("a", 1, "Bonn")])
+
+
 def test_the_change_feed_has_both_images_of_an_update(spark):
     before = frame(spark, SCHEMA, [("same", None, None), ("changed", 1, None), ("gone", 1, "x")])
     after = frame(spark, SCHEMA, [("same", None, None), ("changed", 1, "x"), ("new", None, None)])
@@ -64,6 +75,13 @@ def test_a_dated_history_closes_and_opens_in_one_commit(spark, lake):
     assert_rows(table.read().drop("sk"), [*closed, ("a", MARCH, OPEN_END, True, "y"), ("b", MAY, OPEN_END, True, None)])
 
 
+def test_a_second_snapshot_of_one_day_replaces_that_day_s_versions(spark, lake):
+    table = lake.table("history")
+    for snapshot in ([("a", "x"), ("b", "x")], [("a", "y")]):
+        load_dated_history(table, frame(spark, "id string, city string", snapshot), ["id"], MAY, "sk")
+    assert_rows(table.read().drop("sk"), [("a", MAY, OPEN_END, True, "y")])
+
+
 def test_the_previous_value_survives_a_repeated_load(spark, lake):
     table = lake.table("cities")
     for day, city in [(JANUARY, "Bonn"), (MARCH, "BONN"), (MAY, "BONN")]:

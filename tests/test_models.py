@@ -3,10 +3,11 @@
 from datetime import date
 
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 
-from tests.support import assert_rows, assert_same, bag, frame, roc_auc
+from tests.support import assert_columns, assert_rows, assert_same, bag, frame, roc_auc, settings
 from tierhouse.ml.classifier import Classifier, TrainingSet, evaluate, with_stratified_holdout
+from tierhouse.operators.extracts import best_sentences
 from tierhouse.plans.app.queries import app_churn_model
 from tierhouse.plans.cards.queries import card_fraud_feature_importance, card_fraud_model
 from tierhouse.plans.customer360 import notes
@@ -33,14 +34,18 @@ def test_the_app_model_fits_its_training_weeks(spark, medium_data):
 
 
 def test_the_fraud_model_recovers_the_label(spark, medium_data):
-    cardholders = card_fraud_model(spark, medium_data).collect()
+    scored = card_fraud_model(spark, medium_data)
+    assert_columns(scored, "card_fraud_model", __file__)
+    cardholders = scored.collect()
     for rows in (cardholders, [row for row in cardholders if row.is_test]):
         assert sum(row.fraud_prediction == row.label for row in rows) >= 0.95 * len(rows) > 0
     assert len({row.model_name for row in cardholders}) == 1
 
 
 def test_the_features_behind_the_fraud_label_matter_most(spark, medium_data):
-    shares = dict(card_fraud_feature_importance(spark, medium_data).select("feature", "importance").collect())
+    ranked = card_fraud_feature_importance(spark, medium_data)
+    assert_columns(ranked, "card_fraud_feature_importance", __file__)
+    shares = dict(ranked.select("feature", "importance").collect())
     assert len(shares) == 22 and sum(shares.values()) == pytest.approx(1)
     assert shares["amount_anomalies"] + shares["velocity_alerts"] + shares["avg_risk_score"] > 0.5
 
@@ -92,6 +97,28 @@ def test_a_brief_leads_with_the_most_urgent_matter_and_stays_short(spark):
     assert silent == "Contacts: 1, complaints: 0, escalations: 0."
 
 
+def test_a_note_without_spaces_reaches_the_brief(spark):
+    # The notes are made up for this test.
+    rows = [{"customer_id": text, "note_text": text} for text in ("Fraud!", "我的卡被盗了")]
+    assert all(row.summary.endswith(row.customer_id) for row in notes.briefs(frame(spark, "crm_notes", rows)).collect())
+
+
+def test_sentences_that_do_not_fit_do_not_end_a_text(spark):
+    ranked = ["a b c", *(f"far too long {number}" for number in range(20)), "d e", "f g", "h", "i"]
+    candidates = frame(spark, "key int, place int, sentence string", [(1, *entry) for entry in enumerate(ranked)])
+    assert_rows(best_sentences(candidates, ["key"], [candidates.place], 6, "text"), [(1, "a b c d e h")])
+
+
+def test_a_seeded_forest_does_not_depend_on_the_size_of_the_cluster(spark):
+    def importances(tasks):
+        rows = spark.range(0, 60_000, numPartitions=tasks).selectExpr("id", "id % 7 AS x", "id % 11 AS y")
+        with settings(spark, {"spark.sql.files.minPartitionNum": tasks, "spark.sql.shuffle.partitions": tasks}):
+            examples = TrainingSet.of(rows.selectExpr("*", "int(x + y + id % 3 > 9) AS label"), ["x", "y"], ["id"])
+            return examples.fit(RandomForestClassifier(numTrees=3, seed=1)).importances()
+
+    assert importances(1) == importances(6)
+
+
 def test_every_customer_at_high_risk_is_queued_with_a_brief(spark, medium_data):
     at_risk = bank_churn_risk(spark, medium_data).where("churn_risk_tier = 'HIGH'")
     assert_same(bank_retention_queue(spark, medium_data).where("summary != ''").select(at_risk.columns), at_risk)

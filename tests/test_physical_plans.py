@@ -4,15 +4,17 @@ import re
 
 import pytest
 
-from tests.support import settings
+from tests.support import settings, watched
 from tierhouse.operators.history import join_at_time
 from tierhouse.operators.joins import look_up
 from tierhouse.operators.reconcile import reconcile
 from tierhouse.plans.payments.marts import current_payments
+from tierhouse.plans.regulatory import job as regulatory
+from tierhouse.plans.regulatory.queries import regulatory_fact
 from tierhouse.plans.retail.queries import retail_daily_revenue
 from tierhouse.plans.risk.queries import risk_by_merchant
 from tierhouse.sources.tables import load
-from tierhouse.storage.layout import plan_text, pushed_filters
+from tierhouse.storage.layout import partition_filters, plan_text, pushed_filters
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -30,6 +32,18 @@ def test_a_join_reuses_the_shuffle_of_a_deduplication(spark, small_data):
     assert plan_text(reconcile(*sides, ["txn_id"], ["amount"]), "simple").count("Exchange") == 2
 
 
+def test_the_facts_are_written_from_one_scan_and_read_by_month(spark, lake, small_data):
+    with watched(spark) as activity:
+        facts = regulatory_fact(spark, small_data)
+    [write] = [plan for plan in activity.plans if "core_txns" in plan]
+    assert write.count("core_txns.parquet") == 1 and "rangepartitioning" not in write
+    with watched(spark) as activity:
+        regulatory.publish_facts(lake, facts)
+    assert activity.rows_read == activity.rows_written == facts.count()
+    march = lake.read(regulatory.FACT_TABLE).where("posting_month_start = '2025-03-01' AND account_id = 'a'")
+    assert "2025-03-01" in partition_filters(march)[0] and "EqualTo(account_id,a)" in pushed_filters(march)[0]
+
+
 def test_dimensions_are_broadcast_only_while_they_are_small(spark, small_data):
     assert "BroadcastHashJoin" in plan_text(risk_by_merchant(spark, small_data))
     with settings(spark, NO_BROADCAST):

@@ -1,17 +1,18 @@
-"""Every ready-made query against the SQL that states the same result."""
+"""Every ready-made query against its promised columns and the SQL that states the same result."""
 
 import importlib
-import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same, run_sql
+from tests.support import assert_columns, assert_same, run_sql, watched
 from tierhouse import catalog
 from tierhouse.plans.customers.sql import CURRENT_CUSTOMER_ATTRIBUTES
-from tierhouse.storage.layout import plan_text
+from tierhouse.storage.lake import published
 
 QUERIES = catalog.queries()
+# These take hundreds of Spark jobs even on tiny tables. `test_models` runs them and checks their columns.
+BOOSTED = ("card_fraud_model", "card_fraud_feature_importance")
 
 
 def sql_of(name):
@@ -20,24 +21,36 @@ def sql_of(name):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, small_data):
-    """The selected queries, run a few at a time: on so little data, one alone leaves most cores idle."""
+def runs(request, spark, small_data):
+    """The selected queries and all that they did. A few run at a time: on so little data, one leaves cores idle."""
 
     def run(name):
         result = QUERIES[name](spark, small_data)
         return result, result.toArrow()
 
-    selected = [test.callspec.params["name"] for test in request.session.items if "results" in test.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, name) for name in selected}
-    pool.shutdown(cancel_futures=True)
+    selected = [test.callspec.params["name"] for test in request.session.items if test.function is test_query]
+    with watched(spark) as activity, ThreadPoolExecutor(4) as pool:
+        results = {name: pool.submit(run, name) for name in selected}
+    return results, activity
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_equals_its_sql(results, small_data, name):
-    result, rows = results[name].result()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_text(result))
-    assert_same(rows, run_sql(small_data, sql_of(name)))
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in BOOSTED])
+def test_query(runs, small_data, name):
+    result, rows = runs[0][name].result()
+    assert_columns(result, name, __file__)
+    if sql := sql_of(name):
+        assert_same(rows, run_sql(small_data, sql))
+
+
+def test_no_stage_of_any_query_joins_all_pairs_or_runs_python_row_by_row(runs):
+    results, activity = runs
+    assert len(activity.plans) >= len(results) and not activity.slow_operators()
+
+
+def test_a_slow_operator_is_seen_behind_a_stored_table(spark):
+    with watched(spark) as activity:
+        published("pairs", spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    assert activity.slow_operators() and activity.rows_written == 4
 
 
 def test_current_customers_have_distinct_surrogate_keys(spark, small_data):

@@ -6,18 +6,21 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, assert_same, frame
+from tests.support import assert_rows, assert_same, frame, settings, watched
 from tierhouse import Table
 from tierhouse.operators.merge import Merge
-from tierhouse.plans.maintenance.compaction import account_totals, compact
-from tierhouse.session import SHARED_FOLDER_SETTING, scratch_path
+from tierhouse.plans.maintenance.compaction import TRANSACTION_LAYOUT, account_totals, compact, with_transaction_date
+from tierhouse.session import SHARED_FOLDER_SETTING, in_parallel, materialize, scratch_path, temporary_scratch
 from tierhouse.sources.bulk_load import BulkLoad
-from tierhouse.sources.files import Feed, write_files
-from tierhouse.storage.layout import arrange, pushed_filters
-from tierhouse.storage.table import Batch, ConcurrentWriteError
+from tierhouse.sources.files import Feed, has_line_breaks, write_files
+from tierhouse.sources.tables import resolve
+from tierhouse.storage.catalog_tables import catalog_statistics, publish_to_catalog
+from tierhouse.storage.layout import among, in_ranges, partition_filters, plan_text, pushed_filters
+from tierhouse.storage.table import Batch
+from tierhouse.streaming.sinks import upsert_latest
 
 # Made up for these tests, to be awkward for a text format.
 AWKWARD_TEXTS = ["", None, " a ", 'say "x", y', "a\nb", "a\r\nb", "a\rb", "\\", '\\"', '""', "#", "NULL", "ß😀", '\t"\0']
@@ -48,7 +51,7 @@ def test_old_versions_and_clones_are_not_affected_by_later_writes(spark, lake):
 def test_a_copy_of_a_table_reads_its_own_files(spark, tmp_path):
     table = Table(spark, str(tmp_path / "original"))
     table.overwrite(spark.range(0, 4, numPartitions=2))
-    table.replace_where("id = 0", spark.range(0))
+    table.upsert(spark.range(0), ["id"], removed=spark.range(1))
     copy = Table(spark, str(shutil.copytree(table.path, tmp_path / "backup"))).read()
     assert ids(copy) == [1, 2, 3]
     assert all("/backup/" in file for file in copy.inputFiles())
@@ -78,27 +81,72 @@ def test_new_columns_must_be_asked_for(spark, lake):
     assert_rows(table.read(), [(0, None), (1, "x")])
 
 
-def test_only_the_files_that_a_change_touches_are_rewritten(spark, tmp_path):
+@pytest.mark.parametrize("merged", [True, False], ids=["merge", "upsert"])
+def test_a_few_changes_to_a_large_table_write_only_themselves(spark, tmp_path, merged):
     table = Table(spark, str(tmp_path / "a lake" / "numbers"))
-    before = set(table.overwrite(spark.range(0, 100, numPartitions=10).withColumn("value", F.lit(0))).inputFiles())
-    Merge(["id"]).into(table, frame(spark, "id bigint, value int", [(3, 1), (200, 1)]))
-    table.replace_where("id BETWEEN 95 AND 99", frame(spark, "id bigint, value int", [(97, 2), (50, 2)]))
-    assert len(before & set(table.read().inputFiles())) == 8
-    assert_rows(table.read(), [(number, int(number == 3)) for number in range(95)] + [(97, 2), (200, 1)])
-
-
-def test_a_rewrite_does_not_lose_a_concurrent_append(spark, lake):
-    lake.publish("numbers", spark.range(1))
-
-    def overtaken(stored):
+    table.overwrite(spark.range(200_000).withColumn("seq", F.lit(0)))
+    changes = spark.range(0, 200_000, 1_000).withColumn("seq", F.lit(1))
+    with watched(spark) as activity:
+        Merge(["id"]).into(table, changes) if merged else upsert_latest(table, changes, ["id"], ["seq"])
+    assert activity.rows_written == 200 and (merged or activity.rows_read == 200)
+    assert len(table.latest().paths) == 2 and not any(path.endswith(".parquet") for path in table.latest().paths)
+    for rows in (table.read(), table.compact()):
+        assert_rows(rows.groupBy("seq").agg(F.count("*"), F.count_distinct("id")), [(0, *[199_800] * 2), (1, 200, 200)])
+    assert "Join" in plan_text(table.read(2)) and "Join" not in plan_text(table.read())
+
+
+def test_a_change_replaces_all_rows_of_its_keys(spark, lake):
+    def rows(*values):
+        return frame(spark, "day int, item string", list(values))
+
+    table = lake.table("days")
+    table.append(rows((1, "a"), (2, "b"), (None, "c")))
+    table.append(rows((1, "d"), (3, "e")))
+    table.upsert(rows((2, "f"), (2, "f"), (None, "g")), ["day"])
+    table.replace_days("day", "day >= 3", rows((1, "outside"), (4, "h")))
+    expected = [(1, "a"), (1, "d"), (2, "f"), (2, "f"), (None, "g"), (4, "h")]
+    assert_rows(table.read(), expected)
+    table.compact()
+    table.upsert(rows((3, "back")), ["day"], removed=rows((1, None), (3, None)))
+    assert_rows(table.read(), [*expected[2:], (3, "back")])
+    for write in (table.append, lambda more: table.upsert(more, ["item"])):
+        with pytest.raises(ValueError, match="day"):
+            write(rows())
+
+
+def test_an_older_row_loses_also_after_a_compaction(spark, lake):
+    table, schema = lake.table("state"), "id string, seq int, load int"
+    for load, rows in enumerate([[("a", 5), ("b", 5), ("c", 5)], [("a", 4), ("b", 5)], [("a", None), ("c", 6)]]):
+        upsert_latest(table, frame(spark, schema, [(*row, load) for row in rows]), ["id"], ["seq"])
+        if load == 1:
+            table.compact()
+    assert_rows(table.read(), [("a", 5, 0), ("b", 5, 1), ("c", 6, 2)])
+
+
+def test_a_compaction_does_not_lose_a_concurrent_append(spark, lake, monkeypatch):
+    def overtaken(stored, *_):
         lake.table("numbers").append(spark.range(7, 8))
         return stored
 
-    with pytest.raises(ConcurrentWriteError):
-        lake.table("numbers").rewrite_keys(spark.range(1), overtaken)
+    lake.publish("numbers", spark.range(1))
+    monkeypatch.setattr("tierhouse.storage.table.in_ranges", overtaken)
+    with pytest.raises(RuntimeError, match="during the compact"):
+        lake.table("numbers").compact(files=1)
     assert ids(lake.read("numbers")) == [0, 7]
 
 
+def test_partitions_are_skipped_across_loads_and_in_a_clone(spark, lake):
+    rows = spark.range(40).selectExpr("nullif(id % 4, 0) AS bucket", "id")
+    lake.publish("buckets", rows, partition_by=["bucket"])
+    lake.table("buckets").append(rows.limit(0))
+    clone = lake.table("buckets").clone(lake.path("clone"))
+    clone.append(rows)
+    chosen = clone.read().where(among(rows.where("id < 2"), "bucket"))
+    with watched(spark) as activity:
+        assert_rows(chosen, [(number % 4 or None, number) for number in range(40) if number % 4 < 2] * 2)
+    assert len(partition_filters(chosen)) == 2 and activity.rows_read == 40
+
+
 def test_compaction_keeps_the_rows_and_separates_their_ranges(spark, lake):
     rows = spark.range(0, 2_000, numPartitions=20).selectExpr("nullif(id % 100, 7) AS day")
     lake.publish("days", rows)
@@ -111,19 +159,19 @@ def test_compaction_keeps_the_rows_and_separates_their_ranges(spark, lake):
 
 def test_a_period_is_read_from_its_own_files_and_from_those_added_since(spark, lake):
     time = "timestamp_ntz '2025-01-01' + make_dt_interval(int(id)) AS transaction_ts"
-    days = spark.range(360).selectExpr(time, "'a' AS account_id", "1.5 AS amount")
-    lake.publish("days", days)
-    december = compact(lake, "days", ["transaction_ts"], files=4).where("month(transaction_ts) = 12")
-    # Deliberately corrupted, so that reading this file would fail.
-    Path(december.select("_metadata.file_path").first()[0].removeprefix("file:")).write_text("not Parquet")
-    lake.table("days").append(days)
-    assert_rows(account_totals(lake, "days", date(2025, 3, 1), date(2025, 4, 1)), [("a", 62, 93)])
+    days = with_transaction_date(spark.range(360).selectExpr(time, "'a' AS account_id", "1.5 AS amount"))
+    lake.publish("days", days.repartition(12))
+    assert len(compact(lake, "days", TRANSACTION_LAYOUT, files=4).inputFiles()) == 4
+    lake.table("days").append(days.coalesce(1))
+    with watched(spark) as activity:
+        assert_rows(account_totals(lake.read("days"), date(2025, 3, 1), date(2025, 4, 1)), [("a", 62, 93)])
+    assert activity.rows_read == 90 + 360
 
 
 @pytest.mark.parametrize("other", ["id", "0"], ids=["hot value", "copies"])
 def test_clustering_spreads_a_dominant_value_over_files(spark, other):
     rows = spark.range(20_000).selectExpr("if(id % 2 = 0, 0, id) AS day", f"{other} AS other")
-    sizes = arrange(rows, ["day"], 8).groupBy(F.spark_partition_id()).count().collect()
+    sizes = in_ranges(rows, ["day"], 8).groupBy(F.spark_partition_id()).count().collect()
     assert max(size["count"] for size in sizes) < 20_000 / 4
 
 
@@ -132,7 +180,24 @@ def test_landing_files_give_back_exactly_what_was_written(spark, lake, file_form
     values = (Decimal("12345678901234.5678"), datetime(2024, 3, 10, 2, 30, 0, 123_456), date(2024, 2, 29))
     schema = "first string, amount decimal(18,4), at timestamp_ntz, day date, last string"
     rows = frame(spark, schema, [(text, *values, text) for text in AWKWARD_TEXTS] + [(None,) * 5])
-    assert_same(Feed(spark, lake.path("landing"), schema, file_format).land(rows).read(), rows)
+    feed = Feed(spark, lake.path("landing"), schema, file_format, line_breaks=has_line_breaks(rows))
+    assert_same(feed.land(rows).read(), rows)
+
+
+def test_a_large_csv_file_is_read_by_several_tasks(spark, lake):
+    texts = [text for text in AWKWARD_TEXTS if not {"\r", "\n"} & set(text or "")]
+    rows = frame(spark, "id int, text string", list(enumerate(texts * 500))).coalesce(1)
+    read = Feed(spark, lake.path("landing"), rows.schema, "csv", line_breaks=has_line_breaks(rows)).land(rows).read()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        assert len(read.inputFiles()) == 1 and read.select(F.spark_partition_id()).distinct().count() > 4
+        assert_same(read, rows)
+
+
+@pytest.mark.parametrize("row", [("a\nb", "c"), ("a", "b\nc")])
+def test_an_undeclared_line_break_stops_the_read(spark, lake, row):
+    rows = frame(spark, "first string, last string", [row])
+    with pytest.raises(Exception, match="MALFORMED"):
+        Feed(spark, lake.path("landing"), rows.schema, "csv").land(rows).read().select("first").collect()
 
 
 def test_save_modes(spark, lake):
@@ -148,14 +213,14 @@ def test_a_bulk_load_takes_each_file_once_also_after_a_crash(spark, lake, tmp_pa
     feed = Feed(spark, str(tmp_path), "id int, day date", "csv", {"dateFormat": "dd.MM.yyyy", "nullValue": "NULL"})
 
     def load(prepare=lambda rows: rows, **options):
-        return BulkLoad(feed, lake.table("rows"), lake.table("files"), prepare).run(**options)
+        return BulkLoad(lake, "rows", feed, prepare).run(**options)
 
     (tmp_path / "first [1].csv").write_text("id,day\n1,29.02.2024\n")
     assert (load(), load()) == (1, 0)
     (tmp_path / "second.csv").write_text("id,day\n2,NULL\n")
-    with pytest.raises(InterruptedError):
-        load(crash)
-    load()
+    with pytest.raises(StreamingQueryException, match="interrupted"):
+        load(lambda rows: rows.where("raise_error('interrupted') IS NULL"))
+    assert load() == 1
     assert_rows(lake.read("rows"), [(1, date(2024, 2, 29), 1), (2, None, 3)])
     assert load(force=True) == 2
     assert ids(lake.read("rows")) == [1, 1, 2, 2]
@@ -163,3 +228,29 @@ def test_a_bulk_load_takes_each_file_once_also_after_a_crash(spark, lake, tmp_pa
 
 def test_scratch_files_go_to_the_shared_folder(spark):
     assert scratch_path(spark, "x").startswith(spark.conf.get(SHARED_FOLDER_SETTING))
+
+
+def test_only_the_scratch_folders_made_inside_a_scope_are_removed(spark):
+    def folder(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file://")).parent
+
+    earlier = folder(materialize(spark.range(1)))
+    with temporary_scratch():
+        inside = [folder(materialize(spark.range(1))), *in_parallel(spark, lambda: folder(materialize(spark.range(1))))]
+        assert all(path.exists() for path in inside)
+    assert earlier.exists() and not any(path.exists() for path in inside)
+
+
+def test_catalog_statistics_describe_the_rows_published_last(spark, lake):
+    schema = "name string, amount decimal(18,4), years int, at timestamp_ntz"
+    publish_to_catalog(lake, "tested", "facts", frame(spark, schema, []))
+    empty = catalog_statistics(spark, {"facts": "tested.facts"}).drop("table_name", "column_name")
+    assert_rows(empty, [(0, 0, 0, None, None)] * 4)
+    rows = [("", Decimal("-1.5"), None, None), ("", Decimal(7), None, datetime(2025, 1, 1)), (None, None, None, None)]
+    name = publish_to_catalog(lake, "tested", "facts", frame(spark, schema, rows))
+    figures = [("name", 1, 1, None, None), ("amount", 1, 2, -1.5, 7)]
+    figures += [("years", 3, 0, None, None), ("at", 2, 1, None, None)]
+    assert_rows(catalog_statistics(spark, {"facts": name}), [("facts", column, 3, *rest) for column, *rest in figures])
+    assert_rows(resolve(spark, "tested.facts"), rows)
+    with settings(spark, {"spark.sql.cbo.enabled": "true"}):
+        assert "rowCount=3" in plan_text(spark.table(name), "cost")

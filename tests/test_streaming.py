@@ -1,21 +1,26 @@
 """Streams that are stopped, restarted, and made to repeat a batch."""
 
-from datetime import datetime, timedelta
+import json
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_rows, bag, frame
+from tests.support import assert_rows, bag, frame, watched
+from tierhouse import Lake
 from tierhouse.operators.cdc import ChangeFeed
 from tierhouse.plans.cards import job as cards
+from tierhouse.plans.subscriptions import job as subscriptions
 from tierhouse.sources.files import Feed
 from tierhouse.sources.tables import SCHEMAS
 from tierhouse.streaming.dedup import drop_resends
 from tierhouse.streaming.evolution import RESCUED, UNREADABLE, ingest_json
 from tierhouse.streaming.replay import in_batches
 from tierhouse.streaming.runner import for_each_batch
-from tierhouse.streaming.sinks import append_flows, append_updates, apply_changes, derive_per_key
+from tierhouse.streaming.sinks import append_flows, append_updates, apply_changes, derive_per_key, upsert_stream
 
 SCHEMA = "id string, seq int, op string"
 
@@ -56,6 +61,65 @@ def test_a_repeated_batch_is_not_counted_twice(lake, feed):
     assert_rows(count(), [("a", 2), (None, 2), ("b", 1)])
 
 
+def test_a_small_batch_reads_its_own_buckets_and_writes_its_own_keys(spark, lake, feed):
+    def count():
+        return derive_per_key(feed.stream(), lake, "counts", ["id"], lambda rows: rows.groupBy("id").count())
+
+    feed.land(spark.range(32_000).selectExpr("string(id) AS id", "1 AS seq", "'I' AS op"))
+    count()
+    deliver(feed, ("7", 2, "U"), ("31000", 2, "U"))
+    with watched(spark) as activity:
+        counts = count()
+    assert activity.rows_read < 2_500 and activity.rows_written <= 10
+    assert bag(counts, "count") == {(1,): 31_998, (2,): 2}
+
+
+def test_a_live_stream_takes_later_deliveries_and_resumes_after_a_stop(spark, lake):
+    feed, today = Feed(spark, lake.path("landing"), SCHEMAS["subscriptions"]), date(2025, 7, 1)
+
+    def version(key, day, end):
+        return {"subscription_id": key, "updated_ts": datetime(2025, 1, day), "end_date": end}
+
+    def flags_after(query):
+        for _ in range(2):
+            query.processAllAvailable()
+        return dict(lake.read(subscriptions.CURRENT_TABLE).select("subscription_id", "churn_flag").collect())
+
+    deliver(feed, version(1, 2, date(2025, 6, 30)), version(2, 2, today))
+    query = subscriptions.start(lake, feed, today, "100 milliseconds")
+    try:
+        assert flags_after(query) == {1: 1, 2: 0} and not query.awaitTermination(0.5)
+        deliver(feed, version(1, 3, None), version(2, 1, date(2020, 1, 1)))
+        assert flags_after(query) == {1: 0, 2: 0}
+        query.stop()
+        query = subscriptions.start(lake, deliver(feed, version(3, 1, date(2020, 1, 1))), today, "100 milliseconds")
+        assert flags_after(query) == {1: 0, 2: 0, 3: 1}
+    finally:
+        query.stop()
+    assert lake.table(subscriptions.CURRENT_TABLE).written_since().count() == 5
+
+
+def test_any_sink_keeps_running_in_a_lake_with_an_interval(spark, lake, feed):
+    def wait_for(rows):
+        deadline = time.monotonic() + 60
+        while not (lake.table("state").exists() and lake.read("state").count() == rows):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    live, stream = Lake(spark, lake.root, "100 milliseconds"), deliver(feed, ("a", 1, "I")).stream()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(upsert_stream, stream, live, "state", ["id"], ["seq"])
+        try:
+            wait_for(1)
+            deliver(feed, ("b", 1, "I"))
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().count() == 2
+
+
 def test_flows_resume_on_their_own(lake, feed):
     def run(*names):
         flows = {"all": feed.stream().select("seq", "id"), "bare": feed.stream().select("seq")}
@@ -105,6 +169,29 @@ def test_tied_card_deliveries_are_ranked_across_batches(spark, lake):
     assert not {"card_number", "cardholder_name"} & {*clean.columns, *quarantine.columns}
 
 
+def test_only_a_real_tie_opens_the_raw_table_and_only_on_its_day(spark, lake):
+    # The card numbers are made up for this test.
+    base, feed = {"amount": 5.0, "mcc_code": "5411"}, Feed(spark, lake.path("landing"), SCHEMAS["card_auths"])
+    rows = [
+        {**base, "transaction_id": str(key), "card_number": "1" * 16, "ingestion_timestamp": datetime(2025, 6, day)}
+        for key, day in enumerate([1] * 3_000 + [2] * 10)
+    ]
+
+    def run(*delivered):
+        raw = cards.land_raw(lake, deliver(feed, *delivered))
+        with watched(spark) as activity:
+            clean = cards.upsert_clean(lake, raw)
+        # A batch lists its own files. Only a read of the whole raw table goes through the file sink's log.
+        return bag(clean, "amount"), "MetadataLogFileIndex" in "".join(activity.plans), activity
+
+    run(*rows[:3_000])
+    run(*rows[3_000:])
+    amounts, opened_raw, activity = run(*rows[3_000:])
+    assert (amounts, opened_raw, activity.rows_written) == ({(5,): 3_010}, False, 0) and activity.rows_read < 100
+    amounts, opened_raw, activity = run({**rows[-1], "amount": 6.0}, {**rows[-2], "amount": 4.0})
+    assert (amounts, opened_raw) == ({(5,): 3_009, (6,): 1}, True) and activity.rows_read < 300
+
+
 class TestNewFields:
     @pytest.fixture
     def ingest(self, lake, tmp_path):
@@ -127,3 +214,12 @@ class TestNewFields:
         assert lake.read("events").count() == 2
         rescued = ingest("rescue").where("id IS NOT NULL").select("id", RESCUED)
         assert_rows(rescued, [(1, None), (2, '{"urgent":true,"extra":{"a":1}}')])
+
+    def test_fail_mode_rejects_a_new_field_that_is_null(self, lake, tmp_path):
+        (tmp_path / "1.json").write_text('{"id": 1, "later": null}\n')
+        with pytest.raises(StreamingQueryException, match="later"):
+            ingest_json(lake, "events", str(tmp_path), "id int", "fail")
+
+    def test_add_mode_takes_any_number_of_fields(self, lake, tmp_path):
+        (tmp_path / "1.json").write_text(json.dumps({f"field{number}": number for number in range(1_050)}))
+        assert_rows(ingest_json(lake, "events", str(tmp_path), "id int").select("field0", "field1049"), [(0, 1_049)])

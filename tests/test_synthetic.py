@@ -5,13 +5,13 @@ from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, bag, frame
 from tierhouse.operators.cdc import ChangeFeed
 from tierhouse.operators.joins import orphans
 from tierhouse.plans import REPORTING_DATE
-from tierhouse.plans.cards.cleansing import clean_transactions
 from tierhouse.plans.regulatory.transactions import clean
 from tierhouse.plans.synthetic import bank, orders, payments, queries
 from tierhouse.sources.tables import load
@@ -29,8 +29,9 @@ def test_payments_have_the_stated_mix(spark, medium_data):
     rows = queries.synthetic_payments_job(spark, medium_data).collect()
     size = load(spark, medium_data, "core_txns").count()
     assert sorted(row.transaction_id for row in rows) == [f"TXN-{number:010d}" for number in range(size)]
-    assert_shares((row.currency for row in rows), payments.CURRENCIES)
-    assert_shares((row.status for row in rows if row.currency == "EUR"), payments.STATUSES)
+    assert_shares((row.currency for row in rows), {"USD": 70, "EUR": 15, "GBP": 10, "JPY": 5})
+    statuses = {"COMPLETED": 70, "PENDING": 15, "FAILED": 10, "REVERSED": 5}
+    assert_shares((row.status for row in rows if row.currency == "EUR"), statuses)
     assert_shares((math.ceil(row.payment_type_id / 5000) for row in rows), {0: 40, 1: 30, 2: 30})
     assert_shares((row.amount // 5000 for row in rows), {0: 50, 1: 50})
     assert_shares((row.transaction_ts < datetime(2025, 7, 2, 12) for row in rows), {True: 50, False: 50})
@@ -57,7 +58,8 @@ def test_dirty_lines_have_exactly_their_defect(spark, medium_data):
     assert_same(lines, orders.dirty_lines(parents.repartition(5)))
     rows = lines.join(parents, lines.order_id == parents.o_orderkey).collect()
     originals = [row for row in rows if row.copy_no == 1]
-    assert_shares((row.defect for row in originals), orders.DEFECTS)
+    defects = {"outlier": 1, "negative": 1, "null_customer": 2, "late": 2, "none": 94}
+    assert_shares((row.defect for row in originals), defects)
     assert_shares(Counter(row.order_id for row in originals).values(), dict.fromkeys(range(1, 6), 20))
     assert_shares((row.copy_no for row in rows), {1: 99, 2: 1})
     for row in rows:
@@ -88,11 +90,32 @@ def test_generated_transactions_pass_the_bank_s_own_rules(spark, medium_data):
     assert orphans(generated, load(spark, medium_data, "bank_customers"), "customer_id").isEmpty()
 
 
-def test_generated_card_authorisations_are_valid(spark):
-    ticks = spark.range(500).selectExpr("id AS value", "timestamp_seconds(id) AS timestamp")
-    authorisations, stream = bank.card_authorisations(ticks), bank.card_stream(spark, 10)
-    assert clean_transactions(authorisations).count() == 500
-    assert stream.isStreaming and stream.dtypes == authorisations.dtypes
+def test_generated_transactions_have_the_mix_of_a_ledger(spark):
+    def rows(kind, amount, count):
+        return [dict(transaction_type=kind, amount=amount, channel="c", status="s", currency_code="EUR")] * count
+
+    ledger = frame(spark, "core_txns", rows("small", 4, 3) + rows("large", 900, 1) + rows("void", 0, 9))
+    kinds, accounts = bank.common_kinds(ledger), spark.range(1_000).selectExpr("string(id) AS account_id")
+    generated = bank.transactions(accounts, kinds, REPORTING_DATE)
+    assert_shares((row.transaction_type for row in generated.collect()), {"small": 75, "large": 25})
+    means = generated.groupBy("transaction_type").agg(F.avg("amount").cast("double"))
+    assert dict(means.collect()) == pytest.approx({"small": 4, "large": 900}, rel=0.08)
+    assert bank.transactions(accounts, [], REPORTING_DATE).isEmpty()
+
+
+def test_skewed_keys_follow_the_power_law_over_parents_with_gaps(spark, lake):
+    def lines(partitions, products=2):
+        parents = spark.range(0, 4_000, numPartitions=partitions), spark.range(-10, 21, 10), spark.range(products)
+        named = [parent.toDF(key) for parent, key in zip(parents, ["o_orderkey", "c_custkey", "p_partkey"])]
+        return sorted(orders.publish_skewed_orders(lake, *named, REPORTING_DATE).collect())
+
+    rows = lines(1)
+    assert_shares((row.customer_id for row in rows if row.line_no == 1), {-10: 6.25, 0: 18.75, 10: 31.25, 20: 43.75})
+    assert_shares((row.product_id for row in rows), {0: 25, 1: 75})
+    assert_shares((row.quantity for row in rows if row.product_id == 0), dict.fromkeys(range(1, 5), 25))
+    assert_shares(Counter((row.order_id, row.customer_id) for row in rows).values(), dict.fromkeys(range(1, 6), 20))
+    assert lake.read("bronze_skewed_orders").where("_batch_id IS NOT NULL").count() == 4_000
+    assert lines(7) == rows and lines(1, products=0) == []
 
 
 def test_the_sample_is_even_and_repeatable(spark, medium_data):

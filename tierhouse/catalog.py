@@ -19,13 +19,19 @@ from tierhouse.plans.claims import job as claims
 from tierhouse.plans.claims.marts import CLAIM_SCHEMA, PROVIDER_SCHEMA
 from tierhouse.plans.customer360 import job as customer360
 from tierhouse.plans.customer360 import model as bank_model
+from tierhouse.plans.customers.history import maintain_history
+from tierhouse.plans.erasure import job as erasure
 from tierhouse.plans.media import job as media
 from tierhouse.plans.payments import job as payments
+from tierhouse.plans.payments import streams as payment_streams
 from tierhouse.plans.products import job as products
 from tierhouse.plans.regulatory import job as regulatory
+from tierhouse.plans.regulatory.transactions import ingest
 from tierhouse.plans.retail import job as retail
 from tierhouse.plans.risk import job as risk
 from tierhouse.plans.statements import job as statements
+from tierhouse.plans.stores import job as stores
+from tierhouse.plans.subscriptions import job as subscriptions
 from tierhouse.plans.trading import desks
 from tierhouse.sources.files import Feed
 from tierhouse.sources.tables import SCHEMAS, feed, load_all
@@ -36,11 +42,12 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 @dataclass(frozen=True)
 class Run:
-    """Where a job writes, where its sources lie, and the day that it reports on."""
+    """Where a job writes, where its sources lie, the day that it reports on, and whether CSV values span lines."""
 
     lake: Lake
     data_dir: str
     as_of: date
+    line_breaks: bool = False
 
     def tables(self, *names: str) -> list[DataFrame]:
         return load_all(self.lake.spark, self.data_dir, *names)
@@ -49,7 +56,7 @@ class Run:
         return [feed(self.lake.spark, self.data_dir, name) for name in names]
 
     def folder(self, name: str, schema: str, file_format: str) -> Feed:
-        return Feed(self.lake.spark, f"{self.data_dir}/{name}", schema, file_format)
+        return Feed(self.lake.spark, f"{self.data_dir}/{name}", schema, file_format, line_breaks=self.line_breaks)
 
 
 def _statement_files(run: Run) -> Feed:
@@ -59,7 +66,7 @@ def _statement_files(run: Run) -> Feed:
 def _load_statements(run: Run) -> DataFrame:
     loader = statements.bulk_loader(run.lake, _statement_files(run))
     loader.run()
-    return loader.target.read()
+    return loader.rows()
 
 
 def _claims(run: Run) -> DataFrame:
@@ -77,6 +84,7 @@ JOBS: dict[str, Callable[[Run], DataFrame]] = {
     "card-risk": lambda run: cards.run(run.lake, *run.feeds("card_auths")),
     "card-risk-model": lambda run: fraud_model.train_and_score(run.lake, run.lake.read(cards.FEATURE_TABLE)),
     "regulatory": lambda run: regulatory.run(run.lake, *run.feeds("core_txns", "customer_feed"), run.as_of),
+    "erasure": lambda run: erasure.run(run.lake, *run.tables("customer_feed", "crm_notes", "core_txns"), run.as_of),
     "cash-flow": lambda run: statements.run_cash_flow(run.lake, _statement_files(run)),
     "statement-load": _load_statements,
     "warehouse": lambda run: statements.run_warehouse(run.lake, *run.tables("ledger_rows", "customer_feed")),
@@ -88,10 +96,22 @@ JOBS: dict[str, Callable[[Run], DataFrame]] = {
     "desk-trades": lambda run: desks.run(run.lake, run.folder("trades", desks.TRADE_SCHEMA, "json")),
     "retail-sales": lambda run: retail.run_sales(run.lake, *run.tables("lineitem", "part"), run.as_of),
     "retail-orders": lambda run: retail.run_orders(run.lake, *run.feeds("orders", "lineitem")),
+    "store-loyalty": lambda run: stores.run(run.lake, *run.tables("store_sales")),
+    "subscriptions": lambda run: subscriptions.run(run.lake, *run.feeds("subscriptions"), run.as_of),
     "media-capture": lambda run: media.capture_sessions(run.lake, *run.feeds("watch_events")),
     "media-viewing": lambda run: media.report_viewing(run.lake, *run.tables("watch_events", "media_titles"), run.as_of),
 }
 
+# The streaming stages, which keep running in a lake that has an interval.
+STREAMS: dict[str, Callable[[Run], object]] = {
+    "card-transactions": lambda run: cards.cleanse(run.lake, *run.feeds("card_auths")),
+    "core-transactions": lambda run: ingest(run.lake, *run.feeds("core_txns"), run.as_of),
+    "customer-history": lambda run: maintain_history(run.lake, *run.feeds("customer_feed")),
+    "current-payments": lambda run: payment_streams.track_current_payments(run.lake, *run.feeds("payment_events")),
+    "distinct-payments": lambda run: payment_streams.append_distinct_events(run.lake, *run.feeds("payment_events")),
+    "subscriptions": JOBS["subscriptions"],
+}
+
 
 def queries() -> dict[str, Query]:
     """The public functions of each domain's `queries` module."""

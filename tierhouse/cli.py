@@ -16,11 +16,12 @@ from tierhouse.operators.profiling import column_profile, key_skew, partition_su
 from tierhouse.operators.reconcile import compare_tables
 from tierhouse.plans.maintenance.compaction import compact
 from tierhouse.plans.synthetic import payments
-from tierhouse.session import build_session
+from tierhouse.session import build_session, temporary_scratch
 from tierhouse.sources.files import write_files
 from tierhouse.sources.tables import resolve
 from tierhouse.storage.lake import Lake
 from tierhouse.storage.layout import plan_text
+from tierhouse.streaming.runner import DEFAULT_INTERVAL
 
 Arguments = argparse.Namespace
 
@@ -42,14 +43,20 @@ def _deliver(rows: DataFrame, args: Arguments) -> None:
 
 def _list(_: Arguments) -> None:
     """List the jobs and queries."""
-    print("jobs:", ", ".join(catalog.JOBS), end="\nqueries:\n")
+    print("jobs:", ", ".join(catalog.JOBS))
+    print("streams:", ", ".join(catalog.STREAMS), end="\nqueries:\n")
     for name, query in catalog.queries().items():
         print(f"  {name:32}{inspect.getdoc(query)}")
 
 
 def _run(args: Arguments) -> None:
     """Run all stages of a job. Run it again on the same lake to take in what has arrived since."""
-    catalog.JOBS[args.job](catalog.Run(_lake(args), args.data, args.as_of)).show()
+    catalog.JOBS[args.job](catalog.Run(_lake(args), args.data, args.as_of, args.line_breaks)).show()
+
+
+def _stream(args: Arguments) -> None:
+    """Keep a table current, looking for new files at an interval until interrupted. Starting again resumes."""
+    catalog.STREAMS[args.name](catalog.Run(Lake(_session(), args.lake, args.every), args.data, args.as_of))
 
 
 def _query(args: Arguments) -> None:
@@ -96,7 +103,7 @@ def _versions(args: Arguments) -> None:
 
 
 def _compact(args: Arguments) -> None:
-    """Rewrite a lake table into well-sized files."""
+    """Rewrite a lake table into well-sized files, folding in the changes that were appended to it."""
     compact(_lake(args), args.table, args.cluster_by, args.files)
 
 
@@ -122,12 +129,19 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     command("list", _list)
-    command("run", _run, data, lake, dated).add_argument("job", choices=catalog.JOBS)
     command("query", _query, data, output).add_argument("name", choices=catalog.queries(), metavar="name")
     command("sql", _sql, lake, output).add_argument("statement")
     command("versions", _versions, lake).add_argument("table")
     command("generate", _generate, lake, dated).add_argument("rows", type=int)
 
+    running = command("run", _run, data, lake, dated)
+    running.add_argument("job", choices=catalog.JOBS)
+    running.add_argument("--line-breaks", action="store_true", help="quoted values in CSV files may span lines")
+
+    streaming = command("stream", _stream, data, lake, dated)
+    streaming.add_argument("name", choices=catalog.STREAMS)
+    streaming.add_argument("--every", default=DEFAULT_INTERVAL, help="time between looks; default %(default)s")
+
     timing = command("time", _time, data)
     timing.add_argument("name", choices=catalog.queries(), metavar="name")
     timing.add_argument("--runs", type=int, default=3)
@@ -154,4 +168,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tierhouse").setLevel(logging.INFO)
     args = _parser().parse_args(argv)
-    args.handler(args)
+    with temporary_scratch():
+        args.handler(args)

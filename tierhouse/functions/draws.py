@@ -38,6 +38,10 @@ class Draws:
     def chance(self, name: str, probability: float) -> Column:
         return self.fraction(name) < probability
 
+    def power_law_rank(self, name: str, size: int, exponent: float) -> Column:
+        """A rank from 1 to `size` that is at most r with probability (r / size) ** `exponent`."""
+        return F.least(F.floor(F.pow(self.fraction(name), 1 / exponent) * size) + 1, F.lit(size))
+
     def choice(self, name: str, values: Sequence[Any]) -> Column:
         return F.get(F.lit(list(values)), self.integer(name, 0, len(values) - 1).cast("int"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import named
 from tierhouse.functions.keys import text_surrogate
+from tierhouse.operators.joins import matching
 from tierhouse.operators.merge import Merge, change_feed, differs
 from tierhouse.session import materialize
 from tierhouse.storage.table import Table
@@ -20,6 +21,7 @@ def load_dated_history(table: Table, snapshot: DataFrame, keys: Sequence[str], l
 
     Versions of changed and missing keys end the day before the load, and changed and new keys get a version from
     the load day on. Both become visible in one commit, and loading the same snapshot again changes nothing.
+    Another snapshot for the same day replaces that day's versions.
     """
     attributes = [name for name in snapshot.columns if name not in keys]
     period = named(eff_start_dt=F.lit(load_day), eff_end_dt=F.lit(OPEN_END), is_current=F.lit(True))
@@ -27,19 +29,13 @@ def load_dated_history(table: Table, snapshot: DataFrame, keys: Sequence[str], l
     if not table.exists():
         table.overwrite(snapshot.select(new_version))
         return
-    current = table.read().where("is_current").select(snapshot.columns)
-    changes = materialize(change_feed(current, snapshot, keys))
-    ended = changes.where("change_type IN ('delete', 'update_preimage')").select(*keys, *named(is_current="true"))
+    current = table.read().where("is_current")
+    changes = materialize(change_feed(current.select(snapshot.columns), snapshot, keys))
+    ended = matching(current, changes.where("change_type IN ('delete', 'update_preimage')"), keys)
+    closed = ended.withColumns({"eff_end_dt": F.lit(load_day - timedelta(days=1)), "is_current": F.lit(False)})
     started = changes.where("change_type IN ('insert', 'update_postimage')").select(new_version)
-
-    def close_and_open(stored: DataFrame) -> DataFrame:
-        marked = stored.join(ended.withColumn("_ends", F.lit(load_day - timedelta(days=1))), ended.columns, "left")
-        closed = marked.withColumns(
-            {"eff_end_dt": F.coalesce("_ends", "eff_end_dt"), "is_current": F.expr("is_current AND _ends IS NULL")}
-        )
-        return closed.drop("_ends").unionByName(started)
-
-    table.rewrite_keys(ended, close_and_open)
+    lasting = closed.where("eff_start_dt <= eff_end_dt")
+    table.upsert(lasting.unionByName(started), [*keys, "eff_start_dt"], removed=changes.select(new_version))
 
 
 def load_previous_value(table: Table, source: DataFrame, keys: Sequence[str], name: str, load_day: date) -> None:

@@ -3,12 +3,13 @@
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import quoted
+from tierhouse.functions.columns import present, quoted
 from tierhouse.functions.scoring import first_match
 from tierhouse.operators.aggregates import summarize
+from tierhouse.storage.changes import REMOVED
 from tierhouse.storage.table import Batch, Table
 
 ACTION = "merge_action"
@@ -30,9 +31,10 @@ def side_by_side(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
 class Merge:
     """The clauses of a merge, as SQL expressions that name the two rows as `source.x` and `target.x`.
 
-    Both sides must have at most one row per key; reduce a feed with `keep_latest` first. For a matched row
-    `delete_when` is tried before `update_when`. An update takes all values from the source, unless `update` says
-    which columns to set to what. Target columns that the source lacks are null on insert and kept on update.
+    Both sides must have one row per key. A source that repeats a key or lacks one fails the merge before anything is
+    published, so reduce a feed with `keep_latest` first. For a matched row `delete_when` is tried before `update_when`.
+    An update takes all values from the source, unless `update` says which columns to set to what. Target columns that
+    the source lacks are null on insert and kept on update.
     """
 
     keys: Sequence[str]
@@ -62,7 +64,7 @@ class Merge:
             matched = f"if({ACTION} = 'updated', {updates.get(name, stored)}, {stored})"
             return f"if(target IS NULL, {incoming.get(name, 'NULL')}, {matched}) AS {quoted(name)}"
 
-        pairs = side_by_side(target, source, self.keys).selectExpr("*", f"{action} AS {ACTION}")
+        pairs = side_by_side(target, self._checked(source), self.keys).selectExpr("*", f"{action} AS {ACTION}")
         return pairs.selectExpr(*map(value, target.columns), ACTION)
 
     def apply(self, target: DataFrame, source: DataFrame) -> DataFrame:
@@ -70,12 +72,24 @@ class Merge:
         return surviving(self.plan(target, source))
 
     def into(self, table: Table, source: DataFrame, *, batch: Batch | None = None) -> None:
-        """Merge into a stored table in one commit. A table that does not exist starts with the source's columns."""
-        table.create(source.schema)
-        if self.delete_missing:
-            table.overwrite(self.apply(table.read(), source))
-        else:
-            table.rewrite_keys(source.select(*self.keys), lambda stored: self.apply(stored, source), batch=batch)
+        """Merge into a stored table in one commit, writing only the rows that change.
+
+        A table that does not exist starts with the source's columns.
+        """
+        if table.has_taken(batch):
+            return
+        target = table.create(source.schema).read()
+        if not self.delete_missing:
+            target = target.join(source.select(*self.keys), list(self.keys), "left_semi").select(target.columns)
+        changed = self.plan(target, source).where(f"{ACTION} IN ('inserted', 'updated', 'deleted')")
+        table.upsert(changed.withColumn(REMOVED, F.col(ACTION) == "deleted"), self.keys, batch=batch)
+
+    def _checked(self, source: DataFrame) -> DataFrame:
+        """`source`, with a check of its keys that shares the shuffle of the join."""
+        copy = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.keys))
+        message = f"the source of a merge must have exactly one row per {', '.join(self.keys)}"
+        sound = F.assert_true((F.col("_copy") == 1) & present(*self.keys), message).isNull()
+        return source.withColumn("_copy", copy).where(sound).drop("_copy")
 
 
 def surviving(plan: DataFrame) -> DataFrame:

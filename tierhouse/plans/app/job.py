@@ -5,7 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.columns import present
 from tierhouse.functions.dates import wall_time
+from tierhouse.operators.dedup import keep_latest
 from tierhouse.operators.merge import Merge
 from tierhouse.operators.reconcile import Layer, require, validate_layers
 from tierhouse.plans.app import marts
@@ -17,6 +19,14 @@ from tierhouse.streaming.runner import append_to_folder
 
 WEEKLY_TABLE = "silver_weekly_engagement"
 QUEUE_TABLE = "gold_interventions"
+CONTACTED_TABLE = "gold_closed_interventions"
+
+# In a struct, null is lower than any value.
+_LATER_OUTCOME = Merge(
+    ["user_id"],
+    insert_when="false",
+    update_when="(source.outcome_ts, source.outcome_id) > (target.outcome_ts, target.outcome_id)",
+)
 
 
 def run(lake: Lake, events: Feed, as_of: date) -> DataFrame:
@@ -44,16 +54,16 @@ def run(lake: Lake, events: Feed, as_of: date) -> DataFrame:
     return risk
 
 
-def record_outcomes(lake: Lake, outcomes: DataFrame) -> DataFrame:
-    """Fill in the outcome columns of queued interventions, and return the success of each action so far.
+def record_outcomes(lake: Lake, outcomes: DataFrame, as_of: date) -> DataFrame:
+    """Merge each queued user's last logged outcome into the queue, and return the success of each action.
 
-    An outcome for an unknown intervention is ignored. Closed interventions are also kept in a table of their own,
-    since the next run replaces the queue.
+    Outcomes may come again and in any order; those of other users are ignored. Interventions with an outcome are also
+    kept in a table of their own, since the next run replaces the queue.
     """
-    queue, closed = lake.table(QUEUE_TABLE), lake.table("gold_closed_interventions")
-    Merge(["intervention_id"], insert_when="false").into(queue, outcomes)
-    Merge(["intervention_id"]).into(closed, queue.read().where("outcome_ts IS NOT NULL"))
-    return marts.intervention_success(closed.read())
+    queue, of_known_users = lake.table(QUEUE_TABLE), outcomes.where(present("user_id"))
+    _LATER_OUTCOME.into(queue, keep_latest(of_known_users, ["user_id"], ["outcome_ts", "outcome_id"]))
+    lake.table(CONTACTED_TABLE).upsert(queue.read().where(present("outcome_id")), ["intervention_id"])
+    return marts.intervention_success(queue.read(), as_of)
 
 
 def archive(table: Table, events: DataFrame, as_of: date, keep_days: int = 90) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import named, present
 from tierhouse.functions.dates import day_of, days_since, wall_time, week_of
-from tierhouse.functions.measures import share
+from tierhouse.functions.measures import percent
 from tierhouse.functions.parsing import parse_utc_instant
 from tierhouse.functions.scoring import first_match
 from tierhouse.operators.aggregates import summarize, with_share
@@ -115,18 +115,26 @@ def intervention_queue(risk: DataFrame, as_of: date) -> DataFrame:
             intervention_result="CAST(NULL AS string)",
             outcome_ts="CAST(NULL AS timestamp_ntz)",
             retained_after_intervention="false",
+            intervention_ts="CAST(NULL AS timestamp_ntz)",
+            outcome_id="CAST(NULL AS bigint)",
         ),
     )
 
 
-def intervention_success(queue: DataFrame) -> DataFrame:
-    """Per recommended action, how many interventions have an outcome and the percentage that kept the user."""
+def intervention_success(queue: DataFrame, as_of: date, days: int = 30) -> DataFrame:
+    """Per recommended action: the queued users, those contacted, and how many of the rated ones stayed.
+
+    A contact is rated if it is known whether the user stayed, and it was made at most `days` days before `as_of`.
+    """
+    rated = present("retained_after_intervention") & (F.col("intervention_ts") >= wall_time(as_of - timedelta(days)))
     return summarize(
-        queue.where(present("outcome_ts")),
+        queue,
         ["recommended_action"],
-        interventions="count(*)",
-        success_pct=100 * share("retained_after_intervention"),
-    )
+        queued_count="count(*)",
+        contacted_count="count(outcome_id)",
+        rated_count=F.count_if(rated),
+        retained_count=F.count_if(rated & F.col("retained_after_intervention")),
+    ).withColumn("success_pct", percent("retained_count", "rated_count"))
 
 
 def risk_distribution(risk: DataFrame) -> DataFrame:

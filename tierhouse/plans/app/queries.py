@@ -35,11 +35,21 @@ def app_engagement_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.daily_engagement(marts.recent_events(load(spark, data_dir, "app_events"), REPORTING_DATE, days=30))
 
 
+def _publish_queue(lake: Lake, data_dir: str) -> DataFrame:
+    risk = lake.publish("gold_app_churn_risk", marts.churn_risk(_weeks(lake.spark, data_dir)))
+    return lake.publish(job.QUEUE_TABLE, marts.intervention_queue(risk, REPORTING_DATE))
+
+
 def app_intervention_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered outreach queue of users at high or critical risk."""
+    return _publish_queue(Lake.scratch(spark), data_dir).drop("intervention_ts", "outcome_id")
+
+
+def app_intervention_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The success of each recommended action, after the logged outcomes were merged into the stored queue."""
     lake = Lake.scratch(spark)
-    risk = lake.publish("gold_app_churn_risk", marts.churn_risk(_weeks(spark, data_dir)))
-    return lake.publish(job.QUEUE_TABLE, marts.intervention_queue(risk, REPORTING_DATE))
+    _publish_queue(lake, data_dir)
+    return job.record_outcomes(lake, load(spark, data_dir, "outreach_outcomes"), REPORTING_DATE)
 
 
 def app_risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,17 @@ SELECT 'INT-20250701000000-' || row_number() OVER (ORDER BY user_id) AS interven
 FROM ({_AT_RISK})
 """
 
+APP_INTERVENTION_OUTCOMES = f"""
+WITH outcomes AS (
+    SELECT user_id, outcome_id, if(intervention_ts >= '2025-06-01', retained_after_intervention, NULL) AS stayed
+    FROM outreach_outcomes
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY outcome_ts DESC NULLS LAST, outcome_id DESC) = 1
+)
+SELECT recommended_action, count(*) AS queued_count, count(outcome_id) AS contacted_count, count(stayed) AS rated_count,
+       count(*) FILTER (stayed) AS retained_count, 100 * avg(stayed::INT) AS success_pct
+FROM ({_AT_RISK}) LEFT JOIN outcomes USING (user_id) GROUP BY ALL
+"""
+
 APP_RISK_DISTRIBUTION = f"""
 SELECT risk_tier, (rule_based_score + 5) // 10 * 10 AS score_bucket, count(*) AS users,
        100 * count(*) / sum(count(*)) OVER () AS pct_of_all

@@ -1,6 +1,17 @@
 """The audit results stated in DuckDB SQL."""
 
-from tierhouse.plans.audits.queries import BUSINESS_KEYS, FOREIGN_KEYS
+_KEYS = {
+    "core_txns": "transaction_id",
+    "card_auths": "transaction_id",
+    "payment_events": "txn_id",
+    "bank_customers": "customer_id",
+}
+_LINKS = [
+    ("core_txns", "bank_customers", "customer_id"),
+    ("core_txns", "merchants", "merchant_id"),
+    ("payment_events", "merchants", "merchant_id"),
+    ("watch_events", "media_titles", "content_id"),
+]
 
 KEY_SKEW_REPORT = """
 WITH counts AS (
@@ -19,7 +30,7 @@ DUPLICATE_KEY_AUDIT = " UNION ALL ".join(
     SELECT '{table}' AS table_name, {key} AS business_key, count(*) AS row_count, count(DISTINCT t) AS distinct_rows
     FROM {table} t WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1
     """
-    for table, key in BUSINESS_KEYS.items()
+    for table, key in _KEYS.items()
 )
 
 ORPHAN_KEY_AUDIT = " UNION ALL ".join(
@@ -27,7 +38,7 @@ ORPHAN_KEY_AUDIT = " UNION ALL ".join(
     SELECT '{child}.{key}' AS link, {key} AS orphan_key, count(*) AS child_rows
     FROM {child} ANTI JOIN {parent} USING ({key}) WHERE {key} IS NOT NULL GROUP BY {key}
     """
-    for child, parent, key in FOREIGN_KEYS
+    for child, parent, key in _LINKS
 )
 
 CASE_VARIANT_REPORT = """

@@ -49,8 +49,17 @@ def rejected(authorisations: DataFrame) -> DataFrame:
 
 def clean_transactions(authorisations: DataFrame) -> DataFrame:
     """Per transaction, its last valid authorisation: masked, categorised and scored."""
-    last = keep_latest(accepted(authorisations, RULES), ["transaction_id"], ["ingestion_timestamp"], break_ties=True)
-    described = _masked(last).select(
+    return described(last_valid(authorisations))
+
+
+def last_valid(authorisations: DataFrame) -> DataFrame:
+    """Per transaction, the valid authorisation that arrived last and, of those, the greatest."""
+    return keep_latest(accepted(authorisations, RULES), ["transaction_id"], ["ingestion_timestamp"], break_ties=True)
+
+
+def described(authorisations: DataFrame, *carried: str) -> DataFrame:
+    """Valid authorisations masked, categorised and scored, with the `carried` columns as they are."""
+    categorised = _masked(authorisations).select(
         "transaction_id",
         "card_number_masked",
         "cardholder_token",
@@ -72,8 +81,9 @@ def clean_transactions(authorisations: DataFrame) -> DataFrame:
             amount_bucket=band_below("amount", AMOUNT_BUCKET_BELOW, "large"),
             is_high_risk_mcc=F.col("mcc_code").isin(*HIGH_RISK_CODES),
         ),
+        *carried,
     )
-    return described.withColumn("risk_score_raw", add_points(RISK_POINTS))
+    return categorised.withColumn("risk_score_raw", add_points(RISK_POINTS))
 
 
 def _masked(authorisations: DataFrame) -> DataFrame:

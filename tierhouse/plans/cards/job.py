@@ -1,29 +1,41 @@
 """The streaming stages of the card run. Each processes what is new and can be stopped and restarted."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import day_of
-from tierhouse.operators.joins import matching
-from tierhouse.operators.merge import Merge
+from tierhouse.operators.joins import matching, not_matching
 from tierhouse.operators.schema import empty_frame
 from tierhouse.plans.cards import cleansing, marts
-from tierhouse.session import in_parallel
-from tierhouse.sources.files import Feed
+from tierhouse.session import in_parallel, materialize
+from tierhouse.sources.files import MICROSECONDS, Feed
 from tierhouse.storage.lake import Lake
+from tierhouse.storage.layout import among
 from tierhouse.storage.table import Batch
 from tierhouse.streaming.runner import append_to_folder, for_each_batch
 from tierhouse.streaming.sinks import derive_per_key
 
+CLEAN_TABLE = "silver_card_transactions"
 FEATURE_TABLE = "gold_cardholder_features"
 
 _DELIVERY = ["transaction_id", "ingestion_timestamp"]
-_UPSERT = Merge(["transaction_id"], update_when="source.ingestion_timestamp >= target.ingestion_timestamp")
+_DAY, _RAW_HASH = "ingestion_date", "raw_row_hash"
+
+
+def _dated(authorisations: DataFrame) -> DataFrame:
+    """The rows with their day of arrival. The raw table has it already, as its partition."""
+    if _DAY in authorisations.columns:
+        return authorisations
+    return authorisations.withColumn(_DAY, day_of("ingestion_timestamp"))
+
+
+def _hashed(authorisations: DataFrame) -> DataFrame:
+    return authorisations.withColumn(_RAW_HASH, F.xxhash64(F.to_json(F.struct("*"), MICROSECONDS)))
 
 
 def land_raw(lake: Lake, authorisations: Feed) -> Feed:
     """Append every authorisation, unchanged, to a table that is partitioned by its day of arrival."""
-    dated = authorisations.stream().withColumn("ingestion_date", day_of("ingestion_timestamp"))
-    return append_to_folder(dated, lake, "bronze_card_auths", partition_by=["ingestion_date"])
+    return append_to_folder(_dated(authorisations.stream()), lake, "bronze_card_auths", partition_by=[_DAY])
 
 
 def quarantine_invalid(lake: Lake, authorisations: Feed) -> DataFrame:
@@ -32,23 +44,32 @@ def quarantine_invalid(lake: Lake, authorisations: Feed) -> DataFrame:
 
 
 def upsert_clean(lake: Lake, authorisations: Feed) -> DataFrame:
-    """Keep one masked row per transaction, from its last valid authorisation."""
-    name = "silver_card_transactions"
-    table = lake.table(name)
+    """Keep one masked row per transaction, from its last valid authorisation.
+
+    Deliveries of the same instant are ranked by their raw values, which the clean table must not hold. It keeps their
+    hash, by which an exact re-send is recognised. Only for different rows of one instant in two batches is the feed
+    read again, and then only on their day of arrival.
+    """
+
+    def cleaned(last: DataFrame) -> DataFrame:
+        return cleansing.described(last, _DAY, _RAW_HASH)
+
+    nothing = _hashed(_dated(empty_frame(lake.spark, authorisations.schema)))
+    table = lake.table(CLEAN_TABLE).create(cleaned(nothing).schema)
 
     def upsert(rows: DataFrame, batch: Batch) -> None:
-        if table.exists():
-            # Deliveries of the same instant are ranked by their raw values, which the clean table must not hold.
-            # In the rare case that such a tie spans two batches, the stored row's original is read from the feed.
-            ties = matching(rows, table.read(), _DELIVERY)
+        last = _hashed(cleansing.last_valid(rows))
+        if table.latest().paths:
+            stored = table.written_since().where(among(rows, _DAY))
+            last = materialize(not_matching(last, stored, [*_DELIVERY, _RAW_HASH]), "authorisations")
+            ties = matching(last, stored, _DELIVERY)
             if not ties.isEmpty():
-                rows = rows.unionByName(matching(authorisations.read(), ties, _DELIVERY))
-        _UPSERT.into(table, cleansing.clean_transactions(rows), batch=batch)
+                rivals = matching(_dated(authorisations.read()).where(among(ties, _DAY)), ties, _DELIVERY)
+                last = _hashed(cleansing.last_valid(last.drop(_RAW_HASH).unionByName(rivals)))
+        table.upsert(cleaned(last), ["transaction_id"], order_by=["ingestion_timestamp"], batch=batch)
 
-    for_each_batch(authorisations.stream(), lake, name, upsert)
-    if not table.exists():
-        return cleansing.clean_transactions(empty_frame(lake.spark, authorisations.schema))
-    return table.read()
+    for_each_batch(_dated(authorisations.stream()), lake, CLEAN_TABLE, upsert)
+    return table.read().drop(_DAY, _RAW_HASH)
 
 
 def cleanse(lake: Lake, authorisations: Feed) -> DataFrame:
@@ -65,13 +86,8 @@ def track_hourly_volume(lake: Lake, transactions: Feed) -> DataFrame:
     A streaming aggregation could neither count cardholders exactly nor take rows of any lateness with bounded state,
     so each batch recomputes the hours that it touches.
     """
-
-    def dated(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("event_date", day_of("hour_start"))
-
-    stream, keys = dated(marts.by_hour(transactions.stream())), ["event_date", *marts.HOURLY_KEYS]
-    hours = derive_per_key(stream, lake, "gold_live_hourly_volume", keys, lambda rows: dated(marts.hourly_volume(rows)))
-    return hours.drop("event_date")
+    stream, day = marts.by_hour(transactions.stream()), day_of("hour_start")
+    return derive_per_key(stream, lake, "gold_live_hourly_volume", marts.HOURLY_KEYS, marts.hourly_volume, day)
 
 
 def run(lake: Lake, authorisations: Feed) -> DataFrame:

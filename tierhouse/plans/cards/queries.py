@@ -26,8 +26,9 @@ def card_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def card_silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table: one masked and scored row per transaction."""
-    return job.cleanse(Lake.scratch(spark), feed(spark, data_dir, "card_auths")).drop("ingestion_timestamp")
+    """One masked and scored row per transaction, after two deliveries out of order with a restart in between."""
+    cleanse = partial(job.cleanse, Lake.scratch(spark))
+    return replay(load(spark, data_dir, "card_auths"), cleanse).drop("ingestion_timestamp")
 
 
 def card_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +40,8 @@ def card_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def card_hourly_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, cardholders and risk per hour, network and category, maintained from a stream."""
-    return replay(_transactions(spark, data_dir), partial(job.track_hourly_volume, Lake.scratch(spark)), deliveries=1)
+    """Volume, cardholders and risk per hour, network and category, maintained from a stream across a restart."""
+    return replay(_transactions(spark, data_dir), partial(job.track_hourly_volume, Lake.scratch(spark)))
 
 
 def cardholder_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """The card results stated in DuckDB SQL."""
 
-from tierhouse.plans.cards.cleansing import MCC_CATEGORIES
+# The merchant category codes that the issuer accepts, with their names.
+_CATEGORIES = """{
+    '5411': 'Grocery', '5541': 'Gas', '5812': 'Restaurant', '5912': 'Pharmacy', '5999': 'Retail', '6011': 'ATM',
+    '4829': 'Wire Transfer', '7011': 'Hotel', '5732': 'Electronics', '3000': 'Airlines'}"""
 
 CARD_BRONZE_STREAM = "SELECT *, ingestion_timestamp::DATE AS ingestion_date FROM card_auths"
 
 _JUDGED = f"""
-SELECT *, MAP {MCC_CATEGORIES}[mcc_code] AS mcc_category,
+SELECT *, MAP {_CATEGORIES}[mcc_code] AS mcc_category,
        concat_ws(',', if(transaction_id IS NOT NULL, NULL, 'transaction_id'),
                       if(isfinite(amount) AND amount > 0, NULL, 'amount'),
                       if(length(card_number) = 16, NULL, 'card_number'),

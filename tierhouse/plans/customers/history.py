@@ -20,6 +20,8 @@ from tierhouse.sources.files import Feed, with_file_lineage
 from tierhouse.storage.lake import Lake
 from tierhouse.streaming.sinks import derive_per_key
 
+HISTORY_TABLE = "silver_customer_history"
+
 CUSTOMER_CHANGES = ChangeFeed(
     keys=["customer_id"],
     sequence="last_updated_ts",
@@ -76,7 +78,7 @@ def compliance_history(changes: DataFrame) -> DataFrame:
 def maintain_history(lake: Lake, changes: Feed) -> DataFrame:
     """Apply new change files to the stored history. A late change splits or corrects the versions that it falls in."""
     stream = with_file_lineage(changes.stream())
-    return derive_per_key(stream, lake, "silver_customer_history", CUSTOMER_CHANGES.keys, full_history)
+    return derive_per_key(stream, lake, HISTORY_TABLE, CUSTOMER_CHANGES.keys, full_history)
 
 
 def current_dimension(history: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Customer-master results from a folder of source tables."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from tierhouse.operators.history import END, START, deleted_histories
 from tierhouse.plans import LOAD_DAYS, REPORTING_DATE
 from tierhouse.plans.customers import access, history, loads
 from tierhouse.session import materialize
-from tierhouse.sources.tables import feed, load
+from tierhouse.sources.tables import load
 from tierhouse.storage.lake import Lake, published
+from tierhouse.streaming.replay import replay
 
 QUARTER_ENDS = (date(2024, 3, 31), date(2024, 6, 30), date(2024, 9, 30), date(2024, 12, 31))
 
@@ -36,8 +38,9 @@ def _merge_half_years(spark: SparkSession, data_dir: str, *, audit: bool) -> Lak
 
 
 def customer_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every customer, maintained from the change stream."""
-    return history.maintain_history(Lake.scratch(spark), feed(spark, data_dir, "customer_feed"))
+    """Every version of every customer, maintained from the change stream in order of arrival, with a restart."""
+    maintain = partial(history.maintain_history, Lake.scratch(spark))
+    return replay(load(spark, data_dir, "customer_feed"), maintain, in_order_of="ingest_ts")
 
 
 def customer_history_selective(spark: SparkSession, data_dir: str) -> DataFrame:

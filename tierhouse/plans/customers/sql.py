@@ -1,10 +1,15 @@
 """The customer-master results stated in DuckDB SQL."""
 
-from tierhouse.plans.customers.access import IN_EU
-from tierhouse.plans.customers.history import CUSTOMER_CHANGES
-
-_ATTRIBUTES = ", ".join(CUSTOMER_CHANGES.attributes)
-_FILLED = ", ".join(f"last({name} IGNORE NULLS) OVER so_far AS {name}" for name in CUSTOMER_CHANGES.attributes)
+# ISO codes of the member states of the European Union.
+IN_EU = """country_code IN (
+    'AT', 'BE', 'BG', 'CY', 'CZ', 'DE', 'DK', 'EE', 'ES', 'FI', 'FR', 'GR', 'HR', 'HU', 'IE', 'IT', 'LT', 'LU', 'LV',
+    'MT', 'NL', 'PL', 'PT', 'RO', 'SE', 'SI', 'SK')"""
+
+_ATTRIBUTES = """
+    first_name, last_name, email, phone_number, date_of_birth, national_id, address_line1, address_line2, city,
+    state_province, postal_code, country_code, customer_segment, relationship_manager_id, kyc_status, aml_risk_score,
+    credit_score, annual_income, onboarded_date"""
+_FILLED = ", ".join(f"last({name} IGNORE NULLS) OVER so_far AS {name}" for name in _ATTRIBUTES.split(","))
 
 # The state after each write. A customer's "life" is the stretch between two deletes.
 _STATES = f"""

@@ -5,28 +5,37 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tierhouse.functions.dates import wall_time
+from tierhouse.functions.dates import day_of
 from tierhouse.functions.measures import total
 from tierhouse.operators.aggregates import summarize
 from tierhouse.storage.lake import Lake
-from tierhouse.storage.layout import file_statistics, pushed_filters, read_range
+from tierhouse.storage.layout import file_statistics, partition_filters, pushed_filters
 
 log = logging.getLogger(__name__)
 
-TRANSACTION_LAYOUT = ("transaction_ts", "account_id")
+TRANSACTION_LAYOUT = ("transaction_date", "transaction_ts", "account_id")
+
+
+def with_transaction_date(transactions: DataFrame) -> DataFrame:
+    """Add the day to filter on. Spark skips Parquet data by dates, but not by timestamps without a zone."""
+    return transactions.withColumn("transaction_date", day_of("transaction_ts"))
 
 
 def compact(lake: Lake, name: str, cluster_by: Sequence[str], files: int | None = None) -> DataFrame:
-    """Rewrite a table in one commit, publish each new file's value ranges as `<name>_statistics`, and return it."""
-    compacted = lake.table(name).compact(files, cluster_by)
-    lake.publish(f"{name}_statistics", file_statistics(compacted, cluster_by))
+    """Rewrite a table in one commit, folding its appended changes in, and return it.
+
+    Each new file's value ranges are published as `<name>_statistics`, to show how well the files are separated.
+    """
+    table = lake.table(name)
+    compacted = table.compact(files, cluster_by)
+    lake.publish(f"{name}_statistics", file_statistics(table.written_since(), cluster_by))
     return compacted
 
 
-def account_totals(lake: Lake, name: str, start: date, end: date) -> DataFrame:
-    """Rows and amount per account from `start` up to `end`, from the few files of a compacted table that hold them."""
-    statistics = lake.read(f"{name}_statistics")
-    period = read_range(lake.read(name), statistics, "transaction_ts", wall_time(start), wall_time(end))
-    log.info("filters that reach the files: %s", pushed_filters(period))
+def account_totals(transactions: DataFrame, start: date, end: date) -> DataFrame:
+    """Rows and amount per account from `start` up to `end`. Of a compacted table, Spark reads only those days."""
+    period = transactions.where((F.col("transaction_date") >= start) & (F.col("transaction_date") < end))
+    log.info("filters that reach the files: %s", partition_filters(period) + pushed_filters(period))
     return summarize(period, ["account_id"], row_count="count(*)", total_amount=total("amount", 4))

@@ -1,4 +1,4 @@
-"""Export results from a folder of source tables."""
+"""Export and catalog results from a folder of source tables."""
 
 from functools import partial
 
@@ -10,7 +10,10 @@ from tierhouse.operators.schema import labelled, union_all
 from tierhouse.session import in_parallel, scratch_path
 from tierhouse.sources.files import Feed, write_files
 from tierhouse.sources.tables import load
+from tierhouse.storage.catalog_tables import catalog_statistics, publish_to_catalog
+from tierhouse.storage.lake import Lake
 
+STAR_DATABASE, STAR_TABLES = "tierhouse_star", ("core_txns", "bank_customers", "merchants")
 SAVE_MODES = ("overwrite", "overwrite", "append", "ignore", "errorifexists")
 
 
@@ -22,7 +25,8 @@ def _export_in_every_mode(rows: DataFrame, file_format: str) -> DataFrame:
         except AnalysisException as refusal:
             if refusal.getCondition() != "PATH_ALREADY_EXISTS":
                 raise
-    return labelled(Feed(rows.sparkSession, folder, rows.schema, file_format).read(), file_format=file_format)
+    exported = Feed(rows.sparkSession, folder, rows.schema, file_format, line_breaks=True)
+    return labelled(exported.read(), file_format=file_format)
 
 
 def landing_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +35,10 @@ def landing_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = in_parallel(spark, *(partial(_export_in_every_mode, notes, name) for name in ("parquet", "csv")))
     counted = summarize(union_all(folders), ["file_format", "interaction_id", *values], copies="count(*)")
     return counted.select("file_format", "interaction_id", "copies", *values)
+
+
+def catalog_table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The optimiser's column statistics on the transactions and their two dimensions, published as catalog tables."""
+    publish = partial(publish_to_catalog, Lake.scratch(spark), STAR_DATABASE)
+    steps = [partial(publish, name, load(spark, data_dir, name)) for name in STAR_TABLES]
+    return catalog_statistics(spark, dict(zip(STAR_TABLES, in_parallel(spark, *steps))))

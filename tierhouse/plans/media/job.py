@@ -50,6 +50,7 @@ def report_viewing(lake: Lake, changes: DataFrame, raw_titles: DataFrame, as_of:
         gold_daily_viewing=marts.daily_viewing(sessions, titles),
         gold_content_popularity=marts.content_popularity(sessions, titles),
         gold_plan_engagement=marts.plan_engagement(sessions),
+        gold_daily_engagement=marts.daily_engagement(sessions, titles),
     )
     catalogue, bronze, silver, gold = validate_layers(
         lake,

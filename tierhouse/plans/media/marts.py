@@ -1,10 +1,12 @@
-"""Viewing reports. All are requests to one metric view, so a measure means the same in each of them."""
+"""Viewing reports. Most are requests to one metric view, so a measure means the same in each of them."""
 
 from pyspark.sql import DataFrame
 
-from tierhouse.functions.columns import present
+from tierhouse.functions.columns import named, present
 from tierhouse.functions.dates import day_of, month_of
-from tierhouse.functions.measures import share
+from tierhouse.functions.measures import ratio, share
+from tierhouse.operators.aggregates import summarize
+from tierhouse.operators.joins import look_up
 from tierhouse.operators.metrics import Lookup, MetricView
 from tierhouse.operators.schema import labelled, union_all
 
@@ -61,6 +63,23 @@ def subscriber_engagement(sessions: DataFrame) -> DataFrame:
     return viewing_metrics(sessions.where(present("subscriber_id"))).query(["plan_type", "country"], WATCH_TIME)
 
 
+def daily_engagement(sessions: DataFrame, titles: DataFrame) -> DataFrame:
+    """Subscribers' watch time, and how much of a title they watch, per day, content type and plan.
+
+    A session completes its title if it lasts nine tenths of it. Titles without a length give no watched share.
+    """
+    lengths = titles.select("*", *named(_seconds="if(duration_min > 0, 60L * duration_min, NULL)"))
+    subscribed = sessions.where(present("subscriber_id"))
+    return summarize(
+        look_up(subscribed, lengths, "content_id", "content_type", "_seconds", how="inner"),
+        [day_of("event_ts").alias("stream_date"), "content_type", "plan_type"],
+        stream_count="count(*)",
+        total_watch_min="sum(stream_duration_sec) / 60",
+        avg_engagement="avg(least(stream_duration_sec, _seconds) / _seconds)",
+        completion_rate=ratio("count_if(10L * stream_duration_sec >= 9 * _seconds)", "count(_seconds)"),
+    )
+
+
 def dashboard(sessions: DataFrame, titles: DataFrame) -> DataFrame:
     """The same measures at each of the dashboard's grains; dimensions that a grain does not use are null."""
     metrics = viewing_metrics(sessions, titles)

@@ -43,6 +43,11 @@ def media_subscriber_engagement(spark: SparkSession, data_dir: str) -> DataFrame
     return marts.subscriber_engagement(_sessions(spark, data_dir))
 
 
+def media_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily watch time, mean watched share and completion rate by content type and plan."""
+    return marts.daily_engagement(_sessions(spark, data_dir), _titles(spark, data_dir))
+
+
 def media_metric_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The viewing measures by plan and quality, by month and genre, and in total."""
     return marts.dashboard(published("silver_sessions", _sessions(spark, data_dir)), _titles(spark, data_dir))

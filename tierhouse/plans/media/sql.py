@@ -48,3 +48,12 @@ FROM (SELECT *, date_trunc('month', event_ts)::DATE AS event_month FROM ({_SESSI
 LEFT JOIN ({_TITLES}) USING (content_id)
 GROUP BY GROUPING SETS ((plan_type, quality), (event_month, genre), ())
 """
+
+MEDIA_DAILY_ENGAGEMENT = f"""
+SELECT event_ts::DATE AS stream_date, content_type, plan_type, count(*) AS stream_count,
+       sum(watched) AS total_watch_min,
+       avg(least(watched / duration_min, 1)) FILTER (duration_min > 0) AS avg_engagement,
+       avg(if(stream_duration_sec >= 54::BIGINT * duration_min, 1, 0)) FILTER (duration_min > 0) AS completion_rate
+FROM ({_SESSIONS}) JOIN (SELECT DISTINCT * FROM media_titles WHERE release_year <= 2025) USING (content_id)
+WHERE subscriber_id IS NOT NULL GROUP BY ALL
+"""

@@ -8,7 +8,9 @@ from tierhouse.functions.measures import or_zero
 from tierhouse.operators.aggregates import summarize
 from tierhouse.operators.joins import matching, not_matching
 from tierhouse.operators.quality import Rule, enforce
+from tierhouse.session import materialize
 from tierhouse.storage.lake import Lake
+from tierhouse.storage.layout import in_range_of
 
 RAW_TABLE = "bronze_payment_events"
 CURRENCIES = ("USD", "EUR", "GBP")
@@ -41,20 +43,31 @@ def reject_defects(events: DataFrame) -> None:
     enforce(events, [Rule(f"no_{name}", ~holds(defect), "fail") for name, defect in _defects(events).items()])
 
 
+def stored_batches(lake: Lake, batches: DataFrame) -> DataFrame:
+    """The rows that the raw table holds of the given `batch_id`s. Loads of earlier batches are skipped unread."""
+    return matching(lake.read(RAW_TABLE).where(in_range_of(batches, "batch_id")), batches, ["batch_id"])
+
+
 def load_batches(lake: Lake, events: DataFrame) -> DataFrame:
-    """Append the sound batches that the raw table does not have yet, and return the verdict on every batch.
+    """Bring the delivered batches into the raw table, each whole or not at all, and return the verdict on each.
 
-    The rows are staged, checked once more as written, and then published in one commit.
+    A batch may come again or in parts. It is judged together with its stored rows, and only the rows that the table
+    lacks, repeats being counted, are staged, checked once more as written, and published in one commit. A defect in a
+    later part withdraws the stored parts too, which rewrites the table.
     """
-    judged, raw = lake.publish("payment_batch_verdicts", verdicts(events)), lake.table(RAW_TABLE)
-    admitted = judged.where("published")
-    if raw.exists():
-        admitted = not_matching(admitted, raw.read(), ["batch_id"])
-    raw.append(matching(events, admitted, ["batch_id"]), check=reject_defects)
+    raw = lake.table(RAW_TABLE)
+    stored = stored_batches(lake, events) if raw.exists() else None
+    missing = events if stored is None else materialize(events.select(stored.columns).exceptAll(stored), "missing")
+    judged = lake.publish("payment_batch_verdicts", verdicts(missing if stored is None else stored.union(missing)))
+    admitted, rejected = matching(missing, judged.where("published"), ["batch_id"]), judged.where("NOT published")
+    if stored is None or matching(stored, rejected, ["batch_id"]).isEmpty():
+        raw.append(admitted, check=reject_defects)
+    else:
+        raw.overwrite(not_matching(raw.read(), rejected, ["batch_id"]).union(admitted), check=reject_defects)
     return judged
 
 
 def with_published_rows(lake: Lake, judged: DataFrame) -> DataFrame:
     """Add to each verdict the number of the batch's rows that are in the raw table."""
-    stored = summarize(lake.read(RAW_TABLE), ["batch_id"], published_rows="count(*)")
+    stored = summarize(stored_batches(lake, judged), ["batch_id"], published_rows="count(*)")
     return judged.join(stored, "batch_id", "left").withColumn("published_rows", or_zero("published_rows"))

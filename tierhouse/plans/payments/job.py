@@ -1,17 +1,19 @@
 """The daily payments run."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.operators.aggregates import summarize
 from tierhouse.operators.joins import matching
 from tierhouse.operators.quality import Rule, enforce
 from tierhouse.operators.reconcile import Layer, require, validate_layers
 from tierhouse.plans.payments import gate, marts
 from tierhouse.session import in_parallel
 from tierhouse.storage.lake import Lake
+from tierhouse.storage.layout import among, in_range_of
+from tierhouse.storage.table import Table
 from tierhouse.streaming.sinks import upsert_latest
 
 CURRENT_TABLE = "silver_payments"
@@ -26,28 +28,41 @@ DAILY_RULES = [
 def run(lake: Lake, events: DataFrame) -> DataFrame:
     """Load the sound batches among `events`, update the payments and days that they affect, and return all days.
 
-    Every stage is idempotent and works from the delivered batches, not from what the stage before found to be new,
-    so running the same delivery again repairs a run that stopped half way.
+    Every stage is idempotent and works from what the raw table holds of the delivered batches, not from what was new
+    to it, so running the same delivery again repairs a run that stopped half way.
     """
-    accepted = matching(events, gate.load_batches(lake, events).where("published"), ["batch_id"])
-    current, daily = lake.table(CURRENT_TABLE), lake.table(DAILY_TABLE)
-    upsert_latest(current, marts.with_event_date(accepted), ["txn_id"], ["ingest_ts"])
-    figures = marts.daily_figures(current.read())
-    affected = _affected_days(lake.read(gate.RAW_TABLE), accepted) if daily.exists() else F.lit(True)
-    daily.replace_where(affected, figures, cluster_by=["event_date"])
-    _validate(lake)
+    judged = gate.load_batches(lake, events)
+    raw, current, daily = lake.read(gate.RAW_TABLE), lake.table(CURRENT_TABLE), lake.table(DAILY_TABLE)
+    if current.exists() and not _has_withdrawn_rows(current, judged):
+        accepted = gate.stored_batches(lake, judged)
+        upsert_latest(current, marts.with_event_date(accepted), ["txn_id"], ["ingest_ts"])
+        days = _affected_days(raw, accepted)
+        daily.replace_days("event_date", days, marts.daily_figures(current.read()))
+    else:
+        # The days are published while the payments are only staged, so a run that stops in between rebuilds both again.
+        current.overwrite(marts.current_payments(raw), check=partial(_publish_days, lake))
+        days = F.lit(True)
+    _validate(lake, *(rows.where(days) for rows in (marts.with_event_date(raw), current.read(), daily.read())))
     return daily.read()
 
 
+def _publish_days(lake: Lake, payments: DataFrame) -> None:
+    lake.publish(DAILY_TABLE, marts.daily_figures(payments), cluster_by=["event_date"])
+
+
+def _has_withdrawn_rows(current: Table, judged: DataFrame) -> bool:
+    """Whether the payments hold rows of a batch that is now rejected."""
+    rejected = judged.where("NOT published")
+    suspects = current.written_since().where(in_range_of(rejected, "batch_id"))
+    return not matching(suspects, rejected, ["batch_id"]).isEmpty()
+
+
 def _affected_days(raw: DataFrame, delivered: DataFrame) -> Column:
-    """The range of all dates that the delivered payments have ever had; a correction can move one to another day."""
-    dated = marts.with_event_date(matching(raw, delivered, ["txn_id"]))
-    first, last = summarize(dated, first="min(event_date)", last="max(event_date)").first()
-    return F.col("event_date").between(first, last)
+    """All dates that the delivered payments have ever had; a correction can move one to another day."""
+    return among(marts.with_event_date(matching(raw, delivered, ["txn_id"])), "event_date")
 
 
-def _validate(lake: Lake) -> None:
-    raw, current, daily = map(lake.read, (gate.RAW_TABLE, CURRENT_TABLE, DAILY_TABLE))
+def _validate(lake: Lake, raw: DataFrame, current: DataFrame, daily: DataFrame) -> None:
     layers = {
         "bronze": Layer(raw, ["txn_id"], "amount"),
         "silver": Layer(current, ["txn_id"], "amount"),
@@ -74,5 +89,5 @@ def recent_days(as_of: date, days: int = 14) -> Column:
 def rebuild_window(lake: Lake, events: DataFrame, window: Column) -> DataFrame:
     """Recompute the days of `window` in the stored daily table and return it. Files of other days are left alone."""
     daily = lake.table(DAILY_TABLE)
-    daily.replace_where(window, marts.daily_figures(marts.current_payments(events)), cluster_by=["event_date"])
+    daily.replace_days("event_date", window, marts.daily_figures(marts.current_payments(events)))
     return daily.read()

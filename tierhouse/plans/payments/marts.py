@@ -53,6 +53,11 @@ def status_trend(daily: DataFrame) -> DataFrame:
     return days.withColumn("decline_rate", ratio("declined_count", "txn_count"))
 
 
+def currency_totals(daily: DataFrame) -> DataFrame:
+    """Payments and volume per currency, rolled up from the daily table. Amounts stay in their own currency."""
+    return summarize(daily, ["currency"], txn_count="sum(txn_count)", total_volume=total("total_amount"))
+
+
 def processor_mix(events: DataFrame, merchants: DataFrame) -> DataFrame:
     """Monthly volume per merchant category and processor.
 

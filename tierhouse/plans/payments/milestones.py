@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.columns import named
 from tierhouse.functions.dates import elapsed
 from tierhouse.operators.aggregates import summarize
+from tierhouse.operators.joins import matching
 from tierhouse.storage.table import Table
 
 # Each milestone is the first arrival of an event that meets its condition.
@@ -37,8 +38,8 @@ def _combined(snapshots: DataFrame) -> DataFrame:
 
 
 def record_events(table: Table, events: DataFrame) -> None:
-    """Fold events into the stored snapshot. Loads may come in any order and may be repeated."""
-    arrivals = _as_snapshots(events)
-    table.create(_combined(arrivals).schema).rewrite_keys(
-        events.select("txn_id"), lambda stored: _combined(stored.drop("review_seconds").unionByName(arrivals))
-    )
+    """Fold events into the stored rows of their payments. Loads may come in any order and may be repeated."""
+    snapshots = _as_snapshots(events)
+    if table.exists():
+        snapshots = matching(table.read(), events, ["txn_id"]).drop("review_seconds").unionByName(snapshots)
+    table.upsert(_combined(snapshots), ["txn_id"])

@@ -85,6 +85,11 @@ def payment_status_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.status_trend(marts.daily_figures(payments))
 
 
+def payment_currency_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments and volume per currency, served from the daily table that the payments job stores."""
+    return marts.currency_totals(payments_daily_job(spark, data_dir))
+
+
 def payment_mix_by_processor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly payment mix by merchant category and processor."""
     return marts.processor_mix(_events(spark, data_dir), load(spark, data_dir, "merchants"))

@@ -37,6 +37,10 @@ SELECT event_date, currency, sum(amount) AS total_amount, count(*) AS txn_count,
 FROM ({_current(_SOUND_BATCH)}) GROUP BY 1, 2
 """
 
+PAYMENT_CURRENCY_TOTALS = f"""
+SELECT currency, count(*) AS txn_count, sum(amount) AS total_volume FROM ({_current(_SOUND_BATCH)}) GROUP BY currency
+"""
+
 PAYMENT_DEDUP_LATE_STREAM = """
 SELECT DISTINCT txn_id, event_ts, account_id, amount, status FROM payment_events
 WHERE ingest_ts <= event_ts + INTERVAL 90 DAYS

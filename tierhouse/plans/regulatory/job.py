@@ -3,27 +3,77 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tierhouse.plans.customers.history import current_dimension, maintain_history
+from tierhouse.functions.dates import month_of
+from tierhouse.operators.aggregates import summarize
+from tierhouse.operators.joins import look_up, matching
+from tierhouse.operators.schema import labelled, numbers
+from tierhouse.plans.customers.history import HISTORY_TABLE, current_dimension, maintain_history
 from tierhouse.plans.regulatory import marts
-from tierhouse.plans.regulatory.transactions import ingest
-from tierhouse.session import in_parallel
+from tierhouse.plans.regulatory.transactions import CLEAN_TABLE, ingest
+from tierhouse.session import in_parallel, materialize
 from tierhouse.sources.files import Feed
 from tierhouse.storage.lake import Lake
-from tierhouse.storage.layout import arrange
+from tierhouse.storage.layout import among, arrange
+from tierhouse.streaming.sinks import input_log
+
+FACT_TABLE = "gold_fact_transactions"
+DIMENSION_TABLE = "gold_dim_customer"
+EXPOSURE_TABLE = "gold_daily_exposure"
+RUN_LOG_TABLE = "regulatory_runs"
+
+MONTH = "posting_month_start"
+ACCOUNT_DAY = ["posting_date", "account_id"]
 
 
 def run(lake: Lake, transactions: Feed, customer_changes: Feed, as_of: date) -> DataFrame:
-    """Ingest the new files of both feeds, rebuild the fact, and return the daily exposure per account.
+    """Ingest the new files of both feeds, update the fact, and return the daily exposure per account.
 
-    The fact is rebuilt rather than appended to, so that a customer change that arrives late corrects the
-    exposures that it covers.
+    The run log records how far both inputs have been reported. It moves last, so the next run repeats what one that
+    stopped half way had begun.
     """
     clean, history = in_parallel(
         lake.spark, lambda: ingest(lake, transactions, as_of), lambda: maintain_history(lake, customer_changes)
     )
-    facts, _ = lake.publish_all(
-        gold_fact_transactions=arrange(marts.fact(clean, history), marts.FACT_LAYOUT),
-        gold_dim_customer=current_dimension(history),
+    inputs = {"transactions": lake.table(CLEAN_TABLE), "customer_changes": input_log(lake, HISTORY_TABLE)}
+    if lake.table(RUN_LOG_TABLE).exists():
+        reported = lake.read(RUN_LOG_TABLE).agg(*map(F.max, inputs)).first()
+        _update(lake, clean, history, *(table.written_since(seen) for table, seen in zip(inputs.values(), reported)))
+    else:
+        facts, _ = in_parallel(
+            lake.spark,
+            lambda: publish_facts(lake, marts.fact(clean, history)),
+            lambda: lake.publish(DIMENSION_TABLE, current_dimension(history)),
+        )
+        lake.publish(EXPOSURE_TABLE, marts.daily_exposure(facts))
+    versions = {name: table.latest().number for name, table in inputs.items()}
+    lake.log(RUN_LOG_TABLE, labelled(numbers(lake.spark, 1).drop("id"), **versions))
+    return lake.read(EXPOSURE_TABLE)
+
+
+def publish_facts(lake: Lake, facts: DataFrame) -> DataFrame:
+    """Write the fact table in one pass: a partition per posting month, sorted by posting date and account."""
+    return lake.publish(FACT_TABLE, _with_month(facts), cluster_by=ACCOUNT_DAY, partition_by=[MONTH]).drop(MONTH)
+
+
+def _with_month(facts: DataFrame) -> DataFrame:
+    return facts.withColumn(MONTH, month_of("posting_date"))
+
+
+def _update(lake: Lake, clean: DataFrame, history: DataFrame, new: DataFrame, changes: DataFrame) -> None:
+    """Replace the days of an account that have a `new` transaction, or one that a late customer change covers."""
+    changed = summarize(changes, ["customer_id"], _since="min(last_updated_ts)")
+    covered = look_up(clean, changed, "customer_id", "_since", how="inner").where("transaction_ts >= _since")
+    affected = materialize(new.select(ACCOUNT_DAY).union(covered.select(ACCOUNT_DAY)).distinct(), "account-days")
+    transactions = materialize(matching(clean.where(among(affected, "posting_date")), affected, ACCOUNT_DAY))
+    customers = transactions.select("customer_id").union(changed.select("customer_id"))
+    versions = materialize(matching(history, customers, ["customer_id"]), "versions")
+    facts = materialize(marts.fact(transactions, versions), "facts")
+    dimension = current_dimension(matching(versions, changed, ["customer_id"]))
+    in_parallel(
+        lake.spark,
+        lambda: lake.table(FACT_TABLE).upsert(arrange(_with_month(facts), [MONTH, *ACCOUNT_DAY]), ACCOUNT_DAY),
+        lambda: lake.table(EXPOSURE_TABLE).upsert(marts.daily_exposure(facts), ACCOUNT_DAY),
+        lambda: lake.table(DIMENSION_TABLE).upsert(dimension, ["customer_id"], removed=changed),
     )
-    return lake.publish("gold_daily_exposure", marts.daily_exposure(facts))

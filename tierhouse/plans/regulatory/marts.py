@@ -26,7 +26,6 @@ HIGH_AML_SCORE = 7.5
 RETENTION_PERIOD = timedelta(days=7 * 365)
 
 CUSTOMER_ATTRIBUTES = ["customer_segment", "country_code", "kyc_status", "aml_risk_score"]
-FACT_LAYOUT = ["posting_date", "account_id"]
 
 
 def fact(transactions: DataFrame, history: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def core_txn_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regulatory_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction fact with risk weights and the customer attributes of the moment."""
-    return published("gold_fact_transactions", _facts(spark, data_dir), cluster_by=marts.FACT_LAYOUT)
+    return job.publish_facts(Lake.scratch(spark), _facts(spark, data_dir))
 
 
 def regulatory_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,6 @@
 """The regulatory results stated in DuckDB SQL."""
 
-from tierhouse.plans.customers.access import IN_EU
-from tierhouse.plans.customers.sql import CUSTOMER_HISTORY_STREAM
-from tierhouse.plans.regulatory.transactions import CATEGORY_CODES
-
-_CATEGORY_OF_CODE = {code: category for category, codes in CATEGORY_CODES.items() for code in codes}
+from tierhouse.plans.customers.sql import CUSTOMER_HISTORY_STREAM, IN_EU
 
 _JUDGED = r"""
 SELECT *, if(regexp_full_match(posting_date, '\d{4}-\d\d-\d\d'), try_cast(posting_date AS DATE), NULL) AS posted_on,
@@ -32,7 +28,10 @@ CORE_TXN_RULE_METRICS = " UNION ALL ".join(
 
 CORE_TXN_SILVER_STREAM = f"""
 SELECT transaction_id, account_id, customer_id, amount, upper(currency_code) AS currency_code, merchant_category_code,
-       coalesce(MAP {_CATEGORY_OF_CODE}[merchant_category_code], 'general') AS mcc_category,
+       CASE WHEN merchant_category_code IN ('5411', '5912', '5661') THEN 'retail'
+            WHEN merchant_category_code IN ('5812', '5813') THEN 'hospitality'
+            WHEN merchant_category_code IN ('4511', '7011') THEN 'travel'
+            WHEN merchant_category_code IN ('5999', '6011') THEN 'high_risk' ELSE 'general' END AS mcc_category,
        transaction_ts, posted_on AS posting_date, channel, upper(status) AS status
 FROM ({_JUDGED})
 WHERE readable AND transaction_id IS NOT NULL AND account_id IS NOT NULL AND amount > 0 AND length(currency_code) = 3

@@ -1,6 +1,6 @@
 """The risk results stated in DuckDB SQL."""
 
-from tierhouse.plans.risk.features import PROFILE_CATEGORIES
+_PROFILED = ("Grocery", "Gas", "Restaurant", "Online", "Travel", "Healthcare", "Entertainment")
 
 # DuckDB has no CRC-32, so this folds the id's UTF-8 bytes into one bit by bit, each byte from its lowest bit up.
 _CRC32_OF_ID = """
@@ -77,7 +77,7 @@ FROM ({SETTLED_TRANSACTIONS}) WINDOW own AS (PARTITION BY customer_id)
 """
 
 _CATEGORY_COLUMNS = ", ".join(
-    f"sum(amount) FILTER (category = '{name}') AS spend_{name.lower()}" for name in PROFILE_CATEGORIES
+    f"sum(amount) FILTER (category = '{name}') AS spend_{name.lower()}" for name in _PROFILED
 )
 
 CUSTOMER_SPEND_PROFILE = f"""

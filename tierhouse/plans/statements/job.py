@@ -77,9 +77,8 @@ def load_with_rescue(lake: Lake, lines: DataFrame) -> DataFrame:
 
 def bulk_loader(lake: Lake, statements: Feed) -> BulkLoad:
     """A loader that appends each statement file to a typed table once. The token NULL stands for a missing value."""
-    return BulkLoad(
-        statements,
-        target=lake.table("bronze_loaded_lines"),
-        loaded_files=lake.table("loaded_statement_files"),
-        prepare=lambda lines: ledger.typed_lines(lines, "NULL").drop("customer_id", "txn_ts"),
-    )
+
+    def typed(lines: DataFrame) -> DataFrame:
+        return ledger.typed_lines(lines, "NULL").drop("customer_id", "txn_ts")
+
+    return BulkLoad(lake, "bronze_loaded_lines", statements, typed)

@@ -1,7 +1,13 @@
 """The statement results stated in DuckDB SQL."""
 
 from tierhouse.plans.customers.sql import CURRENT_CUSTOMER_ATTRIBUTES
-from tierhouse.plans.statements.ledger import MCC_NAMES
+
+# The names that statements give to merchant category codes.
+_CATEGORIES = """{
+    '0000': 'Payroll / Internal', '4511': 'Airlines', '5200': 'Home Improvement', '5411': 'Grocery Stores',
+    '5541': 'Service Stations / Fuel', '5732': 'Electronics Stores', '5734': 'Electronics / Software',
+    '5912': 'Drug Stores / Pharmacies', '5944': 'Jewelry Stores', '5999': 'Online Retail / Misc',
+    '6012': 'Financial Institutions / Transfers', '6552': 'Real Estate / Mortgage'}"""
 
 PARSED_LINES = r"""
 SELECT *, if(regexp_full_match(txn_date, '\d{4}-\d\d-\d\d'), try_cast(txn_date AS DATE), NULL) AS parsed_date,
@@ -15,7 +21,7 @@ LEDGER_CLEAN = f"""
 SELECT transaction_id, account_id, nullif(customer_id, '') AS customer_id, parsed_date AS txn_date, parsed_ts AS txn_ts,
        parsed_amount AS amount, txn_type = 'DEBIT' AS is_debit, nullif(merchant_name, '') AS merchant_name,
        nullif(mcc_code, '') AS mcc_code,
-       coalesce(MAP {MCC_NAMES}[mcc_code], 'Other (' || nullif(mcc_code, '') || ')') AS mcc_category, source_file
+       coalesce(MAP {_CATEGORIES}[mcc_code], 'Other (' || nullif(mcc_code, '') || ')') AS mcc_category, source_file
 FROM ({PARSED_LINES})
 WHERE transaction_id != '' AND account_id != '' AND txn_type IN ('DEBIT', 'CREDIT') AND parsed_amount IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY source_file DESC, line_no DESC) = 1

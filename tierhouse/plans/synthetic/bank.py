@@ -1,88 +1,74 @@
-"""Accounts and transactions for given customers, and card authorisations for a stream."""
+"""Accounts and transactions for given customers, in the proportions of a real ledger."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
-from decimal import Decimal
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import named
-from tierhouse.functions.dates import day_of, utc_wall_time, wall_time
+from tierhouse.functions.dates import day_of, wall_time
 from tierhouse.functions.draws import Draws
 from tierhouse.functions.keys import padded_key
-from tierhouse.functions.scoring import translate
-from tierhouse.operators.schema import conform
-from tierhouse.plans.cards.cleansing import MCC_CATEGORIES
+from tierhouse.functions.measures import cents, mean
+from tierhouse.operators.aggregates import summarize
+from tierhouse.operators.schema import conform, empty_frame
 from tierhouse.sources.tables import SCHEMAS
 
-MOST_ACCOUNTS = 4
 HISTORY = timedelta(days=365)
 
-# Values and their shares in percent.
-ACCOUNT_TYPES = {"Checking": 35, "Savings": 25, "Credit": 18, "Mortgage": 12, "Investment": 10}
-STATUSES = {"COMPLETED": 85, "PENDING": 8, "FAILED": 7}
-TRANSACTION_TYPES = {"PURCHASE": 70, "TRANSFER": 13, "WITHDRAWAL": 12, "FEE": 5}
-CHANNELS = ("mobile", "online", "card", "atm", "branch")
+_TRAITS = ("transaction_type", "channel", "status", "currency_code")
 
-# The lowest and the highest amount of each type of transaction.
-AMOUNT_RANGES = {"PURCHASE": (10, 290), "TRANSFER": (100, 4100), "WITHDRAWAL": (20, 500), "FEE": (1, 35)}
 
-# How often the source raises each flag on a card authorisation.
-CARD_FLAGS = {"is_online": 0.3, "is_international": 0.05, "velocity_flag": 0.02, "amount_anomaly_flag": 0.03}
+class TransactionKind(NamedTuple):
+    """Traits that occur together, with how often they do and their mean amount."""
 
+    transaction_type: str
+    channel: str
+    status: str
+    currency_code: str
+    weight: float
+    mean_amount: float
 
-def accounts(customers: DataFrame) -> DataFrame:
-    """One to four accounts for each customer."""
-    count = Draws("customer_id").integer("accounts", 1, MOST_ACCOUNTS)
+
+def common_kinds(ledger: DataFrame, count: int = 40) -> list[TransactionKind]:
+    """The `count` most frequent kinds among a ledger's complete transactions with a positive amount."""
+    complete = ledger.dropna(subset=_TRAITS).where("amount > 0 AND length(currency_code) = 3")
+    kinds = summarize(complete, _TRAITS, weight="count(*)", mean_amount=mean("amount"))
+    return [TransactionKind(*kind) for kind in kinds.orderBy(F.desc("weight"), *_TRAITS).take(count)]
+
+
+def accounts(customers: DataFrame, most_accounts: int = 4) -> DataFrame:
+    """From one to `most_accounts` accounts for each customer."""
+    count = Draws("customer_id").integer("accounts", 1, most_accounts)
     numbered = customers.select("customer_id", F.explode(F.sequence(F.lit(1), count)).alias("_number"))
-    keyed = numbered.select(F.expr("customer_id || '-A' || _number").alias("account_id"), "customer_id")
-    return keyed.withColumn("account_type", Draws("account_id").weighted("type", ACCOUNT_TYPES))
+    return numbered.select(F.expr("customer_id || '-A' || _number").alias("account_id"), "customer_id")
 
 
-def transactions(of_accounts: DataFrame, as_of: date, mean_per_account: int = 10) -> DataFrame:
-    """A year of core-banking transactions. Most accounts get few of them and some get many."""
+def transactions(
+    of_accounts: DataFrame, kinds: Sequence[TransactionKind], as_of: date, mean_per_account: int = 10
+) -> DataFrame:
+    """A year of core-banking transactions of the given `kinds`, with exponentially distributed amounts.
+
+    Most accounts get few of them and some get many. Without kinds there are none.
+    """
+    if not kinds:
+        return empty_frame(of_accounts.sparkSession, SCHEMAS["core_txns"])
     # The mean of a squared uniform draw is a third.
     count = F.round(F.pow(Draws("account_id").fraction("activity"), 2) * 3 * (mean_per_account - 1)).cast("int") + 1
     numbered = of_accounts.withColumn("_number", F.explode(F.sequence(F.lit(1), count)))
     draws = Draws("account_id", "_number")
     time = draws.timestamp("time", as_of - HISTORY, as_of)
-    amounts = {kind: draws.amount("amount", Decimal(low), Decimal(high)) for kind, (low, high) in AMOUNT_RANGES.items()}
-    drawn = numbered.withColumn("transaction_type", draws.weighted("type", TRANSACTION_TYPES)).withColumns(
+    of_kind = {name: F.get(F.lit(list(values)), "_kind") for name, values in zip(TransactionKind._fields, zip(*kinds))}
+    drawn = numbered.withColumn("_kind", draws.weighted("kind", {at: kind.weight for at, kind in enumerate(kinds)}))
+    described = drawn.withColumns(
         {
+            **{name: of_kind[name] for name in _TRAITS},
             "transaction_id": F.concat("account_id", padded_key("-T", "_number", 6)),
-            "amount": translate("transaction_type", amounts),
-            "currency_code": F.lit("USD"),
+            "amount": cents(0.01 - of_kind["mean_amount"] * F.log1p(-draws.fraction("amount")), 16),
             "transaction_ts": time,
             "posting_date": day_of(time),
-            "channel": draws.choice("channel", CHANNELS),
-            "status": draws.weighted("status", STATUSES),
             "ingest_ts": wall_time(as_of),
         }
     )
-    return conform(drawn, SCHEMAS["core_txns"])
-
-
-def card_authorisations(ticks: DataFrame, cardholders: int = 10_000) -> DataFrame:
-    """An authorisation for each row of a batch or stream that has a number `value` and a `timestamp`."""
-    draws = Draws("value")
-    holder, time = draws.integer("holder", 1, cardholders), utc_wall_time("timestamp")
-    drawn = ticks.select(
-        named(
-            transaction_id=padded_key("AUTH-", "value", 12),
-            card_number=padded_key("0000", holder, 12),
-            cardholder_name=padded_key("Cardholder ", holder, 6),
-            amount=draws.amount("amount", Decimal(1), Decimal(750)),
-            currency=F.lit("USD"),
-            mcc_code=draws.choice("code", list(MCC_CATEGORIES)),
-            merchant_name=padded_key("Merchant ", draws.integer("merchant", 1, 500), 3),
-            event_timestamp=time,
-            ingestion_timestamp=time,
-            **{flag: draws.chance(flag, share) for flag, share in CARD_FLAGS.items()},
-        )
-    )
-    return conform(drawn, SCHEMAS["card_auths"])
-
-
-def card_stream(spark: SparkSession, rows_per_second: int) -> DataFrame:
-    """An endless stream of authorisations, for trying out the card job without a source system."""
-    return card_authorisations(spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load())
+    return conform(described, SCHEMAS["core_txns"])

@@ -1,5 +1,6 @@
-"""Test data made from real orders: enlarged copies, lines with known defects, and a change feed."""
+"""Test data made from real orders: enlarged copies, skewed keys, lines with known defects, and a change feed."""
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -9,12 +10,14 @@ from tierhouse.functions.columns import named
 from tierhouse.functions.draws import Draws
 from tierhouse.functions.scoring import translate
 from tierhouse.operators.aggregates import summarize
-from tierhouse.operators.joins import orphans
+from tierhouse.operators.joins import look_up, orphans
 from tierhouse.operators.reconcile import require
-from tierhouse.session import spread
+from tierhouse.operators.schema import with_lineage
+from tierhouse.operators.windows import number_rows
+from tierhouse.session import in_parallel, materialize, spread
 from tierhouse.storage.lake import Lake
 
-MOST_LINES = 5
+MOST_LINES, MOST_UNITS = 5, 4
 # What is wrong with a generated line, with the shares in percent.
 DEFECTS = {"outlier": 1, "negative": 1, "null_customer": 2, "late": 2, "none": 94}
 OUTLIER_FACTOR = 50
@@ -37,16 +40,54 @@ def copies(rows: DataFrame, key: str, factor: int) -> DataFrame:
 def scale_out(lake: Lake, orders: DataFrame, lines: DataFrame, factor: int = 10) -> DataFrame:
     """Publish both tables `factor` times as large, each copy an hour later; returns the orders with line counts."""
     later = F.col("o_orderdate") + F.make_dt_interval(hours="copy_no")
-    more_orders, _ = lake.publish_all(
+    more_orders, more_lines = lake.publish_all(
         scaled_orders=copies(spread(orders), "o_orderkey", factor).withColumn("o_orderdate", later),
         scaled_order_lines=copies(spread(lines), "l_orderkey", factor),
     )
-    # Counting before copying gives the same counts from a fraction of the rows.
-    counts = copies(summarize(lines, named(order_id="l_orderkey"), line_count="count(*)"), "order_id", factor)
+    counts = summarize(more_lines, named(order_id="l_orderkey"), line_count="count(*)")
     described = more_orders.select(
         named(order_id="o_orderkey", copy_no="copy_no", customer_id="o_custkey", order_timestamp="o_orderdate")
     )
-    return described.join(counts.drop("copy_no"), "order_id", "left").fillna(0, ["line_count"])
+    return described.join(counts, "order_id", "left").fillna(0, ["line_count"])
+
+
+def with_skewed_key(rows: DataFrame, draws: Draws, parents: DataFrame, exponent: float) -> DataFrame:
+    """Add the one column of the stored `parents`, drawn by a power law over its ascending order.
+
+    A rank is drawn and then looked up, so every key has its parent whatever gaps the keys have. Without parents there
+    are no rows.
+    """
+    [key] = parents.columns
+    drawn = rows.withColumn("_rank", draws.power_law_rank(key, parents.count(), exponent))
+    return look_up(drawn, number_rows(parents, [key], "_rank"), "_rank", key, how="inner").drop("_rank")
+
+
+def publish_skewed_orders(
+    lake: Lake, orders: DataFrame, customers: DataFrame, parts: DataFrame, as_of: date, exponent: float = 2
+) -> DataFrame:
+    """Publish orders and lines whose customers and products follow a power law, for load tests; returns the lines.
+
+    Nothing is published unless every key has its parent.
+    """
+    order_ids, customer_ids, product_ids = parents = [
+        orders.select(named(order_id="o_orderkey")),
+        customers.select(named(customer_id="c_custkey")),
+        parts.select(named(product_id="p_partkey")),
+    ]
+    per_order, per_line = Draws("order_id"), Draws("order_id", "line_no")
+    placed = with_skewed_key(spread(order_ids), per_order, customer_ids, exponent)
+    numbered = placed.withColumn("line_no", _count_up(1, per_order.integer("lines", 1, MOST_LINES)))
+    quantity = per_line.integer("quantity", 1, MOST_UNITS).cast("int").alias("quantity")
+    lines = with_skewed_key(numbered, per_line, product_ids, exponent)
+    lines = materialize(lines.select("order_id", "line_no", "customer_id", "product_id", quantity), "lines")
+
+    checks = [orphans(lines, parent, *parent.columns).isEmpty for parent in parents]
+    require(every_key_has_its_parent=all(in_parallel(lake.spark, *checks)))
+    stored, _ = lake.publish_all(
+        bronze_skewed_order_lines=with_lineage(lines, "order_generator", as_of),
+        bronze_skewed_orders=with_lineage(lines.where("line_no = 1").select(placed.columns), "order_generator", as_of),
+    )
+    return stored.select(lines.columns)
 
 
 def dirty_lines(orders: DataFrame) -> DataFrame:

@@ -17,10 +17,10 @@ def synthetic_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def synthetic_bank_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A year of generated transactions on generated accounts of the bank's customers."""
-    lake = Lake.scratch(spark)
+    """A year of generated transactions on generated accounts of the bank's customers, mixed like its real ones."""
+    lake, kinds = Lake.scratch(spark), bank.common_kinds(load(spark, data_dir, "core_txns"))
     accounts = lake.publish("bronze_synthetic_accounts", bank.accounts(load(spark, data_dir, "bank_customers")))
-    return lake.publish("bronze_synthetic_transactions", bank.transactions(accounts, REPORTING_DATE))
+    return lake.publish("bronze_synthetic_transactions", bank.transactions(accounts, kinds, REPORTING_DATE))
 
 
 def orders_scale_out(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +28,12 @@ def orders_scale_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.scale_out(Lake.scratch(spark), *load_all(spark, data_dir, "orders", "lineitem"))
 
 
+def synthetic_skewed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generated order lines whose customers and products follow a power law and always exist."""
+    sources = load_all(spark, data_dir, "orders", "customer", "part")
+    return orders.publish_skewed_orders(Lake.scratch(spark), *sources, REPORTING_DATE)
+
+
 def synthetic_dirty_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generated order lines with known shares of outliers, negatives, nulls, late rows and repeats."""
     return orders.publish_dirty_lines(Lake.scratch(spark), load(spark, data_dir, "orders"))

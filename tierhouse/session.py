@@ -1,15 +1,18 @@
 """Session settings, the shared scratch folder and running independent Spark actions side by side."""
 
 import tempfile
-import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tierhouse.storage.folder import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
@@ -32,6 +35,8 @@ DEFAULT_SETTINGS = {
 
 _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 25_000, 2_000_000
 
+_temporary: ContextVar[list[tuple[Folder, str]] | None] = ContextVar("temporary scratch folders", default=None)
+
 
 def build_session(
     app_name: str = "tierhouse", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -48,7 +53,24 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         if not spark.conf.get("spark.master").startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = _local_mode_folder().name
-    return f"{folder.rstrip('/')}/tierhouse/{spark.conf.get('spark.app.id')}/{label}-{uuid.uuid4().hex}"
+    parent = Folder(spark, f"{folder.rstrip('/')}/tierhouse/{spark.conf.get('spark.app.id')}")
+    name = parent.new_subfolder(f"{label}-")
+    if (made := _temporary.get()) is not None:
+        made.append((parent, name))
+    return f"{parent.path}/{name}"
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """On leaving, remove the scratch folders that were made inside. Frames that read them are then of no more use."""
+    made = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for parent, name in made:
+            parent.remove_if_own(name)
 
 
 @cache
@@ -82,5 +104,5 @@ def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at the same time, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -1,53 +1,68 @@
 """Loading a folder of files into a table so that each file is loaded once, however often the load runs."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.operators.schema import empty_frame
+from tierhouse.operators.aggregates import summarize
+from tierhouse.operators.joins import matching
+from tierhouse.operators.schema import labelled
+from tierhouse.session import in_parallel
 from tierhouse.sources.files import Feed
-from tierhouse.storage.table import Batch, Table
+from tierhouse.storage.lake import Lake
+from tierhouse.storage.table import Batch
+from tierhouse.streaming.runner import for_each_batch
 
-_GLOB_CHARACTERS = r"([\\*?\[\]{}])"
+_FILE_SCHEMA = "path string, bytes bigint, file_time timestamp, row_count bigint, load_run int"
 
 
 @dataclass(frozen=True)
 class BulkLoad:
-    """Loads the files of `feed`, typed by `prepare`, into `target`, and records them in `loaded_files`.
+    """Loads the files of `feed`, typed by `prepare`, into the table `name`, whose `load_run` tells the runs apart.
 
-    A run first records the files that it is going to load and then appends their rows under its run number. If it
-    stops in between, the next run finds a number that the target has not taken and completes that load first.
+    Spark's file stream remembers which files it has seen. `<name>_files` records each loaded file that had rows, and
+    `<name>_runs` each completed run. A run that stopped half way is completed, under its number, by the next one.
     """
 
+    lake: Lake
+    name: str
     feed: Feed
-    target: Table
-    loaded_files: Table
     prepare: Callable[[DataFrame], DataFrame]
 
     def run(self, *, force: bool = False) -> int:
-        """Load the files not loaded before, or with `force` all files once more. Returns how many were loaded."""
-        last_run = self.loaded_files.latest().number
-        files = self._list_files()
-        if last_run:
-            self._load(last_run)
-            if not force:
-                files = files.join(self.loaded_files.read(), "path", "left_anti")
-        self.loaded_files.append(files.withColumn("load_run", F.lit(last_run + 1)))
-        return self._load(last_run + 1)
-
-    def _list_files(self) -> DataFrame:
-        # As long as `content` is not selected, this source lists the files without opening them.
-        listing = self.feed.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.feed.path)
-        return listing.select("path", F.col("length").alias("bytes"), F.col("modificationTime").alias("file_time"))
-
-    def _load(self, run: int) -> int:
-        batch = Batch("bulk_load", run)
-        if self.target.has_taken(batch):
-            return 0
-        recorded = self.loaded_files.read().where(F.col("load_run") == run)
-        paths = [path for (path,) in recorded.select(F.regexp_replace("path", _GLOB_CHARACTERS, r"\\$1")).collect()]
-        rows = self.feed.read(paths) if paths else empty_frame(self.feed.spark, self.feed.schema)
-        self.target.append(self.prepare(rows).withColumn("load_run", F.lit(run)), batch=batch)
-        return len(paths)
+        """Load the files not loaded before and, with `force`, all others once more. Returns how many were loaded."""
+        runs, files = self.lake.table(f"{self.name}_runs"), self.lake.table(f"{self.name}_files").create(_FILE_SCHEMA)
+        feed = replace(self.feed, options={"recursiveFileLookup": "true", **self.feed.options})
+        run = runs.latest().number + 1
+
+        def typed(rows: DataFrame) -> DataFrame:
+            return self.prepare(rows.drop("_file")).withColumn("load_run", F.lit(run))
+
+        target = self.lake.table(self.name).create(typed(feed.stream()).schema)
+
+        def load(rows: DataFrame, batch: Batch) -> None:
+            loaded = summarize(rows, ["_file"], row_count="count(*)").select("_file.*", "row_count")
+            in_parallel(
+                self.lake.spark,
+                lambda: target.append(typed(rows), batch=batch),
+                lambda: files.append(labelled(loaded, load_run=run), batch=batch),
+            )
+
+        for_each_batch(_with_file(feed.stream()), self.lake, self.name, load)
+        if force:
+            earlier = files.read().where(F.col("load_run") < run).select(F.col("path").alias("_path"))
+            everything = _with_file(feed.read()).withColumn("_path", F.col("_file.path"))
+            load(matching(everything, earlier, ["_path"]).drop("_path"), Batch("forced reload", run))
+        figures = summarize(files.read().where(F.col("load_run") == run), files="count(*)", row_count="sum(row_count)")
+        self.lake.log(f"{self.name}_runs", labelled(figures, load_run=run))
+        return figures.first().files
+
+    def rows(self) -> DataFrame:
+        return self.lake.read(self.name)
+
+
+def _with_file(rows: DataFrame) -> DataFrame:
+    fields = "_metadata.file_path AS path, _metadata.file_size AS bytes, _metadata.file_modification_time AS file_time"
+    return rows.withColumn("_file", F.expr(f"struct({fields})"))

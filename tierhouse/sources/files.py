@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierhouse.functions.columns import any_of, quoted
 from tierhouse.functions.dates import utc_now
 
 FILE_LINEAGE = ("_source_file", "_file_time", "_ingested_at")
 
 # Spark's default formats cut timestamps to milliseconds.
-_MICROSECONDS = {
+MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
@@ -27,7 +28,7 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_WRITE_OPTIONS = {"csv": _CSV_DIALECT | _MICROSECONDS, "json": _MICROSECONDS}
+_WRITE_OPTIONS = {"csv": _CSV_DIALECT | MICROSECONDS, "json": MICROSECONDS}
 
 
 def write_files(
@@ -49,6 +50,9 @@ class Feed:
 
     A batch read infers the schema if there is none. `options` go to Spark's reader: `dateFormat`, `nullValue`,
     `maxFilesPerTrigger` and so on.
+
+    Spark can split a large CSV file among tasks only if each record is one line. Declare `line_breaks` for a feed
+    whose quoted values may hold them. Otherwise a line that is no whole record stops the read instead of being lost.
     """
 
     spark: SparkSession
@@ -56,11 +60,11 @@ class Feed:
     schema: StructType | str | None
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    line_breaks: bool = False
 
-    def read(self, files: Sequence[str] | None = None) -> DataFrame:
-        """All files, or only `files`."""
+    def read(self) -> DataFrame:
         options = self._options() | ({} if self.schema else {"inferSchema": "true"})
-        return self.spark.read.load(list(files or [self.path]), self.file_format, self.schema, **options)
+        return self.spark.read.load(self.path, self.file_format, self.schema, **options)
 
     def stream(self) -> DataFrame:
         return self.spark.readStream.load(self.path, self.file_format, self.schema, **self._options())
@@ -73,9 +77,16 @@ class Feed:
     def _options(self) -> dict[str, str]:
         if self.file_format != "csv":
             return dict(self.options)
+        records = {"multiLine": "true"} if self.line_breaks else {"mode": "FAILFAST", "columnPruning": "false"}
         # With Spark's default null token, which is empty, a quoted empty text is read as null too. With a token that
         # cannot occur, only a field with nothing in it is.
-        return {**_CSV_DIALECT, "multiLine": "true", "nullValue": uuid.uuid4().hex, **self.options}
+        return {**_CSV_DIALECT, **records, "nullValue": uuid.uuid4().hex, **self.options}
+
+
+def has_line_breaks(rows: DataFrame) -> bool:
+    """Whether any text in `rows` would span several lines of a CSV file."""
+    texts = [quoted(name) for name, kind in rows.dtypes if kind == "string"]
+    return not rows.where(any_of(F.col(name).contains(end) for name in texts for end in "\r\n")).isEmpty()
 
 
 def with_file_lineage(rows: DataFrame) -> DataFrame:

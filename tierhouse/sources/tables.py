@@ -52,6 +52,17 @@ SCHEMAS = {
         country string, age_group string, change_type string, commit_ts timestamp_ntz""",
     "media_titles": """
         content_id string, title string, genre string, content_type string, duration_min int, release_year int""",
+    "outreach_outcomes": """
+        outcome_id bigint, user_id string, intervention_type string, intervention_result string,
+        intervention_ts timestamp_ntz, outcome_ts timestamp_ntz, retained_after_intervention boolean,
+        ingest_ts timestamp_ntz""",
+    "store_sales": """
+        sale_id bigint, store_id string, shopper_id string, sku string, sale_ts timestamp_ntz, quantity int,
+        unit_price decimal(10,2), total_amount decimal(18,2), payment_method string, loyalty_tier string, status string,
+        ingest_ts timestamp_ntz""",
+    "subscriptions": """
+        subscription_id bigint, subscriber_id string, plan_type string, start_date date, end_date date,
+        monthly_fee decimal(10,2), updated_ts timestamp_ntz""",
     "region": "r_regionkey int, r_name string",
     "nation": "n_nationkey int, n_name string, n_regionkey int",
     "customer": "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string",

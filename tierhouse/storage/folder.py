@@ -1,4 +1,4 @@
-"""Small text files on whatever file system Spark is configured for."""
+"""Small text files and subfolders on whatever file system Spark is configured for."""
 
 import uuid
 from collections.abc import Iterable
@@ -13,6 +13,7 @@ class Folder:
         self.path = path
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_subfolders: set[str] = set()
 
     def _child(self, name: str):
         return self._hadoop_path(self.path, name)
@@ -45,3 +46,13 @@ class Folder:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
+
+    def new_subfolder(self, prefix: str) -> str:
+        """A name that nobody has used yet, for Spark to write to."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._own_subfolders.add(name)
+        return name
+
+    def remove_if_own(self, name: str) -> bool:
+        """Delete a subfolder, but only one that this very object has named. Returns whether it did."""
+        return name in self._own_subfolders and self._files.delete(self._child(name), True)

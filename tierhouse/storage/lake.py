@@ -13,11 +13,16 @@ from tierhouse.storage.table import Table
 
 
 class Lake:
-    """Running a job again with the same root continues where the last run stopped."""
+    """Running a job again with the same root continues where the last run stopped.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Streams into the lake take what has arrived and stop. With an interval such as "30 seconds" in `every`, they keep
+    running instead, and look for new files that often until they are stopped.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, every: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.every = every
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
@@ -34,9 +39,11 @@ class Lake:
         """A table as it stands, whether it is versioned or written by Spark's streaming file sink."""
         return self.spark.read.parquet(self.path(name)) if self._is_file_sink(name) else self.table(name).read()
 
-    def publish(self, name: str, rows: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
+    def publish(
+        self, name: str, rows: DataFrame, cluster_by: Sequence[str] = (), partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Replace a table and return it as stored, so that later steps read files instead of recomputing it."""
-        return self.table(name).overwrite(arrange(rows, cluster_by))
+        return self.table(name).overwrite(arrange(rows, [*partition_by, *cluster_by]), partition_by=partition_by)
 
     def publish_all(self, **tables: DataFrame) -> list[DataFrame]:
         """Publish tables that do not depend on each other at the same time; returns them in the order given."""
@@ -59,6 +66,6 @@ class Lake:
         return folder.has("_spark_metadata") and bool(folder.names("[^_]*"))
 
 
-def published(name: str, rows: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
+def published(name: str, rows: DataFrame) -> DataFrame:
     """`rows` written as the only table of a scratch lake, and read back."""
-    return Lake.scratch(rows.sparkSession).publish(name, rows, cluster_by)
+    return Lake.scratch(rows.sparkSession).publish(name, rows)

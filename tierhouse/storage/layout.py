@@ -8,22 +8,49 @@ from contextlib import redirect_stdout
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import holds
+from tierhouse.functions.columns import quoted
 
 
-def arrange(rows: DataFrame, cluster_by: Sequence[str] = (), files: int | None = None) -> DataFrame:
-    """Put rows that are close in `cluster_by` into the same file, which makes Parquet's min/max statistics sharp.
+def arrange(rows: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
+    """Bring rows with the same first column of `cluster_by` together and sort them by all, in a single pass.
 
-    The partition that a row comes from is the last range key, so a value that holds a large share of the table is
-    spread over as many files as it needs. Without `files`, Spark sizes the files.
+    Spark sizes the files, and spreads a value that holds a large share of the table over as many as it needs.
+    """
+    return rows.hint("rebalance", cluster_by[0]).sortWithinPartitions(*cluster_by) if cluster_by else rows
+
+
+def in_ranges(stored: DataFrame, cluster_by: Sequence[str] = (), files: int | None = None) -> DataFrame:
+    """Give each file a range of `cluster_by` of its own, which makes Parquet's min/max statistics sharp.
+
+    Spark samples the rows first, so they should be a stored table. The partition that a row comes from is the last
+    range key, so a dominant value is spread over as many files as it needs. Without `files`, Spark sizes the files.
     """
     if not cluster_by:
-        return rows.repartition(files) if files else rows
+        return stored.repartition(files) if files else stored
     range_key = [*cluster_by, F.spark_partition_id()]
-    ranged = rows.repartitionByRange(files, *range_key) if files else rows.repartitionByRange(*range_key)
+    ranged = stored.repartitionByRange(files, *range_key) if files else stored.repartitionByRange(*range_key)
     return ranged.sortWithinPartitions(*cluster_by)
 
 
+def among(rows: DataFrame, name: str) -> Column:
+    """A filter for the values, null included, that `rows` has in a column of days or bucket numbers.
+
+    The values become literals, so Spark skips the partitions and the Parquet row groups that hold none of them.
+    """
+    kind, value = rows.schema[name].dataType.simpleString(), quoted(name)
+    texts = [text for (text,) in rows.select(value).distinct().select(F.col(value).cast("string")).collect()]
+    literals = ", ".join(f"CAST('{text}' AS {kind})" for text in sorted(filter(None, texts)))
+    listed = f"{value} IN ({literals})" if literals else "false"
+    return F.expr(f"{listed} OR {value} IS NULL" if None in texts else listed)
+
+
+def in_range_of(rows: DataFrame, name: str) -> Column:
+    """A filter for nulls and the range of `rows` in a column. It skips old loads if the column grows with time."""
+    lowest, highest = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
+    low, high = (F.lit(text).cast(rows.schema[name].dataType) for text in (lowest, highest))
+    return F.col(name).between(low, high) | F.col(name).isNull()
+
+
 def file_statistics(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per file of a stored table: its rows, and the minimum, maximum and null count of each of `columns`."""
     measures = [F.count("*").alias("row_count")]
@@ -36,17 +63,6 @@ def file_statistics(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stored.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(*measures)
 
 
-def read_range(stored: DataFrame, statistics: DataFrame, name: str, start: Column, end: Column) -> DataFrame:
-    """The rows from `start` up to `end` in the column `name`, skipping files that `file_statistics` rule out.
-
-    Spark skips data by itself on dates, numbers and texts. On timestamps without a zone it does not, although the
-    plan lists such a filter as pushed. Files that are newer than the statistics are always read.
-    """
-    overlaps = holds((F.col(f"{name}_max") >= start) & (F.col(f"{name}_min") < end))
-    ruled_out = [file_name for (file_name,) in statistics.where(~overlaps).select("file_name").collect()]
-    return stored.where(~F.col("_metadata.file_name").isin(ruled_out) & (F.col(name) >= start) & (F.col(name) < end))
-
-
 def plan_text(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain(mode)
@@ -56,3 +72,8 @@ def plan_text(rows: DataFrame, mode: str = "formatted") -> str:
 def pushed_filters(rows: DataFrame) -> list[str]:
     """For each file scan in the plan that is handed filters, those filters."""
     return re.findall(r"PushedFilters: \[(.+)\]", plan_text(rows))
+
+
+def partition_filters(rows: DataFrame) -> list[str]:
+    """For each file scan in the plan that skips whole partitions, the filters by which it does."""
+    return re.findall(r"PartitionFilters: \[(.+)\]", plan_text(rows))

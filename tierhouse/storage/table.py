@@ -1,45 +1,37 @@
-"""A Parquet table whose changes are atomic.
+"""A Parquet table that is written one folder at a time.
 
-Spark writes each change into a new folder. A small JSON file per version then lists the folders and files that
-make up the table, and readers follow the newest list. A write that fails or is interrupted is never listed, and
-nothing is ever deleted, so old versions stay readable.
+Spark writes each load into a new folder. A small JSON file per version then lists the folders that make up the table,
+and readers follow the newest list. A write that fails or is interrupted is never listed, and old versions stay
+readable. An update does not touch stored files: it adds a folder of changed rows, which `changes.current_rows` applies
+on reading and `compact` folds in.
 
-Any number of threads of one application may write to a table; separate applications must take turns.
+Threads of one application may append to a table at the same time. All other writers must take turns.
 """
 
 import json
 import threading
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
-from posixpath import basename, dirname
+from itertools import groupby
+from posixpath import dirname
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierhouse.functions.columns import Expr, holds
-from tierhouse.operators.joins import matching
-from tierhouse.operators.schema import conform, empty_frame
+from tierhouse.functions.columns import Expr, quoted
+from tierhouse.operators.schema import conform, empty_frame, union_all
+from tierhouse.storage.changes import CHANGE, REMOVED, current_rows
 from tierhouse.storage.folder import Folder
-from tierhouse.storage.layout import arrange
+from tierhouse.storage.layout import in_ranges
 
-Change = Callable[[DataFrame], DataFrame]
 Check = Callable[[DataFrame], None]
-FileChoice = Callable[[DataFrame, set[str]], set[str]]
-
-# Rewriting this many files is quicker than finding out which of them a merge touches.
-_FEW_FILES = 8
 
 _COMMIT_LOCK = threading.Lock()
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer changed the table while a rewrite was being prepared; run the rewrite again."""
-
-
 class Batch(NamedTuple):
     """Names one delivery of one writer. A table ignores a batch that it has already taken."""
 
@@ -52,6 +44,7 @@ class Version:
     """One published state of a table. Number 0 is the state before the first write.
 
     The table's own `paths` are relative to it, so it can be moved. Those that a clone shares are absolute.
+    If it has `keys`, the folders from the position `first_change` on hold changes.
     """
 
     number: int = 0
@@ -60,6 +53,13 @@ class Version:
     schema: dict = field(default_factory=dict)
     paths: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
+    partition_by: list[str] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
+    order_by: list[str] = field(default_factory=list)
+    first_change: int = 1
+
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
 
 
 class Table:
@@ -86,10 +86,10 @@ class Table:
 
     def version_at(self, moment: datetime) -> int:
         """The number of the newest version stamped at or before `moment`, a UTC time without a zone."""
-        numbers = [version.number for version in self.versions() if datetime.fromisoformat(version.stamp) <= moment]
-        if not numbers:
-            raise LookupError(f"{self.path} has no version as of {moment}")
-        return max(numbers)
+        for version in map(self._load, reversed(self._log.names("*.json"))):
+            if datetime.fromisoformat(version.stamp) <= moment:
+                return version.number
+        raise LookupError(f"{self.path} has no version as of {moment}")
 
     def exists(self) -> bool:
         return self.latest().number > 0
@@ -102,20 +102,37 @@ class Table:
         chosen = self.latest() if version is None else self._load(_log_name(version))
         if not chosen.number:
             raise LookupError(f"{self.path} has not been written yet")
-        return self._scan(StructType.fromJson(chosen.schema), chosen.paths)
-
-    def create(self, schema: StructType | str) -> "Table":
+        if not chosen.keys:
+            return self._scan(chosen.columns(), chosen.paths, chosen.partition_by)
+        marked = chosen.columns().add(CHANGE, "long").add(REMOVED, "boolean")
+        loaded, changed = chosen.paths[: chosen.first_change], chosen.paths[chosen.first_change :]
+        changes = self._scan(marked, changed, chosen.partition_by) if changed else None
+        return current_rows(self._scan(marked, loaded, chosen.partition_by), changes, chosen.keys, chosen.order_by)
+
+    def written_since(self, version: int = 0) -> DataFrame:
+        """The rows of the folders that `version` did not have yet, as they were written, superseded ones included."""
+        newest, known = self.latest(), set(self._load(_log_name(version)).paths if version else ())
+        return self._scan(newest.columns(), [path for path in newest.paths if path not in known], newest.partition_by)
+
+    def create(self, schema: StructType | str, partition_by: Sequence[str] = ()) -> "Table":
         """Start the table empty, unless it exists."""
         if not self.exists():
             fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._commit("create", fields, lambda current: current.paths)
+            self._commit("create", fields, [], partition_by=list(partition_by))
         return self
 
-    def overwrite(self, rows: DataFrame, *, check: Check | None = None, stamp: datetime | None = None) -> DataFrame:
+    def overwrite(
+        self,
+        rows: DataFrame,
+        *,
+        partition_by: Sequence[str] = (),
+        check: Check | None = None,
+        stamp: datetime | None = None,
+    ) -> DataFrame:
         """Replace the content and return it as stored. `check` sees the staged files and may raise to reject them."""
-        staged = self._stage(rows, check)
-        self._commit("overwrite", rows.schema, lambda _: [staged], stamp=stamp)
-        return self._scan(rows.schema, [staged])
+        fresh = {"paths": [], "partition_by": list(partition_by), "keys": [], "order_by": []}
+        self._commit("overwrite", rows.schema, [self._stage(rows, partition_by, check)], stamp=stamp, **fresh)
+        return self.read()
 
     def append(
         self, rows: DataFrame, *, batch: Batch | None = None, check: Check | None = None, add_columns: bool = False
@@ -123,44 +140,58 @@ class Table:
         """Add rows, matching columns by name. Missing columns are null; unknown ones need `add_columns`."""
         if self.has_taken(batch):
             return
-        if self.exists():
-            known = StructType.fromJson(self.latest().schema)
+        current = self.latest()
+        if current.keys:
+            raise ValueError(f"{self.path} is changed by its keys {current.keys}")
+        if current.number:
+            known = current.columns()
             unknown = [column for column in rows.schema if column.name not in known.names]
             if unknown and not add_columns:
                 raise ValueError(f"{self.path} has no columns {[column.name for column in unknown]}")
             rows = conform(rows, StructType(known.fields + unknown))
-        staged = self._stage(rows, check)
-        self._commit("append", rows.schema, lambda current: [*current.paths, staged], batch=batch)
+        self._commit("append", rows.schema, [self._stage(rows, current.partition_by, check)], batch=batch)
 
-    def rewrite_keys(self, keys: DataFrame, change: Change, *, batch: Batch | None = None) -> None:
-        """Pass the stored rows that have one of `keys` through `change`, and store its result in their place.
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        *,
+        order_by: Sequence[str] = (),
+        removed: DataFrame | None = None,
+        batch: Batch | None = None,
+    ) -> None:
+        """Let `rows` replace all stored rows with their `keys`, null being a value. Nothing stored is read.
 
-        Only files that hold such a row are rewritten, so the cost of writing follows the size of the change and
-        not that of the table. `change` is given all rows of those files and must return the others as they are.
+        The keys in `removed`, and those of rows with a true column `_removed`, just lose their stored rows. With
+        `order_by`, `rows` must have one row per key, which replaces the stored one unless it is lower in that order.
         """
-
-        def holding_keys(stored: DataFrame, files: set[str]) -> set[str]:
-            return files if len(files) <= _FEW_FILES else _file_names(matching(_located(stored), keys, keys.columns))
-
-        self._rewrite("merge", holding_keys, change, batch)
-
-    def replace_where(self, condition: Expr, rows: DataFrame, *, cluster_by: Sequence[str] = ()) -> None:
-        """Swap the stored rows that meet `condition` for those of `rows` that meet it."""
-
-        def change(stored: DataFrame) -> DataFrame:
-            return arrange(stored.where(~holds(condition)).unionByName(rows.where(condition)), cluster_by)
-
-        if self.exists():
-            self._rewrite("replace", lambda stored, _: _file_names(_located(stored).where(condition)), change, None)
-        else:
-            self.overwrite(arrange(rows.where(condition), cluster_by))
+        if self.has_taken(batch):
+            return
+        current, keyed = self.create(rows.schema).latest(), {"keys": list(keys), "order_by": list(order_by)}
+        if current.keys and replace(current, **keyed) != current:
+            raise ValueError(f"{self.path} is changed by its keys {current.keys} in the order {current.order_by}")
+        change = conform(rows, current.columns().add(REMOVED, "boolean"))
+        if removed is not None:
+            change = change.union(conform(removed.select(*keys, F.lit(True).alias(REMOVED)), change.schema))
+        staged = self._stage(change.withColumn(CHANGE, F.lit(current.number + 1).cast("long")), current.partition_by)
+        first_change = current.first_change if current.keys else max(len(current.paths), 1)
+        self._commit("upsert", current.columns(), [staged], batch=batch, first_change=first_change, **keyed)
+
+    def replace_days(self, day: str, condition: Expr, rows: DataFrame) -> None:
+        """Swap the days that meet `condition`, which is on the column `day`, for the same days of `rows`."""
+        stored_days = self.read().where(condition).select(day).distinct() if self.exists() else None
+        self.upsert(rows.where(condition), [day], removed=stored_days)
 
     def compact(self, files: int | None = None, cluster_by: Sequence[str] = ()) -> DataFrame:
-        """Rewrite the same rows into well-sized files."""
-        base = self.latest()
-        rows = self.read(base.number)
-        rows = arrange(rows, cluster_by, files) if files or cluster_by else rows.hint("rebalance")
-        self._commit("compact", rows.schema, _on_top_of(base, [self._stage(rows)]))
+        """Rewrite the current rows into one folder of well-sized files, which leaves no changes to apply on reading."""
+        current = self.latest()
+        rows = self.read(current.number)
+        if files or cluster_by:
+            rows = in_ranges(rows, [*current.partition_by, *cluster_by], files)
+        else:
+            rows = rows.hint("rebalance", *current.partition_by)
+        staged = self._stage(rows, current.partition_by)
+        self._commit("compact", rows.schema, [staged], only_after=current, paths=[], first_change=1)
         return self.read()
 
     def clone(self, path: str) -> "Table":
@@ -171,48 +202,55 @@ class Table:
         clone._save(replace(version, operation="clone", paths=self._folder.absolute(version.paths)))
         return clone
 
-    def _rewrite(self, operation: str, affected: FileChoice, change: Change, batch: Batch | None) -> None:
-        if self.has_taken(batch):
-            return
-        base = self.latest()
-        stored = self.read(base.number)
-        files = _files_by_name(base, stored)
-        touched = affected(stored, set(files)) if files else set()
-        changed = change(self._scan(stored.schema, [files[name] for name in sorted(touched)]))
-        kept = [path for name, path in files.items() if name not in touched]
-        staged = self._stage(conform(changed, stored.schema))
-        self._commit(operation, stored.schema, _on_top_of(base, [*kept, staged]), batch=batch)
-
-    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    def discard_superseded(self) -> list[str]:
+        """Delete the folders that this object has written and the table no longer uses. Their versions are lost.
+
+        Unused folders of other writers and earlier runs are never deleted, but returned for their owner to remove.
+        """
+        unused = {f"data/{name}" for name in self._folder.names("data/*")}.difference(self.latest().paths)
+        return self._folder.absolute(sorted(path for path in unused if not self._folder.remove_if_own(path)))
+
+    def _scan(self, schema: StructType, paths: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
         if not paths:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*self._folder.absolute(paths))
-
-    def _stage(self, rows: DataFrame, check: Check | None = None) -> str:
-        path = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{path}")
+        if not partition_by:
+            return self.spark.read.schema(schema).parquet(*self._folder.absolute(paths))
+        # The folders are named like partitions themselves, which lets Spark find the real ones below several of them.
+        parents = groupby(self._folder.absolute(paths), dirname)
+        scans = [self.spark.read.schema(schema).option("basePath", parent).parquet(*own) for parent, own in parents]
+        return union_all(scans).select(*map(quoted, schema.names))
+
+    def _stage(self, rows: DataFrame, partition_by: Sequence[str], check: Check | None = None) -> str:
+        path = self._folder.new_subfolder("data/_load=x")
+        rows.write.parquet(f"{self.path}/{path}", partitionBy=list(partition_by) or None)
         if check:
-            check(self._scan(rows.schema, [path]))
+            check(self._scan(rows.schema, [path], partition_by))
         return path
 
     def _commit(
         self,
         operation: str,
         schema: StructType,
-        paths: Callable[[Version], list[str]],
+        added: list[str],
         *,
         batch: Batch | None = None,
         stamp: datetime | None = None,
+        only_after: Version | None = None,
+        **changed: list[str] | int,
     ) -> None:
+        """Publish the newest version with the `changed` fields, and with the folders `added` to its paths."""
         with _COMMIT_LOCK:
-            current = self.latest()
+            current = replace(self.latest(), **changed)
+            if only_after and only_after.number != current.number:
+                raise RuntimeError(f"{self.path} was written to during the {operation}; run that again")
             self._save(
-                Version(
+                replace(
+                    current,
                     number=current.number + 1,
                     stamp=(stamp or datetime.now(UTC).replace(tzinfo=None)).isoformat(),
                     operation=operation,
                     schema=schema.toNullable().jsonValue(),
-                    paths=paths(current),
+                    paths=current.paths + added,
                     last_batches=current.last_batches | ({batch.writer: batch.number} if batch else {}),
                 )
             )
@@ -225,29 +263,5 @@ class Table:
         self._newest_seen = version
 
 
-def _files_by_name(version: Version, stored: DataFrame) -> dict[str, str]:
-    """The path of each file of a version. Spark gives the files of every write unique names."""
-    folders = {dirname(path) if path.endswith(".parquet") else path for path in version.paths}
-    by_name = {basename(folder): folder for folder in folders}
-    return {basename(file): f"{by_name[basename(dirname(file))]}/{basename(file)}" for file in stored.inputFiles()}
-
-
-def _located(stored: DataFrame) -> DataFrame:
-    return stored.withColumn("_file_name", F.col("_metadata.file_name"))
-
-
-def _file_names(located: DataFrame) -> set[str]:
-    return {name for (name,) in located.select("_file_name").distinct().collect()}
-
-
 def _log_name(number: int) -> str:
     return f"{number:010d}.json"
-
-
-def _on_top_of(base: Version, paths: list[str]) -> Callable[[Version], list[str]]:
-    def unless_changed(current: Version) -> list[str]:
-        if current.number != base.number:
-            raise ConcurrentWriteError(f"prepared against version {base.number}, but found {current.number}")
-        return paths
-
-    return unless_changed

@@ -5,17 +5,18 @@ one key arrive out of order.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tierhouse.functions.columns import holds
 from tierhouse.functions.dates import epoch_micros
 from tierhouse.session import scratch_path
-from tierhouse.sources.files import Feed
+from tierhouse.sources.files import Feed, has_line_breaks
 
 Result = TypeVar("Result")
 
@@ -29,13 +30,25 @@ def replay(
     file_format: str = "parquet",
 ) -> Result:
     """Land `rows` in several deliveries and run `job` after each, so that it restarts; returns its last result."""
-    feed = Feed(rows.sparkSession, scratch_path(rows.sparkSession, "landing"), rows.schema, file_format)
-    delivery = _by_time(rows, in_order_of, deliveries) if in_order_of else F.pmod(F.xxhash64(*rows.columns), deliveries)
-    for number in range(deliveries):
-        result = job(feed.land(rows.where(delivery == number) if deliveries > 1 else rows))
+    for feed in _deliveries(rows, deliveries, in_order_of, file_format):
+        result = job(feed)
     return result
 
 
+def replay_live(rows: DataFrame, start: Callable[[Feed], StreamingQuery], deliveries: int = 3) -> None:
+    """Start one stream, land each delivery once it has applied the one before, and stop it after the last."""
+    query = None
+    try:
+        for feed in _deliveries(rows, deliveries, None, "parquet"):
+            query = query or start(feed)
+            # The first wait can be ended by a look for files that began before the delivery was complete.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        if query:
+            query.stop()
+
+
 def in_batches(rows: DataFrame, batches: int = 2) -> Feed:
     """Land `rows` as a feed that one run of a stream takes in up to `batches` micro-batches."""
     feed = replay(rows, lambda landed: landed, batches)
@@ -43,6 +56,14 @@ def in_batches(rows: DataFrame, batches: int = 2) -> Feed:
     return replace(feed, options={"maxFilesPerTrigger": str(files_per_batch)})
 
 
+def _deliveries(rows: DataFrame, deliveries: int, in_order_of: str | None, file_format: str) -> Iterator[Feed]:
+    folder, line_breaks = scratch_path(rows.sparkSession, "landing"), file_format == "csv" and has_line_breaks(rows)
+    feed = Feed(rows.sparkSession, folder, rows.schema, file_format, line_breaks=line_breaks)
+    delivery = _by_time(rows, in_order_of, deliveries) if in_order_of else F.pmod(F.xxhash64(*rows.columns), deliveries)
+    for number in range(deliveries):
+        yield feed.land(rows.where(delivery == number) if deliveries > 1 else rows)
+
+
 def _by_time(rows: DataFrame, time: str, deliveries: int) -> Column:
     micros = epoch_micros(time)
     shares = [number / deliveries for number in range(1, deliveries)]

@@ -1,7 +1,7 @@
 """Running streaming queries against a lake.
 
-By default a query processes what has arrived and stops, which suits scheduled jobs. Its checkpoint lies in the lake
-under the query's name, so the next run picks up exactly where this one ended.
+A query processes what has arrived and stops, which suits scheduled jobs, unless the lake sets an interval. Its
+checkpoint lies in the lake under the query's name, so the next run picks up exactly where this one ended.
 """
 
 import logging
@@ -9,14 +9,17 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tierhouse.session import temporary_scratch
 from tierhouse.sources.files import Feed
 from tierhouse.storage.lake import Lake
 from tierhouse.storage.table import Batch
 
 log = logging.getLogger(__name__)
 
+DEFAULT_INTERVAL = "30 seconds"
+
 BatchHandler = Callable[[DataFrame, Batch], None]
 
 
@@ -28,13 +31,15 @@ class Progress(NamedTuple):
     rows_per_second: float
 
 
-def run_query(writer: DataStreamWriter, lake: Lake, name: str, every: str | None = None) -> list[Progress]:
-    """Process what is available and report on the last batches.
+def start_query(writer: DataStreamWriter, lake: Lake, name: str) -> StreamingQuery:
+    """Start a query, or resume it from its checkpoint, and return at once."""
+    writer = writer.trigger(processingTime=lake.every) if lake.every else writer.trigger(availableNow=True)
+    return writer.option("checkpointLocation", lake.path(f"_checkpoints/{name}")).start()
 
-    With an interval such as "30 seconds" in `every`, keep looking for new input until the query is stopped.
-    """
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", lake.path(f"_checkpoints/{name}")).start()
+
+def run_query(writer: DataStreamWriter, lake: Lake, name: str) -> list[Progress]:
+    """Run a query until it ends or is stopped, and report on its last batches."""
+    query = start_query(writer, lake, name)
     try:
         query.awaitTermination()
     finally:
@@ -45,10 +50,8 @@ def run_query(writer: DataStreamWriter, lake: Lake, name: str, every: str | None
     return batches
 
 
-def for_each_batch(
-    stream: DataFrame, lake: Lake, name: str, handle: BatchHandler, every: str | None = None, mode: str = "append"
-) -> list[Progress]:
-    """Call `handle` on each micro-batch.
+def batch_writer(stream: DataFrame, name: str, handle: BatchHandler, mode: str = "append") -> DataStreamWriter:
+    """A writer that calls `handle` on each micro-batch, and then removes the intermediate results that it left.
 
     Spark repeats the last batch after a failure. A handler that passes its `Batch` on to each table write has
     every one of them take effect exactly once.
@@ -56,10 +59,18 @@ def for_each_batch(
 
     def handle_batch(rows: DataFrame, number: int) -> None:
         # Batch numbers start again with a new checkpoint, and so does the query id.
-        query_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, Batch(f"{name}/{query_id}", number))
+        query_id = stream.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with temporary_scratch():
+            handle(rows, Batch(f"{name}/{query_id}", number))
 
-    return run_query(stream.writeStream.outputMode(mode).foreachBatch(handle_batch), lake, name, every)
+    return stream.writeStream.outputMode(mode).foreachBatch(handle_batch)
+
+
+def for_each_batch(
+    stream: DataFrame, lake: Lake, name: str, handle: BatchHandler, mode: str = "append"
+) -> list[Progress]:
+    """Run a `batch_writer` as the query `name`."""
+    return run_query(batch_writer(stream, name, handle, mode), lake, name)
 
 
 def append_to_folder(stream: DataFrame, lake: Lake, name: str, partition_by: Sequence[str] = ()) -> Feed:

@@ -9,21 +9,27 @@ from pyspark.sql.types import StructType
 
 from tierhouse.operators.cdc import ChangeFeed
 from tierhouse.operators.dedup import keep_latest
-from tierhouse.operators.joins import matching, not_matching
+from tierhouse.operators.joins import matching
 from tierhouse.operators.schema import empty_frame
-from tierhouse.session import in_parallel
+from tierhouse.session import in_parallel, materialize
 from tierhouse.storage.lake import Lake
+from tierhouse.storage.layout import among, arrange
 from tierhouse.storage.table import Batch, Table
 from tierhouse.streaming.runner import for_each_batch
 
+KEY_BUCKETS = 32
+
+_BUCKET = "_bucket"
+
 
 def upsert_latest(
     table: Table, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], batch: Batch | None = None
 ) -> None:
-    """Keep the row that is greatest in `order_by` for each key, whether it is stored already or among `rows`."""
-    table.create(rows.schema).rewrite_keys(
-        rows.select(*keys), lambda stored: keep_latest(stored.unionByName(rows), keys, order_by), batch=batch
-    )
+    """Keep the row that is greatest in `order_by` for each key, whether it is stored already or among `rows`.
+
+    Only the reduced `rows` are written, and nothing stored is read, so the cost does not grow with the table.
+    """
+    table.upsert(keep_latest(rows, keys, order_by), keys, order_by=order_by, batch=batch)
 
 
 def upsert_stream(stream: DataFrame, lake: Lake, name: str, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -41,37 +47,42 @@ def apply_changes(stream: DataFrame, lake: Lake, name: str, changes: ChangeFeed)
     return changes.live(upsert_stream(stream, lake, name, changes.keys, [changes.sequence, *changes.arrival]))
 
 
+def input_log(lake: Lake, name: str) -> Table:
+    """Every row that `derive_per_key` has taken in for the table `name`."""
+    return lake.table(f"{name}_input")
+
+
 def derive_per_key(
-    stream: DataFrame, lake: Lake, name: str, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame]
+    stream: DataFrame,
+    lake: Lake,
+    name: str,
+    keys: Sequence[str],
+    derive: Callable[[DataFrame], DataFrame],
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Maintain `derive(all rows so far)`, for a function that treats each key on its own.
 
-    Input is logged in the table `<name>_input`, and each batch derives anew only the keys that it touches. Nothing
-    is held in executor memory between batches, and a row is taken into account however late it is. If the first key
-    is a date, only the part of the log that covers the batch's dates is read.
+    Input is logged, and each batch derives and writes anew only the keys that it touches. Nothing is held in executor
+    memory between batches, and a row is taken into account however late it is. The log is partitioned by `bucket`, a
+    date or a number that follows from the keys, by default from their hash. A batch reads only its own buckets.
     """
-    log, table = lake.table(f"{name}_input"), lake.table(name)
+    bucketed = stream.withColumn(_BUCKET, F.pmod(F.xxhash64(*keys), KEY_BUCKETS) if bucket is None else bucket)
+    log, table = input_log(lake, name).create(bucketed.schema, [_BUCKET]), lake.table(name)
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        log.append(rows, batch=batch)
-        if not table.exists():
-            table.append(derive(log.read()), batch=batch)
+        if table.has_taken(batch):
             return
-        touched = rows.select(*keys)
-        fresh = derive(matching(log.read().where(_in_range_of(touched, keys[0])), touched, keys))
-        table.rewrite_keys(touched, lambda stored: not_matching(stored, touched, keys).unionByName(fresh), batch=batch)
+        log.append(arrange(rows, [_BUCKET, *keys]), batch=batch)
+        if table.exists():
+            touched = materialize(matching(log.read().where(among(rows, _BUCKET)), rows, keys).drop(_BUCKET), "touched")
+            table.upsert(derive(touched), keys, removed=rows.select(*keys).distinct(), batch=batch)
+        else:
+            table.upsert(derive(log.read().drop(_BUCKET)), keys, batch=batch)
 
-    for_each_batch(stream, lake, name, update)
+    for_each_batch(bucketed, lake, name, update)
     return table.read() if table.exists() else derive(empty_frame(lake.spark, stream.schema))
 
 
-def _in_range_of(rows: DataFrame, name: str) -> Column:
-    """A filter that lets a scan skip files whose values of a column, such as a date, lie outside those of `rows`."""
-    lowest, highest = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
-    low, high = (F.lit(text).cast(rows.schema[name].dataType) for text in (lowest, highest))
-    return F.col(name).between(low, high) | F.col(name).isNull()
-
-
 def append_updates(stream: DataFrame, lake: Lake, name: str) -> DataFrame:
     """Append the rows that a stateful stream emits in update mode to a table, exactly once."""
     table = lake.table(name).create(stream.schema)
