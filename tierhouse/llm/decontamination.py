@@ -14,8 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import computed_once
-from tierhouse.llm.frames import broadcast_if_small, unused_name
+from tierhouse.functions.columns import computed_once, unused_name
+from tierhouse.llm.frames import broadcast_if_small
 from tierhouse.operators.joins import join_null_safe, with_group_measures
 from tierhouse.session import materialize
 
@@ -126,6 +126,6 @@ def drop_contaminated(
 
 def _join_leaks(docs: DataFrame, leaks: DataFrame, how: str) -> tuple[DataFrame, list[str]]:
     """Join a table that begins with a document's key, under column names that `docs` does not use."""
-    names = [unused_name(docs, f"_leak_{number}") for number in range(len(leaks.columns))]
+    names = [unused_name(f"_leak_{number}", docs) for number in range(len(leaks.columns))]
     same_row = F.col("doc_id").eqNullSafe(F.col(names[0])) & (F.xxhash64("text") == F.col(names[1]))
     return docs.join(broadcast_if_small(materialize(leaks.toDF(*names), "leaks")), same_row, how), names

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BooleanType, NumericType, StructType
 
-from tierhouse.functions.columns import present, quoted
+from tierhouse.functions.columns import present, quoted, unused_name
 from tierhouse.functions.draws import Draws
 from tierhouse.operators.joins import join_null_safe
 
@@ -24,13 +24,6 @@ def utf8(text: str = "text") -> Column:
     return F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def chunks(texts: pa.Array) -> Iterator[list[bytes]]:
     """Whole texts in runs of about `CHUNK_BYTES`, which bounds the working memory of whatever handles a run."""
     run, size = [], 0
@@ -58,7 +51,7 @@ def annotate(docs: DataFrame, columns: str, describe: Callable[[list[bytes]], It
 
     # Spark would copy a deterministic function into a later filter on its result, and so run it twice.
     once = F.arrow_udf(describe_texts, fields).asNondeterministic()
-    packed = unused_name(docs, "_described")
+    packed = unused_name("_described", docs)
     unpacked = {name: F.col(packed)[name] for name in fields.names}
     return docs.withColumn(packed, once(utf8())).withColumns(unpacked).drop(packed)
 

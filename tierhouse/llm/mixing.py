@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.columns import Expr, column
+from tierhouse.functions.columns import Expr, column, unused_name
 from tierhouse.functions.draws import Draws
-from tierhouse.llm.frames import look_up_skewed, unused_name
+from tierhouse.llm.frames import look_up_skewed
 from tierhouse.operators.windows import number_rows
 from tierhouse.session import materialize
 
@@ -65,7 +65,7 @@ def mix_sources(docs: DataFrame, plan: DataFrame, seed: int = 42) -> DataFrame:
     or with none, share one draw. Null is a source like any other. Empty, null and long texts are repeated like the rest
     of their source. No column is added or replaced, and an empty table stays empty.
     """
-    rate, frequency, copy = (unused_name(docs, name) for name in ("_rate", "_n_docs", "_copy"))
+    rate, frequency, copy = (unused_name(name, docs) for name in ("_rate", "_n_docs", "_copy"))
     rates = plan.select("source", F.col("rate").alias(rate), F.col("n_docs").alias(frequency))
     extra = Draws("doc_id", seed=seed).fraction("extra copy") < F.col(rate) - F.floor(rate)
     copies = (F.floor(rate) + extra.cast("int")).cast("int")

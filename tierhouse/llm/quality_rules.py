@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.llm.frames import annotate, unused_name
+from tierhouse.functions.columns import unused_name
+from tierhouse.llm.frames import annotate
 from tierhouse.llm.text_statistics import TextStatistics, statistic_columns
 
 _VERDICT = ("kept", "rejected_by")
@@ -112,6 +113,6 @@ def judge_quality(
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[QualityRule] = PROSE_RULES) -> DataFrame:
     """The rows that `judge_quality` keeps, with exactly the columns that they came with."""
-    aside = {name: unused_name(docs, f"_{name.lower()}") for name in docs.columns if name.lower() in _VERDICT}
+    aside = {name: unused_name(f"_{name.lower()}", docs) for name in docs.columns if name.lower() in _VERDICT}
     kept = judge_quality(docs.withColumnsRenamed(aside), rules).where("kept")
     return kept.drop(*_VERDICT).toDF(*docs.columns)

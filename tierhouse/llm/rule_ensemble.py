@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import all_of
 from tierhouse.llm.frames import labelled_sample
-from tierhouse.llm.logistic import fit_logistic, sigmoid
+from tierhouse.llm.logistic import fit_logistic
 from tierhouse.llm.text_statistics import SHARES, with_statistics
 
 FEATURES = ("n_words", *SHARES)

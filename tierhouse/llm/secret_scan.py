@@ -74,22 +74,24 @@ def _confirmed(text: str, layers: int) -> Iterator[tuple[str, int, int]]:
     for match in _TOKEN.finditer(text):
         if is_signed_token(match[1]):
             yield "signed_token", *match.span(1)
-    for encoded, (start, end) in dict.fromkeys(_candidates(text) if layers else ()):
-        encoded = re.sub(_LINE_BREAK, "", encoded)
-        digits = _HEX.fullmatch(encoded)
-        data = bytes.fromhex(digits[1]) if digits else from_base64(encoded)
-        kind = private_key_kind(data)
-        if not kind and data.isascii():
-            kind = next((inner for inner, _, _ in _confirmed(data.decode(), layers - 1)), None)
-        if kind:
-            yield kind, start, end
-
-
-def _candidates(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
+    if not layers:
+        return
     for match in _ARMOURED.finditer(text):
-        yield match[1], match.span()
+        if kind := _decoded_kind(match[1], layers):
+            yield kind, *match.span()
     for match in _WRAPPED.finditer(text):
-        yield match[0], match.span()
-        yield match[1], match.span(1)
-        for line in _LONG_RUN.finditer(text, *match.span(1)):
-            yield line[0], line.span()
+        # The tightest reading counts: each line on its own, the full lines together, or those with what follows.
+        lines = tuple(line.span() for line in _LONG_RUN.finditer(text, *match.span(1)))
+        for spans in dict.fromkeys([lines, (match.span(1),), (match.span(),)]):
+            found = [(kind, start, end) for start, end in spans if (kind := _decoded_kind(text[start:end], layers))]
+            if found:
+                yield from found
+                break
+
+
+def _decoded_kind(encoded: str, layers: int) -> str | None:
+    encoded = re.sub(_LINE_BREAK, "", encoded)
+    digits = _HEX.fullmatch(encoded)
+    data = bytes.fromhex(digits[1]) if digits else from_base64(encoded)
+    inside = _confirmed(data.decode(), layers - 1) if data.isascii() else ()
+    return private_key_kind(data) or next((kind for kind, _, _ in inside), None)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tierhouse.functions.columns import unused_name
 from tierhouse.llm.components import connected_components
-from tierhouse.llm.frames import annotate, broadcast_if_small, look_up_skewed, unused_name
+from tierhouse.llm.frames import annotate, broadcast_if_small, look_up_skewed
 from tierhouse.llm.vantage_tree import near_links
 from tierhouse.session import materialize
 
@@ -79,7 +80,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     verdicts = groups.groupBy("doc_id").agg(F.expr("any(doc_id <=> component_id) AS stays"), F.count("*").alias("rows"))
-    key = unused_name(docs, "_id")
+    key = unused_name("_id", docs)
     special = materialize(verdicts.where("NOT stays OR rows > 1").select(F.col("doc_id").alias(key), "stays"), "copies")
 
     same_id = F.col("doc_id").eqNullSafe(F.col(key))

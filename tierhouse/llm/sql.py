@@ -6,8 +6,8 @@ WITH texts AS (
     UNION ALL SELECT false, doc_id, text FROM documents),
 worded AS (SELECT is_item, id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words FROM texts),
 shingles AS (
-    SELECT DISTINCT is_item, id,
-        unnest([array_to_string(words[start:start + 4], ' ') FOR start IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    SELECT DISTINCT is_item, id, unnest([
+        array_to_string(words[start:start + 4], ' ') FOR start IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM worded WHERE len(words) > 0),
 items AS (SELECT id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE is_item),
 leaks AS (
