@@ -18,9 +18,9 @@ def best_three(scores):
     return [(rank, key, float(scores[key])) for rank, key in enumerate(ranked, start=1)]
 
 
-@pytest.mark.parametrize("rows_per_task", [300, 100_000])
-def test_word_search_finds_what_scoring_every_pair_finds(spark, rows_per_task):
-    draw = random.Random(4)
+@pytest.mark.parametrize("seed", [4, 5])
+def test_word_search_finds_what_scoring_every_pair_finds(spark, seed):
+    draw = random.Random(seed)
     vocabulary = [f"w{number}" for number in range(150)]
 
     def text():
@@ -43,10 +43,19 @@ def test_word_search_finds_what_scoring_every_pair_finds(spark, rows_per_task):
 
     index = WordIndex.build(frame(spark, "id int, text string", list(enumerate(passages))), ["id"], "text")
     weighed = index.weigh(frame(spark, "q int, text string", list(enumerate(questions))), "q", "text")
-    found = index.search(weighed, "q", rows_per_task=rows_per_task)
+    found = index.search(weighed, "q")
     assert_same(found, frame(spark, "q int, match_rank int, id int, score double", expected))
 
 
+def test_word_search_scores_few_pairs_of_text_with_common_words(spark):
+    ranks = np.random.default_rng(1).zipf(1.2, (3_100, 25))
+    texts = [" ".join(f"w{rank % 5_000}" for rank in row) for row in ranks]
+    assert sum("w1" in text.split() for text in texts) > 3_000
+    index = WordIndex.build(frame(spark, "id int, text string", list(enumerate(texts[:3_000]))), ["id"], "text")
+    weighed = index.weigh(frame(spark, "q int, text string", list(enumerate(texts[3_000:]))), "q", "text")
+    assert 3 * 100 <= index.candidates(weighed, "q", 3).count() < 100 * 3_000 / 30
+
+
 @pytest.mark.parametrize("rows_per_task", [7, 1_000])
 def test_nearest_vectors_equal_those_of_scoring_every_pair(spark, rows_per_task):
     vectors = np.random.default_rng(5).normal(size=(60, 4)).astype(np.float32)

@@ -1,29 +1,38 @@
-"""Exact top-k retrieval by the cosine of TF-IDF word weights.
+"""Exact top-k retrieval by the cosine of TF-IDF word weights, without scoring every pair.
 
-Joining questions to passages on their words would pair each question with nearly every passage, through words such
-as "the". Instead, each task searches an inverted index of its own share of the passages.
+Joining questions to passages on their words would pair each question with nearly every passage, through words such as
+"the". Two bounds avoid that (Anastasiu and Karypis, "L2AP"). The passages in which a question's words weigh most give
+a floor under its k-th best score. And with the words of all texts ordered from rare to common, a pair whose rarest
+shared word is w scores at most the product of the lengths that the two unit vectors have left from w on. Pairs meet
+only on words from which they can still come near the floor. Those words raise it, and only pairs above it are scored.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import named
 from tierhouse.functions.text import word_counts
-from tierhouse.operators.aggregates import overall, summarize
-from tierhouse.operators.sharded_search import Items, Side, best_matches
+from tierhouse.operators.aggregates import overall, summarize, top_per_group
+from tierhouse.operators.joins import look_up
 from tierhouse.session import materialize
 
+# Matches are ranked by their score rounded to six decimals, so that the order of summation cannot matter.
+_SCORE_STEPS = 10**6
+# A word's postings fall into this many bands by their remaining length, and a question joins only the bands it needs.
+_BANDS = 16
+
+_PRODUCT = "sum(asked_weight * weight)"
+
 
 @dataclass(frozen=True)
 class WordIndex:
-    """The stored word counts of a set of passages, and how rare each word is among them."""
+    """The stored unit vectors of a set of passages, one row per word, and how rare each word is among them."""
 
     keys: Sequence[str]
-    counts: DataFrame
+    postings: DataFrame
     vocabulary: DataFrame
 
     @classmethod
@@ -34,39 +43,61 @@ class WordIndex:
         idf = F.ln(overall(counts, "count_if(is_first)") / F.col("_passages"))
         holders = summarize(counts.where("word IS NOT NULL"), ["word"], _passages="count(*)")
         vocabulary = holders.select("word", *named(idf=idf, word_id=F.monotonically_increasing_id()))
-        return cls(keys, counts, materialize(vocabulary.where("idf > 0"), "vocabulary"))
+        vocabulary = materialize(vocabulary.where("idf > 0"), "vocabulary")
+        return cls(keys, materialize(_unit_vectors(_weights(counts, vocabulary, keys), keys), "postings"), vocabulary)
 
     def weigh(self, texts: DataFrame, key: str, text: str) -> DataFrame:
         """The `weight` of each `word` of each text. Words that no passage holds, or every passage, are left out."""
-        return self._weights(texts.select(key, F.inline(word_counts(text))), [key])
-
-    def search(self, weighed: DataFrame, key: str, size: int = 3, *, rows_per_task: int = 250_000) -> DataFrame:
-        """Per question of a stored `weighed` table, its best passages with a score above 0, ranked."""
-
-        def unit_vectors(texts: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            """For each row: its word, the number of its text, and its weight once that text has length 1."""
-            rows, starts = texts
-            owners = np.arange(len(starts)).repeat(np.diff(starts, append=len(rows)))
-            weights = rows["weight"].to_numpy()
-            return rows["word_id"].to_numpy(), owners, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
-
-        def cosines(block: Items, shard: Items) -> Iterator[np.ndarray]:
-            (_, question_starts), (_, passage_starts) = block, shard
-            asked_words, _, asked_weights = unit_vectors(block)
-            words, passages, weights = unit_vectors(shard)
-            by_word = np.argsort(words)
-            words, passages, weights = words[by_word], passages[by_word], weights[by_word]
-            first, end = np.searchsorted(words, asked_words), np.searchsorted(words, asked_words, side="right")
-            for own in np.split(np.arange(len(asked_words)), question_starts[1:]):
-                hits = np.concatenate([np.arange(*span) for span in zip(first[own], end[own])])
-                products = weights[hits] * asked_weights[own].repeat(end[own] - first[own])
-                yield np.bincount(passages[hits], products, minlength=len(passage_starts))
-
-        def side(weights: DataFrame, keys: Sequence[str], stored: DataFrame) -> Side:
-            return Side(weights.drop("word"), keys, 1 + stored.count() // rows_per_task)
-
-        passages = side(self._weights(self.counts, self.keys), self.keys, self.counts)
-        return best_matches(side(weighed, [key], weighed), passages, cosines, size, keep="score > 0")
-
-    def _weights(self, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return counts.join(self.vocabulary, "word").select(*keys, "word", "word_id", *named(weight="times * idf"))
+        return _weights(texts.select(key, F.inline(word_counts(text))), self.vocabulary, [key])
+
+    def search(self, weighed: DataFrame, key: str, size: int = 3) -> DataFrame:
+        """Per question of a stored `weighed` table, its best passages with a score above 0, ranked.
+
+        Ties go to the passage with the smaller keys.
+        """
+        asked = _unit_vectors(weighed, [key]).selectExpr(key, "word_id", "weight AS asked_weight")
+        words = materialize(self.candidates(weighed, key, size), "candidates").join(self.postings, list(self.keys))
+        scores = summarize(words.join(asked, [key, "word_id"]), [key, *self.keys], score=_PRODUCT)
+        best_first = [F.rint(F.col("score") * _SCORE_STEPS).desc(), *map(F.col, self.keys)]
+        ranked = top_per_group(scores, [key], best_first, size, "match_rank")
+        return ranked.select(key, "match_rank", *self.keys, "score")
+
+    def candidates(self, weighed: DataFrame, key: str, size: int) -> DataFrame:
+        """The pairs of a question and a passage that the bounds cannot rule out of the question's best `size`."""
+        pair = [key, *self.keys]
+        asked = _unit_vectors(weighed, [key]).toDF(key, "word_id", "asked_weight", "asked_rest")
+        postings = self.postings.join(weighed.select("word_id").distinct(), "word_id", "left_semi")
+
+        def with_floor(rows: DataFrame, partial_scores: DataFrame, earlier: Column) -> DataFrame:
+            """Any sum over some of a pair's words is a lower bound on its score."""
+            best = top_per_group(partial_scores, [key], [F.desc("_known")], size, "_place")
+            last_place = best.where(F.col("_place") == size).selectExpr(key, f"_known - 2 / {_SCORE_STEPS} AS _needed")
+            return look_up(rows, last_place, key, "_needed").withColumn("_floor", F.greatest("_needed", earlier))
+
+        heaviest = top_per_group(postings, ["word_id"], [F.desc("weight"), *map(F.col, self.keys)], size, "_place")
+        asked = with_floor(asked, summarize(asked.join(heaviest, "word_id"), pair, _known=_PRODUCT), F.lit(0.0))
+
+        # Meeting a pair costs one row and scoring it many, so words are followed well below the floor.
+        asked = asked.withColumn("_cut", F.col("_floor") / 2)
+        lowest = F.floor(F.col("_cut") / F.hypot("asked_weight", "asked_rest") * _BANDS)
+        probes = asked.where(lowest <= _BANDS).withColumn("_band", F.explode(F.sequence(lowest, F.lit(_BANDS))))
+        banded = postings.withColumn("_band", F.floor(F.hypot("weight", "rest") * _BANDS))
+        hits = materialize(probes, "probes").join(banded, ["word_id", "_band"])
+        hits = hits.where("asked_weight * weight + asked_rest * rest >= _cut")
+
+        # A pair's hits are its rarest shared words. The others fell under the cut, so together they add less than it.
+        met = summarize(hits, [*pair, "_floor"], _known=_PRODUCT, _unknown="min(least(asked_rest * rest, _cut))")
+        met = materialize(met, "partial-scores")
+        return with_floor(met, met, F.col("_floor")).where("_known + _unknown >= _floor").select(pair)
+
+
+def _weights(counts: DataFrame, vocabulary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return counts.join(vocabulary, "word").select(*keys, "word", "word_id", "idf", *named(weight="times * idf"))
+
+
+def _unit_vectors(weights: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each word's `weight` in a text of length 1, and `rest`, the length of the text's more common words."""
+    text, square = Window.partitionBy(*keys).orderBy("idf", "word_id"), F.sum(F.col("weight") * F.col("weight"))
+    length = F.sqrt(square.over(text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    rest = F.sqrt(F.coalesce(square.over(text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)))
+    return weights.select(*keys, "word_id", *named(weight=F.col("weight") / length, rest=rest / length))
