@@ -9,7 +9,16 @@ from tests.support import assert_rows, bag, frame
 from tierhouse.operators import profiling, reconcile
 from tierhouse.operators.governance import Grant, replaced_by, view_for
 from tierhouse.operators.metrics import Alert, Lookup, MetricView, evaluate_alerts
-from tierhouse.operators.quality import QualityError, Rule, accepted, constrained, enforce, quarantined, rule_metrics
+from tierhouse.operators.quality import (
+    QualityError,
+    Rule,
+    accepted,
+    constrained,
+    enforce,
+    observe_rules,
+    quarantined,
+    rule_metrics,
+)
 
 SCHEMA = "id string, amount decimal(18,4)"
 RULES = [
@@ -36,6 +45,14 @@ def test_each_action_treats_null_as_broken(rows):
     assert_rows(rule_metrics(rows, RULES).drop("rule_action"), counts)
 
 
+@pytest.mark.parametrize("chosen", ["true", "amount < 0", "amount > 99", "false"])
+def test_rules_are_counted_while_the_accepted_rows_are_written(rows, lake, chosen):
+    shuffled = lake.publish("raw", rows).where(chosen).repartition("id")
+    observed, metrics = observe_rules(shuffled, RULES)
+    lake.publish("accepted", accepted(observed, RULES))
+    assert bag(metrics()) == bag(rule_metrics(shuffled, RULES))
+
+
 def test_a_broken_fail_rule_publishes_nothing(rows, lake):
     fatal = [Rule("positive", "amount > 0", "fail")]
     with pytest.raises(QualityError, match="2 rows break positive"):

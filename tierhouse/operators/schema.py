@@ -1,11 +1,13 @@
 """Giving frames a declared shape."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tierhouse.functions.columns import quoted
@@ -18,6 +20,13 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows as a frame whose size Spark knows, and that needs no Python process to be read."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def numbers(spark: SparkSession, count: int) -> DataFrame:
     """The numbers from 0 to `count` - 1 as `id`, in as many partitions as it takes to generate rows from them."""
     return spark.range(0, count, numPartitions=partitions_for(spark, count))

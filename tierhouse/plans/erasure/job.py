@@ -13,7 +13,7 @@ from tierhouse.operators.aggregates import summarize
 from tierhouse.operators.history import open_versions
 from tierhouse.operators.joins import look_up, not_matching
 from tierhouse.operators.reconcile import require
-from tierhouse.operators.schema import labelled, union_all
+from tierhouse.operators.schema import labelled, small_frame, union_all
 from tierhouse.plans.customers.history import full_history
 from tierhouse.plans.regulatory.marts import CUSTOMER_ATTRIBUTES, fact
 from tierhouse.plans.regulatory.transactions import clean
@@ -97,7 +97,7 @@ def _report(before: DataFrame, after: DataFrame, erased: DataFrame) -> DataFrame
 
 
 def _publish_leftovers(lake: Lake, leftovers: list[tuple[str, str]]) -> None:
-    lake.publish(LEFTOVER_TABLE, lake.spark.createDataFrame(leftovers, "table_name string, folder string").coalesce(1))
+    lake.publish(LEFTOVER_TABLE, small_frame(lake.spark, leftovers, "table_name string, folder string"))
     if leftovers:
         log.warning("%s folders of earlier runs may still hold erased data; see %s", len(leftovers), LEFTOVER_TABLE)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
 
 from tierhouse.functions.columns import quoted
+from tierhouse.operators.schema import small_frame
 from tierhouse.storage.folder import Folder
 from tierhouse.storage.lake import Lake
 
@@ -46,4 +47,4 @@ def catalog_statistics(spark: SparkSession, tables: Mapping[str, str]) -> DataFr
             counts = described["statistics"]["num_rows"], int(held["num_nulls"]), int(held["distinct_count"])
             extremes = (float(held[end]) if has_range else None for end in ("min", "max"))
             figures.append((label, field.name, *counts, *extremes))
-    return spark.createDataFrame(figures, _STATISTICS)
+    return small_frame(spark, figures, _STATISTICS)
