@@ -11,7 +11,7 @@ from tests.llm.support import ODD_TEXTS, in_id_order, prose, write_tables
 from tests.support import assert_rows, frame
 from tierhouse.llm import frames, queries, vantage_tree
 from tierhouse.llm.components import connected_components
-from tierhouse.llm.simhash import fingerprint, group_fingerprints
+from tierhouse.llm.simhash import drop_near_duplicates, fingerprint, group_fingerprints
 
 
 def plain_fingerprint(text):
@@ -60,6 +60,12 @@ def test_the_report_equals_plain_hashing_and_comparing_every_pair(spark, tmp_pat
     assert [row.component_id for row in rows[:4]] == [0, 1, 0, 0] and len(set(prints[:4])) > 2
 
 
+def test_one_row_of_each_group_stays_even_if_ids_are_missing_or_shared(spark):
+    rows = [(None, 1), (None, 2), (None, 2), (None, 3), (7, 3), (7, 4), (5, 4), (5, 5), (5, 5)]
+    docs = frame(spark, "doc_id bigint, seed int, text string", [(*row, prose(row[1])) for row in rows])
+    assert_rows(drop_near_duplicates(docs).drop("text"), [(None, 1), (None, 2), (7, 3), (5, 4), (5, 5)])
+
+
 def test_every_shingle_of_a_very_long_text_votes():
     text = "a " * 70_000 + "b " * 70_010
     assert fingerprint(text.encode(), 3) % 2**64 == plain_fingerprint("b b b")
@@ -97,8 +103,8 @@ def test_components_of_a_shuffled_chain_and_a_hub(spark):
 
 
 def test_a_look_up_gives_the_same_rows_when_only_its_hot_keys_are_broadcast(spark, monkeypatch):
-    rows = frame(spark, "key int", [(1,), (1,), (1,), (None,), (None,), (2,), (3,)])
-    table = frame(spark, "key int, name string, n int", [(1, "a", 3), (None, "b", 2), (2, "c", 1)])
-    monkeypatch.setattr(frames, "HOT_KEYS", 1)
-    expected = [(1, "a")] * 3 + [(None, "b")] * 2 + [(2, "c"), (3, None)]
+    rows = frame(spark, "key int", [(1,)] * 5 + [(None,), (None,), (2,), (3,)])
+    table = frame(spark, "key int, name string, n int", [(1, "a", 5), (None, "b", 2), (2, "c", 1)])
+    monkeypatch.setattr(frames, "HOT_KEYS", 2)
+    expected = [(1, "a")] * 5 + [(None, "b")] * 2 + [(2, "c"), (3, None)]
     assert_rows(frames.look_up_skewed(rows, table, "key", "n"), expected)

@@ -75,19 +75,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep one row of each group of `near_duplicate_groups`, with all its columns: the one with the smallest id.
 
-    Rows that share an id are taken for versions of one document, of which the first by text stays. Rows without an id
-    cannot be told apart, and count as one such document.
+    A missing id counts as the largest. Rows that share an id are told apart by their texts, and of repeated rows one
+    stays. The result does not depend on partitioning.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    verdicts = groups.groupBy("doc_id").agg(F.expr("any(doc_id <=> component_id) AS stays"), F.count("*").alias("rows"))
-    key = unused_name("_id", docs)
-    special = materialize(verdicts.where("NOT stays OR rows > 1").select(F.col("doc_id").alias(key), "stays"), "copies")
+    key = unused_name("_key", docs)
+    identity = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = near_duplicate_groups(docs.select(identity.alias("doc_id"), "text"), shingle_words, max_distance)
+    verdicts = groups.groupBy(F.col("doc_id").alias(key), F.expr("doc_id = component_id AS stays")).count()
+    special = materialize(verdicts.where("NOT stays OR count > 1"), "copies")
 
-    same_id = F.col("doc_id").eqNullSafe(F.col(key))
-    kept = docs.join(broadcast_if_small(special.select(key)), same_id, "left_anti")
+    kept = docs.join(broadcast_if_small(special.select(key)), identity == F.col(key), "left_anti")
     repeated = special.where("stays").select(key)
     if repeated.isEmpty():
         return kept
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))
-    versions = docs.join(broadcast_if_small(repeated), same_id, "left_semi")
+    rank = F.row_number().over(Window.partitionBy(identity).orderBy(F.xxhash64(F.to_json(F.struct("*")))))
+    versions = docs.join(broadcast_if_small(repeated), identity == F.col(key), "left_semi")
     return kept.union(versions.withColumn(key, rank).where(F.col(key) == 1).drop(key))
