@@ -56,24 +56,25 @@ def annotate(docs: DataFrame, columns: str, describe: Callable[[list[bytes]], It
     return docs.withColumn(packed, once(utf8())).withColumns(unpacked).drop(packed)
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Measure a stored table and have it broadcast if it is within `MAX_BROADCAST_BYTES`. A larger one is shuffled."""
-    size = stored.count() * len(stored.columns) * _BYTES_PER_FIELD
+def broadcast_if_small(stored: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Measure a stored table and have it broadcast if it is within `max_bytes`. A larger one is shuffled."""
+    size, max_bytes = stored.count() * len(stored.columns) * _BYTES_PER_FIELD, max_bytes or MAX_BROADCAST_BYTES
     wide = [quoted(field.name) for field in stored.schema if not isinstance(field.dataType, NumericType | BooleanType)]
-    if wide and 0 < size <= MAX_BROADCAST_BYTES:
+    if wide and 0 < size <= max_bytes:
         size += stored.agg(F.sum(F.octet_length(F.to_json(F.struct(*wide))))).first()[0]
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+    return F.broadcast(stored) if size <= max_bytes else stored
 
 
 def look_up_skewed(rows: DataFrame, stored: DataFrame, key: str, frequency: str) -> DataFrame:
     """Left-join a stored table with one row per `key`, whose column `frequency` counts that key in `rows`.
 
-    The `HOT_KEYS` most frequent keys are broadcast. Only rows with other keys are shuffled, and none of those keys
-    can hold more than one row in `HOT_KEYS`. Null is a key like any other.
+    At most `HOT_KEYS` keys are broadcast: all of them, or else those with more than one row in `HOT_KEYS`. Only rows
+    with the other keys are shuffled, so no task gets a hot key. Null is a key like any other.
     """
-    if stored.count() <= HOT_KEYS:
+    keys, total = stored.agg(F.count("*"), F.sum(frequency)).first()
+    if keys <= HOT_KEYS:
         return join_null_safe(rows, F.broadcast(stored.drop(frequency)), [key], "left")
-    hot = F.broadcast(stored.orderBy(F.desc(frequency), key).limit(HOT_KEYS).drop(frequency))
+    hot = F.broadcast(stored.where(F.col(frequency) > total // HOT_KEYS).drop(frequency))
     others = join_null_safe(join_null_safe(rows, hot, [key], "left_anti"), stored.drop(frequency), [key], "left")
     return join_null_safe(rows, hot, [key]).union(others)
 

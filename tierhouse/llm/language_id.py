@@ -11,6 +11,7 @@ and dropping the first gives the same event in the next shorter context.
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ UNDETERMINED = "und"
 # UTF-8 never uses this byte, so it can fill the context of a text's first bytes.
 _BEFORE_TEXT = b"\xff"
 _GRAMS_PER_FLUSH = 2_000_000
+_RARITY_CLASSES_PER_BIT = 16
 
 
 def _suffix(grams, length: int):
@@ -123,9 +125,12 @@ def fit_language_model(
     counts = materialize(counts.hint("rebalance"), "grams")
 
     sizes = counts.where(F.shiftright("gram", 8) == 1).groupBy("lang").agg(F.sum("n").alias("bytes"))
-    # A suffix is at least as frequent as its gram and is a smaller number, so it is never pruned first.
-    ranked = counts.join(broadcast_if_small(sizes), "lang").orderBy(F.col("bytes") / F.col("n"), "gram", "lang")
-    table = ranked.limit(max_grams).select("lang", "gram", "n").toArrow()
+    # Grams are kept or pruned by whole classes of rarity. A suffix is never rarer than its gram, so it outlasts it.
+    rarity = F.floor(_RARITY_CLASSES_PER_BIT * F.log2(F.col("bytes") / F.col("n")))
+    classed = counts.join(broadcast_if_small(sizes), "lang").withColumn("rarity", rarity)
+    classes = sorted(classed.groupBy("rarity").count().collect())
+    fitting = [rare for (rare, _), kept in zip(classes, accumulate(size for _, size in classes)) if kept <= max_grams]
+    table = classed.where(F.col("rarity") <= max(fitting, default=-1)).select("lang", "gram", "n").toArrow()
     trees = {}
     for name in sorted(table["lang"].unique().to_pylist()):
         own = table.filter(pc.field("lang") == name)

@@ -2,7 +2,7 @@
 
 A sharded corpus is a set of Parquet files and a manifest that says which shard each belongs to. The rows of a shard are
 numbered by `slot`. Resharding solves a minimum-cost flow from the old sizes to the new capacities, turns each transfer
-into a block of consecutive slots, and rewrites only the files that hold a moving row. Texts are never shuffled.
+into a block of consecutive slots, and rewrites only the files that hold a moving row. Texts are not shuffled.
 Nothing is deleted, so the old layout stays readable until its owner removes it.
 """
 
@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -21,10 +20,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tierhouse.functions.columns import quoted
 from tierhouse.llm.frames import broadcast_if_small, utf8
 from tierhouse.llm.transfers import Transfer, plan_transfers
+from tierhouse.operators.schema import small_frame
 from tierhouse.session import materialize, scratch_path
 
 _ID_BYTES = 8
 _SLOTS_PER_PAGE = 16_384
+# About two million files. Up to here the manifest is broadcast; beyond it, rows are shuffled by their file.
+_MAX_MANIFEST_BYTES = 512 << 20
 
 
 class Block(NamedTuple):
@@ -37,6 +39,9 @@ class Block(NamedTuple):
     new_first: int
 
 
+_BLOCK_COLUMNS = "origin int, first long, end long, target int, new_first long"
+
+
 def row_size(text: str = "text") -> Column:
     """The UTF-8 bytes of the text, none for null, and eight for the id."""
     return F.octet_length(utf8(text)).cast("long") + _ID_BYTES
@@ -98,7 +103,7 @@ class ShardedCorpus:
             share, extra = divmod(sum(old_sizes.values()), capacities)
             capacities = [share + (shard < extra) for shard in range(capacities)]
         transfers = plan_transfers(old_sizes, capacities, zones)
-        blocks = F.broadcast(_table(self.spark, Block._fields, _blocks(sizes, transfers)))
+        blocks = F.broadcast(small_frame(self.spark, _blocks(sizes, transfers), _BLOCK_COLUMNS))
 
         stays = F.expr("shard = origin AND shard = target AND end_slot <= end")
         rows = self._rows(manifest.join(blocks, stays, "left_anti"))
@@ -121,7 +126,8 @@ class ShardedCorpus:
         schema = self._columns().schema
         locations = files.select("location", F.isnull("offset")).distinct().collect()
         scans = [_scan(self.spark, schema, *location) for location in locations or [(f"{self.path}/columns", False)]]
-        rows = reduce(DataFrame.union, scans).join(broadcast_if_small(files.select("file", "shard", "offset")), "file")
+        places = broadcast_if_small(files.select("file", "shard", "offset"), _MAX_MANIFEST_BYTES)
+        rows = reduce(DataFrame.union, scans).join(places, "file")
         return rows.selectExpr("row", "shard", "position + coalesce(offset, 0) AS slot")
 
 
@@ -167,11 +173,6 @@ def _scan(spark: SparkSession, schema: StructType, location: str, slotted: bool)
     return rows.select(row.alias("row"), origin["file_path"].alias("file"), position.alias("position"))
 
 
-def _table(spark: SparkSession, names: Sequence[str], rows: Sequence[Sequence[int]]) -> DataFrame:
-    columns = {name: pa.array([row[at] for row in rows], pa.int64()) for at, name in enumerate(names)}
-    return spark.createDataFrame(pa.table(columns))
-
-
 def _blocks(sizes: DataFrame, transfers: Sequence[Transfer]) -> list[Block]:
     """Cut each old shard into one run of slots per transfer, and line the runs up in their new shards."""
     sent, ends = Counter(), []
@@ -197,7 +198,7 @@ def _slots_at(sizes: DataFrame, cuts: Sequence[tuple[int, int]]) -> dict[tuple[i
     sizes = sizes.withColumn("page", F.expr(f"slot div {_SLOTS_PER_PAGE}"))
     pages = sizes.groupBy("shard", "page").agg(F.sum("size").alias("page_size"))
     pages = pages.withColumn("start", F.expr("sum(page_size) OVER (PARTITION BY shard ORDER BY page) - page_size"))
-    wanted = F.broadcast(_table(sizes.sparkSession, ["shard", "cut"], cuts))
+    wanted = F.broadcast(small_frame(sizes.sparkSession, cuts, "shard int, cut long"))
     cut_pages = F.broadcast(pages.join(wanted, "shard").where("start < cut AND cut <= start + page_size"))
     row_end = F.col("start") + F.sum("size").over(Window.partitionBy("shard", "cut").orderBy("slot"))
     rows = sizes.join(cut_pages, ["shard", "page"]).withColumn("before", 2 * row_end - F.col("size") < 2 * F.col("cut"))
