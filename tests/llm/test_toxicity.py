@@ -82,3 +82,11 @@ def test_held_out_toxic_documents_score_higher(spark, medium_data):
     labels = spark.read.parquet(f"{medium_data}/labels.parquet").selectExpr("doc_id", "toxic AS label")
     rows = queries.toxicity_scores(spark, medium_data).where("held_out").join(labels, "doc_id").collect()
     assert roc_auc(rows, "score") > 0.8 and np.mean([row.predicted == row.label for row in rows]) > 0.9
+
+
+def test_the_words_of_many_near_copies_do_not_look_telling(spark):
+    texts, toxic = corpus(200)
+    copies = [f"{prose(999, 100)} {INSULTS[0]} version{number}" for number in range(100)]
+    labels = frame(spark, "doc_id bigint, toxic int", list(enumerate(toxic + [1] * 100)))
+    model = fit_toxicity(texts_frame(spark, texts + copies), labels)
+    assert sorted(model.vocabulary) == sorted(INSULTS) and len(model.labels) == 201

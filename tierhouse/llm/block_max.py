@@ -13,8 +13,8 @@ _DECIMALS = 12
 class BlockMaxIndex:
     """Posting lists cut into blocks of vectors, with the largest weight that each term has in each block.
 
-    Those maxima bound what any vector of a block can score. A search opens blocks from the highest bound down, and
-    stops at the first one that cannot reach its k-th best score.
+    Those maxima bound what any vector of a block can score. A search opens blocks from the highest bound down, ever
+    more at a time, and never opens one that cannot reach the k-th best score so far.
     """
 
     def __init__(self, vectors: Sequence[SparseVector], n_terms: int, block_size: int = 64):
@@ -42,21 +42,27 @@ class BlockMaxIndex:
         if not len(terms):
             return best, scores
         bounds = weights @ self._maxima[terms]
-        for block in np.argsort(-bounds)[: np.count_nonzero(bounds)]:
-            if len(best) == k and bounds[block] + 10.0**-_DECIMALS < scores[-1]:
-                break
-            found = self._score_block(block, terms, weights)
-            hits = np.flatnonzero(found)
-            best = np.concatenate([best, self._owners[block * self._block_size + hits]])
-            scores = np.concatenate([scores, found[hits].round(_DECIMALS)])
+        waiting, at_once = np.argsort(-bounds)[: np.count_nonzero(bounds)], 1
+        while len(waiting):
+            places, found = self._score(waiting[:at_once], terms, weights)
+            contenders = found >= (scores[-1] if len(best) == k else 0)
+            best = np.concatenate([best, self._owners[places[contenders]]])
+            scores = np.concatenate([scores, found[contenders]])
             top = np.lexsort((best, -scores))[:k]
-            best, scores = best[top], scores[top]
+            best, scores, waiting, at_once = best[top], scores[top], waiting[at_once:], 4 * at_once
+            if len(best) == k:
+                waiting = waiting[bounds[waiting] + 10.0**-_DECIMALS >= scores[-1]]
         return best, scores
 
-    def _score_block(self, block: int, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        self.blocks_opened += 1
-        cells = terms * self.n_blocks + block
+    def _score(self, blocks: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places and scores of the vectors in `blocks` that have any of the terms."""
+        self.blocks_opened += len(blocks)
+        cells = (terms * self.n_blocks + blocks[:, None]).ravel()
         ends = self._starts[cells + 1]
         lengths = ends - self._starts[cells]
         postings = np.repeat(ends - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
-        return np.bincount(self._places[postings], self._weights[postings] * np.repeat(weights, lengths))
+        products = self._weights[postings] * np.repeat(np.tile(weights, len(blocks)), lengths)
+        slots = self._places[postings] + np.repeat(np.arange(len(cells)) // len(terms) * self._block_size, lengths)
+        sums = np.bincount(slots, products)
+        opened, offsets = np.divmod(np.flatnonzero(sums), self._block_size)
+        return blocks[opened] * self._block_size + offsets, sums[sums > 0].round(_DECIMALS)

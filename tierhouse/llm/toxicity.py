@@ -5,22 +5,28 @@ The vocabulary is therefore the words whose presence depends on the label. Cross
 dependence must be, and its held-out votes calibrate the score.
 """
 
+import heapq
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tierhouse.llm.block_max import BlockMaxIndex, SparseVector
 from tierhouse.llm.frames import annotate, labelled_sample
 from tierhouse.llm.logistic import fit_logistic, sigmoid
+from tierhouse.operators.joins import with_group_measures
 from tierhouse.session import materialize
 
 _WORD = re.compile(r"\w+")
 _FOLDS = 5
+_SKETCH_WORDS, _SKETCH_SIZE = 5, 6
 # Values of the G statistic that chance exceeds about once in 10^2, 10^3, 10^5 and 10^7 words.
 _SIGNIFICANCE_LEVELS = (6.6, 10.8, 19.5, 28.4)
 _COLUMNS = "score double, evidence array<struct<example_id: long, label: int, similarity: double>>"
@@ -77,10 +83,10 @@ def fit_toxicity(
     """Index at most `max_examples` documents that `labels` (`doc_id`, `label`) marks 0 or 1. Null labels are ignored.
 
     `max_examples` and `max_terms` bound the model. Inverse document frequencies are counted over all of `docs`.
-    With one class every text gets that class, and with no examples every text scores 0.5.
+    Near copies are one example. With one class every text gets that class, and with no examples it scores 0.5.
     """
-    examples = labelled_sample(docs, labels, label, max_examples).withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS))
-    examples = materialize(examples, "examples")
+    examples = _without_near_copies(labelled_sample(docs, labels, label, max_examples))
+    examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS))
     words, strength, strength_without = _telling_words(examples, max_terms)
     vocabulary = {word: term for term, word in enumerate(words)}
 
@@ -98,10 +104,9 @@ def fit_toxicity(
     table = counted(examples).orderBy("doc_id", "fold", "terms").limit(max_examples).toArrow()
     ids, truth, folds, terms, counts = (table[name].to_numpy() for name in "doc_id label fold terms counts".split())
     bags = list(zip(terms, counts))
-    trials = [
-        (*_calibrate(_held_out_votes(bags, truth, folds, idf * (strength_without >= level), neighbours), truth), level)
-        for level in _SIGNIFICANCE_LEVELS
-    ]
+    idfs = np.array([idf * (strength_without >= level) for level in _SIGNIFICANCE_LEVELS])
+    cast = _held_out_votes(docs.sparkSession, bags, truth, folds, idfs, neighbours)
+    trials = [(*_calibrate(of_level, truth), level) for of_level, level in zip(cast, _SIGNIFICANCE_LEVELS)]
     _, calibration, level = min(trials, key=lambda trial: trial[0])
     idf = idf * (strength >= level)
     index = BlockMaxIndex([tf_idf(bag, idf) for bag in bags], np.count_nonzero(idf))
@@ -129,6 +134,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return annotate(docs, _COLUMNS, score)
 
 
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """The examples that share none of their smallest shingle hashes with an earlier one of their label, stored.
+
+    A thousand versions of one toxic text would make each of its words look telling, and would fill every vote.
+    """
+
+    def sketch(texts: list[bytes]) -> Iterator[tuple]:
+        for words in map(bytes.split, texts):
+            shingles = map(b" ".join, zip(*(words[skip:] for skip in range(_SKETCH_WORDS))))
+            yield ([value >> 1 for value in heapq.nsmallest(_SKETCH_SIZE, set(map(xxh64_intdigest, shingles)))],)
+
+    sketched = materialize(annotate(sample, "sketch array<long>", sketch), "examples")
+    hashes = sketched.select("doc_id", "label", F.explode("sketch").alias("hash"))
+    copies = with_group_measures(hashes, ["label", "hash"], first_id="min(doc_id)").where("doc_id > first_id")
+    return sketched.join(F.broadcast(materialize(copies.select("doc_id").distinct(), "copies")), "doc_id", "left_anti")
+
+
 def _telling_words(examples: DataFrame, max_terms: int) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The words most tied to the label, strongest first, with their G statistic overall and without each fold."""
     cells = [(fold, label) for fold in range(_FOLDS) for label in (0, 1)]
@@ -162,18 +184,34 @@ def _g_statistic(having: Sequence[Column], sizes: Sequence[int]) -> Column:
 
 
 def _held_out_votes(
-    bags: Sequence[SparseVector], labels: np.ndarray, folds: np.ndarray, idf_without: np.ndarray, neighbours: int
+    spark: SparkSession,
+    bags: Sequence[SparseVector],
+    labels: np.ndarray,
+    folds: np.ndarray,
+    idfs: np.ndarray,
+    neighbours: int,
 ) -> np.ndarray:
-    """The votes on each example from the other folds, in the vocabulary that those folds select."""
-    cast = np.zeros((len(bags), 2))
-    for fold, idf in enumerate(idf_without):
-        vectors = {at: tf_idf(bag, idf) for at, bag in enumerate(bags) if idf[bag[0]].any()}
-        voters = np.array([at for at in vectors if folds[at] != fold], np.int64)
-        index = BlockMaxIndex([vectors[at] for at in voters], len(idf))
-        for at, vector in vectors.items():
-            if folds[at] == fold:
-                nearest, similarities = index.nearest(vector, neighbours)
-                cast[at] = votes(labels[voters[nearest]], similarities)
+    """Per level, the votes on each example from the other folds. Each level and fold is a task with its own index.
+
+    `idfs[level, fold]` is 0 for the words that the other folds do not select.
+    """
+    trials = list(product(range(len(idfs)), range(_FOLDS)))
+
+    def vote(numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for level, fold in (trials[number] for batch in numbers for number in batch["id"].to_pylist()):
+            idf = idfs[level, fold]
+            vectors = {at: tf_idf(bag, idf) for at, bag in enumerate(bags) if idf[bag[0]].any()}
+            voters = np.array([at for at in vectors if folds[at] != fold], np.int64)
+            index, ballots = BlockMaxIndex([vectors[at] for at in voters], len(idf)), []
+            for at in (at for at in vectors if folds[at] == fold):
+                nearest, similarities = index.nearest(vectors[at], neighbours)
+                ballots.append({"level": level, "example": at, "shares": votes(labels[voters[nearest]], similarities)})
+            if ballots:
+                yield pa.RecordBatch.from_pylist(ballots)
+
+    cast, tasks = np.zeros((len(idfs), len(bags), 2)), spark.range(0, len(trials), numPartitions=len(trials))
+    for level, example, shares in tasks.mapInArrow(vote, "level long, example long, shares array<double>").collect():
+        cast[level, example] = shares
     return cast
 
 
