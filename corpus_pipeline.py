@@ -8,14 +8,15 @@ Every stage is written as Parquet and read again by the next, so a lost executor
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierhouse.llm.decontamination import drop_contaminated
 from tierhouse.llm.mixing import mix_sources, source_sizes
 from tierhouse.llm.quality_rules import drop_low_quality
 from tierhouse.llm.queries import CONTAINMENT, SHARDS, SIMHASH, standard_mix
-from tierhouse.llm.sharding import shard_corpus
+from tierhouse.llm.sharding import row_size, shard_corpus
 from tierhouse.llm.simhash import drop_near_duplicates
-from tierhouse.session import build_session, scratch_path, spread
+from tierhouse.session import build_session, scratch_path, spread, temporary_scratch
 from tierhouse.sources.tables import load
 
 
@@ -56,14 +57,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's `documents`. Each is kept in a subfolder of `output_dir` under its name.
 
-    `output_dir` defaults to a new path in the shared folder.
+    The last subfolder has a folder per shard. `output_dir` defaults to a new path in the shared folder.
     """
     output_dir = output_dir or scratch_path(spark, "corpus")
     docs = load(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
-    return docs
+        with temporary_scratch():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{output_dir}/{name}", partitionBy="shard" if stage is shard else None)
+        docs = spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
+    return docs.select(result.columns)
 
 
 if __name__ == "__main__":
@@ -71,7 +74,5 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="new folder for the result of each stage")
     arguments = parser.parse_args()
-    session = build_session("corpus-pipeline")
-    run(session, arguments.data_dir, arguments.output_dir)
-    for stage_name, _ in STAGES:
-        print(f"{stage_name}: {session.read.parquet(f'{arguments.output_dir}/{stage_name}').count()} rows")
+    shards = run(build_session("corpus-pipeline"), arguments.data_dir, arguments.output_dir)
+    shards.groupBy("shard").agg(F.count("*").alias("rows"), F.sum(row_size()).alias("bytes")).sort("shard").show(SHARDS)
