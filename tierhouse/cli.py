@@ -5,6 +5,8 @@ import inspect
 import logging
 import timeit
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import date
 from functools import partial
 from statistics import mean
@@ -56,7 +58,14 @@ def _run(args: Arguments) -> None:
 
 def _stream(args: Arguments) -> None:
     """Keep a table current, looking for new files at an interval until interrupted. Starting again resumes."""
-    catalog.STREAMS[args.name](catalog.Run(Lake(_session(), args.lake, args.every), args.data, args.as_of))
+    lake = Lake(_session(), args.lake, args.every)
+    # The streams wait in another thread, so that an interrupt reaches this one and can stop all of them.
+    with ThreadPoolExecutor(1) as pool, suppress(KeyboardInterrupt):
+        try:
+            pool.submit(catalog.STREAMS[args.name], catalog.Run(lake, args.data, args.as_of)).result()
+        finally:
+            for query in lake.spark.streams.active:
+                query.stop()
 
 
 def _query(args: Arguments) -> None:

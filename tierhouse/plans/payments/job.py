@@ -31,18 +31,18 @@ def run(lake: Lake, events: DataFrame) -> DataFrame:
     Every stage is idempotent and works from what the raw table holds of the delivered batches, not from what was new
     to it, so running the same delivery again repairs a run that stopped half way.
     """
-    judged = gate.load_batches(lake, events)
+    judged = gate.load_batches(lake, marts.with_event_date(events))
     raw, current, daily = lake.read(gate.RAW_TABLE), lake.table(CURRENT_TABLE), lake.table(DAILY_TABLE)
     if current.exists() and not _has_withdrawn_rows(current, judged):
         accepted = gate.stored_batches(lake, judged)
-        upsert_latest(current, marts.with_event_date(accepted), ["txn_id"], ["ingest_ts"])
+        upsert_latest(current, accepted, ["txn_id"], ["ingest_ts"])
         days = _affected_days(raw, accepted)
         daily.replace_days("event_date", days, marts.daily_figures(current.read()))
     else:
         # The days are published while the payments are only staged, so a run that stops in between rebuilds both again.
         current.overwrite(marts.current_payments(raw), check=partial(_publish_days, lake))
         days = F.lit(True)
-    _validate(lake, *(rows.where(days) for rows in (marts.with_event_date(raw), current.read(), daily.read())))
+    _validate(lake, *(rows.where(days) for rows in (raw, current.read(), daily.read())))
     return daily.read()
 
 
@@ -59,7 +59,7 @@ def _has_withdrawn_rows(current: Table, judged: DataFrame) -> bool:
 
 def _affected_days(raw: DataFrame, delivered: DataFrame) -> Column:
     """All dates that the delivered payments have ever had; a correction can move one to another day."""
-    return among(marts.with_event_date(matching(raw, delivered, ["txn_id"])), "event_date")
+    return among(matching(raw.where(in_range_of(delivered, "txn_id")), delivered, ["txn_id"]), "event_date")
 
 
 def _validate(lake: Lake, raw: DataFrame, current: DataFrame, daily: DataFrame) -> None:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tierhouse.functions.dates import wall_time
 from tierhouse.operators.reconcile import Layer, health_check, reconcile, require, same_rows
 from tierhouse.plans import REPORTING_DATE
+from tierhouse.plans.maintenance.compaction import compact
 from tierhouse.plans.payments import gate, job, marts, milestones, streams
 from tierhouse.session import materialize
 from tierhouse.sources.tables import load
 from tierhouse.storage.lake import Lake
-from tierhouse.streaming.replay import replay
+from tierhouse.streaming.replay import in_batches, replay
 
 LAST_FULL_LOAD = date(2025, 6, 20)
 SOURCE_EXTRACT_DAY = date(2025, 6, 15)
@@ -51,6 +52,15 @@ def payment_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(_events(spark, data_dir), partial(streams.track_current_payments, Lake.scratch(spark)))
 
 
+def payment_change_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current payments after the changes of three stream batches were folded into files that are sorted by day."""
+    lake = Lake.scratch(spark)
+    before = streams.track_current_payments(lake, in_batches(_events(spark, data_dir), 3))
+    after = compact(lake, streams.LIVE_TABLE, ["event_date", "merchant_id"])
+    require(compaction_changes_no_row=same_rows(before, after))
+    return after
+
+
 def payment_dedup_late_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each on-time event once, after the events were streamed in order of arrival, with a restart."""
     append = partial(streams.append_distinct_events, Lake.scratch(spark))

@@ -21,7 +21,7 @@ def _current(condition: str) -> str:
     """
 
 
-PAYMENT_UPSERT_STREAM = _current("true")
+PAYMENT_UPSERT_STREAM = PAYMENT_CHANGE_COMPACTION = _current("true")
 
 PAYMENTS_DAILY_JOB = f"""
 SELECT event_date, merchant_id, currency, count(*) AS txn_count, sum(amount) AS total_amount,

@@ -11,6 +11,7 @@ from tierhouse.storage.lake import Lake
 from tierhouse.streaming.dedup import drop_resends
 from tierhouse.streaming.sinks import append_flows, append_updates, upsert_stream
 
+LIVE_TABLE = "silver_live_payments"
 MAX_LATENESS = timedelta(days=90)
 
 # A later verdict on a payment has another status, so it is another event.
@@ -23,7 +24,7 @@ COMBINED_SCHEMA = """
 
 def track_current_payments(lake: Lake, events: Feed) -> DataFrame:
     """Keep each payment as it was last delivered, in whatever order the files arrive."""
-    return upsert_stream(with_event_date(events.stream()), lake, "silver_live_payments", ["txn_id"], ["ingest_ts"])
+    return upsert_stream(with_event_date(events.stream()), lake, LIVE_TABLE, ["txn_id"], ["ingest_ts"])
 
 
 def append_distinct_events(lake: Lake, events: Feed) -> DataFrame:

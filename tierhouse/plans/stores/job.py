@@ -1,6 +1,6 @@
 """The store run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import day_of
@@ -10,7 +10,7 @@ from tierhouse.operators.reconcile import Layer, require, validate_layers
 from tierhouse.plans.stores import marts
 from tierhouse.session import in_parallel
 from tierhouse.storage.lake import Lake
-from tierhouse.storage.layout import among
+from tierhouse.storage.layout import among, in_range_of
 from tierhouse.streaming.sinks import upsert_latest
 
 RAW_TABLE = "bronze_store_sales"
@@ -34,13 +34,17 @@ def run(lake: Lake, sales: DataFrame) -> DataFrame:
         lambda: upsert_latest(current, valid, ["sale_id"], ["ingest_ts"]),
         lambda: lake.publish(METRICS_TABLE, rule_metrics(delivered, marts.SALE_RULES)),
     )
-    # A correction can move a sale to another day, and the raw table knows every day that it has ever had.
-    days = among(matching(raw.read(), valid, ["sale_id"]), "order_date") if daily.exists() else F.lit(True)
+    days = _affected_days(raw.read(), valid) if daily.exists() else F.lit(True)
     daily.replace_days("order_date", days, marts.daily_loyalty_revenue(current.read()))
     _validate(lake, *(table.read().where(days) for table in (raw, current, daily)))
     return daily.read()
 
 
+def _affected_days(raw: DataFrame, delivered: DataFrame) -> Column:
+    """All dates that the delivered sales have ever had; a correction can move one to another day."""
+    return among(matching(raw.where(in_range_of(delivered, "sale_id")), delivered, ["sale_id"]), "order_date")
+
+
 def _validate(lake: Lake, raw: DataFrame, current: DataFrame, daily: DataFrame) -> None:
     layers = {
         "bronze": Layer(raw, amount="total_amount"),
