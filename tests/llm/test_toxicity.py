@@ -2,17 +2,20 @@
 
 import math
 import random
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm.support import in_id_order, prose, texts_frame, write_tables
 from tests.support import frame, roc_auc
 from tierhouse.llm import queries
 from tierhouse.llm.block_max import BlockMaxIndex
-from tierhouse.llm.toxicity import fit_toxicity, score_toxicity
+from tierhouse.llm.toxicity import fit_toxicity, score_toxicity, words_of
 
 # Insults that are made up for these tests.
 INSULTS = ["grobnik", "snarfle", "wuzzock", "quaggy"]
@@ -24,6 +27,11 @@ def corpus(size):
     return [" ".join([prose(seed, 30), *draw.choices(INSULTS, k=3 * bad)]) for seed, bad in enumerate(toxic)], toxic
 
 
+@given(st.text())
+def test_words_are_runs_of_word_characters(text):
+    assert words_of(text.encode()) == re.findall(r"\w+", text.lower())
+
+
 @pytest.mark.parametrize("k", [1, 7])
 def test_the_index_finds_the_exact_neighbours_and_skips_most_blocks(k):
     random = np.random.default_rng(1)

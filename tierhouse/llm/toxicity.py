@@ -24,11 +24,14 @@ from tierhouse.llm.logistic import fit_logistic, sigmoid
 from tierhouse.operators.joins import with_group_measures
 from tierhouse.session import materialize
 
-_WORD = re.compile(r"\w+")
+_ASCII_SEPARATORS_TO_SPACE = re.sub(rb"[^\w\x80-\xff]", b" ", bytes(range(256)))
+_OTHER_SEPARATOR = re.compile(r"[^\x00-\x7f](?<!\w)")
 _FOLDS = 5
 _SKETCH_WORDS, _SKETCH_SIZE = 5, 6
 # Values of the G statistic that chance exceeds about once in 10^2, 10^3, 10^5 and 10^7 words.
 _SIGNIFICANCE_LEVELS = (6.6, 10.8, 19.5, 28.4)
+# The strictest level wins whose log loss per example is this close to the best. More words only lengthen the search.
+_NEGLIGIBLE_LOSS = 0.002
 _COLUMNS = "score double, evidence array<struct<example_id: long, label: int, similarity: double>>"
 
 
@@ -46,7 +49,9 @@ class ToxicityModel:
 
 
 def words_of(text: bytes) -> list[str]:
-    return _WORD.findall(text.decode(errors="replace").lower())
+    """The lower-case runs of letters, digits and underscores. Blanking what lies between is quicker than matching."""
+    spaced = text.translate(_ASCII_SEPARATORS_TO_SPACE).decode(errors="replace").lower()
+    return (spaced if spaced.isascii() else _OTHER_SEPARATOR.sub(" ", spaced)).split()
 
 
 def term_counts(text: bytes, vocabulary: Mapping[str, int]) -> SparseVector:
@@ -107,7 +112,8 @@ def fit_toxicity(
     idfs = np.array([idf * (strength_without >= level) for level in _SIGNIFICANCE_LEVELS])
     cast = _held_out_votes(docs.sparkSession, bags, truth, folds, idfs, neighbours)
     trials = [(*_calibrate(of_level, truth), level) for of_level, level in zip(cast, _SIGNIFICANCE_LEVELS)]
-    _, calibration, level = min(trials, key=lambda trial: trial[0])
+    good_enough = min(loss for loss, _, _ in trials) + _NEGLIGIBLE_LOSS * len(truth)
+    _, calibration, level = next(trial for trial in reversed(trials) if trial[0] <= good_enough)
     idf = idf * (strength >= level)
     index = BlockMaxIndex([tf_idf(bag, idf) for bag in bags], np.count_nonzero(idf))
     chosen = {word: term for word, term in vocabulary.items() if idf[term]}
@@ -122,14 +128,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Columns of those two names are replaced, and an empty table stays empty. There is no shuffle.
     """
 
+    def judge(counted: SparseVector) -> tuple:
+        nearest, similarities = model.index.nearest(tf_idf(counted, model.idf), model.neighbours)
+        labels = model.labels[nearest]
+        margin = model.calibration[0] + model.calibration[1:] @ votes(labels, similarities)
+        evidence = zip(model.example_ids[nearest].tolist(), labels.tolist(), similarities.tolist())
+        return float(sigmoid(margin)), list(evidence)
+
+    without_terms = judge(term_counts(b"", model.vocabulary))
+
     def score(texts: list[bytes]) -> Iterator[tuple]:
-        for text in texts:
-            query = tf_idf(term_counts(text, model.vocabulary), model.idf)
-            nearest, similarities = model.index.nearest(query, model.neighbours)
-            labels = model.labels[nearest]
-            margin = model.calibration[0] + model.calibration[1:] @ votes(labels, similarities)
-            evidence = zip(model.example_ids[nearest].tolist(), labels.tolist(), similarities.tolist())
-            yield float(sigmoid(margin)), list(evidence)
+        for counted in (term_counts(text, model.vocabulary) for text in texts):
+            yield judge(counted) if len(counted[0]) else without_terms
 
     return annotate(docs, _COLUMNS, score)
 
