@@ -178,9 +178,11 @@ def test_a_sample_does_not_depend_on_the_order_or_the_size_of_the_table(query):
     assert_rows(query("repeatable_sample", orders=orders[:1_999:-1]), [row for row in sample if row.o_orderkey >= 0])
 
 
-def test_generators_need_nothing_but_keys(query):
+def test_generators_need_nothing_but_keys_and_one_transaction_to_imitate(query):
     assert query("synthetic_payments_job", core_txns=[{}] * 3).dropna().count() == 3
-    generated = query("synthetic_bank_transactions", bank_customers=[{"customer_id": key} for key in ("", "ü")])
+    customers = [{"customer_id": key} for key in ("", "ü")]
+    model = {"transaction_type": "FEE", "channel": "atm", "status": "FAILED", "currency_code": "EUR", "amount": 3}
+    generated = query("synthetic_bank_transactions", bank_customers=customers, core_txns=[model])
     assert_rows(generated.where("amount > 0").select("customer_id").distinct(), [("",), ("ü",)])
     changes = query("synthetic_order_changes", orders=[{"o_orderkey": -1}])
     assert_rows(changes.where("change_no = 0").select("o_orderkey", "change_type"), [(-1, "INSERT")])
