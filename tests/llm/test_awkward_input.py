@@ -116,7 +116,7 @@ def test_groups_of_empty_texts_repeated_rows_and_rows_without_an_id(spark, docs)
         ("quality_rules", [3, 4, 4, 5, None]),
         ("simhash_near_dedup", [1, 3, 4, None]),
         ("decontamination", [1, 2, 4, 4, 5, None]),
-        ("source_mixing", [4, 4, 5, None] * 2),
+        ("source_mixing", [1, 4, 4, 5, None] * 2),
         ("sharding", [1, 2, 3, 4, 4, 5, None]),
     ],
 )
