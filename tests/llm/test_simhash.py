@@ -99,7 +99,7 @@ def test_components_of_a_shuffled_chain_and_a_hub(spark):
     chain = random.Random(1).sample(range(-100, 100), 200)
     links = [*zip(chain, chain[1:]), *((900, spoke) for spoke in range(500, 600)), (7_000, 7_000)]
     expected = [(node, -100) for node in range(-99, 100)] + [(node, 500) for node in (*range(501, 600), 900)]
-    assert_rows(connected_components(frame(spark, "one bigint, other bigint", links * 2)), expected)
+    assert_rows(connected_components(frame(spark, "one bigint, other bigint", links * 2), 302), expected)
 
 
 def test_a_look_up_gives_the_same_rows_when_only_its_hot_keys_are_broadcast(spark, monkeypatch):

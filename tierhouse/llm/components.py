@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.llm.frames import store
 from tierhouse.operators.joins import look_up
-from tierhouse.session import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For links between the nodes in two columns: each `node` with `root`, the smallest node that it can reach.
+def connected_components(links: DataFrame, nodes: int) -> DataFrame:
+    """For two columns of links among up to `nodes` nodes: each `node` with `root`, the smallest that it can reach.
 
     Roots have no row. The number of passes grows with the logarithm of a component's size, even for chains. No step
     gathers a node's neighbours: minima are combined before the shuffle, and Spark splits the joins of a hub.
@@ -16,9 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     first, second = links.columns
     edges = links.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
-    edges = materialize(edges.where("high > low").distinct(), "links")
+    edges = store(edges.where("high > low").distinct(), nodes, "links")
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "links")
+        edges = store(_small_star(_large_star(edges)), edges.count(), "links")
     return edges.toDF("node", "root")
 
 

@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import computed_once, unused_name
-from tierhouse.llm.frames import broadcast_if_small
+from tierhouse.llm.frames import broadcast_if_small, store
 from tierhouse.operators.joins import join_null_safe, with_group_measures
-from tierhouse.session import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # The hash of the text tells rows apart whose id is null or repeated.
@@ -74,15 +73,16 @@ def find_contamination(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    items = materialize(shingle_items(benchmark, shingle_words, threshold), "items")
-    sketches = broadcast_if_small(materialize(sketch_items(items, threshold), "sketches"))
+    words = benchmark.agg(F.sum(F.regexp_count("text", F.lit(_WORD)))).first()[0] or 0
+    items = store(shingle_items(benchmark, shingle_words, threshold), words, "items")
+    sketches = broadcast_if_small(store(sketch_items(items, threshold), words, "sketches"))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
     hashed = texts.select(*_DOCUMENT, _shingles(shingle_words, F.xxhash64).alias("hashes"))
     doc_size = F.coalesce(F.size("hashes"), F.lit(0))
     probes = hashed.select(*_DOCUMENT, doc_size.alias("doc_size"), F.explode_outer("hashes").alias("hash"))
     hits = probes.join(sketches, "hash").where("doc_size >= needed").groupBy(*_DOCUMENT, "item", "min_hits").count()
-    candidates = materialize(hits.where("count >= min_hits").select(*_DOCUMENT, "item"), "candidates")
+    candidates = store(hits.where("count >= min_hits").select(*_DOCUMENT, "item"), docs.count(), "candidates")
 
     suspects = join_null_safe(texts, broadcast_if_small(candidates.select(*_DOCUMENT)), _DOCUMENT, "left_semi")
     spelled = suspects.select(*_DOCUMENT, F.explode_outer(_shingles(shingle_words, _spelled)).alias("shingle"))
@@ -91,7 +91,8 @@ def find_contamination(
     pairs = join_null_safe(candidates, shared, _DOCUMENT).join(broadcast_if_small(items), "item")
     found = F.size(F.array_intersect("held", "shingles"))
     containment = (found / F.col("item_size")).alias("containment")
-    return pairs.where(found >= F.col("needed")).select(*_DOCUMENT, "item_id", containment)
+    leaks = pairs.where(found >= F.col("needed")).select(*_DOCUMENT, "item_id", containment)
+    return store(leaks, candidates.count(), "leaks")
 
 
 def flag_contamination(
@@ -128,4 +129,4 @@ def _join_leaks(docs: DataFrame, leaks: DataFrame, how: str) -> tuple[DataFrame,
     """Join a table that begins with a document's key, under column names that `docs` does not use."""
     names = [unused_name(f"_leak_{number}", docs) for number in range(len(leaks.columns))]
     same_row = F.col("doc_id").eqNullSafe(F.col(names[0])) & (F.xxhash64("text") == F.col(names[1]))
-    return docs.join(broadcast_if_small(materialize(leaks.toDF(*names), "leaks")), same_row, how), names
+    return docs.join(broadcast_if_small(leaks.toDF(*names)), same_row, how), names

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BooleanType, NumericType, StructType
@@ -11,12 +11,14 @@ from pyspark.sql.types import BooleanType, NumericType, StructType
 from tierhouse.functions.columns import present, quoted, unused_name
 from tierhouse.functions.draws import Draws
 from tierhouse.operators.joins import join_null_safe
+from tierhouse.session import materialize, partitions_for
 
 CHUNK_BYTES = 2 << 20
 MAX_BROADCAST_BYTES = 32 << 20
 HOT_KEYS = 50_000
 
 _BYTES_PER_FIELD = 16
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def utf8(text: str = "text") -> Column:
@@ -24,6 +26,15 @@ def utf8(text: str = "text") -> Column:
     return F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have the session send texts to Python `CHUNK_BYTES` at a time, unless it has chosen a batch size itself.
+
+    Spark's default batch of long texts takes about 100 MB per task outside the heap, where an executor has little room.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(CHUNK_BYTES))
+
+
 def chunks(texts: pa.Array) -> Iterator[list[bytes]]:
     """Whole texts in runs of about `CHUNK_BYTES`, which bounds the working memory of whatever handles a run."""
     run, size = [], 0
@@ -42,6 +53,7 @@ def annotate(docs: DataFrame, columns: str, describe: Callable[[list[bytes]], It
 
     Only the text travels to Python, so the other columns may be of any type.
     """
+    keep_batches_small(docs.sparkSession)
     fields = StructType.fromDDL(columns)
     arrow_type = to_arrow_type(fields)
 
@@ -56,6 +68,11 @@ def annotate(docs: DataFrame, columns: str, describe: Callable[[list[bytes]], It
     return docs.withColumn(packed, once(utf8())).withColumns(unpacked).drop(packed)
 
 
+def store(rows: DataFrame, size: int, label: str) -> DataFrame:
+    """`materialize` the outcome of a shuffle of about `size` short rows, in no more files than those need."""
+    return materialize(rows.coalesce(partitions_for(rows.sparkSession, size)), label)
+
+
 def broadcast_if_small(stored: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Measure a stored table and have it broadcast if it is within `max_bytes`. A larger one is shuffled."""
     size, max_bytes = stored.count() * len(stored.columns) * _BYTES_PER_FIELD, max_bytes or MAX_BROADCAST_BYTES

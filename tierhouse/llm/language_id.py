@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.llm.frames import annotate, broadcast_if_small, chunks, utf8
+from tierhouse.llm.frames import annotate, broadcast_if_small, chunks, keep_batches_small, utf8
 from tierhouse.session import materialize
 
 UNDETERMINED = "und"
@@ -117,6 +117,7 @@ def fit_language_model(
     """
     if not 0 <= order <= 6:
         raise ValueError("a gram must fit into seven bytes, so order must be from 0 to 6")
+    keep_batches_small(docs.sparkSession)
     labelled = docs.select(F.col(language).cast("string").alias("lang"), utf8().alias("text")).dropna()
     longest = labelled.mapInArrow(lambda batches: _count_grams(batches, order), "lang string, gram long, n long")
     longest = longest.groupBy("lang", "gram").agg(F.sum("n").alias("n"))

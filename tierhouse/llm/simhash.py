@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from tierhouse.functions.columns import unused_name
 from tierhouse.llm.components import connected_components
-from tierhouse.llm.frames import annotate, broadcast_if_small, look_up_skewed
+from tierhouse.llm.frames import annotate, broadcast_if_small, look_up_skewed, store
 from tierhouse.llm.vantage_tree import near_links
 from tierhouse.session import materialize
 
@@ -34,11 +34,13 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * ones > total).view(np.int64)[0])
 
 
-def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+def store_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """A stored table of each row's `doc_id` and `fingerprint`."""
+
     def describe(texts: list[bytes]) -> Iterator[tuple]:
         return ((fingerprint(text, shingle_words),) for text in texts)
 
-    return annotate(docs, "fingerprint long", describe)
+    return materialize(annotate(docs.select("doc_id", "text"), "fingerprint long", describe).drop("text"), "prints")
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = 3, shard_rows: int = 500_000) -> DataFrame:
@@ -47,13 +49,13 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 3, shard_rows: int
     Equal fingerprints are combined before any shuffle and are searched once, however many documents have them.
     """
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    distinct = materialize(distinct, "fingerprints")
-    roots = connected_components(near_links(distinct, max_distance, shard_rows))
+    distinct = store(distinct, size := prints.count(), "fingerprints")
+    roots = connected_components(near_links(distinct, max_distance, shard_rows), size)
     linked = roots.select(F.explode(F.array("node", "root")).alias("fingerprint"), "root").distinct()
 
     # A document that is alone in its group needs no look-up, and most are.
     members = distinct.join(linked, "fingerprint", "left").where("root IS NOT NULL OR copies > 1")
-    members = materialize(members.withColumn("root", F.coalesce("root", "fingerprint")), "members")
+    members = store(members.withColumn("root", F.coalesce("root", "fingerprint")), size, "members")
     groups = members.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("members"))
     named = look_up_skewed(members, groups, "root", "members").select("fingerprint", "component_id", "copies")
     found = look_up_skewed(prints.select("doc_id", "fingerprint"), named, "fingerprint", "copies")
@@ -68,8 +70,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     repeated. A row without an id links others but names no group, so a group of only such rows has a null id.
     An empty table gives no rows.
     """
-    prints = with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text")
-    return group_fingerprints(materialize(prints, "prints"), max_distance)
+    return group_fingerprints(store_fingerprints(docs, shingle_words), max_distance)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -80,9 +81,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     key = unused_name("_key", docs)
     identity = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    groups = near_duplicate_groups(docs.select(identity.alias("doc_id"), "text"), shingle_words, max_distance)
+    prints = store_fingerprints(docs.select(identity.alias("doc_id"), "text"), shingle_words)
+    groups = group_fingerprints(prints, max_distance)
     verdicts = groups.groupBy(F.col("doc_id").alias(key), F.expr("doc_id = component_id AS stays")).count()
-    special = materialize(verdicts.where("NOT stays OR count > 1"), "copies")
+    special = store(verdicts.where("NOT stays OR count > 1"), prints.count(), "copies")
 
     kept = docs.join(broadcast_if_small(special.select(key)), identity == F.col(key), "left_anti")
     repeated = special.where("stays").select(key)
