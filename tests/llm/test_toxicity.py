@@ -49,6 +49,12 @@ def test_the_index_finds_the_exact_neighbours_and_skips_most_blocks(k):
     assert index.blocks_opened < 100 * index.n_blocks / 5
 
 
+def test_many_equal_vectors_do_not_all_have_to_be_scored():
+    same = np.array([0]), np.array([1.0])
+    index = BlockMaxIndex([same] * 5_000, 1)
+    assert index.nearest(same, 3)[0].tolist() == [0, 1, 2] and index.blocks_opened == 1
+
+
 def test_evidence_is_the_nearest_examples_by_corpus_wide_tf_idf(spark):
     texts, toxic = corpus(400)
     docs, labels = texts_frame(spark, texts), frame(spark, "doc_id bigint, toxic int", list(enumerate(toxic[:200])))

@@ -7,14 +7,14 @@ import numpy as np
 # Distinct term numbers in ascending order, and a positive weight for each.
 SparseVector = tuple[np.ndarray, np.ndarray]
 
-_DECIMALS = 12
+_DECIMALS, _SUMMATION_ERROR = 12, 1e-14
 
 
 class BlockMaxIndex:
     """Posting lists cut into blocks of vectors, with the largest weight that each term has in each block.
 
     Those maxima bound what any vector of a block can score. A search opens blocks from the highest bound down, ever
-    more at a time, and never opens one that cannot reach the k-th best score so far.
+    more at a time, and never opens one that cannot displace the k-th best vector so far.
     """
 
     def __init__(self, vectors: Sequence[SparseVector], n_terms: int, block_size: int = 64):
@@ -22,6 +22,7 @@ class BlockMaxIndex:
         heaviest = {at: terms[weights.argmax()] for at, (terms, weights) in enumerate(vectors) if len(terms)}
         self._owners = np.array(sorted(heaviest, key=heaviest.get), np.int64)
         self._block_size, self.n_blocks = block_size, -(-len(heaviest) // block_size)
+        self._first_owners = np.minimum.reduceat(self._owners, np.arange(self.n_blocks) * block_size)
         self.blocks_opened = 0
 
         placed = [vectors[owner] for owner in self._owners]
@@ -42,7 +43,7 @@ class BlockMaxIndex:
         if not len(terms):
             return best, scores
         bounds = weights @ self._maxima[terms]
-        waiting, at_once = np.argsort(-bounds)[: np.count_nonzero(bounds)], 1
+        waiting, at_once = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)], 1
         while len(waiting):
             places, found = self._score(waiting[:at_once], terms, weights)
             contenders = found >= (scores[-1] if len(best) == k else 0)
@@ -51,7 +52,9 @@ class BlockMaxIndex:
             top = np.lexsort((best, -scores))[:k]
             best, scores, waiting, at_once = best[top], scores[top], waiting[at_once:], 4 * at_once
             if len(best) == k:
-                waiting = waiting[bounds[waiting] + 10.0**-_DECIMALS >= scores[-1]]
+                reach = (bounds[waiting] + _SUMMATION_ERROR).round(_DECIMALS)
+                wins_tie = (reach == scores[-1]) & (self._first_owners[waiting] < best[-1])
+                waiting = waiting[(reach > scores[-1]) | wins_tie]
         return best, scores
 
     def _score(self, blocks: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
