@@ -17,6 +17,7 @@ from tierhouse.plans.customer360.queries import (
     bank_retention_queue,
     crm_note_classify,
 )
+from tierhouse.plans.retail.queries import retail_orders_job
 from tierhouse.sources.tables import load
 
 
@@ -27,6 +28,11 @@ def test_the_bank_model_ranks_held_out_customers(spark, medium_data):
     assert roc_auc(held_out, "churn_probability") >= 0.9
 
 
+def test_a_model_still_scores_after_the_orders_job_has_used_the_session(spark, small_data):
+    retail_orders_job(spark, small_data)
+    assert not bank_churn_model(spark, small_data).isEmpty()
+
+
 def test_the_app_model_fits_its_training_weeks(spark, medium_data):
     weeks = app_churn_model(spark, medium_data).collect()
     assert roc_auc([row for row in weeks if row.in_training], "ml_churn_probability") >= 0.85

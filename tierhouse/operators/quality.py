@@ -1,15 +1,14 @@
 """Named quality rules. A rule whose condition is null counts as broken."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import Expr, all_of, holds, named
 from tierhouse.operators.aggregates import report
-from tierhouse.operators.schema import small_frame
 
 Action = Literal["fail", "quarantine", "drop", "warn"]
 
@@ -52,34 +51,21 @@ def quarantined(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def rule_metrics(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Passed and failed rows per rule, in one pass. Drop and warn rules do not see quarantined rows."""
-    return report(rows, _metric_lines(rules))
-
-
-def observe_rules(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, Callable[[], DataFrame]]:
-    """`rows`, and a function that gives their `rule_metrics` once they have been written. Takes no pass of its own."""
-    observation, lines = Observation(), F.array(*(F.struct(*line) for line in _metric_lines(rules)))
-
-    def metrics() -> DataFrame:
-        # Spark reports nothing if it could tell without reading them that there are no rows.
-        counted = observation.get.get("lines") or [(rule.name, rule.action, 0, 0) for rule in rules]
-        return small_frame(rows.sparkSession, counted, rule_metrics(rows, rules).schema)
-
-    return rows.observe(observation, lines.alias("lines")), metrics
-
-
-def _metric_lines(rules: Sequence[Rule]) -> list[list[Column]]:
     admitted = holds(_passes(_with_action(rules, "quarantine")))
-
-    def line(rule: Rule) -> list[Column]:
-        judged = admitted if rule.action in ("drop", "warn") else F.lit(True)
-        return named(
+    verdicts = [
+        F.when(admitted if rule.action in ("drop", "warn") else F.lit(True), holds(rule.condition)).alias(rule.name)
+        for rule in rules
+    ]
+    lines = [
+        named(
             rule_name=F.lit(rule.name),
             rule_action=F.lit(rule.action),
-            passed_rows=F.count_if(judged & holds(rule.condition)),
-            failed_rows=F.count_if(judged & ~holds(rule.condition)),
+            passed_rows=f"count_if({rule.name})",
+            failed_rows=f"count_if(NOT {rule.name})",
         )
-
-    return [line(rule) for rule in rules]
+        for rule in rules
+    ]
+    return report(rows.select(verdicts), lines)
 
 
 def enforce(rows: DataFrame, rules: Sequence[Rule]) -> None:

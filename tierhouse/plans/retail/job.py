@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tierhouse.operators.joins import look_up
-from tierhouse.operators.quality import observe_rules
+from tierhouse.operators.quality import rule_metrics
 from tierhouse.operators.reconcile import Layer, require, validate_layers
 from tierhouse.operators.schema import union_all, with_lineage
 from tierhouse.plans.retail import cleansing, orders, sales
-from tierhouse.session import in_parallel
+from tierhouse.session import in_parallel, materialize
 from tierhouse.sources.files import Feed, with_file_lineage
 from tierhouse.storage.lake import Lake
 
@@ -49,14 +49,15 @@ def run_orders(lake: Lake, order_files: Feed, line_files: Feed) -> DataFrame:
     raw_orders, raw_lines = lake.publish_all(
         bronze_orders=with_file_lineage(order_files.read()), bronze_order_lines=with_file_lineage(line_files.read())
     )
-    checked_orders, order_metrics = observe_rules(raw_orders, cleansing.ORDER_RULES)
-    checked_lines, line_metrics = observe_rules(cleansing.last_lines(raw_lines), cleansing.LINE_RULES)
-    clean = lake.publish_all(
-        silver_orders=cleansing.orders(checked_orders), silver_order_lines=cleansing.order_lines(checked_lines)
-    )
-    daily, _ = in_parallel(
-        lake.spark,
-        lambda: lake.publish(DAILY_SALES_TABLE, orders.daily_sales(*clean), cluster_by=["order_date", "channel"]),
-        lambda: lake.publish("order_rule_metrics", union_all([order_metrics(), line_metrics()]).coalesce(1)),
-    )
+    # An `Observation` would count without this copy, but in Spark 4.1 it breaks later model scoring in the session.
+    last_lines = materialize(cleansing.last_lines(raw_lines))
+    violations = [rule_metrics(raw_orders, cleansing.ORDER_RULES), rule_metrics(last_lines, cleansing.LINE_RULES)]
+
+    def publish_sales() -> DataFrame:
+        clean = lake.publish_all(
+            silver_orders=cleansing.orders(raw_orders), silver_order_lines=cleansing.order_lines(last_lines)
+        )
+        return lake.publish(DAILY_SALES_TABLE, orders.daily_sales(*clean), cluster_by=["order_date", "channel"])
+
+    daily, _ = in_parallel(lake.spark, publish_sales, lambda: lake.publish("order_rule_metrics", union_all(violations)))
     return daily
