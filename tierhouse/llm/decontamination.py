@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.columns import computed_once, unused_name
-from tierhouse.llm.frames import broadcast_if_small, store
+from tierhouse.llm.frames import broadcast_if_small, join_screened, store
 from tierhouse.operators.joins import join_null_safe, with_group_measures
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -75,19 +75,21 @@ def find_contamination(
         raise ValueError("the threshold must be above 0 and at most 1")
     words = benchmark.agg(F.sum(F.regexp_count("text", F.lit(_WORD)))).first()[0] or 0
     items = store(shingle_items(benchmark, shingle_words, threshold), words, "items")
-    sketches = broadcast_if_small(store(sketch_items(items, threshold), words, "sketches"))
+    sketches = store(sketch_items(items, threshold), words, "sketches")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
     hashed = texts.select(*_DOCUMENT, _shingles(shingle_words, F.xxhash64).alias("hashes"))
     doc_size = F.coalesce(F.size("hashes"), F.lit(0))
     probes = hashed.select(*_DOCUMENT, doc_size.alias("doc_size"), F.explode_outer("hashes").alias("hash"))
-    hits = probes.join(sketches, "hash").where("doc_size >= needed").groupBy(*_DOCUMENT, "item", "min_hits").count()
+    hits = join_screened(probes, sketches, "hash").where("doc_size >= needed")
+    hits = hits.groupBy(*_DOCUMENT, "item", "min_hits").count()
     candidates = store(hits.where("count >= min_hits").select(*_DOCUMENT, "item"), docs.count(), "candidates")
 
-    suspects = join_null_safe(texts, broadcast_if_small(candidates.select(*_DOCUMENT)), _DOCUMENT, "left_semi")
+    document = F.xxhash64(*_DOCUMENT).alias("document")
+    suspects = join_screened(texts.select("*", document), candidates.select(document).distinct(), "document")
     spelled = suspects.select(*_DOCUMENT, F.explode_outer(_shingles(shingle_words, _spelled)).alias("shingle"))
-    known = broadcast_if_small(items.select(F.explode("shingles").alias("shingle")))
-    shared = spelled.join(known, "shingle", "left_semi").groupBy(*_DOCUMENT).agg(F.collect_set("shingle").alias("held"))
+    known = items.select(F.explode("shingles").alias("shingle")).distinct()
+    shared = join_screened(spelled, known, "shingle").groupBy(*_DOCUMENT).agg(F.collect_set("shingle").alias("held"))
     pairs = join_null_safe(candidates, shared, _DOCUMENT).join(broadcast_if_small(items), "item")
     found = F.size(F.array_intersect("held", "shingles"))
     containment = (found / F.col("item_size")).alias("containment")

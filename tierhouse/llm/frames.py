@@ -18,6 +18,8 @@ MAX_BROADCAST_BYTES = 32 << 20
 HOT_KEYS = 50_000
 
 _BYTES_PER_FIELD = 16
+# With ten million keys in a filter of this size, about one other key in a hundred passes.
+_FILTER_WORDS = 1 << 21
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -73,13 +75,34 @@ def store(rows: DataFrame, size: int, label: str) -> DataFrame:
     return materialize(rows.coalesce(partitions_for(rows.sparkSession, size)), label)
 
 
-def broadcast_if_small(stored: DataFrame, max_bytes: int | None = None) -> DataFrame:
-    """Measure a stored table and have it broadcast if it is within `max_bytes`. A larger one is shuffled."""
-    size, max_bytes = stored.count() * len(stored.columns) * _BYTES_PER_FIELD, max_bytes or MAX_BROADCAST_BYTES
+def _fits(stored: DataFrame, max_bytes: int) -> bool:
+    size = stored.count() * len(stored.columns) * _BYTES_PER_FIELD
     wide = [quoted(field.name) for field in stored.schema if not isinstance(field.dataType, NumericType | BooleanType)]
     if wide and 0 < size <= max_bytes:
         size += stored.agg(F.sum(F.octet_length(F.to_json(F.struct(*wide))))).first()[0]
-    return F.broadcast(stored) if size <= max_bytes else stored
+    return size <= max_bytes
+
+
+def broadcast_if_small(stored: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Measure a stored table and have it broadcast if it is within `max_bytes`. A larger one is shuffled."""
+    return F.broadcast(stored) if _fits(stored, max_bytes or MAX_BROADCAST_BYTES) else stored
+
+
+def join_screened(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """An inner join with a stored table that few of `rows` match.
+
+    A table that is too large to broadcast is condensed into a Bloom filter of at most `_FILTER_WORDS` numbers. That is
+    broadcast instead, and only the rows that pass it are shuffled for the exact join.
+    """
+    if _fits(stored, MAX_BROADCAST_BYTES):
+        return rows.join(F.broadcast(stored), key)
+    word, bits = (unused_name(name, rows) for name in ("_word", "_bits"))
+    hashed = f"xxhash64({quoted(key)})"
+    place = F.expr(f"{hashed} & {_FILTER_WORDS - 1}")
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (32, 40, 48)))
+    screen = F.broadcast(stored.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits)))
+    passed = rows.join(screen, (place == F.col(word)) & (F.col(bits).bitwiseAND(mask) == mask))
+    return passed.drop(word, bits).join(stored, key)
 
 
 def look_up_skewed(rows: DataFrame, stored: DataFrame, key: str, frequency: str) -> DataFrame:
