@@ -51,3 +51,9 @@ def test_the_report_weighs_sources_by_code_point_and_runs_no_python(spark, tmp_p
         assert {(row.size, row.source_size, round(row.target, 6)) for row in own} == {(size, 500 * size, 500 * target)}
         assert {row.taken for row in own} <= {0, size, 2 * size}
         assert sum(row.taken for row in own) == pytest.approx(500 * target, rel=0.08)
+
+
+def test_the_report_counts_rows_with_a_repeated_or_missing_id_on_their_own(spark, tmp_path):
+    small = [{"doc_id": doc_id, "source": "a", "text": "w " * size} for doc_id, size in [(0, 2), (0, 3), (None, 5)]]
+    report = queries.source_mix(spark, write_tables(tmp_path, [*small, small[0], {"source": "b", "text": "w " * 90}]))
+    assert bag(report.where("size < 90"), "doc_id", "size", "taken") == {(0, 2, 4): 2, (0, 3, 6): 1, (None, 5, 10): 1}

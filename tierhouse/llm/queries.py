@@ -127,9 +127,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that the standard mix takes from each document, beside its source's size and target."""
-    sized = materialize(_documents(spark, data_dir).select("doc_id", "source", word_count().alias("size")), "sizes")
+    """The words that the standard mix takes from each document, beside its source's size and target.
+
+    Rows are numbered as they are stored, so one whose id is null or repeated is still counted on its own.
+    """
+    measures = named(size=word_count(), row=F.monotonically_increasing_id())
+    sized = materialize(_documents(spark, data_dir).select("doc_id", "source", *measures), "sizes")
     plan = standard_mix(source_sizes(sized, "size"))
-    taken = mix_sources(sized, plan).groupBy("doc_id").agg(F.sum("size").alias("taken"))
-    report = look_up_skewed(sized, plan, "source", "n_docs").join(taken, "doc_id", "left")
+    taken = mix_sources(sized, plan).groupBy("row").agg(F.sum("size").alias("taken"))
+    report = look_up_skewed(sized, plan, "source", "n_docs").join(taken, "row", "left")
     return report.select("doc_id", "size", "source_size", "target", *named(taken="coalesce(taken, 0)"))
