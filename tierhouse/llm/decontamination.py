@@ -9,8 +9,6 @@ that its largest item may lack at the threshold, so no contained item can slip t
 verified on the shingles themselves.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,24 +25,45 @@ _SPARE_HASHES = 2
 _MOST_ITEMS_PER_SHINGLE = 4
 
 
-def _shingles(width: int, encode: Callable[[Column], Column]) -> Column:
-    """`encode` of each run of `width` lower-case words of `text`. Fewer words are one run; none give null."""
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
+
+
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _shingle_count(words: Column, width: int) -> Column:
+    return F.greatest(F.size(words) - (width - 1), F.lit(1))
+
+
+def _shingles(width: int) -> Column:
+    """Each run of `width` lower-case words of `text`, spelled out. Fewer words are one run; none give null."""
 
     def runs(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (width - 1), F.lit(1)))
-        return F.when(F.size(words) > 0, F.transform(starts, lambda start: encode(F.slice(words, start, width))))
+        starts = F.sequence(F.lit(1), _shingle_count(words, width))
+        spelled = F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
+        return F.when(F.size(words) > 0, spelled)
 
-    return computed_once(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0), runs)
+    return computed_once(_words(), runs)
 
 
-def _spelled(words: Column) -> Column:
-    return F.array_join(words, " ")
+def _probes(texts: DataFrame, width: int) -> DataFrame:
+    """One row for each shingle of a document, with its `hash` and the document's number of shingles, `doc_size`.
+
+    Spark interprets lambdas, so only the words are hashed in one. Their hashes are combined in generated code.
+    """
+    size = _shingle_count(F.col("words"), width)
+    worded = texts.select(*_DOCUMENT, _hashes(_words()).alias("words"))
+    started = worded.withColumn("start", F.explode_outer(F.sequence(F.lit(0), size - 1)))
+    run = (F.get("words", F.col("start") + skip) for skip in range(width))
+    return started.select(*_DOCUMENT, size.alias("doc_size"), F.xxhash64(*run).alias("hash"))
 
 
 def shingle_items(benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
     """Each distinct item that has words, with its distinct `shingles`, their number, and how many are `needed`."""
     items = benchmark.select("item_id", "text").distinct().where(F.col("text").rlike(_WORD))
-    shingles = F.array_distinct(_shingles(width, _spelled))
+    shingles = F.array_distinct(_shingles(width))
     items = items.select(F.xxhash64("item_id", "text").alias("item"), "item_id", shingles.alias("shingles"))
     needed = F.greatest(F.ceil(F.round(F.size("shingles") * threshold, 9)), F.lit(1))
     return items.withColumns({"item_size": F.size("shingles"), "needed": needed})
@@ -55,7 +74,7 @@ def sketch_items(items: DataFrame, threshold: float) -> DataFrame:
     largest_in_partition = F.pow(2, F.ceil(F.log2("item_size")))
     sketch_size = F.least(F.floor(largest_in_partition * (1 - threshold)) + _SPARE_HASHES, "item_size")
     shingles = items.select("item", "item_size", "needed", F.explode("shingles").alias("shingle"))
-    hashes = shingles.withColumn("hash", F.xxhash64(F.split("shingle", " "))).drop("shingle")
+    hashes = shingles.withColumn("hash", F.xxhash64(_hashes(F.split("shingle", " ")))).drop("shingle")
     hashes = with_group_measures(hashes, ["hash"], common=F.count("*") > _MOST_ITEMS_PER_SHINGLE)
     ranked = hashes.withColumn("rank", F.row_number().over(Window.partitionBy("item").orderBy("common", "hash")))
     min_hits = sketch_size - (F.col("item_size") - F.col("needed"))
@@ -78,16 +97,13 @@ def find_contamination(
     sketches = store(sketch_items(items, threshold), words, "sketches")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
-    hashed = texts.select(*_DOCUMENT, _shingles(shingle_words, F.xxhash64).alias("hashes"))
-    doc_size = F.coalesce(F.size("hashes"), F.lit(0))
-    probes = hashed.select(*_DOCUMENT, doc_size.alias("doc_size"), F.explode_outer("hashes").alias("hash"))
-    hits = join_screened(probes, sketches, "hash").where("doc_size >= needed")
+    hits = join_screened(_probes(texts, shingle_words), sketches, "hash").where("doc_size >= needed")
     hits = hits.groupBy(*_DOCUMENT, "item", "min_hits").count()
     candidates = store(hits.where("count >= min_hits").select(*_DOCUMENT, "item"), docs.count(), "candidates")
 
     document = F.xxhash64(*_DOCUMENT).alias("document")
     suspects = join_screened(texts.select("*", document), candidates.select(document).distinct(), "document")
-    spelled = suspects.select(*_DOCUMENT, F.explode_outer(_shingles(shingle_words, _spelled)).alias("shingle"))
+    spelled = suspects.select(*_DOCUMENT, F.explode_outer(_shingles(shingle_words)).alias("shingle"))
     known = items.select(F.explode("shingles").alias("shingle")).distinct()
     shared = join_screened(spelled, known, "shingle").groupBy(*_DOCUMENT).agg(F.collect_set("shingle").alias("held"))
     pairs = join_null_safe(candidates, shared, _DOCUMENT).join(broadcast_if_small(items), "item")
