@@ -68,6 +68,19 @@ def test_only_files_with_a_moving_row_are_rewritten(spark, tmp_path, monkeypatch
     assert_gapless(one.collect())
 
 
+def test_superseded_files_are_skipped_and_a_shared_bucket_adds_no_rows(spark, tmp_path, monkeypatch):
+    rows = spark.range(0, 12_000, numPartitions=12).selectExpr("id AS doc_id", "'x' AS text")
+    rows.write.parquet(f"{tmp_path}/source")
+    two = ShardedCorpus.adopt(spark.read.parquet(f"{tmp_path}/source"), 2, f"{tmp_path}/two")
+    corpus = two.reshard(4, f"{tmp_path}/four")
+    with watched(spark) as skipping:
+        found = bag(corpus.read())
+    monkeypatch.setattr(sharding, "_FILE_BUCKETS", 1)
+    with watched(spark) as scanning:
+        assert bag(corpus.read()) == found
+    assert found.total() == 12_000 <= skipping.rows_read < 15_000 and scanning.rows_read >= 18_000
+
+
 def test_a_filtered_table_is_not_taken_for_its_files(spark, tmp_path):
     spark.range(0, 20, numPartitions=2).selectExpr("id AS doc_id", "'x' AS text").write.parquet(f"{tmp_path}/source")
     rows = shard_corpus(spark.read.parquet(f"{tmp_path}/source").where("doc_id % 2 = 0"), 5).collect()

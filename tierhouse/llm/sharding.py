@@ -27,6 +27,7 @@ _ID_BYTES = 8
 _SLOTS_PER_PAGE = 16_384
 # About two million files. Up to here the manifest is broadcast; beyond it, rows are shuffled by their file.
 _MAX_MANIFEST_BYTES = 512 << 20
+_FILE_BUCKETS = 1 << 16
 
 
 class Block(NamedTuple):
@@ -122,13 +123,20 @@ class ShardedCorpus:
         return self.spark.read.parquet(f"{self.path}/columns")
 
     def _rows(self, files: DataFrame) -> DataFrame:
-        """`row`, `shard` and `slot` for some rows of the manifest. There is one location for each resharding."""
-        schema = self._columns().schema
-        locations = files.select("location", F.isnull("offset")).distinct().collect()
-        scans = [_scan(self.spark, schema, *location) for location in locations or [(f"{self.path}/columns", False)]]
+        """`row`, `shard` and `slot` for some rows of the manifest. There is one location for each resharding.
+
+        Spark skips files by a filter on their path, but not by a join. The filter lists hash buckets of the paths,
+        which bounds its length, and the join then removes any file that only shares a bucket with a wanted one.
+        """
+        schema, bucket = self._columns().schema, f"pmod(hash(file), {_FILE_BUCKETS})"
+        wanted = files.groupBy("location", F.isnull("offset")).agg(F.collect_set(F.expr(bucket))).collect()
+        scans = [
+            _scan(self.spark, schema, location, slotted).where(f"{bucket} IN ({', '.join(map(str, buckets))})")
+            for location, slotted, buckets in wanted
+        ]
+        rows = reduce(DataFrame.union, scans or [_scan(self.spark, schema, f"{self.path}/columns", slotted=False)])
         places = broadcast_if_small(files.select("file", "shard", "offset"), _MAX_MANIFEST_BYTES)
-        rows = reduce(DataFrame.union, scans).join(places, "file")
-        return rows.selectExpr("row", "shard", "position + coalesce(offset, 0) AS slot")
+        return rows.join(places, "file").selectExpr("row", "shard", "position + coalesce(offset, 0) AS slot")
 
 
 def shard_corpus(docs: DataFrame, shards: int, path: str | None = None) -> DataFrame:
