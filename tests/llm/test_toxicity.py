@@ -104,3 +104,13 @@ def test_the_words_of_many_near_copies_do_not_look_telling(spark):
     labels = frame(spark, "doc_id bigint, toxic int", list(enumerate(toxic + [1] * 100)))
     model = fit_toxicity(texts_frame(spark, texts + copies), labels)
     assert sorted(model.vocabulary) == sorted(INSULTS) and len(model.labels) == 201
+
+
+def test_a_lone_word_is_not_toxic_if_the_labels_say_that_it_takes_several(spark):
+    draw, words = random.Random(5), [f"{insult}{ending}" for insult in INSULTS for ending in ("", "s", "ish")]
+    remarks = [draw.sample(words, 4) if seed % 4 == 0 else [] for seed in range(300)] + [[word] for word in words[:8]]
+    texts = [" ".join([prose(seed, 30), *remark]) for seed, remark in enumerate(remarks)]
+    marks = [(seed, int(len(remark) > 1)) for seed, remark in enumerate(remarks)]
+    model = fit_toxicity(texts_frame(spark, texts), frame(spark, "doc_id bigint, toxic int", marks))
+    lone, several = in_id_order(score_toxicity(texts_frame(spark, [words[-1], " ".join(words[-4:])]), model))
+    assert {seen.label for seen in lone.evidence} == {1} and lone.score < 0.5 < several.score

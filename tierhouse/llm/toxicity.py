@@ -37,7 +37,7 @@ _COLUMNS = "score double, evidence array<struct<example_id: long, label: int, si
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`calibration` holds the intercept and the weights of the toxic and the clean vote."""
+    """`calibration` holds the intercept and a weight for each number of `votes`."""
 
     vocabulary: dict[str, int]
     idf: np.ndarray
@@ -67,13 +67,16 @@ def tf_idf(counted: SparseVector, idf: np.ndarray) -> SparseVector:
     return terms, weights / (np.sqrt(weights @ weights) or 1.0)
 
 
-def votes(labels: np.ndarray, similarities: np.ndarray) -> np.ndarray:
+def votes(labels: np.ndarray, similarities: np.ndarray, n_terms: int) -> np.ndarray:
     """The toxic and the clean share of the vote. A neighbour weighs 1 minus its cosine distance.
 
-    One more full vote abstains, so that a few distant neighbours count for less than many close ones.
+    One more full vote abstains, so that a few distant neighbours count for less than many close ones. A cosine is as
+    high for one chance word as for a tirade, so both shares follow again, divided by the text's distinct terms. From
+    those the calibration learns how far to trust thin evidence.
     """
     toxic, total = similarities @ labels, similarities.sum()
-    return np.array([toxic, total - toxic]) / (total + 1)
+    shares = np.array([toxic, total - toxic]) / (total + 1)
+    return np.concatenate([shares, shares / max(n_terms, 1)])
 
 
 def fit_toxicity(
@@ -131,7 +134,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def judge(counted: SparseVector) -> tuple:
         nearest, similarities = model.index.nearest(tf_idf(counted, model.idf), model.neighbours)
         labels = model.labels[nearest]
-        margin = model.calibration[0] + model.calibration[1:] @ votes(labels, similarities)
+        margin = model.calibration[0] + model.calibration[1:] @ votes(labels, similarities, len(counted[0]))
         evidence = zip(model.example_ids[nearest].tolist(), labels.tolist(), similarities.tolist())
         return float(sigmoid(margin)), list(evidence)
 
@@ -215,11 +218,12 @@ def _held_out_votes(
             index, ballots = BlockMaxIndex([vectors[at] for at in voters], len(idf)), []
             for at in (at for at in vectors if folds[at] == fold):
                 nearest, similarities = index.nearest(vectors[at], neighbours)
-                ballots.append({"level": level, "example": at, "shares": votes(labels[voters[nearest]], similarities)})
+                shares = votes(labels[voters[nearest]], similarities, len(vectors[at][0]))
+                ballots.append({"level": level, "example": at, "shares": shares})
             if ballots:
                 yield pa.RecordBatch.from_pylist(ballots)
 
-    cast, tasks = np.zeros((len(idfs), len(bags), 2)), spark.range(0, len(trials), numPartitions=len(trials))
+    cast, tasks = np.zeros((len(idfs), len(bags), 4)), spark.range(0, len(trials), numPartitions=len(trials))
     for level, example, shares in tasks.mapInArrow(vote, "level long, example long, shares array<double>").collect():
         cast[level, example] = shares
     return cast
