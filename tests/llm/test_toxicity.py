@@ -106,6 +106,22 @@ def test_the_words_of_many_near_copies_do_not_look_telling(spark):
     assert sorted(model.vocabulary) == sorted(INSULTS) and len(model.labels) == 201
 
 
+def test_distinct_examples_that_share_a_passage_all_stay_indexed(spark):
+    texts, toxic = corpus(120)
+    docs = texts_frame(spark, [f"{prose(999, 60)} {text}" for text in texts])
+    model = fit_toxicity(docs, frame(spark, "doc_id bigint, toxic int", list(enumerate(toxic))))
+    assert model.example_ids.tolist() == list(range(120))
+
+
+def test_a_near_copy_has_four_fifths_of_the_shingles_and_the_same_label(spark):
+    words = prose(7, 104).split()
+    whole, at_threshold, below, other_label = (" ".join(words[: shingles + 4]) for shingles in (100, 80, 79, 99))
+    rows = [(0, whole), (1, below), (2, at_threshold), (2, prose(8)), (3, other_label)]
+    docs = frame(spark, "doc_id bigint, text string", rows)
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id = 3) AS toxic"))
+    assert model.example_ids.tolist() == [0, 1, 2, 3]
+
+
 def test_a_lone_word_is_not_toxic_if_the_labels_say_that_it_takes_several(spark):
     draw, words = random.Random(5), [f"{insult}{ending}" for insult in INSULTS for ending in ("", "s", "ish")]
     remarks = [draw.sample(words, 4) if seed % 4 == 0 else [] for seed in range(300)] + [[word] for word in words[:8]]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tierhouse.llm.block_max import BlockMaxIndex, SparseVector
-from tierhouse.llm.frames import annotate, labelled_sample
+from tierhouse.llm.frames import annotate, labelled_sample, utf8
 from tierhouse.llm.logistic import fit_logistic, sigmoid
 from tierhouse.operators.joins import with_group_measures
 from tierhouse.session import materialize
@@ -28,6 +28,7 @@ _ASCII_SEPARATORS_TO_SPACE = re.sub(rb"[^\w\x80-\xff]", b" ", bytes(range(256)))
 _OTHER_SEPARATOR = re.compile(r"[^\x00-\x7f](?<!\w)")
 _FOLDS = 5
 _SKETCH_WORDS, _SKETCH_SIZE = 5, 6
+_COPY_SIMILARITY = 0.8
 # Values of the G statistic that chance exceeds about once in 10^2, 10^3, 10^5 and 10^7 words.
 _SIGNIFICANCE_LEVELS = (6.6, 10.8, 19.5, 28.4)
 # The strictest level wins whose log loss per example is this close to the best. More words only lengthen the search.
@@ -91,7 +92,8 @@ def fit_toxicity(
     """Index at most `max_examples` documents that `labels` (`doc_id`, `label`) marks 0 or 1. Null labels are ignored.
 
     `max_examples` and `max_terms` bound the model. Inverse document frequencies are counted over all of `docs`.
-    Near copies are one example. With one class every text gets that class, and with no examples it scores 0.5.
+    An example is left out as a near copy only if its five-word shingles have a Jaccard similarity of 0.8 or more with
+    an earlier one of its label. With one class every text gets that class, and with no examples it scores 0.5.
     """
     examples = _without_near_copies(labelled_sample(docs, labels, label, max_examples))
     examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS))
@@ -147,21 +149,44 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return annotate(docs, _COLUMNS, score)
 
 
+def _shingles(text: bytes) -> set[bytes]:
+    words = text.split()
+    return set(map(b" ".join, zip(*(words[skip:] for skip in range(_SKETCH_WORDS)))))
+
+
+def _jaccard(text: bytes, other: bytes) -> float:
+    own, others = _shingles(text), _shingles(other)
+    shared = len(own & others)
+    return shared / (len(own) + len(others) - shared)
+
+
 def _without_near_copies(sample: DataFrame) -> DataFrame:
-    """The examples that share none of their smallest shingle hashes with an earlier one of their label, stored.
+    """The examples, stored, without those that prove to be near copies of an earlier one of their label.
 
     A thousand versions of one toxic text would make each of its words look telling, and would fill every vote.
+    Each of an example's smallest shingle hashes proposes the first example that has it too. The exact Jaccard
+    similarity of their shingles then decides, so texts that only share a passage all stay.
     """
 
     def sketch(texts: list[bytes]) -> Iterator[tuple]:
-        for words in map(bytes.split, texts):
-            shingles = map(b" ".join, zip(*(words[skip:] for skip in range(_SKETCH_WORDS))))
-            yield ([value >> 1 for value in heapq.nsmallest(_SKETCH_SIZE, set(map(xxh64_intdigest, shingles)))],)
-
-    sketched = materialize(annotate(sample, "sketch array<long>", sketch), "examples")
-    hashes = sketched.select("doc_id", "label", F.explode("sketch").alias("hash"))
-    copies = with_group_measures(hashes, ["label", "hash"], first_id="min(doc_id)").where("doc_id > first_id")
-    return sketched.join(F.broadcast(materialize(copies.select("doc_id").distinct(), "copies")), "doc_id", "left_anti")
+        for shingles in map(_shingles, texts):
+            yield ([value >> 1 for value in heapq.nsmallest(_SKETCH_SIZE, map(xxh64_intdigest, shingles))],)
+
+    def similarities(texts: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array([_jaccard(text.as_py(), other.as_py()) for text, other in zip(texts, others)], pa.float64())
+
+    # The hash of the text tells examples apart whose id is repeated.
+    keyed = sample.withColumn("example", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    sketched = materialize(annotate(keyed, "sketch array<long>", sketch), "examples")
+    hashes = sketched.select("example", "label", F.explode("sketch").alias("hash"))
+    proposed = with_group_measures(hashes, ["label", "hash"], earlier="min(example)").where("example > earlier")
+    pairs = F.broadcast(materialize(proposed.select("example", "earlier").distinct(), "pairs"))
+    originals = sketched.select(F.col("example").alias("earlier"), utf8().alias("original")).join(pairs, "earlier")
+    similarity = F.arrow_udf(similarities, "double")(utf8(), "original")
+    # A text may be proposed thousands of times, which Spark's size estimate misses, so it must not be broadcast.
+    copies = sketched.join(originals.hint("merge"), "example").where(similarity >= _COPY_SIMILARITY)
+    copies = F.broadcast(materialize(copies.select("example").distinct(), "copies"))
+    return sketched.join(copies, "example", "left_anti").select(sample.columns)
 
 
 def _telling_words(examples: DataFrame, max_terms: int) -> tuple[list[str], np.ndarray, np.ndarray]:
