@@ -122,6 +122,22 @@ def test_a_near_copy_has_four_fifths_of_the_shingles_and_the_same_label(spark):
     assert model.example_ids.tolist() == [0, 1, 2, 3]
 
 
+def test_a_rare_insult_is_learnt_among_many_clean_examples(spark):
+    remarks = [INSULTS[0]] * 1_000 + [INSULTS[1]] * 4 + [""] * 18_996
+    docs = texts_frame(spark, [f"note{number} {remark}" for number, remark in enumerate(remarks)])
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id < 1004) AS toxic"))
+    assert sorted(model.vocabulary) == sorted(INSULTS[:2])
+    assert score_toxicity(texts_frame(spark, [INSULTS[1]]), model).first().score > 0.5
+
+
+def test_every_telling_word_is_a_term_however_many_there_are(spark):
+    words = [f"{INSULTS[0]}{number}" for number in range(5_200)]
+    tirades = [" ".join(random.Random(seed).sample(words, len(words))) for seed in range(20)]
+    docs = texts_frame(spark, tirades + [prose(seed, 30) for seed in range(20)])
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id < 20) AS toxic"))
+    assert set(model.vocabulary) == set(words)
+
+
 def test_a_lone_word_is_not_toxic_if_the_labels_say_that_it_takes_several(spark):
     draw, words = random.Random(5), [f"{insult}{ending}" for insult in INSULTS for ending in ("", "s", "ish")]
     remarks = [draw.sample(words, 4) if seed % 4 == 0 else [] for seed in range(300)] + [[word] for word in words[:8]]

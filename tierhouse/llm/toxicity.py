@@ -31,8 +31,6 @@ _SKETCH_WORDS, _SKETCH_SIZE = 5, 6
 _COPY_SIMILARITY = 0.8
 # Values of the G statistic that chance exceeds about once in 10^2, 10^3, 10^5 and 10^7 words.
 _SIGNIFICANCE_LEVELS = (6.6, 10.8, 19.5, 28.4)
-# The strictest level wins whose log loss per example is this close to the best. More words only lengthen the search.
-_NEGLIGIBLE_LOSS = 0.002
 _COLUMNS = "score double, evidence array<struct<example_id: long, label: int, similarity: double>>"
 
 
@@ -87,17 +85,16 @@ def fit_toxicity(
     *,
     neighbours: int = 15,
     max_examples: int = 20_000,
-    max_terms: int = 5_000,
 ) -> ToxicityModel:
     """Index at most `max_examples` documents that `labels` (`doc_id`, `label`) marks 0 or 1. Null labels are ignored.
 
-    `max_examples` and `max_terms` bound the model. Inverse document frequencies are counted over all of `docs`.
+    Every word that passes the best level is a term. Inverse document frequencies are counted over all of `docs`.
     An example is left out as a near copy only if its five-word shingles have a Jaccard similarity of 0.8 or more with
     an earlier one of its label. With one class every text gets that class, and with no examples it scores 0.5.
     """
     examples = _without_near_copies(labelled_sample(docs, labels, label, max_examples))
     examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS))
-    words, strength, strength_without = _telling_words(examples, max_terms)
+    words, strength, strength_without = _telling_words(examples)
     vocabulary = {word: term for term, word in enumerate(words)}
 
     def count_terms(texts: list[bytes]) -> list[SparseVector]:
@@ -117,8 +114,7 @@ def fit_toxicity(
     idfs = np.array([idf * (strength_without >= level) for level in _SIGNIFICANCE_LEVELS])
     cast = _held_out_votes(docs.sparkSession, bags, truth, folds, idfs, neighbours)
     trials = [(*_calibrate(of_level, truth), level) for of_level, level in zip(cast, _SIGNIFICANCE_LEVELS)]
-    good_enough = min(loss for loss, _, _ in trials) + _NEGLIGIBLE_LOSS * len(truth)
-    _, calibration, level = next(trial for trial in reversed(trials) if trial[0] <= good_enough)
+    _, calibration, level = min(trials, key=lambda trial: trial[0])
     idf = idf * (strength >= level)
     index = BlockMaxIndex([tf_idf(bag, idf) for bag in bags], np.count_nonzero(idf))
     chosen = {word: term for word, term in vocabulary.items() if idf[term]}
@@ -189,7 +185,7 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
     return sketched.join(copies, "example", "left_anti").select(sample.columns)
 
 
-def _telling_words(examples: DataFrame, max_terms: int) -> tuple[list[str], np.ndarray, np.ndarray]:
+def _telling_words(examples: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The words most tied to the label, strongest first, with their G statistic overall and without each fold."""
     cells = [(fold, label) for fold in range(_FOLDS) for label in (0, 1)]
     sizes = Counter({(fold, label): size for fold, label, size in examples.groupBy("fold", "label").count().collect()})
@@ -205,7 +201,7 @@ def _telling_words(examples: DataFrame, max_terms: int) -> tuple[list[str], np.n
     without = F.array(*map(strength, range(_FOLDS)))
     measured = tallied.select("word", strength(None).alias("strength"), without.alias("without"))
     telling = measured.where(F.col("word").isNotNull() & (F.col("strength") >= min(_SIGNIFICANCE_LEVELS) / 2))
-    rows = telling.orderBy(F.desc("strength"), "word").limit(max_terms).collect()
+    rows = sorted(telling.collect(), key=lambda row: (-row.strength, row.word))
     by_fold = np.array([row.without for row in rows]).reshape(len(rows), _FOLDS).T
     return [row.word for row in rows], np.array([row.strength for row in rows]), by_fold
 
