@@ -5,16 +5,24 @@ import re
 
 import pytest
 
-from tests.llm.support import ODD_TEXTS, in_id_order, prose, texts_frame
+from tests.llm.support import ODD_TEXTS, in_id_order, prose, texts_frame, write_tables
 from tests.support import assert_rows, assert_same, frame, run_sql, settings, watched
 from tierhouse.llm import frames, queries
-from tierhouse.llm.decontamination import find_contamination, flag_contamination, shingle_items, sketch_items
+from tierhouse.llm.decontamination import (
+    drop_contaminated,
+    find_contamination,
+    flag_contamination,
+    shingle_items,
+    sketch_items,
+)
 from tierhouse.llm.sql import BENCHMARK_LEAKS
 
 
-def shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} if words else set()
+def containment(text, item):
+    words, wanted = (re.findall(r"[^\W_]+", (part or "").lower()) for part in (text, item))
+    width = min(len(wanted), 5)
+    held, own = ({tuple(run[at : at + width]) for at in range(len(run) - width + 1)} for run in (words, wanted))
+    return len(held & own) / len(own)
 
 
 @pytest.mark.parametrize(("threshold", "broadcast_bytes"), [(0.8, 2**25), (0.5, 0), (1.0, 2**25)])
@@ -27,7 +35,7 @@ def test_the_search_finds_exactly_the_contained_items(spark, monkeypatch, thresh
         part = words[cut:] if seed % 2 else [*words[:cut], "changed", *words[cut + 1 :]]
         texts.append(f"{prose(1_000 + seed, 40)} {', '.join(part).upper()}\n{prose(2_000 + seed, 9)}")
     pairs = [(doc, item) for doc in range(len(texts)) for item in range(len(items) - 3)]
-    shares = {(doc, item): len(shingles(texts[doc]) & (own := shingles(items[item]))) / len(own) for doc, item in pairs}
+    shares = {(doc, item): containment(texts[doc], items[item]) for doc, item in pairs}
 
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
@@ -36,6 +44,20 @@ def test_the_search_finds_exactly_the_contained_items(spark, monkeypatch, thresh
         assert_rows(found, [(*pair, share) for pair, share in shares.items() if share >= threshold])
 
 
+def test_short_items_are_found_inside_longer_documents(spark, tmp_path):
+    # Items that are made up for this test.
+    items = ["zyx", "qua wex", "这是一个编造的问题，没有空格，也没有答案", "vij woc xuf yog", prose(1, 20)]
+    leaking = [f"{prose(2)} ZYX", f"Qua, wex! {prose(3)}", *(f"{prose(4)}: {item}. {prose(5)}" for item in items[2:])]
+    texts = [*leaking, f"{prose(6)} zyxx wex qua", "vij woc xuf"]
+    benchmark = [{"item_id": number, "text": item} for number, item in enumerate(items)]
+    folder = write_tables(tmp_path, [{"text": text} for text in texts], benchmark=benchmark)
+    report = queries.benchmark_leaks(spark, folder).toArrow().sort_by("doc_id")
+    assert report["n_items"].to_pylist() == [1] * 5 + [0] * 2
+    assert_same(report, run_sql(folder, BENCHMARK_LEAKS))
+    kept = drop_contaminated(texts_frame(spark, texts), frame(spark, "benchmark", list(enumerate(items))))
+    assert [row.doc_id for row in in_id_order(kept)] == [5, 6]
+
+
 def test_sketches_are_short_and_leave_out_a_shared_template(spark):
     items = [(seed, f"answer the question below in one word {prose(seed, 61)}") for seed in range(30)]
     sketches = sketch_items(shingle_items(frame(spark, "benchmark", items), 5, 0.8), 0.8).collect()

@@ -6,9 +6,12 @@ against the sketches. The share of a sketch that a document holds estimates how
 
 Items are partitioned by size, at powers of two. A partition's sketches are just longer than the number of shingles
 that its largest item may lack at the threshold, so no contained item can slip through. The candidates are then
-verified on the shingles themselves.
+verified on the shingles themselves. An item shorter than a shingle is one shingle of its own width, and documents are
+probed with every width that some item has.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,27 +40,36 @@ def _shingle_count(words: Column, width: int) -> Column:
     return F.greatest(F.size(words) - (width - 1), F.lit(1))
 
 
-def _shingles(width: int) -> Column:
-    """Each run of `width` lower-case words of `text`, spelled out. Fewer words are one run; none give null."""
+def _shingles(*widths: int) -> Column:
+    """For each width, the runs of so many lower-case words of `text`. Fewer words are one run; none give null."""
 
-    def runs(words: Column) -> Column:
+    def runs(words: Column, width: int) -> Column:
         starts = F.sequence(F.lit(1), _shingle_count(words, width))
-        spelled = F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
-        return F.when(F.size(words) > 0, spelled)
+        return F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
+
+    def all_runs(words: Column) -> Column:
+        return F.when(F.size(words) > 0, F.concat(*(runs(words, width) for width in widths)))
+
+    return computed_once(_words(), all_runs)
+
 
-    return computed_once(_words(), runs)
+def _widths(items: DataFrame) -> list[int]:
+    """The numbers of words that the items' shingles have."""
+    return sorted(width for (width,) in items.select(F.size(F.split(F.col("shingles")[0], " "))).distinct().collect())
 
 
-def _probes(texts: DataFrame, width: int) -> DataFrame:
-    """One row for each shingle of a document, with its `hash` and the document's number of shingles, `doc_size`.
+def _probes(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """One row for each shingle of a document, with its `hash` and the number of its widest shingles, `doc_size`.
 
     Spark interprets lambdas, so only the words are hashed in one. Their hashes are combined in generated code.
+    A run that the end of the text cuts short can repeat a narrower one, which verification counts once.
     """
-    size = _shingle_count(F.col("words"), width)
+    size, starts = (_shingle_count(F.col("words"), width) for width in (max(widths), min(widths)))
     worded = texts.select(*_DOCUMENT, _hashes(_words()).alias("words"))
-    started = worded.withColumn("start", F.explode_outer(F.sequence(F.lit(0), size - 1)))
-    run = (F.get("words", F.col("start") + skip) for skip in range(width))
-    return started.select(*_DOCUMENT, size.alias("doc_size"), F.xxhash64(*run).alias("hash"))
+    started = worded.withColumn("start", F.explode_outer(F.sequence(F.lit(0), starts - 1)))
+    hashes = [F.xxhash64(*(F.get("words", F.col("start") + skip) for skip in range(width))) for width in widths]
+    hashed = F.explode(F.array(*hashes)) if len(hashes) > 1 else hashes[0]
+    return started.select(*_DOCUMENT, size.alias("doc_size"), hashed.alias("hash"))
 
 
 def shingle_items(benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -86,8 +98,8 @@ def find_contamination(
 ) -> DataFrame:
     """Every document and item (`item_id`, `text`) such that the document holds `threshold` of the item's shingles.
 
-    Returns `doc_id`, `text_hash`, `item_id` and the exact `containment`. Case and punctuation do not count. A text of
-    fewer words than a shingle is one shingle, so such an item matches only a document of just those words. Null and
+    Returns `doc_id`, `text_hash`, `item_id` and the exact `containment`. Case and punctuation do not count. An item of
+    fewer words than a shingle matches every document that has all those words in a row, however long it is. Null and
     empty texts match nothing, and repeated rows of either table count once.
     """
     if not 0 < threshold <= 1:
@@ -95,15 +107,16 @@ def find_contamination(
     words = benchmark.agg(F.sum(F.regexp_count("text", F.lit(_WORD)))).first()[0] or 0
     items = store(shingle_items(benchmark, shingle_words, threshold), words, "items")
     sketches = store(sketch_items(items, threshold), words, "sketches")
+    widths = _widths(items) or [shingle_words]
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
-    hits = join_screened(_probes(texts, shingle_words), sketches, "hash").where("doc_size >= needed")
+    hits = join_screened(_probes(texts, widths), sketches, "hash").where("doc_size >= needed")
     hits = hits.groupBy(*_DOCUMENT, "item", "min_hits").count()
     candidates = store(hits.where("count >= min_hits").select(*_DOCUMENT, "item"), docs.count(), "candidates")
 
     document = F.xxhash64(*_DOCUMENT).alias("document")
     suspects = join_screened(texts.select("*", document), candidates.select(document).distinct(), "document")
-    spelled = suspects.select(*_DOCUMENT, F.explode_outer(_shingles(shingle_words)).alias("shingle"))
+    spelled = suspects.select(*_DOCUMENT, F.explode_outer(_shingles(*widths)).alias("shingle"))
     known = items.select(F.explode("shingles").alias("shingle")).distinct()
     shared = join_screened(spelled, known, "shingle").groupBy(*_DOCUMENT).agg(F.collect_set("shingle").alias("held"))
     pairs = join_null_safe(candidates, shared, _DOCUMENT).join(broadcast_if_small(items), "item")
