@@ -51,13 +51,27 @@ def test_code_lengths_equal_those_of_a_plain_coder(spark, order):
 
 
 @pytest.mark.parametrize("max_grams", [60, 1_000_000])
-def test_the_chances_of_all_bytes_add_up_to_one_also_in_a_pruned_tree(spark, max_grams):
+def test_the_chances_of_all_bytes_add_up_to_one_also_in_a_stored_model(spark, max_grams):
     model = fit_language_model(frame(spark, SCHEMA, TRAINING), max_grams=max_grams)
     for context in (b"", b"a", b"a a", b"kln", b"xyz"):
         continued = model.code_lengths([context + bytes([byte]) for byte in range(256)])
         np.testing.assert_allclose(np.exp2(model.code_lengths([context]) - continued).sum(axis=0), [1, 1])
 
 
+def test_a_model_beyond_the_memory_bound_codes_with_all_its_counts(spark):
+    model = fit_language_model(frame(spark, SCHEMA, TRAINING), max_grams=60)
+    texts = [*ODD_TEXTS, "kl", *[prose(99, 20, letters) for letters in LETTERS.values()] * 2]
+    known = {language: [text for text, name in TRAINING if name == language] for language in LETTERS}
+    for text, row in zip(texts, in_id_order(identify_language(texts_frame(spark, texts), model)), strict=True):
+        if any(map(str.isalpha, text or "")):
+            bits = {language: plain_code_length(training, text, 3) for language, training in known.items()}
+            best = min(bits, key=bits.get)
+            score = 1 / sum(2 ** (bits[best] - other) for other in bits.values())
+            assert row[2:] == (best, pytest.approx(score), pytest.approx(bits[best]))
+        else:
+            assert row[2:] == ("und", 0, None)
+
+
 def test_ties_go_to_the_first_language_and_texts_without_letters_to_none(spark):
     model = fit_language_model(frame(spark, SCHEMA, [("same", "yy"), ("same", "xx")]))
     rows = in_id_order(identify_language(texts_frame(spark, ["same", "漢", "12 ½ 😀 _", None]), model))

@@ -11,14 +11,14 @@ and dropping the first gives the same event in the next shorter context.
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.columns import unused_name
 from tierhouse.llm.frames import annotate, broadcast_if_small, chunks, keep_batches_small, utf8
 from tierhouse.session import materialize
 
@@ -27,7 +27,6 @@ UNDETERMINED = "und"
 # UTF-8 never uses this byte, so it can fill the context of a text's first bytes.
 _BEFORE_TEXT = b"\xff"
 _GRAMS_PER_FLUSH = 2_000_000
-_RARITY_CLASSES_PER_BIT = 16
 
 
 def _suffix(grams, length: int):
@@ -107,13 +106,69 @@ class LanguageModel:
         return bits
 
 
+class StoredLanguageModel:
+    """The same code lengths from counts that are too many for memory, and so stay in the shared folder.
+
+    `frequent` holds at most `max_grams` code lengths, those of the most frequent grams. The others take joins.
+    """
+
+    def __init__(self, counts: DataFrame, order: int, max_grams: int):
+        self.order, self._spark = order, counts.sparkSession
+        self.languages = sorted(name for (name,) in counts.select("lang").distinct().collect())
+        lengths = range(order + 1, 0, -1)
+
+        def has(length: int, key: str = "gram") -> Column:
+            return F.shiftright(key, 8 * length) == 1
+
+        shorter = F.coalesce(*(F.when(has(length), _suffix(F.col("gram"), length - 1)) for length in lengths))
+        below = counts.selectExpr("lang", "gram AS shorter", "n AS below")
+        weighed = counts.withColumn("shorter", shorter).join(below, ["lang", "shorter"], "left")
+        measures = map(F.expr, ("sum(n) AS total", "count(*) AS followers", "sum(coalesce(below, 1)) AS below"))
+        contexts = weighed.groupBy("lang", F.shiftright("gram", 8).alias("context")).agg(*measures)
+        tables = {"suffix": counts.withColumnRenamed("gram", "suffix"), "context": materialize(contexts, "contexts")}
+
+        def level(key: str, length: int) -> DataFrame:
+            rows = tables[key].where(has(length, key))
+            # Keys of one byte or none are few and hot.
+            return broadcast_if_small(rows) if length <= 1 else rows
+
+        self._levels = [(length, level("suffix", length), level("context", length - 1)) for length in lengths]
+        totals = counts.where(has(order + 1)).groupBy("gram").agg(F.sum("n").alias("n"))
+        top = totals.orderBy(F.desc("n"), "gram").limit(max_grams // len(self.languages))
+        self.frequent = self._fetch(top)
+
+    def gram_bits(self, grams: DataFrame) -> DataFrame:
+        """For each of the distinct values of `gram`, the `bits` by language that `ContextTree.code_lengths` gives."""
+        rows = grams.select("gram", F.explode(F.lit(self.languages)).alias("lang"))
+        rows = rows.selectExpr("*", "1D AS chance", "0L AS excluded", "false AS coded")
+        step = "if(n > 0, n, greatest(followers, 1)) / greatest(total - excluded + followers, 1)"
+        state = f"if(coded, chance, chance * ({step})) AS chance", "below AS excluded", "coded OR n > 0 AS coded"
+        for length, counts, contexts in self._levels:
+            suffix = _suffix(F.col("gram"), length)
+            rows = rows.withColumns({"suffix": suffix, "context": F.shiftright(suffix, 8)})
+            rows = rows.join(counts, ["lang", "suffix"], "left").join(contexts, ["lang", "context"], "left")
+            rows = rows.fillna(0, ["n", "total", "followers", "below"]).selectExpr("gram", "lang", *state)
+        bits = F.expr("-log2(if(coded, chance, chance / (256 - excluded))) AS bits")
+        return rows.groupBy("gram").agg(F.sort_array(F.collect_list(F.struct("lang", bits)))["bits"].alias("bits"))
+
+    def code_lengths(self, texts: Sequence[bytes]) -> np.ndarray:
+        """The bits of each text (rows) in each language (columns). This runs a Spark job, so no task can call it."""
+        table = self._fetch(self._spark.createDataFrame(pa.table({"gram": np.unique(_grams(texts, self.order))})))
+        return np.array([table[_grams([text], self.order)].sum(axis=1) for text in texts])
+
+    def _fetch(self, grams: DataFrame) -> _Table:
+        table = self.gram_bits(grams).toArrow().sort_by("gram")
+        bits = pc.list_flatten(table["bits"]).to_numpy().reshape(len(table), len(self.languages))
+        return _Table(table["gram"].to_numpy(), bits.T)
+
+
 def fit_language_model(
     docs: DataFrame, language: str = "lang", *, order: int = 3, max_grams: int = 2_000_000
-) -> LanguageModel:
+) -> LanguageModel | StoredLanguageModel:
     """Count contexts of up to `order` bytes in all texts whose `language` is not null. Empty texts teach nothing.
 
-    Tasks add up their own counts before the shuffle. `max_grams` bounds the model: beyond it, the branches that are
-    rarest within their language are pruned, and their bytes are coded in shorter contexts.
+    Tasks add up their own counts before the shuffle. Every count is kept. `max_grams` bounds only what is held in
+    memory: a larger model stays a table, and gives the same code lengths by joins.
     """
     if not 0 <= order <= 6:
         raise ValueError("a gram must fit into seven bytes, so order must be from 0 to 6")
@@ -125,13 +180,9 @@ def fit_language_model(
     counts = longest.withColumn("gram", F.explode(suffixes)).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     counts = materialize(counts.hint("rebalance"), "grams")
 
-    sizes = counts.where(F.shiftright("gram", 8) == 1).groupBy("lang").agg(F.sum("n").alias("bytes"))
-    # Grams are kept or pruned by whole classes of rarity. A suffix is never rarer than its gram, so it outlasts it.
-    rarity = F.floor(_RARITY_CLASSES_PER_BIT * F.log2(F.col("bytes") / F.col("n")))
-    classed = counts.join(broadcast_if_small(sizes), "lang").withColumn("rarity", rarity)
-    classes = sorted(classed.groupBy("rarity").count().collect())
-    fitting = [rare for (rare, _), kept in zip(classes, accumulate(size for _, size in classes)) if kept <= max_grams]
-    table = classed.where(F.col("rarity") <= max(fitting, default=-1)).select("lang", "gram", "n").toArrow()
+    if counts.count() > max_grams:
+        return StoredLanguageModel(counts, order, max_grams)
+    table = counts.toArrow()
     trees = {}
     for name in sorted(table["lang"].unique().to_pylist()):
         own = table.filter(pc.field("lang") == name)
@@ -139,18 +190,20 @@ def fit_language_model(
     return LanguageModel(order, trees)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel | StoredLanguageModel) -> DataFrame:
     """Add `lang_pred`, its posterior probability `score`, and `code_bits`, the whole text's length in that language.
 
     A text that is null or has no letter, and any text if the model has no language, is `und` with score 0 and no
     length. Of languages that tie, the first by name wins. Columns of those three names are replaced, repeated rows
-    get equal results, and an empty table stays empty. There is no shuffle.
+    get equal results, and an empty table stays empty. There is no shuffle unless the model is a stored one.
     """
+    if isinstance(model, StoredLanguageModel):
+        return _identify_by_joins(docs, model)
     names = list(model.trees)
 
     def identify(texts: list[bytes]) -> Iterator[tuple]:
         for text, bits in zip(texts, model.code_lengths(texts)):
-            if names and any(map(str.isalpha, text.decode(errors="replace"))):
+            if names and _has_letter(text):
                 yield names[bits.argmin()], float(1 / np.exp2(bits.min() - bits).sum()), float(bits.min())
             else:
                 yield UNDETERMINED, 0.0, None
@@ -158,6 +211,43 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return annotate(docs, "lang_pred string, score double, code_bits double", identify)
 
 
+def _has_letter(text: bytes) -> bool:
+    return any(map(str.isalpha, text.decode(errors="replace")))
+
+
+def _identify_by_joins(docs: DataFrame, model: StoredLanguageModel) -> DataFrame:
+    """Add up the bits of a text's frequent grams where it lies, and join only its other grams with the counts."""
+    frequent, order, names = model.frequent, model.order, model.languages
+
+    def split(texts: list[bytes]) -> Iterator[tuple]:
+        for text in texts:
+            if _has_letter(text):
+                grams, counts = np.unique(_grams([text], order), return_counts=True)
+                bits = frequent[grams]
+                rare = ~bits.any(axis=0)
+                yield (bits * counts).sum(axis=1), grams[rare], counts[rare]
+            else:
+                yield None, None, None
+
+    key, found = (unused_name(name, docs) for name in ("_digest", "_bits"))
+    digest = F.sha2(utf8(), 256)
+    keyed = docs.select(digest.alias(key), "text")
+    parts = annotate(keyed, "bits array<double>, gram array<long>, n array<long>", split)
+    parts = materialize(parts.drop("text").where("bits IS NOT NULL").dropDuplicates([key]), "parts")
+    rare = parts.select(key, F.inline(F.arrays_zip("gram", "n")))
+    looked_up = materialize(model.gram_bits(rare.select("gram").distinct()), "rare")
+    terms = rare.join(looked_up, "gram").select(key, "n", "bits").union(parts.select(key, F.lit(1), "bits"))
+    sums = F.array(*(F.sum(F.col("n") * F.col("bits")[at]) for at in range(len(names))))
+    totals = materialize(terms.groupBy(key).agg(sums.alias(found)), "bits")
+
+    bits, least = F.col(found), F.array_min(found)
+    odds = F.aggregate(bits, F.lit(0.0), lambda total, length: total + F.pow(2.0, least - length))
+    best = F.get(F.lit(names), F.array_position(bits, least).cast("int") - 1)
+    verdict = {"lang_pred": F.coalesce(best, F.lit(UNDETERMINED)), "score": F.coalesce(1 / odds, F.lit(0.0))}
+    joined = docs.join(broadcast_if_small(totals), digest == F.col(key), "left")
+    return joined.withColumns({**verdict, "code_bits": least}).drop(key, found)
+
+
 def _count_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     pending, size = defaultdict(list), 0
 
