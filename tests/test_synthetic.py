@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, bag, frame
+from tests.support import assert_same, bag, frame, settings, watched
 from tierhouse.operators.cdc import ChangeFeed
 from tierhouse.operators.joins import orphans
 from tierhouse.plans import REPORTING_DATE
@@ -52,6 +52,15 @@ def test_the_enlarged_tables_still_join(spark, lake):
     assert bag(reported, "line_count") == {(2,): 12, (1,): 12, (0,): 12}
 
 
+def test_line_counts_of_ten_copies_cross_the_shuffle_as_one_row(spark, lake):
+    parents = frame(spark, "orders", [{"o_orderkey": key} for key in [*range(199), None]])
+    lines = frame(spark, "lineitem", [{"l_orderkey": key} for key in [*range(199), None]])
+    reported = orders.scale_out(lake, parents, lines)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), watched(spark) as activity:
+        assert bag(reported, "line_count") == {(1,): 1_990, (0,): 10}
+    assert activity.rows_shuffled <= 2_000 + 2 * 200
+
+
 def test_dirty_lines_have_exactly_their_defect(spark, medium_data):
     parents = load(spark, medium_data, "orders")
     lines = queries.synthetic_dirty_lines(spark, medium_data)

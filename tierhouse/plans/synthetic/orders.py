@@ -14,7 +14,7 @@ from tierhouse.operators.joins import look_up, orphans
 from tierhouse.operators.reconcile import require
 from tierhouse.operators.schema import with_lineage
 from tierhouse.operators.windows import number_rows
-from tierhouse.session import in_parallel, materialize, spread
+from tierhouse.session import in_parallel, materialize, partitions_for, spread
 from tierhouse.storage.lake import Lake
 
 MOST_LINES, MOST_UNITS = 5, 4
@@ -44,11 +44,26 @@ def scale_out(lake: Lake, orders: DataFrame, lines: DataFrame, factor: int = 10)
         scaled_orders=copies(spread(orders), "o_orderkey", factor).withColumn("o_orderdate", later),
         scaled_order_lines=copies(spread(lines), "l_orderkey", factor),
     )
-    counts = summarize(more_lines, named(order_id="l_orderkey"), line_count="count(*)")
     described = more_orders.select(
         named(order_id="o_orderkey", copy_no="copy_no", customer_id="o_custkey", order_timestamp="o_orderdate")
     )
-    return described.join(counts, "order_id", "left").fillna(0, ["line_count"])
+    return _with_line_counts(described, more_lines.select(named(order_id="l_orderkey")))
+
+
+def _with_line_counts(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add to stored copies of orders the `line_count` of the copied lines that have their `order_id`.
+
+    A copy's key ends in a digit, so keys that differ only there can cross the shuffle as one row of ten counts. The
+    join gets more tasks as the orders grow, so that each can sort its share in memory.
+    """
+    stem = named(_stem="left(order_id, length(order_id) - 1)")
+    per_digit = F.array(*(F.count_if(F.col("_digit") == digit) for digit in range(10)))
+    counts = summarize(lines.select(*stem, *named(_digit="int(right(order_id, 1))")), ["_stem"], _counts=per_digit)
+    tasks = partitions_for(orders.sparkSession, orders.count())
+    placed = orders.select("*", *stem).drop("order_id").repartition(tasks, "_stem")
+    counted = placed.join(counts.repartition(tasks, "_stem"), "_stem", "left")
+    keyed = counted.withColumn("order_id", F.expr("_stem || (copy_no % 10)"))
+    return keyed.select(*orders.columns, *named(line_count="coalesce(_counts[copy_no % 10], 0)"))
 
 
 def with_skewed_key(rows: DataFrame, draws: Draws, parents: DataFrame, exponent: float) -> DataFrame:
