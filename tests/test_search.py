@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.support import assert_rows, assert_same, frame
+from tests.support import assert_rows, assert_same, frame, settings, watched
 from tierhouse.operators.vector_search import is_comparable, nearest
 from tierhouse.operators.word_search import WordIndex
 from tierhouse.plans.policies import retrieval
@@ -18,6 +18,13 @@ def best_three(scores):
     return [(rank, key, float(scores[key])) for rank, key in enumerate(ranked, start=1)]
 
 
+def made_up_texts(count, most_words, seed):
+    """Texts of uneven length with a few very common words and many rare ones."""
+    draw = np.random.default_rng(seed)
+    sizes = draw.integers(1, most_words, count)
+    return [" ".join(f"{'wé'[rank % 2]}{rank % 400}" for rank in draw.zipf(1.2, size)) for size in sizes]
+
+
 @pytest.mark.parametrize("seed", [4, 5])
 def test_word_search_finds_what_scoring_every_pair_finds(spark, seed):
     draw = random.Random(seed)
@@ -56,6 +63,21 @@ def test_word_search_scores_few_pairs_of_text_with_common_words(spark):
     assert 3 * 100 <= index.candidates(weighed, "q", 3).count() < 100 * 3_000 / 30
 
 
+def test_word_search_is_the_same_when_words_and_questions_outgrow_a_task(spark):
+    texts = [*enumerate([*made_up_texts(400, 30, seed=2), "...", None])]
+    passages = frame(spark, "id int, text string", texts + texts[:20])
+    questions = frame(spark, "q int, text string", list(enumerate(made_up_texts(80, 20, seed=3))))
+
+    def found(index):
+        return index.search(index.weigh(questions, "q", "text"), "q").toArrow()
+
+    expected = found(WordIndex.build(passages, ["id"], "text"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        bounded = WordIndex.build(passages, ["id"], "text", common_words=10)
+        assert len(bounded.common.listed) <= 10
+        assert_same(found(bounded), expected)
+
+
 @pytest.mark.parametrize("rows_per_task", [7, 1_000])
 def test_nearest_vectors_equal_those_of_scoring_every_pair(spark, rows_per_task):
     vectors = np.random.default_rng(5).normal(size=(60, 4)).astype(np.float32)
@@ -104,3 +126,14 @@ def test_answers_quote_the_relevant_sentences_and_stay_short(spark):
     assert fees.sources == "0:1,0:2"
     assert all(100 < len(row.answer.split()) < 120 for row in (overdraft, mortgage))
     assert [(row.answer, row.sources) for row in unanswered] == [(retrieval.NO_ANSWER, "")] * 2
+
+
+def test_answering_moves_far_fewer_rows_than_the_chunks_have_words(spark):
+    texts = made_up_texts(2_000, 200, seed=6)
+    documents = [{"doc_id": number, "text": text} for number, text in enumerate(texts)]
+    chunks = retrieval.chunks(frame(spark, "documents", documents))
+    questions = frame(spark, "benchmark", list(enumerate(made_up_texts(5, 20, seed=7))))
+    with watched(spark) as activity:
+        answers = retrieval.answers(chunks, retrieval.index(chunks), questions).collect()
+    assert [len(row.sources.split(",")) for row in answers] == [3] * 5
+    assert activity.rows_shuffled + activity.rows_written < sum(len(set(text.split())) for text in texts) / 4

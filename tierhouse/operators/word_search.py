@@ -5,11 +5,19 @@ Joining questions to passages on their words would pair each question with nearl
 a floor under its k-th best score. And with the words of all texts ordered from rare to common, a pair whose rarest
 shared word is w scores at most the product of the lengths that the two unit vectors have left from w on. Pairs meet
 only on words from which they can still come near the floor. Those words raise it, and only pairs above it are scored.
+
+A passage is stored and shuffled as one row. Its exact length would take a join of each of its words to the whole
+vocabulary, so the bounds work with a range: tasks know the idf of the most common words, and that of any other word
+lies between theirs and the highest. Only the passages that the bounds leave are weighed exactly.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,87 +25,173 @@ from tierhouse.functions.columns import named
 from tierhouse.functions.text import word_counts
 from tierhouse.operators.aggregates import overall, summarize, top_per_group
 from tierhouse.operators.joins import look_up
-from tierhouse.session import materialize
+from tierhouse.session import materialize, partitions_for
 
 # Matches are ranked by their score rounded to six decimals, so that the order of summation cannot matter.
 _SCORE_STEPS = 10**6
 # A word's postings fall into this many bands by their remaining length, and a question joins only the bands it needs.
 _BANDS = 16
+# For the first floor, passages are dealt into this many lots per wanted match, so that the best seldom share one.
+_LOTS_PER_MATCH = 4
+# Running sums over a batch of passages are kept in whole steps, rounded up, so that no rounding can lower a bound.
+_SHARE_STEPS = 2**40
+
+
+@dataclass(frozen=True)
+class _CommonWords:
+    """The `word` and `idf` of a bounded number of words. All other words have an idf from `cap` to `highest`."""
 
-_PRODUCT = "sum(asked_weight * weight)"
+    listed: pa.Table
+    cap: float
+    highest: float
+
+    @classmethod
+    def of(cls, vocabulary: DataFrame, at_most: int) -> "_CommonWords":
+        # One row per document frequency: fewer than the square root of twice the number of postings.
+        levels = sorted(summarize(vocabulary, ["idf"], words="count(*)").collect())
+        highest = levels[-1].idf if levels else 0.0
+        totals = accumulate(level.words for level in levels)
+        cap = next((level.idf for level, total in zip(levels, totals) if total > at_most and level.idf), highest)
+        return cls(vocabulary.where(F.col("idf") < cap).select("word", "idf").toArrow(), cap, highest)
+
+    def idf_range(self) -> tuple[Column, Column]:
+        """The least and the most that `lengths` assumes for a word of a given `idf`."""
+        idf = F.col("idf")
+        return F.least(idf, F.lit(self.cap)), F.when(idf < self.cap, idf).otherwise(self.highest)
+
+    def lengths(self, words: str, times: str) -> Column:
+        """The `least` and `most` length of a passage, and per word the most that the words before it have, as `rests`.
+
+        Words are ordered by their least idf, and then as stored. A rest takes one byte: percent of `most`, rounded up.
+        """
+        listed, cap, highest = self.listed, self.cap, self.highest
+
+        # A nested function is shipped with the job, so executors need not have this package installed.
+        def measure(words: pa.Array, times: pa.Array) -> pa.Array:
+            sizes, counts = pc.list_value_length(times).to_numpy(), times.flatten().to_numpy()
+            edges, owner = np.append(0, np.cumsum(sizes)), np.repeat(np.arange(len(sizes)), sizes)
+            idf = listed["idf"].take(pc.index_in(pc.split_pattern(words, " ").flatten(), listed["word"]))
+            low, high = (idf.fill_null(bound).to_numpy() for bound in (cap, highest))
+            least, most = (np.bincount(owner, (counts * bound) ** 2) for bound in (low, high))
+            shares = (counts * high) ** 2 / np.where(most > 0, most, 1)[owner]
+            order, rests = np.lexsort((low, owner)), np.empty(len(owner), np.int8)
+            steps = np.ceil(shares[order] * _SHARE_STEPS).astype(np.int64)
+            before = np.cumsum(steps) - steps
+            rests[order] = np.ceil(100 * np.sqrt((before - before[edges[owner]]) / _SHARE_STEPS))
+            fields = [np.sqrt(least), np.sqrt(most), pa.ListArray.from_arrays(edges, rests)]
+            return pa.StructArray.from_arrays(fields, ["least", "most", "rests"])
+
+        # Spark would copy a deterministic function into a later filter on its result, and so run it twice.
+        once = F.arrow_udf(measure, "least double, most double, rests array<tinyint>").asNondeterministic()
+        return once(words, times)
 
 
 @dataclass(frozen=True)
 class WordIndex:
-    """The stored unit vectors of a set of passages, one row per word, and how rare each word is among them."""
+    """The stored word counts of a set of passages, one row each, and how rare each word is among them."""
 
     keys: Sequence[str]
-    postings: DataFrame
+    passages: DataFrame
     vocabulary: DataFrame
+    common: _CommonWords
+    tasks: int
 
     @classmethod
-    def build(cls, passages: DataFrame, keys: Sequence[str], text: str) -> "WordIndex":
-        # Rebalanced, so that the passages of one huge document are not all split into words by one task.
-        counted = passages.select(*keys, text).hint("rebalance").select(*keys, F.posexplode_outer(word_counts(text)))
-        counts = materialize(counted.selectExpr(*keys, "col.*", "coalesce(pos, 0) = 0 AS is_first"), "word-counts")
-        idf = F.ln(overall(counts, "count_if(is_first)") / F.col("_passages"))
-        holders = summarize(counts.where("word IS NOT NULL"), ["word"], _passages="count(*)")
-        vocabulary = holders.select("word", *named(idf=idf, word_id=F.monotonically_increasing_id()))
-        vocabulary = materialize(vocabulary.where("idf > 0"), "vocabulary")
-        return cls(keys, materialize(_unit_vectors(_weights(counts, vocabulary, keys), keys), "postings"), vocabulary)
+    def build(cls, passages: DataFrame, keys: Sequence[str], text: str, *, common_words: int = 500_000) -> "WordIndex":
+        """Index every word. `common_words` bounds how many of them each task holds; results do not depend on it."""
+        # Dealt out by key, so that the passages of one huge document are not all split into words by one task.
+        dealt = passages.select(*keys, text).repartition(*keys)
+        texts = summarize(dealt, keys, _rows="count(*)", _texts=F.collect_list(text))
+        counted = texts.withColumn("_counts", F.sort_array(F.flatten(F.transform("_texts", word_counts))))
+        packed = counted.select(*keys, "_rows", *named(_words="array_join(_counts.word, ' ')", _times="_counts.times"))
+        stored = materialize(packed, "word-counts")
+        worded = stored.where("_words != ''").drop("_rows")
+
+        holders = summarize(worded.select(F.explode(F.split("_words", " ")).alias("word")), ["word"], held="count(*)")
+        idf = F.ln(overall(stored, "sum(_rows)") / F.col("held"))
+        vocabulary = materialize(holders.withColumn("idf", idf), "vocabulary")
+        tasks = partitions_for(passages.sparkSession, vocabulary.agg(F.sum("held")).first()[0] or 0)
+        common = _CommonWords.of(vocabulary, common_words)
+        return cls(keys, worded, vocabulary.where("idf > 0").drop("held"), common, tasks)
 
     def weigh(self, texts: DataFrame, key: str, text: str) -> DataFrame:
         """The `weight` of each `word` of each text. Words that no passage holds, or every passage, are left out."""
-        return _weights(texts.select(key, F.inline(word_counts(text))), self.vocabulary, [key])
+        return self._weights(texts.select(key, F.inline(word_counts(text))), [key])
 
     def search(self, weighed: DataFrame, key: str, size: int = 3) -> DataFrame:
         """Per question of a stored `weighed` table, its best passages with a score above 0, ranked.
 
         Ties go to the passage with the smaller keys.
         """
-        asked = _unit_vectors(weighed, [key]).selectExpr(key, "word_id", "weight AS asked_weight")
-        words = materialize(self.candidates(weighed, key, size), "candidates").join(self.postings, list(self.keys))
-        scores = summarize(words.join(asked, [key, "word_id"]), [key, *self.keys], score=_PRODUCT)
-        best_first = [F.rint(F.col("score") * _SCORE_STEPS).desc(), *map(F.col, self.keys)]
+        keys, pairs = list(self.keys), materialize(self.candidates(weighed, key, size), "candidates")
+        counts = self.passages.join(pairs, keys, "left_semi").select(*keys, _each_word())
+        words = pairs.join(self._unit_vectors(self._weights(counts, keys), keys), keys)
+        asked = self._unit_vectors(weighed, [key]).selectExpr(key, "word", "weight AS asked_weight")
+        scores = summarize(words.join(asked, [key, "word"]), [key, *keys], score="sum(asked_weight * weight)")
+        best_first = [F.rint(F.col("score") * _SCORE_STEPS).desc(), *map(F.col, keys)]
         ranked = top_per_group(scores, [key], best_first, size, "match_rank")
-        return ranked.select(key, "match_rank", *self.keys, "score")
+        return ranked.select(key, "match_rank", *keys, "score")
 
     def candidates(self, weighed: DataFrame, key: str, size: int) -> DataFrame:
         """The pairs of a question and a passage that the bounds cannot rule out of the question's best `size`."""
         pair = [key, *self.keys]
-        asked = _unit_vectors(weighed, [key]).toDF(key, "word_id", "asked_weight", "asked_rest")
-        postings = self.postings.join(weighed.select("word_id").distinct(), "word_id", "left_semi")
+        asked = self._unit_vectors(weighed, [key]).toDF(key, "word", "asked_weight", "asked_rest")
+        wanted = materialize(weighed.select("word", "idf").distinct(), "asked-words")
+        measured = self.passages.withColumn("_lengths", self.common.lengths("_words", "_times"))
 
         def with_floor(rows: DataFrame, partial_scores: DataFrame, earlier: Column) -> DataFrame:
-            """Any sum over some of a pair's words is a lower bound on its score."""
-            best = top_per_group(partial_scores, [key], [F.desc("_known")], size, "_place")
-            last_place = best.where(F.col("_place") == size).selectExpr(key, f"_known - 2 / {_SCORE_STEPS} AS _needed")
+            """Any sum over some of a pair's words, at their least weights, is a lower bound on its score."""
+            best = top_per_group(partial_scores, [key], [F.desc("_least")], size, "_place")
+            last_place = best.where(F.col("_place") == size).selectExpr(key, f"_least - 2 / {_SCORE_STEPS} AS _needed")
             return look_up(rows, last_place, key, "_needed").withColumn("_floor", F.greatest("_needed", earlier))
 
-        heaviest = top_per_group(postings, ["word_id"], [F.desc("weight"), *map(F.col, self.keys)], size, "_place")
-        asked = with_floor(asked, summarize(asked.join(heaviest, "word_id"), pair, _known=_PRODUCT), F.lit(0.0))
+        # The heaviest postings of different lots belong to different passages, and finding them takes no sort.
+        lot = F.pmod(F.xxhash64(*self.keys), _LOTS_PER_MATCH * size).alias("_lot")
+        heaviest = summarize(self._postings(measured, wanted), ["word", lot], weight="max(least_weight)")
+        lots = summarize(asked.join(heaviest, "word"), [key, "_lot"], _least="max(asked_weight * weight)")
+        asked = with_floor(asked, lots, F.lit(0.0)).drop("_needed")
 
         # Meeting a pair costs one row and scoring it many, so words are followed well below the floor.
-        asked = asked.withColumn("_cut", F.col("_floor") / 2)
+        asked = materialize(asked, "probes").withColumn("_cut", F.col("_floor") / 2)
         lowest = F.floor(F.col("_cut") / F.hypot("asked_weight", "asked_rest") * _BANDS)
         probes = asked.where(lowest <= _BANDS).withColumn("_band", F.explode(F.sequence(lowest, F.lit(_BANDS))))
-        banded = postings.withColumn("_band", F.floor(F.hypot("weight", "rest") * _BANDS))
-        hits = materialize(probes, "probes").join(banded, ["word_id", "_band"])
-        hits = hits.where("asked_weight * weight + asked_rest * rest >= _cut")
+        # With the passages dealt out by key and the probes broadcast, pairs are summed and dropped where they meet.
+        postings = self._postings(measured.repartition(self.tasks, *self.keys), wanted)
+        banded = postings.withColumn("_band", F.least(F.floor(F.hypot("most_weight", "rest") * _BANDS), F.lit(_BANDS)))
+        hits = probes.join(banded, ["word", "_band"]).where("asked_weight * most_weight + asked_rest * rest >= _cut")
 
         # A pair's hits are its rarest shared words. The others fell under the cut, so together they add less than it.
-        met = summarize(hits, [*pair, "_floor"], _known=_PRODUCT, _unknown="min(least(asked_rest * rest, _cut))")
-        met = materialize(met, "partial-scores")
-        return with_floor(met, met, F.col("_floor")).where("_known + _unknown >= _floor").select(pair)
-
-
-def _weights(counts: DataFrame, vocabulary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return counts.join(vocabulary, "word").select(*keys, "word", "word_id", "idf", *named(weight="times * idf"))
-
-
-def _unit_vectors(weights: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each word's `weight` in a text of length 1, and `rest`, the length of the text's more common words."""
-    text, square = Window.partitionBy(*keys).orderBy("idf", "word_id"), F.sum(F.col("weight") * F.col("weight"))
-    length = F.sqrt(square.over(text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    rest = F.sqrt(F.coalesce(square.over(text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)))
-    return weights.select(*keys, "word_id", *named(weight=F.col("weight") / length, rest=rest / length))
+        most = "sum(asked_weight * most_weight) + min(least(asked_rest * rest, _cut))"
+        met = summarize(hits, [*pair, "_floor"], _least="sum(asked_weight * least_weight)", _most=most)
+        met = materialize(met.where("_most >= _floor"), "partial-scores")
+        return with_floor(met, met, F.col("_floor")).where("_most >= _floor").select(pair)
+
+    def _postings(self, measured: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Per passage and wanted word, bounds on `_unit_vectors`: `least_weight`, `most_weight` and the most `rest`."""
+        each_word = _each_word(F.col("_lengths.rests").alias("rest"))
+        words = measured.select(*self.keys, *named(_least="_lengths.least", _most="_lengths.most"), each_word)
+
+        def unit_weight(length: str, assumed_idf: Column) -> Column:
+            weight, assumed = F.col("times") * F.col("idf"), F.col("times") * assumed_idf
+            return weight / F.sqrt(F.col(length) * F.col(length) + (weight - assumed) * (weight + assumed))
+
+        low, high = self.common.idf_range()
+        weights = named(least_weight=unit_weight("_most", high), most_weight=unit_weight("_least", low))
+        rest = named(rest="try_divide(rest / 100 * _most, _least)")
+        return words.join(wanted, "word").select(*self.keys, "word", *weights, *rest)
+
+    def _weights(self, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return counts.join(self.vocabulary, "word").select(*keys, "word", "idf", *named(weight="times * idf"))
+
+    def _unit_vectors(self, weights: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Each word's `weight` in a text of length 1, and `rest`, the length of the text's more common words."""
+        least_idf, _ = self.common.idf_range()
+        text, square = Window.partitionBy(*keys).orderBy(least_idf, "word"), F.sum(F.col("weight") * F.col("weight"))
+        length = F.sqrt(square.over(text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+        rest = F.sqrt(F.coalesce(square.over(text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)))
+        return weights.select(*keys, "word", *named(weight=F.col("weight") / length, rest=rest / length))
+
+
+def _each_word(*beside: Column) -> Column:
+    """A row for each `word` of a stored passage, with its `times` and its element of each array in `beside`."""
+    return F.inline(F.arrays_zip(*named(word=F.split("_words", " "), times="_times"), *beside))
