@@ -137,3 +137,11 @@ def test_answering_moves_far_fewer_rows_than_the_chunks_have_words(spark):
         answers = retrieval.answers(chunks, retrieval.index(chunks), questions).collect()
     assert [len(row.sources.split(",")) for row in answers] == [3] * 5
     assert activity.rows_shuffled + activity.rows_written < sum(len(set(text.split())) for text in texts) / 4
+
+
+def test_the_index_stores_one_row_per_chunk_and_one_per_distinct_word(spark):
+    texts = made_up_texts(300, 50, seed=8)
+    chunks = retrieval.chunks(frame(spark, "documents", [{"doc_id": 1, "text": "\n".join(texts)}]))
+    with watched(spark) as activity:
+        retrieval.index(chunks)
+    assert activity.rows_written == len(texts) + len(set(" ".join(texts).split()))
