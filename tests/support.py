@@ -95,12 +95,13 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 
 @dataclass
 class Activity:
-    """The physical plan of every action, writes included, and the rows that all tasks read, wrote and shuffled."""
+    """The physical plan of every action, writes included, and what all tasks read, wrote and shuffled."""
 
     plans: list[str]
     rows_read: int = 0
     rows_written: int = 0
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
 
     def slow_operators(self) -> set[str]:
         """The joins of all pairs and the row-at-a-time Python functions in any of the plans."""
@@ -134,3 +135,4 @@ def watched(spark: SparkSession) -> Iterator[Activity]:
                 activity.rows_read += metrics["Input Metrics"]["Records Read"]
                 activity.rows_written += metrics["Output Metrics"]["Records Written"]
                 activity.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                activity.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]

@@ -11,6 +11,7 @@ from tests.support import assert_rows, assert_same, frame, settings, watched
 from tierhouse.operators.vector_search import is_comparable, nearest
 from tierhouse.operators.word_search import WordIndex
 from tierhouse.plans.policies import retrieval
+from tierhouse.session import materialize
 
 
 def best_three(scores):
@@ -145,3 +146,31 @@ def test_the_index_stores_one_row_per_chunk_and_one_per_distinct_word(spark):
     with watched(spark) as activity:
         retrieval.index(chunks)
     assert activity.rows_written == len(texts) + len(set(" ".join(texts).split()))
+
+
+def test_retrieval_shuffles_less_than_its_text_even_without_automatic_broadcasts(spark):
+    texts = made_up_texts(10_000, 200, seed=9)
+    documents = frame(spark, "documents", [{"doc_id": number, "text": text} for number, text in enumerate(texts)])
+    chunks = retrieval.chunks(materialize(documents.repartition(spark.sparkContext.defaultParallelism)))
+    questions = frame(spark, "benchmark", list(enumerate(made_up_texts(5, 20, seed=7))))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), watched(spark) as activity:
+        matches = retrieval.best_chunks(retrieval.index(chunks), questions).collect()
+    assert len(matches) == 5 * 3
+    assert activity.bytes_shuffled < sum(map(len, texts)) / 2
+
+
+def test_word_search_is_the_same_when_the_questions_come_in_blocks(spark):
+    passages = frame(spark, "id int, text string", list(enumerate(made_up_texts(400, 30, seed=10))))
+    questions = frame(spark, "q int, text string", list(enumerate(made_up_texts(40, 20, seed=11))))
+    index = WordIndex.build(passages, ["id"], "text")
+    weighed = materialize(index.weigh(questions, "q", "text"))
+    in_blocks = WordIndex.build(passages, ["id"], "text", common_words=10, asked_words=weighed.count() // 2)
+    assert_same(in_blocks.search(weighed, "q"), index.search(weighed, "q"))
+    assert in_blocks.search(weighed.limit(0), "q").isEmpty()
+
+
+def test_rows_with_the_same_key_are_one_passage(spark):
+    passages = frame(spark, "id int, text string", [(1, "fee"), (1, "card"), (1, None), (2, "loan")])
+    index = WordIndex.build(passages, ["id"], "text")
+    found = index.search(index.weigh(frame(spark, "q int, text string", [(0, "card fee")]), "q", "text"), "q")
+    assert_same(found, frame(spark, "q int, match_rank int, id int, score double", [(0, 1, 1, 1.0)]))

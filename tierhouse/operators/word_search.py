@@ -6,9 +6,12 @@ a floor under its k-th best score. And with the words of all texts ordered from
 shared word is w scores at most the product of the lengths that the two unit vectors have left from w on. Pairs meet
 only on words from which they can still come near the floor. Those words raise it, and only pairs above it are scored.
 
-A passage is stored and shuffled as one row. Its exact length would take a join of each of its words to the whole
-vocabulary, so the bounds work with a range: tasks know the idf of the most common words, and that of any other word
-lies between theirs and the highest. Only the passages that the bounds leave are weighed exactly.
+A passage is stored as one row. Its exact length would take a join of each of its words to the whole vocabulary, so the
+bounds work with a range: tasks know the idf of the most common words, and that of any other word lies between theirs
+and the highest. Only the passages that the bounds leave are weighed exactly.
+
+Far more pairs meet than there are passages, so pairs must not be shuffled. The questions are broadcast in blocks of a
+bounded size, and for each block a passage is shuffled as one row of only the words on which it can meet one of them.
 """
 
 from collections.abc import Sequence
@@ -25,7 +28,8 @@ from tierhouse.functions.columns import named
 from tierhouse.functions.text import word_counts
 from tierhouse.operators.aggregates import overall, summarize, top_per_group
 from tierhouse.operators.joins import look_up
-from tierhouse.session import materialize, partitions_for
+from tierhouse.operators.schema import union_all
+from tierhouse.session import materialize, partitions_for, spread
 
 # Matches are ranked by their score rounded to six decimals, so that the order of summation cannot matter.
 _SCORE_STEPS = 10**6
@@ -35,11 +39,15 @@ _BANDS = 16
 _LOTS_PER_MATCH = 4
 # Running sums over a batch of passages are kept in whole steps, rounded up, so that no rounding can lower a bound.
 _SHARE_STEPS = 2**40
+# A task holds all pairs that its passages meet, so they are dealt out more finely for every this many asked words.
+_ASKED_WORDS_PER_SPLIT = 10_000
+# The keys of up to this many candidates are broadcast. Finding the passages of more takes one shuffle of the index.
+_MOST_BROADCAST_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
 class _CommonWords:
-    """The `word` and `idf` of a bounded number of words. All other words have an idf from `cap` to `highest`."""
+    """The `word` and `idf` of a bounded number of words, most common first. Others have from `cap` to `highest`."""
 
     listed: pa.Table
     cap: float
@@ -52,17 +60,20 @@ class _CommonWords:
         highest = levels[-1].idf if levels else 0.0
         totals = accumulate(level.words for level in levels)
         cap = next((level.idf for level, total in zip(levels, totals) if total > at_most and level.idf), highest)
-        return cls(vocabulary.where(F.col("idf") < cap).select("word", "idf").toArrow(), cap, highest)
+        listed = vocabulary.where(F.col("idf") < cap).select("word", "idf").toArrow()
+        return cls(listed.sort_by([("idf", "ascending"), ("word", "ascending")]), cap, highest)
 
     def idf_range(self) -> tuple[Column, Column]:
-        """The least and the most that `lengths` assumes for a word of a given `idf`."""
+        """The least and the most that `measured` assumes for a word of a given `idf`."""
         idf = F.col("idf")
         return F.least(idf, F.lit(self.cap)), F.when(idf < self.cap, idf).otherwise(self.highest)
 
-    def lengths(self, words: str, times: str) -> Column:
-        """The `least` and `most` length of a passage, and per word the most that the words before it have, as `rests`.
+    def measured(self, words: str, times: str, wanted: pa.Table) -> Column:
+        """The `_least` and `_most` length of a whole passage, and its wanted `_words` with their `_times` and `_rests`.
 
-        Words are ordered by their least idf, and then as stored. A rest takes one byte: percent of `most`, rounded up.
+        A rest is the most length that the words before a word have, in order of their least idf and then as stored. It
+        takes one byte: percent of `_most`, rounded up. A `word` of `wanted` stays if, together with its rest, it can
+        make up the share `reach` of the passage's length.
         """
         listed, cap, highest = self.listed, self.cap, self.highest
 
@@ -70,20 +81,32 @@ class _CommonWords:
         def measure(words: pa.Array, times: pa.Array) -> pa.Array:
             sizes, counts = pc.list_value_length(times).to_numpy(), times.flatten().to_numpy()
             edges, owner = np.append(0, np.cumsum(sizes)), np.repeat(np.arange(len(sizes)), sizes)
-            idf = listed["idf"].take(pc.index_in(pc.split_pattern(words, " ").flatten(), listed["word"]))
-            low, high = (idf.fill_null(bound).to_numpy() for bound in (cap, highest))
+            each = pc.split_pattern(words, " ").flatten()
+            # A batch has far fewer distinct words than the list, so it is the batch that gets hashed.
+            coded = each.dictionary_encode()
+            distinct, codes = coded.dictionary, coded.indices.to_numpy()
+            found = pc.index_in(listed["word"], distinct).fill_null(-1).to_numpy()
+            places = np.full(len(distinct), len(listed))
+            places[found[found >= 0]] = np.flatnonzero(found >= 0)
+            low, high = (np.append(listed["idf"].to_numpy(), bound)[places][codes] for bound in (cap, highest))
             least, most = (np.bincount(owner, (counts * bound) ** 2) for bound in (low, high))
             shares = (counts * high) ** 2 / np.where(most > 0, most, 1)[owner]
-            order, rests = np.lexsort((low, owner)), np.empty(len(owner), np.int8)
+            order = np.argsort(owner * (len(listed) + 1) + places[codes], kind="stable")
             steps = np.ceil(shares[order] * _SHARE_STEPS).astype(np.int64)
-            before = np.cumsum(steps) - steps
+            before, rests = np.cumsum(steps) - steps, np.empty(len(owner), np.int8)
             rests[order] = np.ceil(100 * np.sqrt((before - before[edges[owner]]) / _SHARE_STEPS))
-            fields = [np.sqrt(least), np.sqrt(most), pa.ListArray.from_arrays(edges, rests)]
-            return pa.StructArray.from_arrays(fields, ["least", "most", "rests"])
 
+            least, most = np.sqrt(least), np.sqrt(most)
+            reach = wanted["reach"].take(pc.index_in(distinct, wanted["word"])).fill_null(np.nan).to_numpy()[codes]
+            kept = np.flatnonzero(np.hypot(counts * high, rests / 100 * most[owner]) >= reach * least[owner])
+            starts = np.searchsorted(kept, edges)
+            lists = [pa.ListArray.from_arrays(starts, part) for part in (each.take(kept), counts[kept], rests[kept])]
+            fields = [least, most, pc.binary_join(lists[0], pa.scalar(" ", each.type)), *lists[1:]]
+            return pa.StructArray.from_arrays(fields, ["_least", "_most", "_words", "_times", "_rests"])
+
+        result = "_least double, _most double, _words string, _times array<int>, _rests array<tinyint>"
         # Spark would copy a deterministic function into a later filter on its result, and so run it twice.
-        once = F.arrow_udf(measure, "least double, most double, rests array<tinyint>").asNondeterministic()
-        return once(words, times)
+        return F.arrow_udf(measure, result).asNondeterministic()(words, times)
 
 
 @dataclass(frozen=True)
@@ -95,24 +118,34 @@ class WordIndex:
     vocabulary: DataFrame
     common: _CommonWords
     tasks: int
+    asked_words: int
 
     @classmethod
-    def build(cls, passages: DataFrame, keys: Sequence[str], text: str, *, common_words: int = 500_000) -> "WordIndex":
-        """Index every word. `common_words` bounds how many of them each task holds; results do not depend on it."""
-        # Dealt out by key, so that the passages of one huge document are not all split into words by one task.
-        dealt = passages.select(*keys, text).repartition(*keys)
-        texts = summarize(dealt, keys, _rows="count(*)", _texts=F.collect_list(text))
-        counted = texts.withColumn("_counts", F.sort_array(F.flatten(F.transform("_texts", word_counts))))
-        packed = counted.select(*keys, "_rows", *named(_words="array_join(_counts.word, ' ')", _times="_counts.times"))
-        stored = materialize(packed, "word-counts")
-        worded = stored.where("_words != ''").drop("_rows")
+    def build(
+        cls,
+        passages: DataFrame,
+        keys: Sequence[str],
+        text: str,
+        *,
+        common_words: int = 500_000,
+        asked_words: int = 100_000,
+    ) -> "WordIndex":
+        """Index every word. Rows with equal keys are one passage.
+
+        A task holds `common_words` of the words, and questions of about `asked_words` words. Results depend on neither.
+        """
+        stored = _store(spread(passages.select(*keys, text)).withColumn("_counts", word_counts(F.col(text))), keys)
+        worded = stored.where("_words != ''")
+        # Only the keys are shuffled, unless some of them repeat.
+        if not summarize(worded, keys, _rows="count(*)").where("_rows > 1").isEmpty():
+            worded = _store(summarize(worded, keys, _counts=F.sort_array(F.flatten(F.collect_list(_unpacked())))), keys)
 
         holders = summarize(worded.select(F.explode(F.split("_words", " ")).alias("word")), ["word"], held="count(*)")
-        idf = F.ln(overall(stored, "sum(_rows)") / F.col("held"))
+        idf = F.ln(overall(stored, "count(*)") / F.col("held"))
         vocabulary = materialize(holders.withColumn("idf", idf), "vocabulary")
         tasks = partitions_for(passages.sparkSession, vocabulary.agg(F.sum("held")).first()[0] or 0)
         common = _CommonWords.of(vocabulary, common_words)
-        return cls(keys, worded, vocabulary.where("idf > 0").drop("held"), common, tasks)
+        return cls(keys, worded, vocabulary.where("idf > 0").drop("held"), common, tasks, asked_words)
 
     def weigh(self, texts: DataFrame, key: str, text: str) -> DataFrame:
         """The `weight` of each `word` of each text. Words that no passage holds, or every passage, are left out."""
@@ -123,21 +156,26 @@ class WordIndex:
 
         Ties go to the passage with the smaller keys.
         """
+        blocks = 1 + weighed.count() // self.asked_words
+        dealt = (weighed.where(F.pmod(F.xxhash64(key), blocks) == number) for number in range(blocks))
+        return union_all(materialize(self._matches(block, key, size), "matches") for block in dealt)
+
+    def _matches(self, weighed: DataFrame, key: str, size: int) -> DataFrame:
         keys, pairs = list(self.keys), materialize(self.candidates(weighed, key, size), "candidates")
-        counts = self.passages.join(pairs, keys, "left_semi").select(*keys, _each_word())
+        chosen = F.broadcast(pairs) if pairs.count() <= _MOST_BROADCAST_KEYS else pairs
+        counts = self.passages.join(chosen, keys, "left_semi").select(*keys, F.inline(_unpacked()))
         words = pairs.join(self._unit_vectors(self._weights(counts, keys), keys), keys)
-        asked = self._unit_vectors(weighed, [key]).selectExpr(key, "word", "weight AS asked_weight")
+        asked = F.broadcast(self._unit_vectors(weighed, [key]).selectExpr(key, "word", "weight AS asked_weight"))
         scores = summarize(words.join(asked, [key, "word"]), [key, *keys], score="sum(asked_weight * weight)")
         best_first = [F.rint(F.col("score") * _SCORE_STEPS).desc(), *map(F.col, keys)]
         ranked = top_per_group(scores, [key], best_first, size, "match_rank")
         return ranked.select(key, "match_rank", *keys, "score")
 
     def candidates(self, weighed: DataFrame, key: str, size: int) -> DataFrame:
-        """The pairs of a question and a passage that the bounds cannot rule out of the question's best `size`."""
+        """For one block of questions, the passages that the bounds cannot rule out of each one's best `size`."""
         pair = [key, *self.keys]
         asked = self._unit_vectors(weighed, [key]).toDF(key, "word", "asked_weight", "asked_rest")
         wanted = materialize(weighed.select("word", "idf").distinct(), "asked-words")
-        measured = self.passages.withColumn("_lengths", self.common.lengths("_words", "_times"))
 
         def with_floor(rows: DataFrame, partial_scores: DataFrame, earlier: Column) -> DataFrame:
             """Any sum over some of a pair's words, at their least weights, is a lower bound on its score."""
@@ -147,18 +185,23 @@ class WordIndex:
 
         # The heaviest postings of different lots belong to different passages, and finding them takes no sort.
         lot = F.pmod(F.xxhash64(*self.keys), _LOTS_PER_MATCH * size).alias("_lot")
-        heaviest = summarize(self._postings(measured, wanted), ["word", lot], weight="max(least_weight)")
+        holding = self._measured(wanted.withColumn("reach", F.lit(0.0)))
+        heaviest = summarize(self._postings(holding, wanted), ["word", lot], weight="max(least_weight)")
         lots = summarize(asked.join(heaviest, "word"), [key, "_lot"], _least="max(asked_weight * weight)")
         asked = with_floor(asked, lots, F.lit(0.0)).drop("_needed")
 
         # Meeting a pair costs one row and scoring it many, so words are followed well below the floor.
         asked = materialize(asked, "probes").withColumn("_cut", F.col("_floor") / 2)
-        lowest = F.floor(F.col("_cut") / F.hypot("asked_weight", "asked_rest") * _BANDS)
+        reach = F.col("_cut") / F.hypot("asked_weight", "asked_rest")
+        lowest = F.floor(reach * _BANDS)
         probes = asked.where(lowest <= _BANDS).withColumn("_band", F.explode(F.sequence(lowest, F.lit(_BANDS))))
+        reaching = self._measured(summarize(asked, ["word"], reach=F.min(reach) - 1 / _SCORE_STEPS))
+        tasks = self.tasks * (1 + asked.count() // _ASKED_WORDS_PER_SPLIT)
         # With the passages dealt out by key and the probes broadcast, pairs are summed and dropped where they meet.
-        postings = self._postings(measured.repartition(self.tasks, *self.keys), wanted)
+        postings = self._postings(reaching.repartition(tasks, *self.keys), wanted)
         banded = postings.withColumn("_band", F.least(F.floor(F.hypot("most_weight", "rest") * _BANDS), F.lit(_BANDS)))
-        hits = probes.join(banded, ["word", "_band"]).where("asked_weight * most_weight + asked_rest * rest >= _cut")
+        near = F.broadcast(probes).join(banded, ["word", "_band"])
+        hits = near.where("asked_weight * most_weight + asked_rest * rest >= _cut")
 
         # A pair's hits are its rarest shared words. The others fell under the cut, so together they add less than it.
         most = "sum(asked_weight * most_weight) + min(least(asked_rest * rest, _cut))"
@@ -166,10 +209,14 @@ class WordIndex:
         met = materialize(met.where("_most >= _floor"), "partial-scores")
         return with_floor(met, met, F.col("_floor")).where("_most >= _floor").select(pair)
 
+    def _measured(self, wanted: DataFrame) -> DataFrame:
+        """The passages in which a `word` of one block can have its `reach`, with their lengths and only such words."""
+        measured = self.common.measured("_words", "_times", wanted.select("word", "reach").toArrow())
+        return self.passages.withColumn("_measured", measured).select(*self.keys, "_measured.*").where("_words != ''")
+
     def _postings(self, measured: DataFrame, wanted: DataFrame) -> DataFrame:
         """Per passage and wanted word, bounds on `_unit_vectors`: `least_weight`, `most_weight` and the most `rest`."""
-        each_word = _each_word(F.col("_lengths.rests").alias("rest"))
-        words = measured.select(*self.keys, *named(_least="_lengths.least", _most="_lengths.most"), each_word)
+        words = measured.select(*self.keys, "_least", "_most", F.inline(_unpacked(*named(rest="_rests"))))
 
         def unit_weight(length: str, assumed_idf: Column) -> Column:
             weight, assumed = F.col("times") * F.col("idf"), F.col("times") * assumed_idf
@@ -178,7 +225,7 @@ class WordIndex:
         low, high = self.common.idf_range()
         weights = named(least_weight=unit_weight("_most", high), most_weight=unit_weight("_least", low))
         rest = named(rest="try_divide(rest / 100 * _most, _least)")
-        return words.join(wanted, "word").select(*self.keys, "word", *weights, *rest)
+        return words.join(F.broadcast(wanted), "word").select(*self.keys, "word", *weights, *rest)
 
     def _weights(self, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         return counts.join(self.vocabulary, "word").select(*keys, "word", "idf", *named(weight="times * idf"))
@@ -192,6 +239,12 @@ class WordIndex:
         return weights.select(*keys, "word", *named(weight=F.col("weight") / length, rest=rest / length))
 
 
-def _each_word(*beside: Column) -> Column:
-    """A row for each `word` of a stored passage, with its `times` and its element of each array in `beside`."""
-    return F.inline(F.arrays_zip(*named(word=F.split("_words", " "), times="_times"), *beside))
+def _store(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Store each passage's `_counts` as `_words`, joined by spaces, and their `_times`."""
+    packed = named(_words="array_join(_counts.word, ' ')", _times="_counts.times")
+    return materialize(counted.select(*keys, *packed), "word-counts")
+
+
+def _unpacked(*beside: Column) -> Column:
+    """Each `word` of a stored passage, with its `times` and its element of each array in `beside`."""
+    return F.arrays_zip(*named(word=F.split("_words", " "), times="_times"), *beside)
